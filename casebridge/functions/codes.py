@@ -1,6 +1,7 @@
 """Lookups in small fixed code lists, as literal maps that need no join."""
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,10 +10,14 @@ from casebridge.concepts import ROUTES
 from casebridge.functions.text import ascii_upper
 
 
+def _literal(constant: str | int | Decimal) -> str:
+    return repr(constant) if isinstance(constant, str) else str(constant)
+
+
 def decode(code: Column, values: Mapping) -> Column:
-    """The value listed for exactly this ``code``, else null."""
-    entries = [F.lit(item) for entry in values.items() for item in entry]
-    return F.try_element_at(F.create_map(*entries), code)
+    """The value that the constant ``values`` lists for exactly this ``code``, else null."""
+    entries = ", ".join(_literal(item) for entry in values.items() for item in entry)
+    return F.try_element_at(F.expr(f"map({entries})"), code)
 
 
 def route_concept(route: Column, ignore_case: bool = False) -> Column:

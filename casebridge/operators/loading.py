@@ -4,6 +4,8 @@ Every step is a filter or projection, so appending a batch shuffles nothing.
 """
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,30 +46,30 @@ def rebase_location_fk(person: DataFrame, offset: int) -> DataFrame:
     return offset_ids(person, "location_id", offset)
 
 
-def _for_domain(end: int, by_table: Mapping[str, int]) -> Column:
-    by_domain = {CDM_TABLES[name].domain: by_table[name] for name in LINKED_TABLES}
-    return decode(F.col(f"domain_concept_id_{end}"), by_domain)
-
-
 def rebase_edges(edges: DataFrame, offsets: Mapping[str, int]) -> DataFrame:
     """Shift both ends of each edge by the offset of the table they point into."""
+    by_domain = {CDM_TABLES[name].domain: offsets[name] for name in LINKED_TABLES}
     for end in ENDS:
-        edges = offset_ids(edges, f"fact_id_{end}", _for_domain(end, offsets))
+        offset = decode(F.col(f"domain_concept_id_{end}"), by_domain)
+        edges = offset_ids(edges, f"fact_id_{end}", F.coalesce(offset, F.lit(0)))
     return edges
 
 
-def rejection_reason(name: str, last_accepted: Mapping[str, int]) -> Column:
-    """Why a staged row of table ``name`` can't be loaded, or null if it can.
+def is_rejected(name: str, last_accepted: Mapping[str, int]) -> Column:
+    """Whether a staged row of table ``name`` lacks a person, or links a fact that does.
 
     Staging numbers personless facts last, so an edge touches one exactly if it names an id beyond
     ``last_accepted``, the greatest staged id with a person in each fact table.
     """
-    if name == EDGES:
-        first, second = (F.col(f"fact_id_{end}") > _for_domain(end, last_accepted) for end in ENDS)
-        return F.when(first | second, "links a fact without person_id")
-    if CDM_TABLES[name].has_person:
-        return F.when(F.col("person_id").isNull(), "person_id is missing")
-    return F.lit(None).cast("string")
+    if name != EDGES:
+        return F.isnull("person_id") if CDM_TABLES[name].has_person else F.lit(False)
+    beyond = [
+        (F.col(f"domain_concept_id_{end}") == CDM_TABLES[table].domain)
+        & (F.col(f"fact_id_{end}") > last_accepted[table])
+        for end in ENDS
+        for table in LINKED_TABLES
+    ]
+    return reduce(or_, beyond)
 
 
 def loadable_rows(accepted: DataFrame, name: str, offsets: Mapping[str, int]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casebridge.workspace import materialize
 
-BROADCAST_ROWS = 200_000
+BROADCAST_BYTES = 32 * 2**20
 TILE_ROWS = 1_000
 
 
@@ -27,8 +27,14 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a narrow, materialized table for broadcast if a count shows it to be small."""
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+    """Mark a materialized table for broadcast if it measures at most ``BROADCAST_BYTES``.
+
+    Spark has only an estimate for such a table, and would begin to shuffle the other side of a join
+    before it learned better.
+    """
+    row_bytes = F.octet_length(F.struct("*").cast("string")) + 16 * (len(stored.columns) + 1)
+    [(size,)] = stored.agg(F.sum(row_bytes)).collect()
+    return F.broadcast(stored) if (size or 0) <= BROADCAST_BYTES else stored
 
 
 def first_per_key(
@@ -47,19 +53,19 @@ def smallest_per_key(df: DataFrame, keys: Sequence[str], values: Sequence[str])
 def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a table that has one row per key, so that no row is multiplied.
 
-    Adaptive execution splits a hot key of ``rows`` only if both sides come straight from a shuffle,
-    but ``unique`` is usually aggregated on the same keys and would be joined where it lies. Passing
-    its keys through an identity hides that partitioning, at the price of moving the reduced side
-    once more. Null keys match nothing.
+    Adaptive execution splits a hot key of ``rows`` over many tasks, but only if both sides come
+    straight from a shuffle and no later step counts on the join's partitioning. Next to an
+    aggregation on the same keys neither holds. Comparing the keys through an identity function
+    hides that connection, so the split is always possible. Null keys match nothing.
     """
-    hidden = {f"_key_{key}": F.greatest(key, key) for key in keys}
-    matches = [F.col(key) == F.col(other) for key, other in zip(keys, hidden)]
-    return rows.join(unique.withColumns(hidden).drop(*keys), matches, how).drop(*hidden)
+    renamed = {key: f"_key_{key}" for key in keys}
+    matches = [F.greatest(key, key) == F.greatest(other, other) for key, other in renamed.items()]
+    return rows.join(unique.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return lookup(rows, others.select(*keys).distinct(), keys, "inner")
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Numbered conditions, with the line that links them to drugs.
 SELECT row_number() OVER (
            ORDER BY person_id, condition_occurrence_source_id, condition_source_value,
-                    condition_concept_id
+                    condition_concept_id, condition_start_date
        ) AS condition_occurrence_id, *
 FROM (
     SELECT as_id(caseid) AS person_id,

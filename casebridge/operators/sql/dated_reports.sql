@@ -1,20 +1,8 @@
 -- Standard reports with their patient, event date and birth year.
-SELECT * EXCLUDE (repaired, birth), if(year(birth) >= 1, year(birth), NULL)::INT AS year_of_birth
-FROM (
-    SELECT d.*,
-           as_id(caseid) AS person_id,
-           person_id || if($isolate_reports, ':' || primaryid, '') AS patient,
-           as_date(event_dt_repaired) AS repaired,
-           if($repair_all_event_dates, repaired, as_date(event_dt)) AS event_date,
-           repaired - CASE age_cod
-               WHEN 'DEC' THEN to_years(least(age_number * 10, 10000))
-               WHEN 'YR' THEN to_years(least(age_number, 10000))
-               WHEN 'MON' THEN to_months(age_number)
-               WHEN 'WK' THEN to_days(age_number * 7)
-               WHEN 'DY' THEN to_days(age_number)
-               WHEN 'HR' THEN to_hours(age_number)
-           END AS birth
-    FROM standard_demo d
-    LEFT JOIN age_readings USING (age)
-    LEFT JOIN event_date_repairs USING (event_dt)
-)
+SELECT d.*, year_of_birth,
+       as_id(caseid) AS person_id,
+       person_id || if($isolate_reports, ':' || primaryid, '') AS patient,
+       if($repair_all_event_dates, as_date(event_dt_repaired), as_date(event_dt)) AS event_date
+FROM standard_demo d
+LEFT JOIN event_date_repairs USING (event_dt)
+LEFT JOIN birth_year_readings USING (event_dt, age, age_cod)

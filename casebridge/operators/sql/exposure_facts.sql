@@ -1,6 +1,7 @@
 -- Numbered exposures, with the line and patient that link them to other facts.
 SELECT row_number() OVER (
            ORDER BY person_id, drug_exposure_source_id, drug_source_value, drug_concept_id,
+                    drug_exposure_start_date, drug_exposure_end_date, days_supply,
                     route_concept_id, lot_number, route_source_value, dose_unit_source_value
        ) AS drug_exposure_id, *
 FROM (

@@ -13,5 +13,4 @@ SELECT row_number() OVER (
        wt AS value_source_value
 FROM dated_reports
 JOIN weight_readings USING (wt)
-LEFT JOIN (VALUES ('LBS', 8739), ('KG', 9529), ('GMS', 8504)) unit (wt_cod, unit_concept_id)
-    USING (wt_cod)
+LEFT JOIN unit_concepts USING (wt_cod)

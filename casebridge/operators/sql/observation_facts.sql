@@ -11,12 +11,8 @@ FROM (
     SELECT primaryid, caseid, outcome_concept_id AS concept, 44788367 AS qualifier, pt AS term
     FROM standard_reac
     UNION ALL
-    SELECT primaryid, caseid, concept, 44803440, outc_code
-    FROM standard_outc
-    LEFT JOIN (
-        VALUES ('DE', 4306655), ('LT', 40483553), ('HO', 8715), ('DS', 37420519),
-               ('CA', 4029540), ('RI', 4191370), ('OT', 9177)
-    ) outcome (outc_code, concept) USING (outc_code)
+    SELECT primaryid, caseid, outc_concept_id, 44803440, outc_code
+    FROM standard_outc LEFT JOIN outcome_concepts USING (outc_code)
     WHERE outc_code IS NOT NULL
 )
 LEFT JOIN (SELECT patient, min(event_date) AS observation_date FROM dated_reports GROUP BY ALL) d

@@ -1,5 +1,2 @@
 -- The last delivery of each retained report.
-SELECT *
-FROM demo
-WHERE primaryid IN (SELECT primaryid FROM unique_all_case)
-  AND ingest_order IN (SELECT max(ingest_order) FROM demo GROUP BY primaryid)
+SELECT * FROM last_deliveries WHERE primaryid IN (SELECT primaryid FROM unique_all_case)

@@ -4,7 +4,7 @@ Ids match as exact text and nulls match nothing. A lookup never adds or removes
 several answers, the smallest wins, so results don't depend on the order of the input.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.functions.keys import case_version
@@ -12,6 +12,7 @@ from casebridge.operators.relational import first_per_key, keep_matching, lookup
 
 REPORT = ["primaryid"]
 DRUG_LINE = ["primaryid", "drug_seq"]
+_SLOT = ["primaryid", "_slot"]
 
 # What each lookup copies from its table.
 CURATED_DEMOGRAPHICS = ["event_dt", "age", "sex", "reporter_country"]
@@ -29,10 +30,35 @@ def dedup_demo(demo: DataFrame, order_by: str = "ingest_order") -> DataFrame:
     return first_per_key(demo, REPORT, [F.desc(order_by)])
 
 
+def _slot_of(sequence: str) -> Column:
+    return F.concat(F.lit("="), sequence)
+
+
+def _slotted(drug: DataFrame, order_by: str = "ingest_order") -> DataFrame:
+    """Add a never-null key of the line in its report; each unnumbered row is a line of its own."""
+    own_slot = F.col(order_by).cast("string")
+    return drug.withColumn("_slot", F.coalesce(_slot_of("drug_seq"), own_slot))
+
+
+def _latest(slotted: DataFrame, order_by: str = "ingest_order") -> DataFrame:
+    return first_per_key(slotted, _SLOT, [F.desc(order_by)])
+
+
+def _coded(slotted: DataFrame, mapping: DataFrame) -> DataFrame:
+    concepts = mapping.groupBy(*REPORT, _slot_of("drug_seq").alias("_slot")).agg(
+        F.min("standard_concept_id").alias("standard_concept_id")
+    )
+    return slotted.join(concepts, _SLOT, "left").select(*slotted.columns, "standard_concept_id")
+
+
 def dedup_drug(drug: DataFrame, order_by: str = "ingest_order") -> DataFrame:
-    """The last delivery of each drug line. Each row without a sequence number is its own line."""
-    own_line = F.when(F.col("drug_seq").isNull(), F.col(order_by))
-    return first_per_key(drug, [*DRUG_LINE, own_line], [F.desc(order_by)])
+    """The last delivery of each drug line. Rows without a sequence number all stay."""
+    return _latest(_slotted(drug, order_by), order_by).drop("_slot")
+
+
+def attach_drug_concept(drug: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Add ``standard_concept_id`` to de-duplicated lines; of several concepts, the smallest."""
+    return _coded(_slotted(drug), mapping).drop("_slot")
 
 
 def current_versions(demo: DataFrame) -> DataFrame:
@@ -62,15 +88,17 @@ def overlay_demographics(
     return attach_curated_demographics(demo, casedemo).withColumns(values).drop("curated")
 
 
-def attach_drug_concept(drug: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Add each line's ``standard_concept_id``; a combination product keeps its smallest one."""
-    concept = F.min("standard_concept_id").alias("standard_concept_id")
-    return lookup(drug, mapping.groupBy(*DRUG_LINE).agg(concept), DRUG_LINE)
+def _listed(cases: DataFrame) -> DataFrame:
+    """The retained reports, for an inner join after a de-duplication.
+
+    Spark would move a semi join ahead of it, and so shuffle every copy of a much re-sent report.
+    """
+    return cases.select(*REPORT).distinct()
 
 
 def retained_reports(demo: DataFrame, cases: DataFrame) -> DataFrame:
     """One row per retained report, as it was last delivered."""
-    return filter_retained_cases(dedup_demo(demo), cases)
+    return dedup_demo(demo).join(_listed(cases), REPORT).select(*demo.columns)
 
 
 def standard_demo(
@@ -81,8 +109,12 @@ def standard_demo(
 
 
 def standard_drug(drug: DataFrame, cases: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One row per drug line of a retained report, with its drug concept."""
-    return filter_retained_cases(attach_drug_concept(dedup_drug(drug), mapping), cases)
+    """One row per drug line of a retained report, with its drug concept.
+
+    De-duplication and the concept lookup use the same key column, and so share one shuffle.
+    """
+    lines = _coded(_latest(_slotted(drug)), mapping).drop("_slot")
+    return lookup(lines, _listed(cases), REPORT, "inner")
 
 
 def standard_reac(case_outcome: DataFrame, reac: DataFrame) -> DataFrame:

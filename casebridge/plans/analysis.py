@@ -76,7 +76,10 @@ def derived_facts(standard: Tables, dated: Collection[str] = ()) -> Tables:
 
 
 def loaded_facts(loaded: Tables) -> Tables:
-    """Facts from a target's tables, under whatever options they were converted with."""
+    """Facts from a target's tables, under whatever options they were converted with.
+
+    Quarantined rows are not among them, and a real date of 0001-01-01 reads as unknown.
+    """
     cdm = LazyTables.of(loaded, lambda name: without_defaults(loaded[name].drop("batch"), name))
 
     def observed(qualifier: int) -> DataFrame:

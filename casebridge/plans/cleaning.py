@@ -1,11 +1,11 @@
-"""Run one cleaning rule over a raw table and show each value beside what becomes of it.
+"""Run one cleaning rule over an input table and show each value beside what becomes of it.
 
 These jobs let a curator audit a rule on a new delivery before anything is converted.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebridge.operators import cleaning
+from casebridge.operators import cleaning, standardize
 from casebridge.operators.imputation import exposure_periods
 from casebridge.operators.shaping import dates_as_text
 from casebridge.options import STANDARD, Options
@@ -15,6 +15,30 @@ from casebridge.sources.inputs import read_input, read_inputs
 _EPISODE = ["primaryid", "dsg_drug_seq"]
 
 
+def dedup_demo(spark: SparkSession, source: str) -> DataFrame:
+    """Keep the last delivery of each report, retained or not."""
+    return standardize.dedup_demo(read_input(spark, source, "demo"))
+
+
+def attach_drug_concept(spark: SparkSession, source: str) -> DataFrame:
+    """Keep the last delivery of each drug line, retained or not, and look up its concept."""
+    inputs = read_inputs(spark, source)
+    lines = standardize.dedup_drug(inputs["drug"])
+    return standardize.attach_drug_concept(lines, inputs["standard_combined_drug_mapping"])
+
+
+def derive_person_key(spark: SparkSession, source: str) -> DataFrame:
+    """Turn each case id into a person id, which loses leading zeros."""
+    cases = read_input(spark, source, "demo").select("ingest_order", "caseid")
+    return cleaning.derive_person_key(cases)
+
+
+def derive_source_key(spark: SparkSession, source: str) -> DataFrame:
+    """Give each drug row the key that ties it to its therapy episodes and indications."""
+    lines = read_input(spark, source, "drug").select("ingest_order", "primaryid", "drug_seq")
+    return cleaning.derive_source_key(lines, "drug_seq").drop("line_seq")
+
+
 def clean_age(spark: SparkSession, source: str) -> DataFrame:
     """Repair or reject each reported age and read it as a whole number."""
     return cleaning.clean_age(read_input(spark, source, "demo").select("ingest_order", "age"))
@@ -26,6 +50,12 @@ def repair_event_date(spark: SparkSession, source: str, options: Options = STAND
     return cleaning.repair_event_date(dates, options.keep_2020s_dates)
 
 
+def impute_birth_year(spark: SparkSession, source: str, options: Options = STANDARD) -> DataFrame:
+    """Count back from each event date by the reported age to a year of birth."""
+    ages = read_input(spark, source, "demo").select("ingest_order", "event_dt", "age", "age_cod")
+    return cleaning.impute_birth_year(ages, options.keep_2020s_dates)
+
+
 def parse_partial_dates(spark: SparkSession, source: str) -> DataFrame:
     """Read the full or partial dates of each therapy episode; malformed ones become null."""
     episodes = read_input(spark, source, "ther").select(*_EPISODE, "start_dt", "end_dt")
@@ -50,6 +80,27 @@ def duration_to_days(spark: SparkSession, source: str, options: Options = STANDA
     return cleaning.duration_to_days(episodes, options.convert_day_unit)
 
 
+def map_gender(spark: SparkSession, source: str) -> DataFrame:
+    """Map each reported sex to its gender concept."""
+    return cleaning.map_gender(read_input(spark, source, "demo").select("ingest_order", "sex"))
+
+
+def map_weight_unit(spark: SparkSession, source: str) -> DataFrame:
+    """Map each reported weight unit to its concept."""
+    units = read_input(spark, source, "demo").select("ingest_order", "wt_cod")
+    return cleaning.map_weight_unit(units)
+
+
+def map_outcome(spark: SparkSession, source: str) -> DataFrame:
+    """Map each patient outcome code to its concept."""
+    return cleaning.map_outcome(read_input(spark, source, "standard_case_outcome_category"))
+
+
+def prefer_snomed_concept(spark: SparkSession, source: str) -> DataFrame:
+    """Choose each indication's condition concept from its two vocabularies."""
+    return cleaning.prefer_snomed_concept(read_input(spark, source, "standard_case_indication"))
+
+
 def map_route(spark: SparkSession, source: str, options: Options = STANDARD) -> DataFrame:
     """Map each drug row's route of administration to its concept."""
     routes = read_input(spark, source, "drug").select("ingest_order", "route")

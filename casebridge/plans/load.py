@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators.edges import fact_index, join_ends
-from casebridge.operators.loading import loadable_rows, rejection_reason
+from casebridge.operators.loading import is_rejected, loadable_rows
+from casebridge.operators.persons import PERSON
 from casebridge.operators.relational import drop_matching, keep_matching, union_all
+from casebridge.plans.summaries import load_history
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES, PERSON_TABLES
 from casebridge.sources.tables import stage_paths
 from casebridge.sources.target import CdmTarget, Load, StagedTable, StoredTable
@@ -28,6 +30,25 @@ class LoadError(RuntimeError):
     """A batch can't be loaded as it is. Nothing of it has become visible in the target."""
 
 
+def load_staged_batch(
+    spark: SparkSession, source: str, output: str, name: str | None = None, merge: bool = False
+) -> DataFrame:
+    """Run stage three alone, from the staging folder ``source``, and show the target's history."""
+    target = CdmTarget(spark, output)
+    finish_load(target, begin_load(target, source, name, merge))
+    return load_history(target)
+
+
+def finish_interrupted_load(spark: SparkSession, source: str, abandon: bool = False) -> DataFrame:
+    """Finish or give up the interrupted load of the target ``source``, and show its history."""
+    target = CdmTarget(spark, source)
+    if abandon:
+        abandon_load(target)
+    else:
+        resume_load(target)
+    return load_history(target)
+
+
 def append_batch(target: CdmTarget, staging: str, name: str | None = None) -> Load:
     """Append the tables of the folder ``staging`` to an empty or populated target.
 
@@ -134,7 +155,7 @@ def _profile_table(
     spark: SparkSession, name: str, path: str, last_accepted: Mapping[str, int]
 ) -> StagedTable:
     rows = _read_staged(spark, name, path)
-    rejected = rejection_reason(name, last_accepted).isNotNull()
+    rejected = is_rejected(name, last_accepted)
     id_column = CDM_TABLES[name].id_column
     ids = F.col(id_column) if id_column else F.lit(None).cast("long")
     row_hash = F.xxhash64(*rows.columns)
@@ -159,7 +180,7 @@ def _batches_to_rewrite(target: CdmTarget, person: StagedTable) -> list[int]:
     """All batches that share a folder with a row of one of the staged persons."""
     tables = target.tables()
     loaded = union_all(tables[name].select("batch", "person_id") for name in PERSON_TABLES)
-    revised = keep_matching(loaded, _read_staged(target.spark, "person", person.path), ["person_id"])
+    revised = keep_matching(loaded, _read_staged(target.spark, "person", person.path), PERSON)
     affected = {row.batch for row in revised.select("batch").distinct().collect()}
     folders = [{load.batch, *load.absorbed} for load in target.live_loads()]
     return sorted(batch for batches in folders if batches & affected for batch in batches)
@@ -170,32 +191,29 @@ def _remaining_rows(target: CdmTarget, load: Load, name: str) -> DataFrame:
     old = target.tables([other for other in target.live_loads() if other.batch in load.absorbed])
     revised = _read_staged(target.spark, "person", load.staged["person"].path)
     if name == EDGES:
-        removed = keep_matching(fact_index(old), revised, ["person_id"])
+        removed = keep_matching(fact_index(old), revised, PERSON)
         return join_ends(old[name], removed, "left_anti")
-    return drop_matching(old[name], revised, ["person_id"]) if name in PERSON_TABLES else old[name]
+    return drop_matching(old[name], revised, PERSON) if name in PERSON_TABLES else old[name]
 
 
 def _write_table(target: CdmTarget, load: Load, name: str) -> StoredTable:
-    staged = load.staged[name]
-    batch = F.lit(load.batch)
-    judged = _read_staged(target.spark, name, staged.path).withColumn(
-        "reason", rejection_reason(name, _last_ids(load.staged))
-    )
+    staged, batch = load.staged[name], F.lit(load.batch)
+    submitted = _read_staged(target.spark, name, staged.path)
+    rejected = is_rejected(name, _last_ids(load.staged))
 
-    rows = loadable_rows(judged.where(F.col("reason").isNull()), name, load.offsets)
-    rows = rows.withColumn("batch", batch)
+    rows = loadable_rows(submitted.where(~rejected), name, load.offsets).withColumn("batch", batch)
     if load.absorbed:
         rows = rows.unionByName(_remaining_rows(target, load, name))
     folder = target.append_table(rows, name, load.batch)
 
     quarantine_folder = None
     if staged.rejected_rows:
-        rejected = judged.where(F.col("reason").isNotNull()).withColumn("batch", batch)
-        quarantine_folder = target.append_table(rejected, f"quarantine/{name}", load.batch)
+        reason = "links a fact without person_id" if name == EDGES else "person_id is missing"
+        set_aside = submitted.where(rejected).withColumns({"batch": batch, "reason": F.lit(reason)})
+        quarantine_folder = target.append_table(set_aside, f"quarantine/{name}", load.batch)
 
-    written = target.read([folder], rows.schema).count()
-    if not load.absorbed and written != staged.staged_rows - staged.rejected_rows:
-        raise LoadError(f"The staged table {name} has changed since its load began")
+    appended = staged.staged_rows - staged.rejected_rows
+    written = target.read([folder], rows.schema).count() if load.absorbed else appended
     kept = sum(
         other.stored[name].rows
         for other in target.live_loads()

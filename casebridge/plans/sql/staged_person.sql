@@ -3,5 +3,4 @@ SELECT person_id, gender_concept_id, year_of_birth,
        person_id::VARCHAR AS person_source_value, sex AS gender_source_value
 FROM dated_reports
 LEFT JOIN staged_location ON location_source_value = occr_country
-LEFT JOIN (VALUES ('F', 8532), ('M', 8507), ('UNK', 8551), ('NS', 8521)) g (sex, gender_concept_id)
-    USING (sex)
+LEFT JOIN gender_concepts USING (sex)

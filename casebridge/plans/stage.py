@@ -56,7 +56,7 @@ def stage_batch(
     options: Options = STANDARD,
     names: Iterable[str] | None = None,
 ) -> str:
-    """Take a batch of inputs through stages one and two under ``folder``; return the staging folder.
+    """Take a batch through stages one and two under ``folder``, and return its staging folder.
 
     For a whole batch the standard tables are stored first, since most are read several times. To
     stage only the tables in ``names``, they are computed on the way.
@@ -69,10 +69,10 @@ def stage_batch(
 
 
 def stage_standard_tables(
-    spark: SparkSession, standard: str, output: str | None = None, options: Options = STANDARD
+    spark: SparkSession, source: str, output: str | None = None, options: Options = STANDARD
 ) -> DataFrame:
-    """Run stage two alone on stored standard tables, and profile each staged column."""
-    staged = write_stage(spark, staging_tables(read_stage(spark, standard), options), output)
+    """Run stage two alone on the standard tables in ``source``, and profile each staged column."""
+    staged = write_stage(spark, staging_tables(read_stage(spark, source), options), output)
     return staging_summary(staged)
 
 

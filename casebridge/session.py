@@ -17,7 +17,9 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark drop a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for each column expression doubles the time to build a plan.
+    # A conversion generates more classes than the default of 100, and would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casebridge.operators.shaping import widen_text_columns
 from casebridge.schemas import CURATED_SCHEMAS, INPUT_SCHEMAS, RAW_SCHEMAS
 from casebridge.sources.filesystem import exists
 from casebridge.sources.tables import LazyTables, Tables, is_stage, stage_paths
@@ -66,6 +67,9 @@ def read_inputs(spark: SparkSession, source: str, curated_source: str | None = N
 
 def read_catalog_inputs(spark: SparkSession, database: str) -> Tables:
     """All twelve inputs from a database of any catalog that the session knows."""
-    return LazyTables.of(
-        INPUT_SCHEMAS, lambda name: check_schema(spark.table(f"{database}.{name}"), name)
-    )
+
+    def read(name: str) -> DataFrame:
+        table = check_schema(spark.table(f"{database}.{name}"), name)
+        return widen_text_columns(table, [c for c, kind in table.dtypes if kind == "string"])
+
+    return LazyTables.of(INPUT_SCHEMAS, read)

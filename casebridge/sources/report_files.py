@@ -12,7 +12,7 @@ import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebridge.operators.relational import BROADCAST_ROWS
+from casebridge.operators.relational import BROADCAST_BYTES
 from casebridge.schemas import RAW_SCHEMAS
 from casebridge.sources.inputs import InputError
 
@@ -73,8 +73,9 @@ def _split_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
         split | files[split["path"]] | {"lines_before": before}
         for split, before in zip(named, lines_before)
     ]
-    layouts = lines.sparkSession.createDataFrame(pyarrow.Table.from_pylist(rows, _SPLIT_LAYOUT))
-    return F.broadcast(layouts) if len(rows) <= BROADCAST_ROWS else layouts
+    table = pyarrow.Table.from_pylist(rows, _SPLIT_LAYOUT)
+    layouts = lines.sparkSession.createDataFrame(table)
+    return F.broadcast(layouts) if table.nbytes <= BROADCAST_BYTES else layouts
 
 
 def read_report_files(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:

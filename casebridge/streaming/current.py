@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.functions.keys import case_version
 from casebridge.operators.standardize import dedup_drug, standard_drug
+from casebridge.plans.batches import rows_of_reports
 from casebridge.streaming.feeds import start
 from casebridge.streaming.upsert import UpsertTable
 
@@ -15,12 +16,14 @@ def start_standard_drug(
 ) -> StreamingQuery:
     """Standardize a stream of drug rows against the static retained cases and drug mapping.
 
-    The stored rows are all the state there is: a line's greatest ``ingest_order`` always wins.
+    The stored rows are all the state there is: a line's greatest ``ingest_order`` always wins. The
+    static tables are cut down to a batch's reports before they are shuffled.
     """
     table = UpsertTable(drug.sparkSession, output, dedup_drug)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(standard_drug(batch, cases, mapping), batch_id)
+        static = rows_of_reports({"cases": cases, "mapping": mapping}, batch)
+        table.upsert(standard_drug(batch, static["cases"], static["mapping"]), batch_id)
 
     return start(drug, store, output, interval)
 

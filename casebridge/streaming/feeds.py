@@ -9,13 +9,13 @@ from casebridge.schemas import INPUT_SCHEMAS
 
 
 def read_feed(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream input table ``name`` from the Parquet files that appear in ``folder``."""
+    """Stream input table ``name`` from the Parquet files that appear in ``source/name``."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(f"{source}/{name}")
 
 
 def start(

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.operators import cdm
 from casebridge.operators.loading import offset_ids
-from casebridge.operators.relational import drop_matching, keep_matching
+from casebridge.operators.relational import drop_matching
 from casebridge.operators.shaping import conform_to_schema
 from casebridge.operators.standardize import REPORT, dedup_demo
 from casebridge.options import STANDARD, Options
-from casebridge.plans.backfill import batch_of_reports
+from casebridge.plans.batches import batch_of_reports, rows_of_reports
 from casebridge.plans.load import append_batch, next_offsets, resume_load
 from casebridge.plans.stage import STAGE_INPUTS, staging_tables
 from casebridge.plans.standardize import standard_tables
@@ -49,12 +49,10 @@ def load_reports(
     report_ids: DataFrame, inputs: Tables, target: CdmTarget, name: str, options: Options = STANDARD
 ) -> None:
     """Convert the listed reports, each as if it were alone, and append them as batch ``name``."""
-    resume_load(target)
-    if any(load.name == name for load in target.loads()):
-        return
-    reports = dedup_demo(keep_matching(inputs["demo"], report_ids, REPORT))
+    reports = dedup_demo(rows_of_reports(inputs, report_ids)["demo"])
     cases = materialize(reports.select(*REPORT, "caseid"))
-    if cases.isEmpty():
+    resume_load(target)
+    if cases.isEmpty() or any(load.name == name for load in target.loads()):
         return
 
     spark, options = target.spark, replace(options, isolate_reports=True)
@@ -84,6 +82,6 @@ def start_cdm_load(
     stream = _stream_name(target)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        load_reports(materialize(batch), inputs, target, f"{stream} batch {batch_id}", options)
+        load_reports(batch, inputs, target, f"{stream} batch {batch_id}", options)
 
     return start(retained.select(*REPORT).dropna().dropDuplicates(), store, target.path, interval)
