@@ -74,8 +74,9 @@ def _same(value, wanted) -> bool:
 def assert_matches_sql(df: DataFrame, source: str, sql: str) -> None:
     """Check that ``df`` has the columns and the rows, repeats included, of ``sql``."""
     columns, expected = run_sql(source, sql)
-    assert df.columns == columns
+    assert expected, "the input gives this comparison no rows"
+    assert df.columns == columns, f"{df.columns} should be {columns}"
     found = rows(df)
     for row, wanted in zip(sorted(found, key=_order), sorted(expected, key=_order)):
         assert all(map(_same, row, wanted)), f"{row} should be {wanted}"
-    assert len(found) == len(expected)
+    assert len(found) == len(expected), f"{len(found)} rows should be {len(expected)}"
