@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casebridge.concepts import OUTCOMES
 from casebridge.operators.persons import DRUG, EVENT, PERSON, concept_sets
-from casebridge.operators.relational import spread
+from casebridge.operators.relational import explode_counted
 from casebridge.plans.analysis import analysis_tables
 
 NAMED_OUTCOMES = {"died": "DE", "life_threatening": "LT", "hospitalized": "HO", "disabled": "DS"}
@@ -19,19 +19,25 @@ def drug_event_counts(spark: SparkSession, source: str) -> DataFrame:
     """
     cdm = analysis_tables(spark, source)
     exposures = cdm["drug_exposure"].select(*PERSON, DRUG).dropna()
-    events = cdm["adverse_event"].select(*PERSON, F.col("observation_concept_id").alias(EVENT))
     taken = exposures.groupBy(*PERSON, DRUG).agg(F.count("*").alias("exposures"))
-    observed = events.dropna().groupBy(*PERSON, EVENT).agg(F.count("*").alias("observations"))
+    observed = (
+        cdm["adverse_event"]
+        .groupBy(*PERSON, F.col("observation_concept_id").alias(EVENT))
+        .count()
+        .dropna()
+        .groupBy(*PERSON)
+        .agg(F.sort_array(F.collect_list(F.struct(EVENT, "count"))).alias("events"))
+    )
     dead = cdm["death"].select(*PERSON).distinct().withColumn("died", F.lit(True))
+    patients = taken.join(observed.join(dead, PERSON, "left"), PERSON).drop(*PERSON)
+    persons = F.col("copies")
     return (
-        spread(taken, *PERSON)
-        .join(dead, PERSON, "left")
-        .join(observed, PERSON)
-        .groupBy(DRUG, EVENT)
+        explode_counted(patients, "events", "event")
+        .groupBy(DRUG, f"event.{EVENT}")
         .agg(
-            F.sum(F.col("exposures") * F.col("observations")).alias("links"),
-            F.count("*").alias("persons"),
-            F.count("died").alias("deaths"),
+            F.sum(persons * F.col("exposures") * F.col("event.count")).alias("links"),
+            F.sum(persons).alias("persons"),
+            F.sum(F.when(F.col("died"), persons).otherwise(0)).alias("deaths"),
         )
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators.persons import DRUG, EVENT, PERSON
-from casebridge.operators.relational import spread
+from casebridge.operators.relational import explode_counted, spread
 from casebridge.plans.analysis import analysis_tables
 from casebridge.sources.tables import Tables
 
@@ -32,7 +32,7 @@ def onsets(cdm: Tables) -> DataFrame:
         .groupBy(*PERSON)
         .agg(
             F.min("observation_date").alias("began"),
-            F.collect_set("observation_concept_id").alias("events"),
+            F.sort_array(F.collect_set("observation_concept_id")).alias("events"),
         )
     )
     return (
@@ -44,13 +44,13 @@ def onsets(cdm: Tables) -> DataFrame:
 
 def time_to_onset(spark: SparkSession, source: str, min_persons: int = 3) -> DataFrame:
     """The exact quartiles of the days from starting a drug to each adverse event."""
-    quartiles = F.percentile("onset", [0.25, 0.5, 0.75])
+    cdm = analysis_tables(spark, source, dated=["drug_exposure", "adverse_event"])
+    quartiles = F.percentile("onset", [0.25, 0.5, 0.75], F.col("copies"))
     return (
-        onsets(analysis_tables(spark, source, dated=["drug_exposure", "adverse_event"]))
-        .select(DRUG, F.explode("events").alias(EVENT), "onset")
+        explode_counted(onsets(cdm), "events", EVENT)
         .groupBy(DRUG, EVENT)
         .agg(
-            F.count("*").alias("persons"),
+            F.sum("copies").alias("persons"),
             F.min("onset").alias("min_days"),
             quartiles[0].alias("q1_days"),
             quartiles[1].alias("median_days"),

@@ -1,10 +1,10 @@
-"""The CDM's derived spans of time: drug eras and observation periods."""
+"""The CDM's derived spans of time: drug eras, condition eras and observation periods."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebridge.functions.dates import is_plausible_date
-from casebridge.operators.persons import DRUG, PERSON
+from casebridge.operators.persons import PERSON
 from casebridge.operators.relational import union_all
 from casebridge.operators.shaping import dates_as_text
 from casebridge.plans.analysis import analysis_tables
@@ -23,31 +23,45 @@ def _exposure_end() -> Column:
     return F.when(end >= start, end).when(F.col("days_supply") > 0, supplied).otherwise(start)
 
 
-def build_drug_eras(exposures: DataFrame, persistence_days: int = PERSISTENCE_DAYS) -> DataFrame:
-    """Join a patient's exposures to a drug while the gaps are at most ``persistence_days``.
+def _eras(facts: DataFrame, name: str, end: Column, count: str, persistence_days: int) -> DataFrame:
+    """Join a patient's facts of one concept while the gaps are at most ``persistence_days``.
 
-    Exposures with one start day are merged first, so a window holds at most one row per day.
+    Facts with one start day are merged first, so a window holds at most one row per day.
     """
+    keys, start = [*PERSON, CDM_TABLES[name].concept_column], CDM_TABLES[name].date_column
     days = (
-        exposures.dropna(subset=[*PERSON, DRUG, "drug_exposure_start_date"])
-        .groupBy(*PERSON, DRUG, F.col("drug_exposure_start_date").alias("start"))
-        .agg(F.max(_exposure_end()).alias("end"), F.count("*").alias("exposures"))
+        facts.dropna(subset=[*keys, start])
+        .groupBy(*keys, F.col(start).alias("start"))
+        .agg(F.max(end).alias("end"), F.count("*").alias(count))
     )
-    in_order = Window.partitionBy(*PERSON, DRUG).orderBy("start")
+    in_order = Window.partitionBy(*keys).orderBy("start")
     covered_until = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         days.withColumn("after_break", F.datediff("start", covered_until) > persistence_days)
         .withColumn("era", F.count_if("after_break").over(in_order))
-        .groupBy(*PERSON, DRUG, "era")
+        .groupBy(*keys, "era")
         .agg(
             F.min("start").alias("era_start"),
             F.max("end").alias("era_end"),
-            F.sum("exposures").alias("exposures"),
+            F.sum(count).alias(count),
         )
         .drop("era")
     )
 
 
+def build_drug_eras(exposures: DataFrame, persistence_days: int = PERSISTENCE_DAYS) -> DataFrame:
+    """The spans in which a patient took one drug without a long break."""
+    return _eras(exposures, "drug_exposure", _exposure_end(), "exposures", persistence_days)
+
+
+def build_condition_eras(
+    conditions: DataFrame, persistence_days: int = PERSISTENCE_DAYS
+) -> DataFrame:
+    """The spans of a patient's treatments for one condition; reports give those no end date."""
+    start = F.col("condition_start_date")
+    return _eras(conditions, "condition_occurrence", start, "occurrences", persistence_days)
+
+
 def build_observation_periods(cdm: Tables) -> DataFrame:
     """The span of each known patient's plausible dates, over all fact tables."""
     dates = union_all(
@@ -74,6 +88,13 @@ def drug_eras(spark: SparkSession, source: str, output: str | None = None) -> Da
     return dates_as_text(overwrite_stage(build_drug_eras(exposures), output, "drug_era"))
 
 
+def condition_eras(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Store ``condition_era``, in which a condition treated with several drugs counts once."""
+    cdm = analysis_tables(spark, source, dated=["condition_occurrence"])
+    eras = build_condition_eras(cdm["condition_occurrence"])
+    return dates_as_text(overwrite_stage(eras, output, "condition_era"))
+
+
 def observation_periods(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store ``observation_period``, which cohort tools need and reports don't state."""
     periods = build_observation_periods(analysis_tables(spark, source, dated=DATED_TABLES))

@@ -1,3 +1,4 @@
+-- Each person with the lists of their concepts.
 SELECT p.*,
        (SELECT min(observation_date)::VARCHAR FROM observation_facts WHERE person_id = p.person_id)
            AS event_date,

@@ -1,3 +1,4 @@
+-- Edges, persons and deaths per drug and adverse event.
 SELECT concept_id_1 AS drug_concept_id, concept_id_2 AS event_concept_id,
        count(*) AS links,
        count(DISTINCT person_id_1) AS persons,

@@ -1,3 +1,4 @@
+-- The span of each known person's plausible dates.
 SELECT person_id, min(day)::VARCHAR AS period_start, max(day)::VARCHAR AS period_end,
        (max(day) - min(day) + 1)::INT AS period_days, count(*) AS active_days
 FROM (

@@ -1,3 +1,4 @@
+-- Each drug's persons by outcome.
 SELECT drug_concept_id,
        count(DISTINCT d.person_id) AS persons,
        count(DISTINCT d.person_id) FILTER (observation_concept_id IS NOT NULL) AS serious,

@@ -1,3 +1,4 @@
+-- Retained reports per year of receipt and source, with all subtotals.
 SELECT coalesce(received, 'all') AS receipt_year, coalesce(code, 'all') AS source_code,
        count(DISTINCT primaryid) AS reports,
        count(DISTINCT primaryid) FILTER (rept_cod = 'EXP') AS expedited

@@ -1,3 +1,4 @@
+-- Each drug's five most common indications.
 SELECT drug_concept_id, condition_concept_id, count(*) AS persons, count(*) / treated AS share,
        row_number() OVER (
            PARTITION BY drug_concept_id ORDER BY count(*) DESC, condition_concept_id

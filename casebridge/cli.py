@@ -10,8 +10,16 @@ from casebridge.analytics import characterization, drugs, onset, patients, perio
 from casebridge.linkage import clusters, drug_names, duplicates
 from casebridge.models import combinations, mortality, syndromes, triage
 from casebridge.options import CORRECTIONS, Options
-from casebridge.plans import backfill, cleaning, convert, ingest, load, stage, standardize
-from casebridge.quality import gate, integrity, mapping, plausibility, standardization, validation
+from casebridge.plans import backfill, cleaning, convert, export, ingest, load, stage, standardize
+from casebridge.quality import (
+    corrections,
+    gate,
+    integrity,
+    mapping,
+    plausibility,
+    standardization,
+    validation,
+)
 from casebridge.session import build_session
 from casebridge.signals import (
     classes,
@@ -27,8 +35,8 @@ from casebridge.streaming import jobs as streams
 Job = Callable[..., DataFrame]
 
 _MODULES = [
-    *[convert, ingest, standardize, stage, load, backfill, cleaning, streams],
-    *[validation, gate, standardization, mapping, integrity, plausibility],
+    *[convert, ingest, standardize, stage, load, backfill, export, cleaning, streams],
+    *[validation, gate, standardization, mapping, corrections, integrity, plausibility],
     *[characterization, patients, drugs, onset, periods, volume, sketches],
     *[disproportionality, subgroups, interactions, lots, dechallenge, classes, empirical_bayes],
     *[duplicates, clusters, drug_names, combinations, syndromes, mortality, triage],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casebridge.functions.dates import FULL_DATE
 from casebridge.functions.text import is_wholly
-from casebridge.operators.relational import lookup, pair_join
+from casebridge.operators.relational import keep_matching, lookup, pair_join
 from casebridge.operators.standardize import REPORT
 from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
@@ -30,6 +30,17 @@ def _rarest_first(rows: DataFrame, concept: str, name: str) -> DataFrame:
     return ranked.groupBy(*REPORT).agg(ordered[concept].alias(name))
 
 
+def _with_company(profiles: DataFrame) -> DataFrame:
+    """The profiles whose block has another with about as many drugs, as a match requires."""
+    size_class = F.length(F.bin(F.size("drugs")))
+    places = profiles.select(
+        "profile", "block", F.explode(F.array(size_class, size_class + 1)).alias("size_class")
+    )
+    shared = places.groupBy("block", "size_class").count().where(F.col("count") > 1)
+    in_company = lookup(places, shared, ["block", "size_class"], "left_semi")
+    return materialize(keep_matching(profiles, in_company, ["profile"]))
+
+
 def _prefix_length(items: str, is_smaller: bool) -> Column:
     """How far into a set its first shared item can lie.
 
@@ -78,7 +89,8 @@ def _overlap(items: str) -> Column:
 
 def _matching_profiles(profiles: DataFrame) -> DataFrame:
     """Each matching pair of profiles once, and each profile of several cases with itself."""
-    met = pair_join(_signatures(profiles, True), _signatures(profiles, False), ["signature"])
+    searched = _with_company(profiles)
+    met = pair_join(_signatures(searched, True), _signatures(searched, False), ["signature"])
     different = met.where(F.col("a") < F.col("b")).select(
         F.col("a.profile").alias("profile_a"), F.col("b.profile").alias("profile_b")
     )

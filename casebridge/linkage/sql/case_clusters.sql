@@ -1,3 +1,4 @@
+-- Each case with the smallest case that it reaches through shared numbers.
 WITH RECURSIVE quoted AS (
     SELECT DISTINCT caseid, as_name(written) AS number
     FROM (SELECT caseid, unnest([mfr_num, auth_num]) AS written FROM demo)

@@ -1,3 +1,4 @@
+-- All pairs within each date, sex and country, kept if drugs and events overlap.
 WITH reports AS (
     SELECT d.*,
            (SELECT list_distinct(list(standard_concept_id))

@@ -33,7 +33,7 @@ def fit_coefficients(regimens: DataFrame) -> DataFrame:
         weightCol="persons",
         regParam=1 / sum(by_label.values()),
         standardization=False,
-        tol=1e-12,
+        tol=1e-10,
         maxIter=1000,
     ).fit(encoder.transform(named))
     fitted = pyarrow.table(

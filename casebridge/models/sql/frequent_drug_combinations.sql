@@ -1,3 +1,4 @@
+-- Each person's sets of drugs, grown one drug at a time while they are frequent.
 WITH RECURSIVE everyone AS (
     SELECT count(DISTINCT person_id) AS n FROM person_drugs
 ),

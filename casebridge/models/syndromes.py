@@ -8,7 +8,7 @@ from casebridge.operators.itemsets import frequent_itemsets
 from casebridge.operators.persons import DRUG, PERSON, concept_sets
 from casebridge.operators.relational import first_per_key, lookup
 from casebridge.plans.analysis import analysis_tables
-from casebridge.signals.contingency import each_and_total, information_bound
+from casebridge.signals.contingency import information_bound, with_total
 from casebridge.workspace import materialize
 
 
@@ -63,7 +63,7 @@ def drugs_by_syndrome(patients: DataFrame, members: DataFrame) -> DataFrame:
     )
     counts = materialize(
         affected.join(patients, PERSON)
-        .select("syndrome_id", each_and_total("drugs").alias(DRUG))
+        .select("syndrome_id", F.explode(with_total("drugs")).alias(DRUG))
         .groupBy("syndrome_id", DRUG)
         .agg(F.count("*").alias("persons"))
     )

@@ -26,6 +26,16 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def explode_counted(df: DataFrame, array: str, element: str) -> DataFrame:
+    """A row per ``element`` of ``array``, standing for ``copies`` equal input rows.
+
+    Merging equal rows first saves work. Its shuffle also deals out the rows that one task made from
+    one large group, such as a patient with very many drugs, before they are multiplied.
+    """
+    merged = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return merged.withColumn(element, F.explode(array)).drop(array)
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a materialized table for broadcast if it measures at most ``BROADCAST_BYTES``.
 
@@ -59,7 +69,7 @@ def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "
     hides that connection, so the split is always possible. Null keys match nothing.
     """
     renamed = {key: f"_key_{key}" for key in keys}
-    matches = [F.greatest(key, key) == F.greatest(other, other) for key, other in renamed.items()]
+    matches = [F.expr(f"greatest({a}, {a}) = greatest({b}, {b})") for a, b in renamed.items()]
     return rows.join(unique.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

@@ -1,3 +1,4 @@
+-- The census after both batches of a backfill.
 SELECT table_name, coalesce(concept_id, 0) AS concept_id,
        count(*) AS row_count,
        count(DISTINCT person_id) AS persons,

@@ -1,3 +1,4 @@
+-- What each batch of a backfill stages, rejects and appends.
 WITH counts AS (
     SELECT batch, table_name,
            count(accepted) AS staged_rows,
@@ -20,7 +21,9 @@ SELECT * EXCLUDE (has_ids),
        if(has_ids, target_rows, NULL) AS last_id
 FROM (
     SELECT *,
-           (sum(appended_rows) OVER (PARTITION BY table_name ORDER BY batch))::BIGINT AS target_rows,
-           appended_rows > 0 AND table_name NOT IN ('person', 'death', 'fact_relationship') AS has_ids
+           (sum(appended_rows) OVER (PARTITION BY table_name ORDER BY batch))::BIGINT
+               AS target_rows,
+           appended_rows > 0 AND table_name NOT IN ('person', 'death', 'fact_relationship')
+               AS has_ids
     FROM counts
 )

@@ -1,3 +1,4 @@
+-- A loaded batch counted by table and concept, with the totals that corrections affect.
 SELECT table_name, coalesce(concept_id, 0) AS concept_id,
        count(*) AS row_count,
        count(DISTINCT person_id) AS persons,

@@ -1,3 +1,4 @@
+-- The last delivery of each drug line, with its smallest concept.
 SELECT d.*,
        (SELECT min(standard_concept_id)
         FROM standard_combined_drug_mapping m

@@ -1,3 +1,4 @@
+-- The later reports and the whole input, each checked against the loaded early reports.
 WITH candidates AS (
     SELECT 'increment' AS candidate, * FROM without(early_reports, batch_rows)
     UNION ALL SELECT 'cumulative', * FROM batch_rows
@@ -26,4 +27,5 @@ counts AS (
     LEFT JOIN own ON own.candidate = c.candidate AND own.person_id = c.person_id
     GROUP BY ALL
 )
-SELECT *, sum(null_person + already_loaded) OVER (PARTITION BY candidate) = 0 AS loadable FROM counts
+SELECT *, sum(null_person + already_loaded) OVER (PARTITION BY candidate) = 0 AS loadable
+FROM counts

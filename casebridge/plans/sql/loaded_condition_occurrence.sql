@@ -1,3 +1,4 @@
+-- The conditions after a backfill.
 SELECT * REPLACE (
            row_number() OVER (ORDER BY batch, condition_occurrence_id) AS condition_occurrence_id,
            coalesce(condition_concept_id, 0) AS condition_concept_id,

@@ -1,3 +1,4 @@
+-- The deaths after a backfill.
 SELECT * REPLACE (coalesce(death_date, '0001-01-01') AS death_date)
 FROM (
     SELECT 1 AS batch, * FROM within(early_reports, staged_death)

@@ -1,3 +1,4 @@
+-- The exposures after a backfill.
 SELECT * EXCLUDE (drug_exposure_source_id) REPLACE (
            row_number() OVER (ORDER BY batch, drug_exposure_id) AS drug_exposure_id,
            coalesce(drug_concept_id, 0) AS drug_concept_id,

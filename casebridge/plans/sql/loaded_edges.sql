@@ -1,3 +1,4 @@
+-- The edges after a backfill, with the loaded person and concept at each end.
 WITH shifts AS (
     SELECT 2 AS batch, domain, count(*) AS shift
     FROM within(early_reports, accepted_rows)

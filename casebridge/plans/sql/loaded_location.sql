@@ -1,3 +1,4 @@
+-- The locations after a backfill.
 SELECT * REPLACE (row_number() OVER (ORDER BY batch, location_id) AS location_id)
 FROM (
     SELECT 1 AS batch, * FROM within(early_reports, staged_location)

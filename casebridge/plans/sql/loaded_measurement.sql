@@ -1,3 +1,4 @@
+-- The measurements after a backfill.
 SELECT * REPLACE (
            row_number() OVER (ORDER BY batch, measurement_id) AS measurement_id,
            coalesce(measurement_date, '0001-01-01') AS measurement_date

@@ -1,3 +1,4 @@
+-- The observations after a backfill.
 SELECT * REPLACE (
            row_number() OVER (ORDER BY batch, observation_id) AS observation_id,
            coalesce(observation_concept_id, 0) AS observation_concept_id,

@@ -1,3 +1,4 @@
+-- The persons after a backfill.
 SELECT * REPLACE (
            coalesce(gender_concept_id, 0) AS gender_concept_id,
            coalesce(year_of_birth, 0) AS year_of_birth,

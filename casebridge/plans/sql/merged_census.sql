@@ -1,3 +1,4 @@
+-- The census after follow-ups have replaced the persons that they revise.
 WITH followups AS (
     SELECT * FROM retaining(followup_versions, accepted_rows)
 ),

@@ -1,3 +1,4 @@
+-- Each person's distinct drugs with the conditions that they were given for.
 SELECT DISTINCT person_id_1 AS person_id, concept_id_1 AS drug_concept_id,
        concept_id_2 AS condition_concept_id
 FROM staged_edges

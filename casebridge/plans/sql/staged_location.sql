@@ -1,3 +1,4 @@
+-- The countries of retained reports, numbered in order.
 SELECT row_number() OVER (ORDER BY occr_country) AS location_id,
        occr_country AS location_source_value
 FROM retained_demo

@@ -1,8 +1,9 @@
+-- Filled values and longest text of each column of the staged tables that have rows.
 SELECT table_name, column_name,
        count(*) AS row_count,
        count(content) AS filled,
-       max(length(content)) FILTER (regexp_full_match(column_name, 'lot_number|.*_source_value'))::INT
-           AS max_length
+       max(length(content))
+           FILTER (regexp_full_match(column_name, 'lot_number|.*_source_value'))::INT AS max_length
 FROM (
     SELECT table_name, unnest(json_keys(record)) AS column_name, record ->> column_name AS content
     FROM (

@@ -1,3 +1,4 @@
+-- Curated reactions with the details of their report's first raw reaction.
 SELECT o.*, caseid, drug_rec_act, filename
 FROM standard_case_outcome o
 LEFT JOIN (

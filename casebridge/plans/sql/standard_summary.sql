@@ -1,3 +1,4 @@
+-- Rows, reports and cases of each standard table.
 WITH stored AS (
     SELECT 'standard_demo' AS table_name, primaryid, caseid FROM standard_demo
     UNION ALL SELECT 'standard_drug', primaryid, caseid FROM standard_drug

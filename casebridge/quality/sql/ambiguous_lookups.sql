@@ -1,3 +1,4 @@
+-- Lookup keys that supply more than one value.
 SELECT source_table, primaryid, drug_seq, count(DISTINCT supplied) AS candidates,
        count(*) AS row_count
 FROM (

@@ -1,3 +1,4 @@
+-- Per file and field, what the curated demographics do to reported values.
 SELECT filename, field_name,
        CASE WHEN NOT EXISTS (SELECT 1 FROM unique_all_casedemo c WHERE c.primaryid = f.primaryid)
                 THEN 'unmatched'

@@ -1,8 +1,10 @@
+-- Per person and check, the facts that can't be true.
 WITH events AS (
     SELECT *
     FROM observation_facts o
     LEFT JOIN person_demographics USING (person_id)
-    LEFT JOIN (SELECT person_id, min(death_date) AS died FROM death_facts GROUP BY ALL) USING (person_id)
+    LEFT JOIN (SELECT person_id, min(death_date) AS died FROM death_facts GROUP BY ALL)
+        USING (person_id)
     WHERE qualifier_concept_id = 44788367
 )
 SELECT person_id, check_name, count(*) AS violations

@@ -1,3 +1,4 @@
+-- Per field, the filled source values that yield nothing.
 SELECT field_name,
        count(is_empty) AS row_count,
        count(source_value) AS source_filled,

@@ -1,3 +1,4 @@
+-- Nulls and malformed values in each column of the inputs that have rows.
 SELECT table_name, column_name,
        count(*) AS row_count,
        count(*) - count(content) AS null_count,

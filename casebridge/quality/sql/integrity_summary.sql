@@ -3,7 +3,8 @@ WITH per_table AS (
     SELECT table_name,
            count(*) AS checked_rows,
            count(*) - count(DISTINCT person_id) AS repeated_persons,
-           count(*) FILTER (person_id NOT IN (SELECT person_id FROM person_demographics)) AS unknown,
+           count(*) FILTER (person_id NOT IN (SELECT person_id FROM person_demographics))
+               AS unknown,
            count(*) FILTER (person_id_1 <> person_id_2) AS crossing
     FROM accepted_rows
     GROUP BY table_name

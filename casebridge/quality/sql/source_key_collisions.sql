@@ -1,3 +1,4 @@
+-- Drug lines whose key another report shares.
 SELECT primaryid, line_seq, as_id(primaryid || line_seq) AS line_key,
        count(DISTINCT primaryid) OVER (PARTITION BY line_key) AS reports
 FROM (

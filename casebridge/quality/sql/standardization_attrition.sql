@@ -1,3 +1,4 @@
+-- Per delivered file, the rows that are not retained, superseded or kept.
 SELECT table_name, filename,
        count(*) AS input_rows,
        count(*) - count(listed.primaryid) AS not_retained,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.operators.persons import DRUG, EVENT, concept_sets
-from casebridge.operators.relational import lookup
+from casebridge.operators.relational import explode_counted, lookup
 from casebridge.sources.tables import Tables
 from casebridge.workspace import materialize
 
@@ -24,9 +24,9 @@ def cohort(cdm: Tables) -> DataFrame:
     return persons.where((F.size("drugs") > 0) & (F.size("events") > 0))
 
 
-def each_and_total(items: str | Column) -> Column:
-    """Generate a row for each element of ``items``, and one with null that stands for any."""
-    return F.explode(F.concat(items, F.array(F.lit(None))))
+def with_total(items: str | Column) -> Column:
+    """The array ``items`` and a null, under which their row is counted once more for any item."""
+    return F.concat(items, F.array(F.lit(None)))
 
 
 class Tally:
@@ -41,20 +41,26 @@ class Tally:
         self.by = list(by)
 
     @classmethod
-    def of(cls, persons: DataFrame, by: Sequence[str] = ()) -> "Tally":
-        """Count rows that have the arrays ``drugs`` and ``events``."""
-        per_drug = persons.withColumn(DRUG, each_and_total("drugs"))
-        per_pair = per_drug.withColumn(EVENT, each_and_total("events"))
-        return cls(materialize(per_pair.groupBy(*by, DRUG, EVENT).count()), by)
+    def of(cls, persons: DataFrame, by: Sequence[str] = (), min_count: int = 1) -> "Tally":
+        """Count rows that have the arrays ``drugs`` and ``events``.
+
+        Counts below ``min_count`` are left out; the margins of the other pairs are never below it.
+        """
+        per_drug = persons.select(
+            *by, F.explode(with_total("drugs")).alias(DRUG), with_total("events").alias("events")
+        )
+        pairs = explode_counted(per_drug, "events", EVENT).groupBy(*by, DRUG, EVENT)
+        counts = pairs.agg(F.sum("copies").alias("count"))
+        return cls(materialize(counts.where(F.col("count") >= min_count)), by)
 
     def per(self, *keys: str, name: str) -> DataFrame:
         """The counts by drug, event, both or neither, in the column ``name``."""
         drug, event = (F.isnotnull(key) if key in keys else F.isnull(key) for key in (DRUG, EVENT))
         return self.counts.where(drug & event).select(*self.by, *keys, F.col("count").alias(name))
 
-    def pairs(self, min_observed: int = 1) -> DataFrame:
+    def pairs(self) -> DataFrame:
         """Each pair's ``observed`` beside ``drug_persons``, ``event_persons`` and ``persons``."""
-        pairs = self.per(DRUG, EVENT, name="observed").where(F.col("observed") >= min_observed)
+        pairs = self.per(DRUG, EVENT, name="observed")
         pairs = lookup(pairs, self.per(DRUG, name="drug_persons"), [*self.by, DRUG])
         pairs = lookup(pairs, self.per(EVENT, name="event_persons"), [*self.by, EVENT])
         everyone = self.per(name="persons")

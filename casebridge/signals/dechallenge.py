@@ -3,10 +3,11 @@
 The CDM has no columns for a drug's role or these answers, so they are read from the standard table.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators.persons import DRUG, EVENT
+from casebridge.operators.relational import explode_counted
 from casebridge.operators.standardize import REPORT
 from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
@@ -15,6 +16,10 @@ from casebridge.sources.inputs import read_inputs
 SUSPECT_ROLES = ("PS", "SS")
 
 
+def _reports_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
+
 def dechallenge_evidence(spark: SparkSession, source: str) -> DataFrame:
     """Count the reports with a positive dechallenge or rechallenge, per suspect drug and event."""
     inputs = read_inputs(spark, source)
@@ -29,20 +34,22 @@ def dechallenge_evidence(spark: SparkSession, source: str) -> DataFrame:
             F.bool_or(F.col("rechal") == "Y").alias("recurred"),
         )
     )
-    reactions = inputs["standard_case_outcome"].dropna(subset=REPORT)
-    events = reactions.groupBy(*REPORT).agg(F.collect_set("outcome_concept_id").alias("events"))
-    positive = F.count_if("stopped")
-    negative = F.count_if(F.col("persisted") & ~F.col("stopped"))
+    events = (
+        inputs["standard_case_outcome"]
+        .groupBy(*REPORT)
+        .agg(F.sort_array(F.collect_set("outcome_concept_id")).alias("events"))
+    )
+    positive = _reports_where(F.col("stopped"))
+    negative = _reports_where(F.col("persisted") & ~F.col("stopped"))
     return (
-        suspects.join(events, REPORT)
-        .withColumn(EVENT, F.explode("events"))
+        explode_counted(suspects.join(events, REPORT).drop(*REPORT), "events", EVENT)
         .groupBy(DRUG, EVENT)
         .agg(
-            F.count("*").alias("reports"),
-            F.count_if("is_primary").alias("primary_suspect"),
+            F.sum("copies").alias("reports"),
+            _reports_where(F.col("is_primary")).alias("primary_suspect"),
             positive.alias("dechallenge_positive"),
             negative.alias("dechallenge_negative"),
-            F.count_if("recurred").alias("rechallenge_positive"),
+            _reports_where(F.col("recurred")).alias("rechallenge_positive"),
             F.try_divide(positive, positive + negative).alias("dechallenge_rate"),
         )
     )

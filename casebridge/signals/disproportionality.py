@@ -26,7 +26,7 @@ def screen(persons: DataFrame, min_persons: int = MIN_PERSONS) -> DataFrame:
     ror, ror_low, ror_high = contingency.odds_ratio(a, b, c, d)
     excess = F.greatest(F.abs(a * d - b * c) - total / 2, F.lit(0.0))
     chi_square = F.try_divide(total * excess * excess, (a + b) * (c + d) * (a + c) * (b + d))
-    tables = Tally.of(persons).pairs(min_persons).withColumns(contingency.cells())
+    tables = Tally.of(persons, min_count=min_persons).pairs().withColumns(contingency.cells())
     return tables.select(
         DRUG,
         EVENT,

@@ -27,15 +27,14 @@ def _frequent_drug_pairs(persons: DataFrame, tally: Tally, min_persons: int) ->
     after that test. A person with very many drugs is spread over tasks by event.
     """
     cell = F.struct(DRUG, EVENT).alias("cell")
-    frequent = tally.counts.where(F.col("count") >= min_persons).select(cell)
-    cells = (
-        persons.withColumn(DRUG, F.explode("drugs"))
-        .withColumn(EVENT, contingency.each_and_total("events"))
-        .select(*PERSON, cell)
+    frequent = tally.counts.select(cell)
+    per_drug = persons.select(
+        *PERSON, F.explode("drugs").alias(DRUG), contingency.with_total("events").alias("events")
     )
-    kept = lookup(cells, frequent, ["cell"], "left_semi").select(*PERSON, "cell.*")
+    cells = spread(per_drug, *PERSON, DRUG).withColumn(EVENT, F.explode("events"))
+    kept = lookup(cells.select(*PERSON, cell), frequent, ["cell"], "left_semi")
     return (
-        spread(kept, *PERSON, EVENT)
+        spread(kept.select(*PERSON, "cell.*"), *PERSON, EVENT)
         .groupBy(*PERSON, EVENT)
         .agg(F.sort_array(F.collect_list(DRUG)).alias("drugs"))
         .select(EVENT, "drugs", F.posexplode("drugs").alias("index", "drug_a"))
@@ -67,7 +66,7 @@ def _expected_share() -> Column:
 def screen_interactions(persons: DataFrame, min_persons: int = 5) -> DataFrame:
     """Observed and expected persons for two drugs and an event that ``min_persons`` share."""
     persons = materialize(persons)
-    tally = Tally.of(persons)
+    tally = Tally.of(persons, min_count=min_persons)
     counts = materialize(_frequent_drug_pairs(persons, tally, min_persons))
 
     triples = counts.where(F.isnotnull(EVENT)).withColumnRenamed("count", "observed")

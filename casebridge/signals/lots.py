@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from casebridge.functions.text import normal_name
 from casebridge.operators.persons import DRUG, EVENT, PERSON, concept_sets
-from casebridge.operators.relational import lookup
+from casebridge.operators.relational import explode_counted, lookup
 from casebridge.plans.analysis import analysis_tables
-from casebridge.signals.contingency import each_and_total, shrunk_ratio
+from casebridge.signals.contingency import shrunk_ratio, with_total
 from casebridge.workspace import materialize
 
 LOT = "lot"
@@ -26,12 +26,14 @@ def lots_taken(exposures: DataFrame) -> DataFrame:
 def lot_signals(spark: SparkSession, source: str, min_persons: int = 2) -> DataFrame:
     """Compare each lot's persons with an event to the rate over all lots of the drug."""
     cdm = analysis_tables(spark, source)
-    lots = lots_taken(cdm["drug_exposure"]).withColumn(LOT, each_and_total(F.array(LOT)))
+    lots = lots_taken(cdm["drug_exposure"]).withColumn(LOT, F.explode(with_total(F.array(LOT))))
+    takers = lookup(lots.distinct(), concept_sets(cdm, "events"), PERSON).select(
+        DRUG, LOT, with_total(F.coalesce("events", F.array())).alias("events")
+    )
     counts = materialize(
-        lookup(lots.distinct(), concept_sets(cdm, "events"), PERSON)
-        .withColumn(EVENT, each_and_total(F.coalesce("events", F.array())))
+        explode_counted(takers, "events", EVENT)
         .groupBy(DRUG, LOT, EVENT)
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .where(F.col("count") >= min_persons)
     )
 

@@ -1,3 +1,4 @@
+-- Per suspect drug and event, the reports by dechallenge and rechallenge.
 SELECT standard_concept_id AS drug_concept_id, outcome_concept_id AS event_concept_id,
        count(DISTINCT primaryid) AS reports,
        count(DISTINCT primaryid) FILTER (role_cod = 'PS') AS primary_suspect,
@@ -8,5 +9,6 @@ SELECT standard_concept_id AS drug_concept_id, outcome_concept_id AS event_conce
        dechallenge_positive / nullif(dechallenge_positive + dechallenge_negative, 0)
            AS dechallenge_rate
 FROM standard_drug JOIN standard_case_outcome USING (primaryid)
-WHERE role_cod IN ('PS', 'SS') AND standard_concept_id IS NOT NULL AND outcome_concept_id IS NOT NULL
+WHERE role_cod IN ('PS', 'SS')
+  AND standard_concept_id IS NOT NULL AND outcome_concept_id IS NOT NULL
 GROUP BY standard_concept_id, outcome_concept_id

@@ -1,3 +1,4 @@
+-- The disproportionality measures of each pair with three or more persons.
 SELECT drug_concept_id, event_concept_id, a, b, c, d,
        if(c > 0, (a / (a + b)) / (c / (c + d)), NULL) AS prr,
        if(b * c * d > 0, a * d / (b * c), NULL) AS ror,

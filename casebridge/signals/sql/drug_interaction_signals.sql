@@ -1,3 +1,4 @@
+-- Observed and expected persons for two drugs and an event.
 WITH triples AS (
     SELECT person_id, x.drug_concept_id AS drug_a, y.drug_concept_id AS drug_b, event_concept_id
     FROM person_pairs x JOIN person_drugs y USING (person_id)

@@ -1,3 +1,4 @@
+-- Each event's odds in the women against the men who take a drug.
 WITH members AS (
     SELECT p.*, gender_concept_id = 8532 AS is_female
     FROM person_pairs p JOIN person_demographics USING (person_id)

@@ -1,6 +1,7 @@
+-- Observed and expected persons for each lot and event.
 WITH takers AS (
     SELECT DISTINCT person_id, drug_concept_id, as_name(piece) AS lot, event_concept_id
-    FROM (SELECT person_id, drug_concept_id, unnest(split(lot_number, ',')) AS piece FROM exposure_facts)
+    FROM (SELECT *, unnest(split(lot_number, ',')) AS piece FROM exposure_facts)
     LEFT JOIN person_events USING (person_id)
     WHERE person_id IS NOT NULL AND drug_concept_id IS NOT NULL AND regexp_matches(piece, '[0-9]')
 )

@@ -1,3 +1,4 @@
+-- Each pair's counts among all persons known by the end of a quarter that added to it.
 WITH arrived AS (
     SELECT p.*, strftime(day, '%Y') || 'Q' || quarter(day) AS arrival
     FROM person_pairs p

@@ -52,10 +52,10 @@ def indication_restricted_signals(spark: SparkSession, source: str) -> DataFrame
     cdm = analysis_tables(spark, source)
     condition = "condition_concept_id"
     treated = cdm["treatment"].groupBy(*PERSON, condition).agg(F.collect_set(DRUG).alias("drugs"))
-    tally = Tally.of(treated.join(concept_sets(cdm, "events"), PERSON), [condition])
+    tally = Tally.of(treated.join(concept_sets(cdm, "events"), PERSON), [condition], MIN_PERSONS)
     ror, ror_low, _ = contingency.odds_ratio(*contingency.as_doubles())
     return (
-        tally.pairs(MIN_PERSONS)
+        tally.pairs()
         .withColumns(contingency.cells())
         .select(condition, DRUG, EVENT, *"abcd", ror.alias("ror"), ror_low.alias("ror_low"))
     )

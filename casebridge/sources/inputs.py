@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casebridge.operators.shaping import widen_text_columns
 from casebridge.schemas import CURATED_SCHEMAS, INPUT_SCHEMAS, RAW_SCHEMAS
 from casebridge.sources.filesystem import exists
-from casebridge.sources.tables import LazyTables, Tables, is_stage, stage_paths
+from casebridge.sources.tables import LazyTables, Tables, published_paths
 
 
 class InputError(ValueError):
@@ -30,14 +30,14 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
 
 
 def _find_table(spark: SparkSession, source: str, name: str) -> str | None:
-    if is_stage(spark, source):
-        return stage_paths(spark, source).get(name)
+    if ingested := published_paths(spark, source).get(name):
+        return ingested
     paths = (f"{source}/{name}{suffix}" for suffix in (".parquet", "", ".orc"))
     return next((path for path in paths if exists(spark, path)), None)
 
 
 def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """One input table: ``name.parquet``, ``name`` or ``name.orc`` in the folder ``source``.
+    """One table: ``name.parquet``, ``name`` or ``name.orc`` in ``source``, or an ingested one.
 
     The stored schema is read and compared, because imposing the declared one would turn a missing
     column into nulls without a word.

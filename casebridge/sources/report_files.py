@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from casebridge.operators.relational import BROADCAST_BYTES
 from casebridge.schemas import RAW_SCHEMAS
 from casebridge.sources.inputs import InputError
+from casebridge.sources.tables import overwrite_stage
 
 DELIMITER = "$"
 
@@ -50,6 +51,20 @@ def _file_layout(path: str, header: str, columns: list[str]) -> dict:
     return {"width": len(names), "places": [names.index(column) for column in columns]}
 
 
+def _addressed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line with its file, its input split and an address that ascends within the split.
+
+    They are stored, since a second scan may split the files differently once executors come or go.
+    """
+    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("address"),
+    )
+    return overwrite_stage(lines, None, "lines")
+
+
 def _split_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
     """For each input split: where its file has ``columns``, and how many lines precede it.
 
@@ -84,12 +99,7 @@ def read_report_files(spark: SparkSession, folder: str, name: str) -> tuple[Data
     Fields stay exactly as written, except that empty ones become null. ``ingest_order`` follows the
     file names and then the lines. A file that lacks a column raises ``InputError``.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("address"),
-    )
+    lines = _addressed_lines(spark, folder)
     columns = delivered_columns(name)
     position = F.col("address") - F.col("first_address")
     data = (

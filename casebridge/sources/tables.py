@@ -84,17 +84,17 @@ def overwrite_stage(df: DataFrame, folder: str | None, name: str) -> DataFrame:
     return write_stage(df.sparkSession, {name: df}, folder)[name]
 
 
-def is_stage(spark: SparkSession, folder: str) -> bool:
-    """Whether tables have been published in ``folder``."""
-    return bool(_manifests(spark, folder).numbers())
+def published_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The plain Parquet folder that currently holds each table published in ``folder``, if any."""
+    _, runs = _manifests(spark, folder).latest()
+    return {name: f"{folder}/{name}/{run}" for name, run in runs.items()}
 
 
 def stage_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The plain Parquet folder that currently holds each table of a stage folder."""
-    _, runs = _manifests(spark, folder).latest()
-    if not runs:
-        raise FileNotFoundError(f"No tables have been written to {folder}")
-    return {name: f"{folder}/{name}/{run}" for name, run in runs.items()}
+    """Like ``published_paths``, but a folder without tables is an error."""
+    if paths := published_paths(spark, folder):
+        return paths
+    raise FileNotFoundError(f"No tables have been written to {folder}")
 
 
 def read_stage(spark: SparkSession, folder: str) -> Tables:

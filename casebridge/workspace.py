@@ -10,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from casebridge.sources.filesystem import qualified
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -21,13 +23,16 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _setup:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder and context.master.partition("[")[0] != "local":
+        current = context.getCheckpointDir() or ""
+        if configured:
+            if not current.startswith(qualified(spark, configured).rstrip("/") + "/"):
+                context.setCheckpointDir(configured)
+        elif not current:
+            if context.master.partition("[")[0] != "local":
                 raise RuntimeError("Set spark.checkpoint.dir to a folder the whole cluster shares")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="casebridge-"))
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="casebridge-"))
         return context.getCheckpointDir()
 
 

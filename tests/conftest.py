@@ -6,7 +6,6 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
-from casebridge.schemas import INPUT_SCHEMAS
 from casebridge.session import build_session
 from tests.odd_reports import odd_reports
 from tests.support import write_inputs
@@ -16,7 +15,8 @@ from tests.worked_example import worked_example
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     # The tests plan thousands of tiny jobs, which the JVM's quick compiler alone serves best.
-    os.environ.setdefault("_JAVA_OPTIONS", "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g")
+    jvm_options = "-Xmx6g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g"
+    os.environ.setdefault("_JAVA_OPTIONS", jvm_options)
     session = build_session(
         "local[*]",
         {
@@ -54,11 +54,9 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def reports(data_dir, tmp_path_factory) -> str:
     """The smallest set of realistic reports, mixed with odd ones."""
-    odd = odd_reports()
-    tables = {
-        name: pyarrow.parquet.read_table(data_dir / f"sf0.001/{name}.parquet").to_pylist() + odd[name]
-        for name in INPUT_SCHEMAS
-    }
+    tables = odd_reports()
+    for name, content in tables.items():
+        content += pyarrow.parquet.read_table(data_dir / f"sf0.001/{name}.parquet").to_pylist()
     return write_inputs(tmp_path_factory.mktemp("reports"), **tables)
 
 

@@ -28,8 +28,8 @@ WEIGHTS = [
 ]
 DURATIONS = [
     *["2", "36", "60", "30", "0", "1.5", "0.1", "11.99", "43200", ">5", "<5", ">>5", "<>5", "5<"],
-    *["5\t", "\t5\t", " 5 ", "0-0", "0-1", "1-2", "7-10", "10-14", "1.5-2", "1-1.5", ">2-3", "10-5"],
-    *[" 1-2", ".5", "5.", "5\n", "5883516", "5883517", "9" * 40, "0" * 40 + "3", "", None],
+    *["5\t", "\t5\t", " 5 ", "0-0", "0-1", "1-2", "7-10", "10-14", "1.5-2", "1-1.5", ">2-3"],
+    *["10-5", " 1-2", ".5", "5.", "5\n", "5883516", "5883517", "9" * 40, "0" * 40 + "3", "", None],
 ]
 DURATION_UNITS = [
     *["Y", "YEARS", "YRS", "MONTHS", " WEEKS", "WKS", "D", "DAYS", "HRS", "HOURS", "MINUTES"],
@@ -67,13 +67,17 @@ def odd_reports(seed: int = 7) -> dict[str, list[dict]]:
         rng.shuffle(made)
         return [row | {"ingest_order": -place} for place, row in enumerate(made, 1)]
 
-    demographics = dict(event_dt=DATES + DATES[:1] * 30, age=AGES, sex=SEXES)
+    demographics = {
+        "event_dt": DATES + DATES[:1] * 30,
+        "age": AGES,
+        "sex": SEXES,
+        "reporter_country": COUNTRIES,
+    }
     return {
         "demo": rows(
             [0, 1, 1, 1, 1, 2, 3],
             True,
             **demographics,
-            reporter_country=COUNTRIES,
             caseversion=VERSIONS,
             fda_dt=RECEIPT_DATES,
             rept_cod=["EXP", "PER", "exp", None],
@@ -105,11 +109,13 @@ def odd_reports(seed: int = 7) -> dict[str, list[dict]]:
             dur=DURATIONS,
             dur_cod=DURATION_UNITS,
         ),
-        "reac": rows([0, 1, 1, 2, 3], True, pt=["Rash", " rash", "", None], drug_rec_act=["R", None]),
+        "reac": rows(
+            [0, 1, 1, 2, 3], True, pt=["Rash", " rash", "", None], drug_rec_act=["R", None]
+        ),
         "indi": rows([0, 1, 2, 2], True, indi_drug_seq=SEQUENCES, indi_pt=["Pain", None]),
         "rpsr": rows([0, 1, 3], True, rpsr_cod=["HP", " hp ", "CSM", "all", "none", " ", None]),
         "unique_all_case": rows([0, 1, 1, 1, 1, 2], False),
-        "unique_all_casedemo": rows([0, 0, 1, 3], False, **demographics, reporter_country=COUNTRIES),
+        "unique_all_casedemo": rows([0, 0, 1, 3], False, **demographics),
         "standard_combined_drug_mapping": rows(
             [0, 5, 12, 12], False, drug_seq=SEQUENCES, standard_concept_id=DRUGS
         ),

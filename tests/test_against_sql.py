@@ -1,17 +1,27 @@
 """Every job that SQL can state gives the rows of that SQL, on realistic and odd reports alike."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from casebridge.analytics import drugs, onset, patients, periods, volume
 from casebridge.linkage import clusters, drug_names, duplicates
 from casebridge.models import combinations
 from casebridge.operators.shaping import dates_as_text
-from casebridge.options import CORRECTED, Options
+from casebridge.options import CORRECTED, CORRECTIONS, Options
 from casebridge.plans import backfill, cleaning, convert, stage, standardize
-from casebridge.quality import integrity, mapping, plausibility, standardization, validation
+from casebridge.quality import (
+    corrections,
+    integrity,
+    mapping,
+    plausibility,
+    standardization,
+    validation,
+)
 from casebridge.signals import dechallenge, disproportionality, interactions, lots, subgroups
 from casebridge.sources.inputs import read_inputs
 from casebridge.specs import expand, spec
+from casebridge.workspace import materialize
 from tests.support import assert_matches_sql, run_sql
 
 JOBS = {
@@ -79,6 +89,7 @@ JOBS = {
     "outcomes_by_drug": drugs.outcomes_by_drug,
     "time_to_onset": onset.time_to_onset,
     "drug_eras": periods.drug_eras,
+    "condition_eras": periods.condition_eras,
     "observation_periods": periods.observation_periods,
     "report_volume_by_source": volume.report_volume_by_source,
     "disproportionality_signals": disproportionality.disproportionality_signals,
@@ -96,9 +107,23 @@ JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, reports):
+    """The selected jobs, run a few at a time, since on so few rows each mostly waits for plans."""
+
+    def run(name: str):
+        return materialize(JOBS[name](spark, reports))
+
+    tests = [test for test in request.session.items if "results" in test.fixturenames]
+    selected = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_gives_the_rows_of_its_sql(spark, reports, name):
-    assert_matches_sql(JOBS[name](spark, reports), reports, spec(name))
+def test_job_gives_the_rows_of_its_sql(results, reports, name):
+    assert_matches_sql(results[name].result(), reports, spec(name))
 
 
 def test_all_corrections_together(spark, reports):
@@ -128,6 +153,33 @@ def test_each_option_has_its_own_effect(spark, reports, option, table):
     assert set(run_sql(reports, with_option)[1]) != set(run_sql(reports, without)[1])
 
 
+def test_correction_impact_is_the_difference_of_two_conversions(spark, reports):
+    values = """
+        SELECT ingest_order, unnest(['gender_concept_id', 'year_of_birth', 'event_date']) AS field,
+               unnest([gender_concept_id::TEXT, year_of_birth::TEXT, event_date::TEXT]) AS value
+        FROM dated_reports LEFT JOIN gender_concepts USING (sex)
+        UNION ALL
+        SELECT ingest_order, unnest(['route_concept_id', 'start_date', 'end_date', 'days_supply']),
+               unnest([route_concept_id::TEXT, start_date::TEXT, end_date::TEXT, days_supply::TEXT])
+        FROM standard_drug d
+        LEFT JOIN drug_lines l ON l.primaryid = d.primaryid AND l.seq = d.drug_seq
+        LEFT JOIN line_periods USING (line)
+        LEFT JOIN route_readings USING (route)
+    """
+    differences = " UNION ALL ".join(
+        f"""SELECT '{name}' AS correction, field AS field_name,
+                   count(*) FILTER (a.value IS NULL) AS filled,
+                   count(a.value || b.value) AS changed,
+                   count(*) FILTER (b.value IS NULL) AS erased
+            FROM ({expand(values)}) a
+            JOIN ({expand(values, Options(**{name: True}))}) b USING (ingest_order, field)
+            WHERE a.value IS DISTINCT FROM b.value
+            GROUP BY field"""
+        for name in CORRECTIONS
+    )
+    assert_matches_sql(corrections.correction_impact(spark, reports), reports, differences)
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, data_dir, tmp_path_factory) -> tuple[str, str]:
     """Inputs in which no real date equals the placeholder, and their target."""

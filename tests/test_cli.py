@@ -15,8 +15,9 @@ def test_every_job_is_described(capsys):
 
 
 def test_a_correction_reaches_the_job(spark, example, tmp_path):
-    cli.main(["map_route", example, "--correct", "ignore_route_case", "--result", f"{tmp_path}/out"])
-    assert ("oral", 4128794) in rows(spark.read.parquet(f"{tmp_path}/out"), "route route_concept_id")
+    result = str(tmp_path / "routes")
+    cli.main(["map_route", example, "--correct", "ignore_route_case", "--result", result])
+    assert ("oral", 4128794) in rows(spark.read.parquet(result), "route route_concept_id")
 
 
 def test_the_three_stages_run_one_at_a_time(spark, example, tmp_path, capsys):

@@ -3,11 +3,13 @@
 from datetime import date
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from casebridge.plans import load
 from casebridge.plans.convert import convert
+from casebridge.plans.export import export_cdm
 from casebridge.plans.stage import stage_batch
 from casebridge.plans.summaries import load_history
 from casebridge.quality.gate import BatchRefused, check_staged_batch
@@ -196,7 +198,8 @@ def test_strict_conversion_refuses_loaded_persons(spark, example, target, staged
 
 
 def test_an_existing_database_can_be_taken_over_with_its_ids(spark, staged, tmp_path):
-    existing = frame(spark, "location_id long, location_source_value string", [(5, "SE"), (40, "NO")])
+    schema = "location_id long, location_source_value string"
+    existing = frame(spark, schema, [(5, "SE"), (40, "NO")])
     write_stage(spark, {"location": existing}, str(tmp_path / "existing"))
     target = CdmTarget(spark, str(tmp_path / "cdm"))
     for folder in (str(tmp_path / "existing"), staged["first"]):
@@ -211,12 +214,32 @@ def test_batches_that_would_corrupt_the_target_are_refused(spark, staged, tmp_pa
         load.append_batch(target, str(tmp_path / "persons"))
 
     name, key = "condition_occurrence", "condition_occurrence_id"
-    write_stage(spark, {name: tables[name].withColumn(key, 4 - F.col(key))}, str(tmp_path / "turned"))
+    write_stage(spark, {name: tables[name].withColumn(key, 4 - F.col(key))}, f"{tmp_path}/turned")
     with pytest.raises(load.LoadError, match="lack a person last"):
-        load.append_batch(target, str(tmp_path / "turned"))
+        load.append_batch(target, f"{tmp_path}/turned")
     assert not target.loads()
 
 
+def test_exported_text_files_read_back_exactly(spark, staged, tmp_path):
+    # These names are made up for the test, to be as awkward for CSV as possible.
+    names = F.lit(["", ' a,"b"\\ ', "two\r\nlines", "#\\N é"])
+    exposures = read_stage(spark, staged["first"])["drug_exposure"].withColumn(
+        "drug_source_value", F.element_at(names, F.col("drug_exposure_id").cast("int"))
+    )
+    write_stage(spark, {"drug_exposure": exposures}, f"{tmp_path}/staging")
+    load.load_staged_batch(spark, f"{tmp_path}/staging", f"{tmp_path}/cdm")
+
+    exported = export_cdm(spark, f"{tmp_path}/cdm", f"{tmp_path}/export")
+
+    assert ("drug_exposure", 4) in rows(exported)
+    loaded = CdmTarget(spark, f"{tmp_path}/cdm").tables()["drug_exposure"].drop("batch")
+    read_back = duckdb.execute(
+        "FROM read_csv(?, header = true, allow_quoted_nulls = false, columns = ?) ORDER BY 1",
+        [f"{tmp_path}/export/drug_exposure/*.csv", dict(loaded.dtypes)],
+    )
+    assert read_back.fetchall() == rows(loaded)
+
+
 def test_integrity_finds_each_kind_of_damage(target):
     cdm = dict(target.tables())
     cdm["location"] = cdm["location"].where("location_id = 1")

@@ -2,7 +2,7 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -69,8 +69,8 @@ def test_weibull_fits_are_likelihood_maxima(spark, reports):
     )
     found = rows(onset.onset_weibull_fit(spark, reports))
     assert found
-    for (drug, persons, shape, scale, median), (wanted, onsets) in zip(found, expected, strict=True):
-        assert (drug, persons) == (wanted, len(onsets))
+    for (*counted, shape, scale, median), (drug, onsets) in zip(found, expected, strict=True):
+        assert counted == [drug, len(onsets)]
         assert_weibull_maximum(onsets, shape, scale)
         assert math.exp(-((median / scale) ** shape)) == pytest.approx(0.5)
 
@@ -151,7 +151,8 @@ def test_learned_prior_is_a_local_maximum_on_the_unpooled_pairs(spark, reports,
 def test_death_odds_equal_those_of_newtons_method(spark, reports):
     patients = query(
         reports,
-        """SELECT list(drug_concept_id), coalesce(person_id IN (SELECT person_id FROM death_facts), false)
+        """SELECT list(drug_concept_id),
+                  coalesce(person_id IN (SELECT person_id FROM death_facts), false)
            FROM person_drugs GROUP BY person_id""",
     )
     drugs = sorted({drug for taken, _ in patients for drug in taken})
@@ -160,7 +161,8 @@ def test_death_odds_equal_those_of_newtons_method(spark, reports):
     penalty, beta = np.diag([1.0] * len(drugs) + [0.0]), np.zeros(len(drugs) + 1)
     for _ in range(12):
         p = 1 / (1 + np.exp(-x @ beta))
-        beta -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, x.T @ (p - died) + penalty @ beta)
+        gradient = x.T @ (p - died) + penalty @ beta
+        beta -= np.linalg.solve(x.T * (p * (1 - p)) @ x + penalty, gradient)
 
     found = rows(mortality.adjusted_death_odds(spark, reports))
     assert [row[:3] for row in found] == list(zip(drugs, x.sum(axis=0), died @ x))
@@ -260,11 +262,11 @@ def test_classes_come_from_name_stems_without_a_hierarchy(spark, reports):
                   FROM exposure_facts)
             WHERE length(word) > 4 AND drug_concept_id IS NOT NULL
             GROUP BY drug_concept_id, stem
-            QUALIFY row_number() OVER (PARTITION BY drug_concept_id ORDER BY count(*) DESC, stem) = 1
+            QUALIFY rank() OVER (PARTITION BY drug_concept_id ORDER BY count(*) DESC, stem) = 1
         ) QUALIFY count(*) OVER (PARTITION BY stem) > 1"""
     snomed = "SELECT DISTINCT outcome_concept_id, snomed_outcome_concept_id FROM standard_reac"
-    signals = classes.drug_class_signals(spark, reports).select("drug_class", "event_group", *"abcd")
-    assert_matches_sql(signals, reports, class_tables(stems, snomed))
+    cells = classes.drug_class_signals(spark, reports).select("drug_class", "event_group", *"abcd")
+    assert_matches_sql(cells, reports, class_tables(stems, snomed))
 
 
 def test_characterization_agrees_with_direct_queries(spark, reports):
@@ -283,13 +285,14 @@ def test_characterization_agrees_with_direct_queries(spark, reports):
         105: f"SELECT {spread} FROM (SELECT period_days AS x FROM observation_periods)",
         501: "SELECT count(person_id) AS count_value FROM death_facts",
         703: f"""SELECT {spread} FROM (
-                     SELECT count(DISTINCT drug_concept_id) AS x FROM {exposures} GROUP BY person_id)""",
+                     SELECT count(DISTINCT drug_concept_id) AS x
+                     FROM {exposures} GROUP BY person_id)""",
         704: f"""SELECT drug_concept_id::VARCHAR AS stratum_1, year::VARCHAR AS stratum_2,
                         gender_concept_id::VARCHAR AS stratum_3,
                         floor(age / 10)::INT::VARCHAR AS stratum_4,
                         count(DISTINCT person_id) AS count_value FROM {exposures}""",
-        706: f"""SELECT drug_concept_id::VARCHAR AS stratum_1, gender_concept_id::VARCHAR AS stratum_2,
-                        {spread}
+        706: f"""SELECT drug_concept_id::VARCHAR AS stratum_1,
+                        gender_concept_id::VARCHAR AS stratum_2, {spread}
                  FROM (SELECT person_id, drug_concept_id, gender_concept_id, min(age) AS x
                        FROM {exposures} WHERE age IS NOT NULL GROUP BY ALL)""",
         901: "SELECT drug_concept_id::VARCHAR AS stratum_1, count(*) AS count_value FROM drug_eras",

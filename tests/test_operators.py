@@ -6,7 +6,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from casebridge.operators.components import connected_components
 from casebridge.operators.itemsets import frequent_itemsets
@@ -30,9 +29,8 @@ def test_null_keys_match_nothing_and_repeats_multiply_nothing(spark):
 def test_pair_join_gives_each_pair_once(spark, tile_rows):
     left = list(enumerate([1] * 20 + [2] * 9 + [3, 4, None] + [5] * 7))
     right = list(enumerate([1] * 11 + [2] + [3] * 8 + [4, None] + [6] * 7))
-    joined = pair_join(
-        frame(spark, "x int, key int", left), frame(spark, "y int, key int", right), ["key"], tile_rows
-    )
+    sides = frame(spark, "x int, key int", left), frame(spark, "y int, key int", right)
+    joined = pair_join(*sides, ["key"], tile_rows)
     assert rows(joined, "x y") == [(x, y) for x, a in left for y, b in right if a == b and a]
 
 
@@ -87,7 +85,7 @@ def test_frequent_itemsets_count_large_baskets_in_full(spark):
     )
     baskets = frame(spark, "items array<int>", [(basket,) for basket in [*small, list(range(900))]])
     found = rows(frequent_itemsets(baskets, min_count=4, max_size=4))
-    assert found == sorted((list(itemset), count) for itemset, count in counts.items() if count >= 4)
+    assert found == sorted((list(itemset), n) for itemset, n in counts.items() if n >= 4)
 
 
 def edit_distance(a: str, b: str) -> int:

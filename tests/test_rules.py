@@ -148,7 +148,8 @@ def test_line_keys_have_no_separator(check):
 
 
 def test_names_change_only_in_ascii_letters(check):
-    check(text.normal_name, {" aspirin ": "ASPIRIN", "straße é": "STRAßE é", "\ta": "\tA", " ": None})
+    names = {" aspirin ": "ASPIRIN", "straße é": "STRAßE é", "\ta": "\tA", " ": None}
+    check(text.normal_name, names)
 
 
 def test_trimming_comes_after_the_midpoint(spark):

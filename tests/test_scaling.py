@@ -34,8 +34,8 @@ def as_if_large(settings):
 @pytest.fixture
 def skewed(spark) -> DataFrame:
     """Rows of which a third have the key 0."""
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    return spark.range(ROWS, numPartitions=16).select(key.alias("key"), F.md5(F.hex("id")).alias("x"))
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    return spark.range(ROWS, numPartitions=16).select(key, F.md5(F.hex("id")).alias("x"))
 
 
 @pytest.fixture
@@ -52,8 +52,8 @@ def largest_task(df: DataFrame) -> int:
 
 
 def test_lookup_splits_a_hot_key_even_between_aggregations_on_it(skewed, plan_of):
-    sizes = skewed.groupBy("key").count()
-    result = relational.lookup(skewed, sizes, ["key"]).groupBy("key").agg(F.max("x"), F.max("count"))
+    sized = relational.lookup(skewed, skewed.groupBy("key").count(), ["key"])
+    result = sized.groupBy("key").agg(F.max("x"), F.max("count"))
     result.collect()
     assert "skew=true" in plan_of(result)
 
@@ -90,10 +90,10 @@ def test_steps_on_the_same_key_share_a_shuffle(spark, reports, plan_of, name, sh
 
 
 def test_analyses_read_only_the_columns_they_need(spark, reports, plan_of):
-    scans = re.findall(r"FileScan parquet \[(.*?)]", plan_of(drugs.outcomes_by_drug(spark, reports)))
-    assert set(re.findall(r"(\w+)#", ",".join(scans))) == {
-        *["primaryid", "caseid", "ingest_order", "drug_seq", "standard_concept_id", "outc_code"]
-    }
+    plan = plan_of(drugs.outcomes_by_drug(spark, reports))
+    scanned = ",".join(re.findall(r"FileScan parquet \[(.*?)]", plan))
+    needed = {"primaryid", "caseid", "ingest_order", "drug_seq", "standard_concept_id", "outc_code"}
+    assert set(re.findall(r"(\w+)#", scanned)) == needed
 
 
 @pytest.mark.parametrize(

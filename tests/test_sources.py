@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from casebridge.plans.ingest import QUARANTINE, ingest_report_files
 from casebridge.schemas import RAW_SCHEMAS
+from casebridge.session import build_session
 from casebridge.sources import inputs
 from casebridge.sources.filesystem import Journal
 from casebridge.sources.report_files import delivered_columns, read_report_files
@@ -20,8 +21,8 @@ def test_missing_tables_columns_and_wrong_types_are_named(spark, example, tmp_pa
     with pytest.raises(inputs.InputError, match="Table demo is missing"):
         inputs.read_input(spark, str(tmp_path), "demo")
 
-    broken = inputs.read_input(spark, example, "rpsr").drop("caseid").withColumn("rpsr_cod", F.lit(1))
-    broken.write.parquet(str(tmp_path / "rpsr"))
+    rpsr = inputs.read_input(spark, example, "rpsr")
+    rpsr.drop("caseid").withColumn("rpsr_cod", F.lit(1)).write.parquet(str(tmp_path / "rpsr"))
     with pytest.raises(inputs.InputError, match="caseid is missing.*rpsr_cod is int, not string"):
         inputs.read_input(spark, str(tmp_path), "rpsr")
 
@@ -65,8 +66,11 @@ def test_a_journal_number_is_given_out_once(spark, tmp_path):
     assert journal.latest() == (1, {"by": "first"})
 
 
-def test_scratch_space_lies_in_the_configured_folder(spark):
-    assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
+def test_scratch_space_follows_the_configured_folder(spark, tmp_path):
+    configured = spark.conf.get("spark.checkpoint.dir")
+    for folder in (str(tmp_path), configured):
+        session = build_session(settings={"spark.checkpoint.dir": folder})
+        assert scratch_folder(session, "test").startswith(f"file:{folder}/")
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -78,7 +82,7 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_files_are_read_by_their_own_headers(spark, tmp_path):
     # These files are made up for the test, with deliberately broken lines.
     (tmp_path / "RPSR 15+Q2%.txt").write_bytes(
-        '﻿RPSR_COD$note$caseid$primaryid\r\n"H\\P$$007$ 1 \r\n$$é$2\r\n\r\nHP$1$2\r\n'.encode()
+        '\ufeffRPSR_COD$note$caseid$primaryid\r\n"H\\P$$007$ 1 \r\n$$é$2\r\n\r\nHP$1$2\r\n'.encode()
     )
     (tmp_path / "RPSR15Q3.txt.gz").write_bytes(
         gzip.compress(b"primaryid$caseid$rpsr_cod\n3$4$HP\n3$4$HP\n3$4$H$P\n")

@@ -32,7 +32,8 @@ def deliver(spark, tmp_path):
 
     def run(job, *names: str):
         feeds, output = tmp_path / "feeds", tmp_path / "output"
-        shuffled = {name: random.Random(1).sample(TABLES[name], len(TABLES[name])) for name in names}
+        rng = random.Random(1)
+        shuffled = {name: rng.sample(TABLES[name], len(TABLES[name])) for name in names}
         for half in (0, 1):
             for name, content in shuffled.items():
                 write_table(feeds / name / f"{half}.parquet", name, content[half::2])
@@ -53,7 +54,8 @@ def forget_last_commit(output: Path) -> None:
 
 
 def test_upserts_pile_up_in_few_layers_and_ignore_replays(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), lambda df: df.groupBy("key").agg(F.sum("n").alias("n")))
+    total = F.sum("n").alias("n")
+    table = UpsertTable(spark, str(tmp_path), lambda changes: changes.groupBy("key").agg(total))
     for batch_id in [0, 1, 2, 2, 3, 4, 5, 5]:
         table.upsert(frame(spark, "key int, n long", [(0, 1), (batch_id % 2 + 1, 10)]), batch_id)
     assert rows(table.read()) == [(0, 6), (1, 30), (2, 30)]
@@ -68,7 +70,8 @@ def test_streamed_drugs_equal_the_standard_table(deliver, static):
 def test_streamed_load_converts_each_report_once_and_alone(spark, deliver, static, tmp_path):
     census = deliver(partial(jobs.stream_load_cdm, static=static), "unique_all_case")
 
-    expected = expand("SELECT * FROM retaining(retained_demo, census)", Options(isolate_reports=True))
+    isolated = Options(isolate_reports=True)
+    expected = expand("SELECT * FROM retaining(retained_demo, census)", isolated)
     assert_matches_sql(census, static, expected)
     cdm = CdmTarget(spark, str(tmp_path / "output")).tables()
     countries = cdm["person"].join(cdm["location"], "location_id", "left")
@@ -94,7 +97,8 @@ def test_late_older_versions_never_become_current(deliver):
     for caseid, deliveries in sorted(cases.items()):
         row = max(deliveries, key=lambda row: (version(row) or -1, row["ingest_order"]))
         counts = len({other["primaryid"] for other in deliveries}), len(deliveries)
-        expected.append((caseid, row["primaryid"], version(row), row["fda_dt"], row["filename"], *counts))
+        current = row["primaryid"], version(row), row["fda_dt"], row["filename"]
+        expected.append((caseid, *current, *counts))
 
     assert rows(deliver(jobs.stream_current_case_versions, "demo")) == expected
 
