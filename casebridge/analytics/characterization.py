@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebridge.analytics.periods import DATED_TABLES, build_drug_eras, build_observation_periods
+from casebridge.analytics.periods import (
+    DATED_TABLES,
+    build_drug_eras,
+    build_observation_periods,
+    dated_facts,
+)
 from casebridge.functions.codes import decode
 from casebridge.operators.persons import PERSON, demographics
 from casebridge.operators.quantiles import describe_groups
 from casebridge.operators.relational import lookup, union_all
-from casebridge.plans.analysis import analysis_tables
 from casebridge.schemas import CDM_TABLES, TEXT
 from casebridge.sources.tables import Tables, overwrite_stage
 from casebridge.workspace import in_parallel, materialize
@@ -181,7 +185,9 @@ def _questions(spark: SparkSession, cdm: Tables) -> list[tuple[DataFrame, Sequen
         )
         for name, domain in DOMAINS.items()
     )
-    firsts = records.groupBy("base_id", *PERSON, "concept").agg(F.min("date").alias("date"))
+    firsts = materialize(
+        records.groupBy("base_id", *PERSON, "concept").agg(F.min("date").alias("date"))
+    )
     per_person = firsts.groupBy("base_id", *PERSON).agg(F.count("concept").alias("concepts"))
     return [
         (persons, PERSON_ANALYSES),
@@ -233,5 +239,5 @@ def characterize(spark: SparkSession, cdm: Tables) -> DataFrame:
 
 def cdm_characterization(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store the standard counts and distributions of persons, periods and every fact table."""
-    results = characterize(spark, analysis_tables(spark, source, dated=DATED_TABLES))
+    results = characterize(spark, dated_facts(spark, source))
     return overwrite_stage(results, output, "characterization")

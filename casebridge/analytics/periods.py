@@ -15,6 +15,11 @@ PERSISTENCE_DAYS = 30
 DATED_TABLES = [name for name, table in CDM_TABLES.items() if table.date_column]
 
 
+def dated_facts(spark: SparkSession, source: str) -> Tables:
+    """The analysis tables for a job that reads the dates of them all."""
+    return analysis_tables(spark, source, DATED_TABLES, reused=["standard_demo", "standard_ther"])
+
+
 def _exposure_end() -> Column:
     """The stated end if it is usable, else the last day of the supply, else the start."""
     start, end = F.col("drug_exposure_start_date"), F.col("drug_exposure_end_date")
@@ -97,5 +102,5 @@ def condition_eras(spark: SparkSession, source: str, output: str | None = None)
 
 def observation_periods(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Store ``observation_period``, which cohort tools need and reports don't state."""
-    periods = build_observation_periods(analysis_tables(spark, source, dated=DATED_TABLES))
+    periods = build_observation_periods(dated_facts(spark, source))
     return dates_as_text(overwrite_stage(periods, output, "observation_period"))

@@ -75,7 +75,7 @@ def train(reports: DataFrame) -> PipelineModel:
         return PipelineModel([constant])
     stages = [
         HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(regParam=PENALTY / everyone, standardization=False, tol=1e-4),
+        LogisticRegression(regParam=PENALTY / everyone, standardization=False, maxIter=40),
     ]
     return Pipeline(stages=stages).fit(reports.withColumn("label", F.col("serious").cast("double")))
 

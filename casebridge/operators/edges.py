@@ -9,6 +9,7 @@ from casebridge import concepts
 from casebridge.operators.relational import lookup, pair_join, union_all
 from casebridge.options import STANDARD, Options
 from casebridge.schemas import CDM_TABLES, LINKED_TABLES, CdmTable
+from casebridge.workspace import in_parallel
 
 ENDS = (1, 2)
 
@@ -58,9 +59,11 @@ def build_fact_relationship(
     options: Options = STANDARD,
 ) -> DataFrame:
     """All four kinds of edge between numbered facts."""
-    return link_drug_event(exposures, observations, options).unionByName(
-        link_drug_indication(exposures, conditions, options)
+    others = {link_drug_event: observations, link_drug_indication: conditions}
+    edges = in_parallel(
+        exposures.sparkSession, lambda link: link(exposures, others[link], options), others
     )
+    return union_all(edges.values())
 
 
 def fact_index(cdm: Mapping[str, DataFrame]) -> DataFrame:

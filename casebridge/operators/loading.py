@@ -59,7 +59,7 @@ def is_rejected(name: str, last_accepted: Mapping[str, int]) -> Column:
     """Whether a staged row of table ``name`` lacks a person, or links a fact that does.
 
     Staging numbers personless facts last, so an edge touches one exactly if it names an id beyond
-    ``last_accepted``, the greatest staged id with a person in each fact table.
+    ``last_accepted``, the greatest staged id with a person in each fact table, or names none.
     """
     if name != EDGES:
         return F.isnull("person_id") if CDM_TABLES[name].has_person else F.lit(False)
@@ -69,7 +69,7 @@ def is_rejected(name: str, last_accepted: Mapping[str, int]) -> Column:
         for end in ENDS
         for table in LINKED_TABLES
     ]
-    return reduce(or_, beyond)
+    return F.coalesce(reduce(or_, beyond), F.lit(True))
 
 
 def loadable_rows(accepted: DataFrame, name: str, offsets: Mapping[str, int]) -> DataFrame:

@@ -9,7 +9,7 @@ same argument splits the block again by what is left.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casebridge.operators.relational import lookup, union_all
+from casebridge.operators.relational import broadcast_if_small, lookup, pair_join, union_all
 from casebridge.workspace import materialize
 
 MAX_EDITS = 2
@@ -67,21 +67,23 @@ def near_text_pairs(queries: DataFrame, known: DataFrame, block_limit: int = 200
         texts.toDF("text").select("text", F.lit(0).alias("block"), F.col("text").alias("rest"))
         for texts in (queries, known)
     )
-    candidates = []
+    asked, offered = [], []
     while True:
         left, right = _cut(left, _PLACEMENTS), _cut(right, _IN_PLACE)
         crowded = _crowded_blocks(left, right, block_limit)
-        asked, offered = (
-            lookup(side, crowded, ["block"], "left_anti").select("block", F.col("text").alias(name))
-            for side, name in ((left, "query"), (right, "match"))
-        )
-        candidates.append(asked.join(offered, "block"))
         if crowded.isEmpty():
             break
+        crowded = broadcast_if_small(crowded)
+        asked.append(lookup(left, crowded, ["block"], "left_anti"))
+        offered.append(lookup(right, crowded, ["block"], "left_anti"))
         left, right = (
             materialize(lookup(side, crowded, ["block"], "left_semi").distinct())
             for side in (left, right)
         )
+    candidates = pair_join(
+        union_all([*asked, left]).select("block", F.col("text").alias("query")),
+        union_all([*offered, right]).select("block", F.col("text").alias("match")),
+        ["block"],
+    )
     distance = F.levenshtein("query", "match", MAX_EDITS).alias("distance")
-    pairs = union_all(candidates).select("query", "match", distance)
-    return pairs.where(F.col("distance") >= 0).distinct()
+    return candidates.select("query", "match", distance).where(F.col("distance") >= 0).distinct()

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from casebridge.workspace import materialize
+
 # Value ranges are this many per factor of e, which makes each about a thousandth wide.
 _RANGES_PER_E = 1000
 
@@ -20,7 +22,7 @@ def describe_groups(
     count.
     """
     value, rows = F.col("value"), F.col("rows")
-    histogram = (
+    histogram = materialize(
         df.where(F.col(column).isNotNull())
         .groupBy(F.struct(*keys).alias("group"), F.col(column).cast("double").alias("value"))
         .agg(F.count("*").alias("rows"))

@@ -17,6 +17,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def summary_rows(df: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row for each struct of aggregates in ``summaries``, all from one pass over ``df``."""
+    return df.agg(F.array(*summaries).alias("rows")).select(F.inline("rows"))
+
+
 def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
     """Distribute rows by ``keys`` ahead of a step that multiplies them.
 
@@ -83,6 +88,11 @@ def drop_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def _spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join by shuffle even if a side is small, as small sides can still have many pairs."""
+    return spread(left, *keys).hint("merge").join(right, list(keys))
+
+
 def pair_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
@@ -93,12 +103,12 @@ def pair_join(
     every pair meets in exactly one tile. Both inputs are read twice and should be cheap to read.
     """
     left, right = left.dropna(subset=keys), right.dropna(subset=keys)
-    sides = union_all(
+    both = union_all(
         df.select(*keys, F.lit(is_left).alias("_is_left"))
         for df, is_left in ((left, True), (right, False))
     )
     grids = materialize(
-        sides.groupBy(*keys)
+        both.groupBy(*keys)
         .agg(
             F.ceil(F.count_if("_is_left") / tile_rows).alias("_left_bands"),
             F.ceil(F.count_if(~F.col("_is_left")) / tile_rows).alias("_right_bands"),
@@ -106,7 +116,7 @@ def pair_join(
         .where(F.greatest("_left_bands", "_right_bands") > 1)
     )
     if grids.isEmpty():
-        return spread(left, *keys).join(right, list(keys))
+        return _spread_join(left, right, keys)
     grids = broadcast_if_small(grids)
 
     def tiled(df: DataFrame, own: str, other: str) -> DataFrame:
@@ -116,5 +126,5 @@ def pair_join(
         return sized.select(*df.columns, band.alias(own), F.explode(across).alias(other))
 
     bands = ["_left_band", "_right_band"]
-    tiles = spread(tiled(left, *bands), *keys, *bands)
-    return tiles.join(tiled(right, *reversed(bands)), [*keys, *bands]).drop(*bands)
+    sides = tiled(left, *bands), tiled(right, *reversed(bands))
+    return _spread_join(*sides, [*keys, *bands]).drop(*bands)

@@ -20,7 +20,7 @@ from casebridge.operators.relational import lookup
 from casebridge.plans.standardize import standard_tables
 from casebridge.schemas import EDGES
 from casebridge.sources.inputs import read_inputs
-from casebridge.sources.tables import LazyTables, Tables
+from casebridge.sources.tables import LazyTables, Tables, with_materialized
 from casebridge.sources.target import CdmTarget
 
 # The step that dates each table, and the standard table that it takes the dates from.
@@ -34,19 +34,23 @@ _DATING = {
 }
 
 
-def analysis_tables(spark: SparkSession, source: str, dated: Collection[str] = ()) -> Tables:
-    """The analysis tables of ``source``, which is a CDM target or a folder of inputs."""
+def analysis_tables(
+    spark: SparkSession, source: str, dated: Collection[str] = (), reused: Collection[str] = ()
+) -> Tables:
+    """The analysis tables of ``source``, which is a CDM target or a folder of inputs.
+
+    The other arguments save work in the second case. Only the tables in ``dated`` get imputed dates
+    and days of supply, and the standard tables in ``reused`` are computed once for all their uses.
+    """
     target = CdmTarget(spark, source)
     if target.loads():
         return loaded_facts(target.tables())
-    return derived_facts(standard_tables(read_inputs(spark, source)), dated)
+    standard = standard_tables(read_inputs(spark, source))
+    return derived_facts(with_materialized(spark, standard, reused), dated)
 
 
 def derived_facts(standard: Tables, dated: Collection[str] = ()) -> Tables:
-    """Facts by the standard rules, without the cost of ids and edges.
-
-    Imputed dates and days of supply take a further join, which only the tables in ``dated`` get.
-    """
+    """Facts by the standard rules, without ids and edges, and with dates only in ``dated``."""
 
     def treatment() -> DataFrame:
         line = ["person_id", "line_key"]

@@ -1,5 +1,7 @@
 """Cut the input tables into batches of whole reports."""
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +26,7 @@ def rows_of_reports(inputs: Tables, reports: DataFrame) -> Tables:
 
 def batch_of_reports(inputs: Tables, cases: DataFrame) -> Tables:
     """The rows of the reports in ``cases``, which takes the place of the retained-case list."""
-    rows = rows_of_reports(inputs, cases)
-    return LazyTables.of(inputs, lambda name: cases if name == "unique_all_case" else rows[name])
+    return ChainMap({"unique_all_case": cases}, rows_of_reports(inputs, cases))
 
 
 def received_before(cutoff: str) -> Column:

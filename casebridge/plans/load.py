@@ -18,6 +18,7 @@ from casebridge.operators.persons import PERSON
 from casebridge.operators.relational import drop_matching, keep_matching, union_all
 from casebridge.plans.summaries import load_history
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES, PERSON_TABLES
+from casebridge.sources.filesystem import qualified
 from casebridge.sources.tables import stage_paths
 from casebridge.sources.target import CdmTarget, Load, StagedTable, StoredTable
 from casebridge.workspace import in_parallel
@@ -83,7 +84,7 @@ def begin_load(
 ) -> Load:
     """Record the load of a new batch, or return the committed load of a known one."""
     resume_load(target)
-    paths = stage_paths(target.spark, staging)
+    paths = stage_paths(target.spark, qualified(target.spark, staging))
     _check_tables(paths, required=CDM_TABLES if merge else ())
     staged = _profile_batch(target.spark, paths)
     name = name or _fingerprint(staged)
@@ -159,7 +160,7 @@ def _profile_table(
     id_column = CDM_TABLES[name].id_column
     ids = F.col(id_column) if id_column else F.lit(None).cast("long")
     row_hash = F.xxhash64(*rows.columns)
-    # Repeated rows cancel out of an exclusive or, but not out of a sum too short to overflow.
+    # Repeated rows cancel out of an exclusive or, so some bits are summed too; all would overflow.
     checksum = F.xxhash64(F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 44)))
     [(first_rejected_id, *profile)] = rows.agg(
         F.min(F.when(rejected, ids)),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators import cleaning, imputation
-from casebridge.operators.relational import lookup, union_all
+from casebridge.operators.relational import lookup, summary_rows, union_all
 from casebridge.options import STANDARD, Options
 from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
@@ -47,13 +47,9 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
             F.count_if(old.isNotNull() & new.isNull()).alias("erased"),
         )
 
-    return (
-        before.alias("before")
-        .join(after.alias("after"), "ingest_order")
-        .agg(F.array(*map(counts, before.columns[1:])).alias("fields"))
-        .select(F.inline("fields"))
-        .where(F.greatest("filled", "changed", "erased") > 0)
-    )
+    both = before.alias("before").join(after.alias("after"), "ingest_order")
+    fields = summary_rows(both, map(counts, before.columns[1:]))
+    return fields.where(F.greatest("filled", "changed", "erased") > 0)
 
 
 def correction_impact(spark: SparkSession, source: str) -> DataFrame:

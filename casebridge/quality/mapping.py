@@ -1,69 +1,78 @@
 """How much of what was reported finds no place in the CDM."""
 
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators.cleaning import impute_birth_year
 from casebridge.operators.numbering import number_rows
-from casebridge.operators.relational import union_all
+from casebridge.operators.relational import summary_rows, union_all
 from casebridge.plans.analysis import analysis_tables, derived_facts
 from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
+from casebridge.sources.tables import with_materialized
 
-
-class Field(NamedTuple):
-    """A reported value and what the conversion makes of it, as columns of an analysis table."""
-
-    table: str
-    source: str
-    result: str
-
-
+# For each analysis table, its reported fields with their source column and their concept column.
 CODED_FIELDS = {
-    "gender": Field("person", "gender_source_value", "gender_concept_id"),
-    "drug": Field("drug_exposure", "drug_source_value", "drug_concept_id"),
-    "route": Field("drug_exposure", "route_source_value", "route_concept_id"),
-    "indication": Field("condition_occurrence", "condition_source_value", "condition_concept_id"),
-    "reaction": Field("adverse_event", "observation_source_value", "observation_concept_id"),
-    "outcome": Field("patient_outcome", "observation_source_value", "observation_concept_id"),
-    "weight_unit": Field("measurement", "unit_source_value", "unit_concept_id"),
+    "person": {"gender": ("gender_source_value", "gender_concept_id")},
+    "drug_exposure": {
+        "drug": ("drug_source_value", "drug_concept_id"),
+        "route": ("route_source_value", "route_concept_id"),
+    },
+    "condition_occurrence": {"indication": ("condition_source_value", "condition_concept_id")},
+    "adverse_event": {"reaction": ("observation_source_value", "observation_concept_id")},
+    "patient_outcome": {"outcome": ("observation_source_value", "observation_concept_id")},
+    "measurement": {"weight_unit": ("unit_source_value", "unit_concept_id")},
 }
-WEIGHT = Field("measurement", "value_source_value", "value_as_number")
 
+Fields = Mapping[str, tuple[str, str]]
 
-def _loss(name: str, rows: DataFrame, source: str, result: str) -> DataFrame:
-    lost = F.count_if(F.isnotnull(source) & F.isnull(result))
-    return rows.agg(
-        F.lit(name).alias("field_name"),
-        F.count("*").alias("row_count"),
-        F.count(source).alias("source_filled"),
-        lost.alias("lost"),
-        F.try_divide(lost, F.count(source)).alias("loss_rate"),
-    )
+
+def _losses(rows: DataFrame, fields: Fields) -> DataFrame:
+    def loss(name: str, source: str, result: str) -> Column:
+        lost = F.count_if(F.isnotnull(source) & F.isnull(result))
+        return F.struct(
+            F.lit(name).alias("field_name"),
+            F.count("*").alias("row_count"),
+            F.count(source).alias("source_filled"),
+            lost.alias("lost"),
+            F.try_divide(lost, F.count(source)).alias("loss_rate"),
+        )
+
+    return summary_rows(rows, [loss(name, *columns) for name, columns in fields.items()])
 
 
 def information_loss(spark: SparkSession, source: str) -> DataFrame:
     """For each reported field, the share of filled values that yield no concept or number."""
-    standard = standard_tables(read_inputs(spark, source))
+    inputs = read_inputs(spark, source)
+    standard = with_materialized(spark, standard_tables(inputs), ["standard_demo"])
     cdm = derived_facts(standard)
-    fields = CODED_FIELDS | {"weight": WEIGHT}
-    losses = [_loss(name, cdm[table], *columns) for name, (table, *columns) in fields.items()]
     aged = impute_birth_year(standard["standard_demo"])
-    return union_all([*losses, _loss("birth_year", aged, "age", "year_of_birth")])
+    return union_all(
+        [
+            *[_losses(cdm[name], fields) for name, fields in CODED_FIELDS.items()],
+            _losses(cdm["measurement"], {"weight": ("value_source_value", "value_as_number")}),
+            _losses(aged, {"birth_year": ("age", "year_of_birth")}),
+        ]
+    )
+
+
+def _unmapped(rows: DataFrame, fields: Fields) -> DataFrame:
+    values = [
+        F.struct(
+            F.lit(name).alias("field_name"),
+            F.when(F.isnull(concept), F.col(source)).alias("source_value"),
+        )
+        for name, (source, concept) in fields.items()
+    ]
+    return rows.select("person_id", F.inline(F.array(*values))).dropna(subset="source_value")
 
 
 def unmapped_source_values(spark: SparkSession, source: str) -> DataFrame:
     """The curators' work list: every spelling that got no concept, most frequent first."""
     cdm = analysis_tables(spark, source)
-    unmapped = union_all(
-        cdm[field.table]
-        .where(F.isnotnull(field.source) & F.isnull(field.result))
-        .select(F.lit(name), field.source, "person_id")
-        .toDF("field_name", "source_value", "person_id")
-        for name, field in CODED_FIELDS.items()
-    )
+    unmapped = union_all(_unmapped(cdm[name], fields) for name, fields in CODED_FIELDS.items())
     spellings = unmapped.groupBy("field_name", "source_value").agg(
         F.count("*").alias("row_count"), F.count_distinct("person_id").alias("persons")
     )

@@ -49,4 +49,4 @@ def implausible_facts(cdm: Tables) -> DataFrame:
 def cdm_plausibility(spark: SparkSession, source: str) -> DataFrame:
     """List patients whose dates, ages or weights are implausible."""
     dated = ["drug_exposure", "adverse_event", "death"]
-    return implausible_facts(analysis_tables(spark, source, dated))
+    return implausible_facts(analysis_tables(spark, source, dated, reused=["standard_demo"]))

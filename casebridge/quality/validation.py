@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from casebridge.functions.dates import partial_date
 from casebridge.functions.text import DIGITS, PLAIN_DECIMAL, is_wholly
-from casebridge.operators.relational import union_all
+from casebridge.operators.relational import summary_rows, union_all
 from casebridge.schemas import INPUT_SCHEMAS
 from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import overwrite_stage
@@ -30,6 +30,7 @@ def validate_table(table: DataFrame, name: str) -> DataFrame:
     """Rows, nulls and malformed values of each declared column, in one scan."""
     counts = [
         F.struct(
+            F.lit(name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.count("*").alias("row_count"),
             F.count_if(F.isnull(column)).alias("null_count"),
@@ -37,8 +38,7 @@ def validate_table(table: DataFrame, name: str) -> DataFrame:
         )
         for column in INPUT_SCHEMAS[name].names
     ]
-    columns = table.agg(F.array(*counts).alias("columns"))
-    return columns.select(F.lit(name).alias("table_name"), F.inline("columns"))
+    return summary_rows(table, counts)
 
 
 def validate_input_tables(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -107,7 +107,8 @@ def read_report_files(spark: SparkSession, folder: str, name: str) -> tuple[Data
         .where((F.col("split_start") > 0) | (position > 0))
         .withColumn("fields", F.split("line", re.escape(DELIMITER)))
     )
-    fits = F.size("fields") == F.col("width")
+    delimiters = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(DELIMITER)))
+    fits = delimiters + 1 == F.col("width")
 
     values = {
         column: F.nullif(F.get("fields", F.get("places", index)), F.lit(""))

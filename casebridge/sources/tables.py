@@ -6,13 +6,14 @@ each table. Replacing tables is therefore atomic: a run that fails leaves the ea
 
 import threading
 import uuid
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from casebridge.sources.filesystem import Journal, list_names
-from casebridge.workspace import in_parallel, scratch_folder
+from casebridge.workspace import in_parallel, materialize, scratch_folder
 
 Tables = Mapping[str, DataFrame]
 
@@ -48,6 +49,11 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._builders)
 
 
+def with_materialized(spark: SparkSession, tables: Tables, names: Iterable[str]) -> Tables:
+    """``tables`` with those in ``names`` computed now, side by side."""
+    return ChainMap(in_parallel(spark, lambda name: materialize(tables[name]), names), tables)
+
+
 def _manifests(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, f"{folder}/manifests")
 

@@ -169,7 +169,10 @@ def test_abandoned_load_uses_up_no_ids(target, staged):
 def test_merge_replaces_revised_persons_and_rewrites_only_their_batch(target, staged):
     load.append_batch(target, staged["others"])
     earlier = target.tables()
-    merged = load.merge_batch(target, staged["followup"])
+    begun = load.begin_load(target, staged["followup"], merge=True)
+    load.write_tables(target, begun, ["person", "drug_exposure"])
+    assert target.tables()["drug_exposure"].count() == 8
+    merged = load.resume_load(CdmTarget(target.spark, target.path))
 
     cdm = target.tables()
     assert merged.absorbed == [1]

@@ -62,8 +62,10 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(skewed):
     assert largest_task(assign_surrogate_ids(skewed.drop("x"), "id", ["key"])) < ROWS / 10
 
 
-def test_pairs_of_one_large_key_are_made_by_many_tasks(spark):
-    left, right = (spark.range(600).toDF(name).withColumn("key", F.lit(1)) for name in "xy")
+def test_pairs_of_one_large_key_are_made_by_many_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    one_task = spark.range(600, numPartitions=1).withColumn("key", F.floor(F.col("id") / 600))
+    left, right = one_task.toDF("x", "key"), one_task.toDF("y", "key")
     pairs = relational.pair_join(left, right, ["key"], tile_rows=50)
     assert pairs.count() == 600 * 600
     assert largest_task(pairs) < 600 * 600 / 10
