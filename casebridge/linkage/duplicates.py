@@ -94,14 +94,13 @@ def _matching_profiles(profiles: DataFrame) -> DataFrame:
     different = met.where(F.col("a") < F.col("b")).select(
         F.col("a.profile").alias("profile_a"), F.col("b.profile").alias("profile_b")
     )
-    same = profiles.where(F.isnull("only_case")).select("profile", "profile")
+    same = profiles.where("several_cases").select("profile", "profile")
     pairs = different.distinct().union(same)
     for side in "ab":
         pairs = lookup(pairs, _side(profiles, side), [f"profile_{side}"])
     return (
         pairs.where(F.col("block_a") == F.col("block_b"))
         .where(F.coalesce(F.col("age_a") == F.col("age_b"), F.lit(True)))
-        .where(F.coalesce(F.col("only_case_a") != F.col("only_case_b"), F.lit(True)))
         .select(
             "profile_a",
             "profile_b",
@@ -112,6 +111,27 @@ def _matching_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _report_pairs(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn pairs of profiles into pairs of their reports.
+
+    A report meets cases before it meets their reports, so those of its own case are never listed.
+    """
+    matches = materialize(matches)
+    matched = matches.select(F.explode(F.array("profile_a", "profile_b")).alias("profile"))
+    members = materialize(keep_matching(members, matched, ["profile"]))
+
+    firsts = pair_join(matches, _side(members, "a"), ["profile_a"])
+    cases = _side(members.drop(*REPORT).distinct(), "b")
+    own, other = F.col("caseid_a"), F.col("caseid_b")
+    other_cases = pair_join(materialize(firsts), cases, ["profile_b"]).where(
+        F.when(F.col("profile_a") == F.col("profile_b"), own < other).otherwise(own != other)
+    )
+    ids = "primaryid_a", "primaryid_b"
+    return pair_join(materialize(other_cases), _side(members, "b"), cases.columns).select(
+        F.least(*ids).alias(ids[0]), F.greatest(*ids).alias(ids[1]), "drug_overlap", "event_overlap"
+    )
+
+
 def find_duplicates(demo: DataFrame, mapping: DataFrame, reactions: DataFrame) -> DataFrame:
     """Every matching pair of standard reports, with the overlap of their drugs and events."""
     content = ["block", "age", "drugs", "events"]
@@ -123,21 +143,9 @@ def find_duplicates(demo: DataFrame, mapping: DataFrame, reactions: DataFrame) -
         .join(_rarest_first(reactions, "outcome_concept_id", "events"), REPORT)
         .withColumn("profile", F.unhex(F.sha1(F.to_json(F.struct(*content)))))
     )
-    only_case = F.when(F.min("caseid") == F.max("caseid"), F.min("caseid"))
-    profiles = materialize(reports.groupBy("profile", *content).agg(only_case.alias("only_case")))
-
-    pairs, members = _matching_profiles(profiles), reports.select("profile", *REPORT, "caseid")
-    for side in "ab":
-        pairs = pair_join(materialize(pairs), _side(members, side), [f"profile_{side}"])
-
-    ids = F.col("primaryid_a"), F.col("primaryid_b")
-    is_listed_once = (F.col("profile_a") != F.col("profile_b")) | (ids[0] < ids[1])
-    return pairs.where(is_listed_once & (F.col("caseid_a") != F.col("caseid_b"))).select(
-        F.least(*ids).alias("primaryid_a"),
-        F.greatest(*ids).alias("primaryid_b"),
-        "drug_overlap",
-        "event_overlap",
-    )
+    several_cases = (F.min("caseid") != F.max("caseid")).alias("several_cases")
+    profiles = materialize(reports.groupBy("profile", *content).agg(several_cases))
+    return _report_pairs(_matching_profiles(profiles), reports.select("profile", "caseid", *REPORT))
 
 
 def suspected_duplicate_cases(spark: SparkSession, source: str) -> DataFrame:

@@ -27,8 +27,9 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
 
     The partition count is explicit because adaptive execution sizes tasks by their input alone.
     """
-    spark = df.sparkSession
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
+    conf = df.sparkSession.conf
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return df.repartition(int(initial or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def explode_counted(df: DataFrame, array: str, element: str) -> DataFrame:

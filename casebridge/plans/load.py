@@ -19,9 +19,9 @@ from casebridge.operators.relational import drop_matching, keep_matching, union_
 from casebridge.plans.summaries import load_history
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES, PERSON_TABLES
 from casebridge.sources.filesystem import qualified
-from casebridge.sources.tables import stage_paths
+from casebridge.sources.tables import stage_paths, write_stage
 from casebridge.sources.target import CdmTarget, Load, StagedTable, StoredTable
-from casebridge.workspace import in_parallel
+from casebridge.workspace import in_parallel, scratch_folder
 
 # Tables whose ids another table refers to, and which must therefore be loaded with it.
 _REFERS_TO = {"person": ("location",), EDGES: LINKED_TABLES}
@@ -50,6 +50,22 @@ def finish_interrupted_load(spark: SparkSession, source: str, abandon: bool = Fa
     return load_history(target)
 
 
+def compact_target(spark: SparkSession, source: str) -> DataFrame:
+    """Rewrite the many small batches of the target ``source`` into one folder per table.
+
+    This is the load of an empty batch that absorbs all others, so it is as safe as any load.
+    """
+    target, staging = CdmTarget(spark, source), scratch_folder(spark, "empty-batch")
+    resume_load(target)
+    write_stage(spark, target.tables(loads=[]), staging)
+    nothing, earlier = _profile_batch(spark, stage_paths(spark, staging)), target.loads()
+    batch = len(earlier) + 1
+    load = Load(batch, f"compaction {batch}", next_offsets(earlier), nothing, list(range(1, batch)))
+    target.begin(load)
+    finish_load(target, load)
+    return load_history(target)
+
+
 def append_batch(target: CdmTarget, staging: str, name: str | None = None) -> Load:
     """Append the tables of the folder ``staging`` to an empty or populated target.
 

@@ -3,7 +3,7 @@
 A hierarchy is two columns, child and parent, and may have any depth and several parents per child.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casebridge.functions.text import normal_name
@@ -19,6 +19,9 @@ from casebridge.workspace import materialize
 
 STEM_LETTERS = 4
 
+# An ending on fewer of a drug's lines than this is taken for a typo.
+MIN_ENDING_SHARE = 0.1
+
 
 def ancestors(hierarchy: DataFrame) -> DataFrame:
     """Each ``concept`` with every ``group`` above it. Paths double in length with each pass."""
@@ -33,20 +36,25 @@ def ancestors(hierarchy: DataFrame) -> DataFrame:
 
 
 def stem_classes(exposures: DataFrame) -> DataFrame:
-    """Drug classes by the ending of each drug's most reported name, like ``-INIB`` or ``-PRIL``.
+    """Drug classes by the ending of the generic name, like ``-INIB`` or ``-PRIL``.
 
-    Generic names share a stem by international convention. A stem of one drug alone is no class.
+    Related drugs share that stem by international convention, whereas brand names don't. Of the
+    endings under which a drug is commonly reported, the one that most drugs share is taken.
     """
     name = normal_name(F.col("drug_source_value"))
     stem = F.regexp_extract(name, rf"\A[A-Z]+([A-Z]{{{STEM_LETTERS}}})", 1)
-    uses = (
+    lines = F.sum("count").over(Window.partitionBy("concept"))
+    endings = materialize(
         exposures.where(F.isnotnull(DRUG) & (stem != ""))
         .groupBy(F.col(DRUG).alias("concept"), F.concat(F.lit("-"), stem).alias("group"))
         .count()
+        .withColumn("share", F.col("count") / lines)
+        .where(F.col("share") >= MIN_ENDING_SHARE)
     )
-    usual = materialize(first_per_key(uses, ["concept"], [F.desc("count"), F.asc("group")]))
-    shared = usual.groupBy("group").count().where(F.col("count") > 1)
-    return lookup(usual.drop("count"), shared, ["group"], "left_semi")
+    shared = endings.groupBy("group").agg(F.count("*").alias("drugs")).where(F.col("drugs") > 1)
+    ranked = lookup(endings, shared, ["group"], "inner")
+    widest = first_per_key(ranked, ["concept"], [F.desc("drugs"), F.asc("group")])
+    return materialize(widest.select("concept", "group"))
 
 
 def snomed_groups(reactions: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.schemas import INPUT_SCHEMAS
 
+# A backlog is worked off in micro-batches of this size, which also limits the rows of any one key.
+BATCH_BYTES = 10 * 2**30
+
 
 def read_feed(
-    spark: SparkSession, source: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, name: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Stream input table ``name`` from the Parquet files that appear in ``source/name``."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{source}/{name}")
 
 

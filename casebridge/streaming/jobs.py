@@ -11,7 +11,7 @@ from casebridge.plans.summaries import census
 from casebridge.sources.inputs import read_inputs
 from casebridge.sources.target import CdmTarget
 from casebridge.streaming import current, loading, monitors
-from casebridge.streaming.feeds import read_feed
+from casebridge.streaming.feeds import BATCH_BYTES, read_feed
 
 
 def stream_load_cdm(
@@ -21,46 +21,64 @@ def stream_load_cdm(
     static: str,
     options: Options = STANDARD,
     interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Convert and append each report of the inputs in ``static`` once it is listed as retained."""
-    retained, target = read_feed(spark, source, "unique_all_case"), CdmTarget(spark, output)
-    inputs = read_inputs(spark, static)
+    retained = read_feed(spark, source, "unique_all_case", batch_bytes)
+    inputs, target = read_inputs(spark, static), CdmTarget(spark, output)
     loading.start_cdm_load(retained, inputs, target, options, interval).awaitTermination()
     return census(target.tables())
 
 
 def stream_standardize_drug(
-    spark: SparkSession, source: str, output: str, static: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    static: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the standard drug table current, with the curated tables in ``static``."""
-    drug, inputs = read_feed(spark, source, "drug"), read_inputs(spark, static)
+    drug, inputs = read_feed(spark, source, "drug", batch_bytes), read_inputs(spark, static)
     cases, mapping = inputs["unique_all_case"], inputs["standard_combined_drug_mapping"]
     current.start_standard_drug(drug, cases, mapping, output, interval).awaitTermination()
     return current.read_standard_drug(spark, output)
 
 
 def stream_current_case_versions(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Track the current version of every case as first reports and follow-ups arrive."""
-    demo = read_feed(spark, source, "demo")
+    demo = read_feed(spark, source, "demo", batch_bytes)
     current.start_case_versions(demo, output, interval).awaitTermination()
     return current.read_case_versions(spark, output)
 
 
 def stream_drug_event_counts(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count primary-suspect drug and reaction pairs from the raw feeds."""
-    drug, reac = read_feed(spark, source, "drug"), read_feed(spark, source, "reac")
+    drug, reac = (read_feed(spark, source, name, batch_bytes) for name in ("drug", "reac"))
     monitors.start_drug_event_counts(drug, reac, output, interval).awaitTermination()
     return monitors.read_drug_event_counts(spark, output)
 
 
 def stream_weekly_report_counts(
-    spark: SparkSession, source: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    interval: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Count incoming reports per week of receipt and country, late ones in their own week."""
-    demo = read_feed(spark, source, "demo")
+    demo = read_feed(spark, source, "demo", batch_bytes)
     monitors.start_weekly_report_counts(demo, output, interval).awaitTermination()
     return monitors.read_weekly_report_counts(spark, output)

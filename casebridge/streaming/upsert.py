@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebridge.sources.filesystem import Journal
+from casebridge.sources.filesystem import Journal, list_names
 
 
 class UpsertTable:
@@ -50,5 +50,12 @@ class UpsertTable:
         rows = self._read(version["layers"])
         return self.combine(rows) if len(version["layers"]) > 1 else rows
 
+    def unused_folders(self) -> list[str]:
+        """Merged and failed layers, which an operator may remove while the stream is stopped."""
+        _, version = self._versions.latest()
+        live = {layer["folder"] for layer in version.get("layers", [])}
+        written = [f"layers/{name}" for name in list_names(self.spark, f"{self.path}/layers")]
+        return [f"{self.path}/{folder}" for folder in written if folder not in live]
+
     def _read(self, layers: list[dict]) -> DataFrame:
         return self.spark.read.parquet(*[f"{self.path}/{layer['folder']}" for layer in layers])

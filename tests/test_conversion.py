@@ -191,6 +191,14 @@ def test_merge_replaces_revised_persons_and_rewrites_only_their_batch(target, st
     assert rows(target.tables()["drug_exposure"], "drug_exposure_id")[-2:] == [(8,), (10,)]
 
 
+def test_compaction_changes_no_row_and_no_next_id(target, staged):
+    load.append_batch(target, staged["others"])
+    before, offsets = contents(target), load.next_offsets(target.loads())
+    load.compact_target(target.spark, target.path)
+    assert len(target.live_loads()) == 1
+    assert (contents(target), load.next_offsets(target.loads())) == (before, offsets)
+
+
 def test_strict_conversion_refuses_loaded_persons(spark, example, target, staged):
     before = files(target.path)
     with pytest.raises(BatchRefused, match="person: 3 already_loaded"):

@@ -256,14 +256,19 @@ def test_classes_roll_up_through_every_level_of_a_hierarchy(spark, reports, tmp_
 
 def test_classes_come_from_name_stems_without_a_hierarchy(spark, reports):
     stems = """
-        SELECT * FROM (
-            SELECT drug_concept_id, '-' || right(word, 4) AS stem
-            FROM (SELECT *, regexp_extract(as_name(drug_source_value), '^[A-Z]+') AS word
-                  FROM exposure_facts)
-            WHERE length(word) > 4 AND drug_concept_id IS NOT NULL
-            GROUP BY drug_concept_id, stem
-            QUALIFY rank() OVER (PARTITION BY drug_concept_id ORDER BY count(*) DESC, stem) = 1
-        ) QUALIFY count(*) OVER (PARTITION BY stem) > 1"""
+        SELECT drug_concept_id, first(stem ORDER BY drugs DESC, stem)
+        FROM (
+            SELECT *, count(*) OVER (PARTITION BY stem) AS drugs
+            FROM (
+                SELECT drug_concept_id, '-' || right(word, 4) AS stem
+                FROM (SELECT *, regexp_extract(as_name(drug_source_value), '^[A-Z]+') AS word
+                      FROM exposure_facts)
+                WHERE length(word) > 4 AND drug_concept_id IS NOT NULL
+                GROUP BY drug_concept_id, stem
+                QUALIFY count(*) * 10 >= sum(count(*)) OVER (PARTITION BY drug_concept_id)
+            )
+        )
+        WHERE drugs > 1 GROUP BY drug_concept_id"""
     snomed = "SELECT DISTINCT outcome_concept_id, snomed_outcome_concept_id FROM standard_reac"
     cells = classes.drug_class_signals(spark, reports).select("drug_class", "event_group", *"abcd")
     assert_matches_sql(cells, reports, class_tables(stems, snomed))

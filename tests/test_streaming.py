@@ -60,6 +60,7 @@ def test_upserts_pile_up_in_few_layers_and_ignore_replays(spark, tmp_path):
         table.upsert(frame(spark, "key int, n long", [(0, 1), (batch_id % 2 + 1, 10)]), batch_id)
     assert rows(table.read()) == [(0, 6), (1, 30), (2, 30)]
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert len(table.unused_folders()) == 4
 
 
 def test_streamed_drugs_equal_the_standard_table(deliver, static):
@@ -67,6 +68,15 @@ def test_streamed_drugs_equal_the_standard_table(deliver, static):
     assert_matches_sql(result, static, spec("standard_drug"))
 
 
+def test_a_backlog_is_worked_off_in_several_batches(spark, static, tmp_path):
+    for part in range(3):
+        write_table(tmp_path / f"drug/{part}.parquet", "drug", TABLES["drug"][part::3])
+    output = tmp_path / "output"
+    result = jobs.stream_standardize_drug(spark, str(tmp_path), str(output), static, batch_bytes=1)
+    assert len(list(output.glob("versions/*.json"))) == 3
+    assert_matches_sql(result, static, spec("standard_drug"))
+
+
 def test_streamed_load_converts_each_report_once_and_alone(spark, deliver, static, tmp_path):
     census = deliver(partial(jobs.stream_load_cdm, static=static), "unique_all_case")
 
