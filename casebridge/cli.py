@@ -42,6 +42,25 @@ _MODULES = [
     *[duplicates, clusters, drug_names, combinations, syndromes, mortality, triage],
 ]
 
+_MEANINGS = {
+    "abandon": "give the load up instead of finishing it",
+    "batch_bytes": "the most input per micro-batch (default %(default)s)",
+    "cutoff": "the first day, as YYYYMMDD, of the later reports (default %(default)s)",
+    "file_format": "csv, parquet or another Spark format (default %(default)s)",
+    "hierarchy": "a Parquet table of concept_id and parent_concept_id",
+    "interval": "keep running, and look for new files this often, like '5 minutes'",
+    "merge": "replace the persons that the batch revises",
+    "min_persons": "leave out results with fewer persons (default %(default)s)",
+    "name": "what identifies the batch; by default, its content",
+    "options": "corrections to switch on: %(choices)s",
+    "output": "the folder for the tables that the job stores; where optional, scratch space",
+    "places": "how many to list per drug (default %(default)s)",
+    "stages": "a folder in which to keep the standard and staging tables",
+    "static": "the folder of the input tables that are not streamed",
+    "strict": "refuse a batch with rows that lack a person or belong to a loaded one",
+    "target": "the folder of the CDM target",
+}
+
 
 def _is_job(name: str, function: Callable) -> bool:
     signature = inspect.signature(function)
@@ -60,16 +79,19 @@ def jobs() -> dict[str, Job]:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag = "--" + parameter.name.replace("_", "-")
+    flag, meaning = "--" + parameter.name.replace("_", "-"), _MEANINGS.get(parameter.name)
     if parameter.annotation is Options:
-        command.add_argument("--correct", nargs="+", default=[], choices=[*CORRECTIONS, "all"])
+        choices = [*CORRECTIONS, "all"]
+        command.add_argument(
+            "--correct", nargs="+", default=[], choices=choices, metavar="NAME", help=meaning
+        )
     elif parameter.annotation is bool:
-        command.add_argument(flag, action="store_true")
+        command.add_argument(flag, action="store_true", help=meaning)
     elif parameter.default is parameter.empty:
-        command.add_argument(flag, required=True)
+        command.add_argument(flag, required=True, help=meaning)
     else:
         kind = int if parameter.annotation is int else str
-        command.add_argument(flag, type=kind, default=parameter.default, help="default %(default)s")
+        command.add_argument(flag, type=kind, default=parameter.default, help=meaning)
 
 
 def build_parser() -> argparse.ArgumentParser:

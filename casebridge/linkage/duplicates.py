@@ -18,7 +18,9 @@ from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
 from casebridge.workspace import materialize
 
+# The prefix lengths and size classes below are derived from this value.
 MIN_OVERLAP = 0.5
+
 _BLOCK = ["event_dt", "sex", "occr_country"]
 
 
@@ -31,7 +33,10 @@ def _rarest_first(rows: DataFrame, concept: str, name: str) -> DataFrame:
 
 
 def _with_company(profiles: DataFrame) -> DataFrame:
-    """The profiles whose block has another with about as many drugs, as a match requires."""
+    """The profiles whose block has another with about as many drugs, as a match requires.
+
+    Matching sets differ in size by at most a factor of two, and so by at most one binary digit.
+    """
     size_class = F.length(F.bin(F.size("drugs")))
     places = profiles.select(
         "profile", "block", F.explode(F.array(size_class, size_class + 1)).alias("size_class")

@@ -18,7 +18,8 @@ def fit_coefficients(regimens: DataFrame) -> DataFrame:
     """The ``coefficient`` of each drug, and the ``intercept``, in one ridge logistic regression.
 
     The penalty is that of a standard normal prior on each coefficient. MLlib averages the loss over
-    persons, so the penalty is divided by their number too.
+    persons, so the penalty is divided by their number too. The search runs to the limit of double
+    precision, where the optimizer may log that its line search gave up.
     """
     by_label = dict(regimens.groupBy("died").sum("persons").collect())
     if len(by_label) < 2:
