@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from casebridge.functions.keys import case_version
 from casebridge.operators.standardize import dedup_drug, standard_drug
 from casebridge.plans.batches import rows_of_reports
-from casebridge.streaming.feeds import start
+from casebridge.streaming.feeds import first_sightings, start
 from casebridge.streaming.upsert import UpsertTable
 
 
@@ -51,7 +51,7 @@ def start_case_versions(
     version = case_version(F.col("caseversion")).alias("current_version")
     current = F.struct(version, "ingest_order", "primaryid", "fda_dt", "filename")
     deliveries = demo.select("caseid", current.alias("current"), F.lit(1).alias("deliveries"))
-    new_reports = demo.select("caseid", "primaryid").dropDuplicates()
+    new_reports = first_sightings(demo.select("caseid", "primaryid"))
     changes = deliveries.unionByName(
         new_reports.select("caseid", F.lit(1).alias("reports")), allowMissingColumns=True
     )

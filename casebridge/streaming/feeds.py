@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.schemas import INPUT_SCHEMAS
@@ -19,16 +20,28 @@ def read_feed(
     return reader.parquet(f"{source}/{name}")
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the micro-batch in which it first appears. Needs update mode.
+
+    Unlike ``dropDuplicates``, an aggregation merges the copies of a row before the shuffle. Every
+    micro-batch has its own time, which a replay keeps, so a row is new if it was seen at only one.
+    """
+    sightings = stream.withColumn("batch_time", F.current_timestamp()).groupBy(*stream.columns)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
 def start(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
     output: str,
     interval: str | None = None,
+    mode: str = "update",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``store``, which must ignore a batch number that it has seen.
 
     With an ``interval`` such as "5 minutes" the query runs on; without, it stops once caught up.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store).trigger(**trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
     return writer.option("checkpointLocation", f"{output}/checkpoint").start()

@@ -21,7 +21,7 @@ from casebridge.schemas import CDM_TABLES
 from casebridge.sources.filesystem import Journal
 from casebridge.sources.tables import LazyTables, Tables, write_stage
 from casebridge.sources.target import CdmTarget
-from casebridge.streaming.feeds import start
+from casebridge.streaming.feeds import first_sightings, start
 from casebridge.workspace import materialize, scratch_folder
 
 
@@ -84,4 +84,4 @@ def start_cdm_load(
     def store(batch: DataFrame, batch_id: int) -> None:
         load_reports(batch, inputs, target, f"{stream} batch {batch_id}", options)
 
-    return start(retained.select(*REPORT).dropna().dropDuplicates(), store, target.path, interval)
+    return start(first_sightings(retained.select(*REPORT).dropna()), store, target.path, interval)

@@ -12,7 +12,7 @@ from casebridge.functions.text import normal_name
 from casebridge.operators.relational import union_all
 from casebridge.operators.shaping import dates_as_text
 from casebridge.operators.standardize import REPORT
-from casebridge.streaming.feeds import start
+from casebridge.streaming.feeds import first_sightings, start
 from casebridge.streaming.upsert import UpsertTable
 from casebridge.workspace import materialize
 
@@ -24,6 +24,7 @@ def _combine_pairs(changes: DataFrame) -> DataFrame:
 
 
 def _new_names(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Each report's names once. A join of streams needs append mode, and so ``dropDuplicates``."""
     return rows.select(*REPORT, normal_name(F.col(column)).alias(name)).dropna().dropDuplicates()
 
 
@@ -35,7 +36,7 @@ def start_drug_event_counts(
     pairs = suspects.join(_new_names(reac, "pt", "reaction"), REPORT)
     table = UpsertTable(drug.sparkSession, output, _combine_pairs)
     changes = pairs.select("drug_name", "reaction", F.lit(1).alias("reports"))
-    return start(changes, table.upsert, output, interval)
+    return start(changes, table.upsert, output, interval, mode="append")
 
 
 def read_drug_event_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -62,7 +63,7 @@ def start_weekly_report_counts(
     dated = rows.where(F.isnotnull("week_start"))
 
     def count_once(reports: DataFrame, name: str) -> DataFrame:
-        new = reports.select(*_WEEK, *REPORT).dropDuplicates()
+        new = first_sightings(reports.select(*_WEEK, *REPORT))
         return new.select(*_WEEK, F.lit(1).alias(name))
 
     changes = union_all(

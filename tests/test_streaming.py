@@ -13,7 +13,7 @@ from casebridge.options import Options
 from casebridge.quality.integrity import integrity_violations
 from casebridge.sources.target import CdmTarget
 from casebridge.specs import expand, spec
-from casebridge.streaming import jobs, monitors
+from casebridge.streaming import feeds, jobs, monitors
 from casebridge.streaming.upsert import UpsertTable
 from tests.odd_reports import odd_reports
 from tests.support import assert_matches_sql, frame, rows, write_inputs, write_table
@@ -63,6 +63,19 @@ def test_upserts_pile_up_in_few_layers_and_ignore_replays(spark, tmp_path):
     assert len(table.unused_folders()) == 4
 
 
+def test_a_row_is_new_only_once_even_in_back_to_back_batches(spark, tmp_path):
+    for part in range(5):
+        copies = [{"primaryid": "hot"}] * 100 + [{"primaryid": str(part // 2)}]
+        write_table(tmp_path / f"rpsr/{part}.parquet", "rpsr", copies)
+    feed = feeds.read_feed(spark, str(tmp_path), "rpsr", batch_bytes=1).select("primaryid")
+    batches = []
+    feeds.start(
+        feeds.first_sightings(feed), lambda batch, _: batches.append(rows(batch)), str(tmp_path)
+    ).awaitTermination()
+    assert len(batches) == 5
+    assert sorted(row for batch in batches for (row,) in batch) == ["0", "1", "2", "hot"]
+
+
 def test_streamed_drugs_equal_the_standard_table(deliver, static):
     result = deliver(partial(jobs.stream_standardize_drug, static=static), "drug")
     assert_matches_sql(result, static, spec("standard_drug"))
