@@ -31,6 +31,8 @@ from casebridge.llm.piece_model import SPACE, PieceModel
 LONG_WORD = 256
 DECODED_IDS = 2**20
 ABSORBED = NO_PIECE = -1
+# A control piece shows as nothing but ends a run of bytes, which this byte, unknown to UTF-8, does too.
+CONTROL = b"\xff"
 
 
 class PieceEncoder:
@@ -140,6 +142,10 @@ class PieceEncoder:
         return as_lists(ids[is_emitted], bounds_of(is_emitted)[bounds])
 
 
+def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
+    return "" if error.object[error.start] in CONTROL else "\ufffd", error.start + 1
+
+
 class PieceDecoder:
     """Decodes lists of ids."""
 
@@ -147,23 +153,22 @@ class PieceDecoder:
         proto = PieceModel(content).proto
         if proto.denormalizer_spec.precompiled_charsmap:
             raise ValueError("Models with denormalization rules are not supported")
-        self._strips_all = proto.normalizer_spec.remove_extra_whitespaces
-        added = SPACE if proto.normalizer_spec.add_dummy_prefix or self._strips_all else ""
+        strips_all = proto.normalizer_spec.remove_extra_whitespaces
+        added = SPACE if proto.normalizer_spec.add_dummy_prefix or strips_all else ""
 
         def surface(piece, prefix: str) -> bytes:
             if piece.type == piece.BYTE:
-                return bytes.fromhex(piece.piece[3:5])
-            special = {piece.CONTROL: "", piece.UNKNOWN: proto.trainer_spec.unk_surface}
-            plain = piece.piece.removeprefix(prefix).replace(SPACE, " ")
-            return special.get(piece.type, plain).encode()
+                return bytes.fromhex(piece.piece[3:5]).replace(CONTROL, "\ufffd".encode())
+            special = {piece.CONTROL: CONTROL, piece.UNKNOWN: proto.trainer_spec.unk_surface.encode()}
+            return special.get(piece.type, piece.piece.removeprefix(prefix).replace(SPACE, " ").encode())
 
-        self._is_control = [piece.type == piece.CONTROL for piece in proto.pieces]
-        self._openings = [surface(piece, added) for piece in proto.pieces]
-        self._surfaces = pa.array([surface(piece, "") for piece in proto.pieces] + self._openings)
-        codecs.register_error("replace_byte", lambda error: ("�", error.start + 1))
+        openings = [surface(piece, added) for piece in proto.pieces]
+        self._opens_text = [text != CONTROL and bool(text or not strips_all) for text in openings]
+        self._surfaces = pa.array([surface(piece, "") for piece in proto.pieces] + openings)
+        codecs.register_error("replace_byte", _replace_byte)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        size = len(self._openings)
+        size = len(self._opens_text)
         ids = np.array(lists.flatten().fill_null(-1), np.int32)
         if ((ids < 0) | (ids >= size)).any():
             raise ValueError(f"Token ids must lie between 0 and {size - 1}")
@@ -173,7 +178,7 @@ class PieceDecoder:
             for place in range(start, end):
                 piece = ids[place]
                 ids[place] += size
-                if self._openings[piece] or not (self._is_control[piece] or self._strips_all):
+                if self._opens_text[piece]:
                     break
         joined = pc.binary_join(as_lists(self._surfaces.take(ids), bounds), pa.scalar(b""))
         return pa.array([raw.decode(errors="replace_byte") for raw in joined.to_pylist()], "string")
