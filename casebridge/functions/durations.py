@@ -45,14 +45,28 @@ def range_midpoint(duration: Column) -> Column:
     return F.when(is_range, F.ltrim(midpoint, F.lit("0"))).otherwise(duration)
 
 
+def _rounded_multiple(number: Column, factor: Column) -> Column:
+    """Decimal text times a whole ``factor``, halves up, with every digit of the fraction counted.
+
+    Long multiplication from the last digit carries the number of half units in the product.
+    """
+    digits = F.regexp_extract_all(F.reverse(F.split_part(number, F.lit("."), F.lit(2))), F.lit(r"\d"), 0)
+    halves = F.aggregate(
+        digits,
+        F.lit(0).cast("long"),
+        lambda carry, digit: F.floor((digit.cast("long") * 2 * factor + carry) / 10),
+    )
+    whole = F.substring_index(number, ".", 1).try_cast("int").cast("long")
+    return whole * factor + F.shiftright(halves + 1, 1)
+
+
 def whole_days(duration: Column, unit: Column, convert_day_unit: bool = False) -> Column:
     """A plain number of ``unit`` as the nearest whole days, halves up; null beyond an int.
 
     The arithmetic is decimal, since binary fractions would put halves on the wrong side.
     """
     days_per_unit = DAYS_PER_UNIT | {"DAY": 1} if convert_day_unit else DAYS_PER_UNIT
-    amount = F.regexp_extract(duration, r"\A[0-9]+(\.[0-9]{1,22})?", 0).try_cast("decimal(32,22)")
-    multiplied = F.round(amount * decode(unit, days_per_unit).cast("decimal(3,0)")).cast("long")
+    multiplied = _rounded_multiple(duration, decode(unit, days_per_unit))
 
     # Half a day is a whole number of every shorter unit, so a fraction never tips the result.
     whole_units = F.substring_index(duration, ".", 1).try_cast("decimal(18,0)")

@@ -25,7 +25,12 @@ cleaned AS (
 in_seconds AS (
     SELECT cleaned.*,
            CASE WHEN regexp_full_match(dur_clean, '[0-9]+(\.[0-9]+)?')
-                THEN floor(try_cast(dur_clean AS DECIMAL(28, 12)) * unit.seconds)::HUGEINT
+                THEN try_cast(split_part(dur_clean, '.', 1) AS BIGINT)::HUGEINT * unit.seconds
+                     + list_reduce(
+                         [0] || regexp_extract_all(reverse(split_part(dur_clean, '.', 2)), '[0-9]')
+                             ::BIGINT[],
+                         lambda carry, digit: (digit * unit.seconds + carry) // 10
+                     )
            END AS seconds
     FROM cleaned
     LEFT JOIN (

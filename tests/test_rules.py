@@ -1,7 +1,9 @@
 """The cleaning rules on values that are made up for the test, many of them deliberately corrupt."""
 
+import math
 from datetime import date
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,9 +134,46 @@ def test_durations_go_to_the_nearest_day(check):
     )
 
 
+def test_every_decimal_of_a_duration_counts(check):
+    examples = {}
+    for unit, days in durations.DAYS_PER_UNIT.items():
+        for half in (1, 3, 2 * days - 1):
+            for places in (5, 25, 90):
+                nearest = half * 10**places // (2 * days)
+                for value in (f"2.{digits:0{places}}" for digits in range(nearest - 1, nearest + 2)):
+                    examples[value, unit] = math.floor(Fraction(value) * days + Fraction(1, 2))
+    check(durations.whole_days, examples, "value string, unit string")
+
+
+# Routes that are known both as written here and in upper case.
+ROUTES_IN_EITHER_CASE = """
+    Buccal 4181897; Cutaneous 4263689; Dental 4163765; Endocervical 4186831; Endotracheal 4186832;
+    Epidural 4225555; Hemodialysis 4228125; Intra-amniotic 4163767; Intra-arterial 4240824;
+    Intra-articular 4006860; Intracardiac 4156705; Intracoronary 4186836; Intradermal 4156706;
+    Intralymphatic 4157759; Intramuscular 4302612; Intraocular 4157760; Intraperitoneal 4243022;
+    Intrapleural 4156707; Intrathecal 4217202; Intravenous bolus 4112421; Intravenous drip 4112421;
+    Intravesical 4186838; Iontophoresis 4302956; Nasal 4128792; Oral 4128794; Parenteral 40491411;
+    Periarticular 4156708; Perineural 4157761; Rectal 4115462; Subcutaneous 4139962;
+    Sublingual 4292110; Topical 4231622; Transdermal 4262099; Urethral 4233974; Vaginal 4057765"""
+
+# Routes that are known only as written here.
+ROUTES_AS_WRITTEN = """
+    Auricular (otic) 4023156; EXTRA-AMNIOTIC 4186833; GASTROSTOMY TUBE 4186834; INHALATION 4011083;
+    INTRA-AURAL 4023156; INTRA-BURSAL 4163768; INTRA-CERVICAL 4186835; Intra-uterine 4269621;
+    INTRACAVERNOSA 4157757; Intracavernous 4157757; Intracervical 4186835; INTRADISCAL 4163769;
+    Intradiscal (intraspinal) 4163769; Intralesional 4157758; INTRAUTERINE 4269621;
+    INTRAVENOUS 4112421; Intravenous (not otherwise specified) 4112421; INTRAVENTRICULAR 4222259;
+    Respiratory (inhalation) 4011083; SUBCONJUNCTIVAL 4163770; Sunconjunctival 4163770"""
+
+
 def test_routes_match_exactly(check):
-    assert (len(ROUTES), len(ROUTE_SPELLINGS)) == (91, 46)
-    mapped = {"Oral": 4128794, "ORAL": 4128794, "Sunconjunctival": 4163770}
+    def parsed(listing: str) -> dict[str, int]:
+        entries = [entry.strip().rsplit(" ", 1) for entry in listing.split(";")]
+        return {spelling: int(concept) for spelling, concept in entries}
+
+    mapped = parsed(ROUTES_IN_EITHER_CASE) | parsed(ROUTES_IN_EITHER_CASE.upper())
+    mapped |= parsed(ROUTES_AS_WRITTEN)
+    assert (len(mapped), len(ROUTES), len(ROUTE_SPELLINGS)) == (91, 91, 46)
     check(codes.route_concept, mapped | dict.fromkeys(["oral", "Oral ", "Subconjunctival", None]))
 
 
