@@ -10,6 +10,8 @@ from casebridge.workspace import materialize
 
 BROADCAST_BYTES = 32 * 2**20
 TILE_ROWS = 1_000
+LISTED_KEYS = 10
+SHORT_ARRAY = 32
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,11 +37,26 @@ def spread(df: DataFrame, *keys: str | Column) -> DataFrame:
 def explode_counted(df: DataFrame, array: str, element: str) -> DataFrame:
     """A row per ``element`` of ``array``, standing for ``copies`` equal input rows.
 
-    Merging equal rows first saves work. Its shuffle also deals out the rows that one task made from
-    one large group, such as a patient with very many drugs, before they are multiplied.
+    Rows with short arrays are exploded where they are. The others are merged first, which also deals
+    out the rows that one task made from one large group, such as a patient with very many drugs and
+    events, before they are multiplied. ``df`` is read twice.
     """
-    merged = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
-    return merged.withColumn(element, F.explode(array)).drop(array)
+    is_short = F.array_size(array) <= SHORT_ARRAY
+    short = df.where(is_short).withColumn("copies", F.lit(1).cast("long"))
+    merged = df.where(~is_short).groupBy(*df.columns).agg(F.count("*").alias("copies"))
+    return short.union(merged).withColumn(element, F.explode(array)).drop(array)
+
+
+def key_filter(keys: DataFrame, key: str) -> Column:
+    """A condition that every value of ``key`` in a stored table meets, by which a scan skips data.
+
+    It lists the values if they are few, and is their range otherwise. A join must still follow.
+    """
+    values = keys.select(key).dropna()
+    listed = [value for (value,) in values.distinct().take(LISTED_KEYS + 1)]
+    if len(listed) <= LISTED_KEYS:
+        return F.col(key).isin(listed)
+    return F.col(key).between(*values.agg(F.min(key), F.max(key)).first())
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -76,7 +93,11 @@ def lookup(rows: DataFrame, unique: DataFrame, keys: Sequence[str], how: str = "
     """
     renamed = {key: f"_key_{key}" for key in keys}
     matches = [F.expr(f"greatest({a}, {a}) = greatest({b}, {b})") for a, b in renamed.items()]
-    return rows.join(unique.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    has_key = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    if how in ("inner", "left_semi"):
+        rows = rows.where(has_key)
+    unique = unique.where(has_key).withColumnsRenamed(renamed)
+    return rows.join(unique, matches, how).drop(*renamed.values())
 
 
 def keep_matching(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

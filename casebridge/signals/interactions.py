@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casebridge.operators.itemsets import later_items
 from casebridge.operators.persons import DRUG, EVENT, PERSON
-from casebridge.operators.relational import lookup, spread
+from casebridge.operators.relational import explode_counted, lookup, spread
 from casebridge.plans.analysis import analysis_tables
 from casebridge.signals import contingency
 from casebridge.signals.contingency import Tally
@@ -24,7 +24,7 @@ def _frequent_drug_pairs(persons: DataFrame, tally: Tally, min_persons: int) ->
     """Persons per two drugs and event, and under a null event per two drugs.
 
     Two drugs can share an event often enough only if each of them does, so drugs are paired only
-    after that test. A person with very many drugs is spread over tasks by event.
+    after that test. A person with very many drugs is spread over tasks by event and first drug.
     """
     cell = F.struct(DRUG, EVENT).alias("cell")
     frequent = tally.counts.select(cell)
@@ -33,16 +33,15 @@ def _frequent_drug_pairs(persons: DataFrame, tally: Tally, min_persons: int) ->
     )
     cells = spread(per_drug, *PERSON, DRUG).withColumn(EVENT, F.explode("events"))
     kept = lookup(cells.select(*PERSON, cell), frequent, ["cell"], "left_semi")
-    return (
+    partners = (
         spread(kept.select(*PERSON, "cell.*"), *PERSON, EVENT)
         .groupBy(*PERSON, EVENT)
         .agg(F.sort_array(F.collect_list(DRUG)).alias("drugs"))
         .select(EVENT, "drugs", F.posexplode("drugs").alias("index", "drug_a"))
-        .select(EVENT, "drug_a", F.explode(later_items("drugs", "index")).alias("drug_b"))
-        .groupBy(*_BOTH, EVENT)
-        .count()
-        .where(F.col("count") >= min_persons)
+        .select(EVENT, "drug_a", later_items("drugs", "index").alias("others"))
     )
+    pairs = explode_counted(partners, "others", "drug_b").groupBy(*_BOTH, EVENT)
+    return pairs.agg(F.sum("copies").alias("count")).where(F.col("count") >= min_persons)
 
 
 def _expected_share() -> Column:
