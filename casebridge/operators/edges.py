@@ -1,6 +1,7 @@
 """The CDM's ``fact_relationship``: edges from drugs to events and indications, and back."""
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,14 +67,15 @@ def build_fact_relationship(
     return union_all(edges.values())
 
 
-def fact_index(cdm: Mapping[str, DataFrame]) -> DataFrame:
-    """Domain, id, person and concept of every fact that an edge can name."""
+def fact_index(cdm: Mapping[str, DataFrame], *further: str) -> DataFrame:
+    """Domain, id, person, concept and ``further`` columns of every fact that an edge can name."""
     return union_all(
         cdm[name].select(
             F.lit(CDM_TABLES[name].domain).alias("domain_concept_id"),
             F.col(CDM_TABLES[name].id_column).alias("fact_id"),
             "person_id",
             F.col(CDM_TABLES[name].concept_column).alias("concept_id"),
+            *further,
         )
         for name in LINKED_TABLES
     )
@@ -85,3 +87,14 @@ def join_ends(edges: DataFrame, index: DataFrame, how: str = "left") -> DataFram
         facts = index.toDF(*[f"{column}_{end}" for column in index.columns])
         edges = lookup(edges, facts, [f"domain_concept_id_{end}", f"fact_id_{end}"], how)
     return edges
+
+
+def edges_touching(edges: DataFrame, facts: DataFrame) -> DataFrame:
+    """The edges with one of ``facts`` at either end. Files outside their ranges of ids are skipped."""
+    in_range = F.lit(False)
+    ranges = facts.groupBy("domain_concept_id").agg(F.min("fact_id"), F.max("fact_id"))
+    for (domain, low, high), end in product(ranges.collect(), ENDS):
+        is_domain = F.col(f"domain_concept_id_{end}") == domain
+        in_range |= is_domain & F.col(f"fact_id_{end}").between(low, high)
+    marked = join_ends(edges.where(in_range), facts.withColumn("is_listed", F.lit(True)))
+    return marked.where("is_listed_1 OR is_listed_2").select(*edges.columns)

@@ -4,11 +4,14 @@ Ids match as exact text and nulls match nothing. A lookup never adds or removes
 several answers, the smallest wins, so results don't depend on the order of the input.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.functions.keys import case_version
-from casebridge.operators.relational import first_per_key, keep_matching, lookup, smallest_per_key
+from casebridge.operators.relational import broadcast_if_small, first_per_key, lookup, smallest_per_key
+from casebridge.workspace import materialize
 
 REPORT = ["primaryid"]
 DRUG_LINE = ["primaryid", "drug_seq"]
@@ -20,9 +23,33 @@ REACTION_DETAILS = ["caseid", "drug_rec_act", "filename"]
 INDICATION_DETAILS = ["caseid", "filename"]
 
 
-def filter_retained_cases(df: DataFrame, cases: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class RetainedCases:
+    """The retained-case list with one row per report, computed once for all tables that use it."""
+
+    rows: DataFrame
+
+    @classmethod
+    def of(cls, cases: DataFrame) -> "RetainedCases":
+        return cls(broadcast_if_small(materialize(_case_of_each_report(cases))))
+
+
+Cases = DataFrame | RetainedCases
+
+
+def _case_of_each_report(cases: Cases) -> DataFrame:
+    is_reduced = isinstance(cases, RetainedCases)
+    return cases.rows if is_reduced else smallest_per_key(cases, REPORT, ["caseid"])
+
+
+def _listed(cases: Cases) -> DataFrame:
+    is_reduced = isinstance(cases, RetainedCases)
+    return cases.rows.select(*REPORT) if is_reduced else cases.select(*REPORT).distinct()
+
+
+def filter_retained_cases(df: DataFrame, cases: Cases) -> DataFrame:
     """The rows of reports that the retained-case list names."""
-    return keep_matching(df, cases, REPORT)
+    return lookup(df, _listed(cases), REPORT, "left_semi")
 
 
 def dedup_demo(demo: DataFrame, order_by: str = "ingest_order") -> DataFrame:
@@ -88,27 +115,23 @@ def overlay_demographics(
     return attach_curated_demographics(demo, casedemo).withColumns(values).drop("curated")
 
 
-def _listed(cases: DataFrame) -> DataFrame:
-    """The retained reports, for an inner join after a de-duplication.
+def retained_reports(demo: DataFrame, cases: Cases) -> DataFrame:
+    """One row per retained report, as it was last delivered.
 
-    Spark would move a semi join ahead of it, and so shuffle every copy of a much re-sent report.
+    The join is an inner one, since Spark would move a semi join ahead of the de-duplication and so
+    shuffle every copy of a much re-sent report.
     """
-    return cases.select(*REPORT).distinct()
-
-
-def retained_reports(demo: DataFrame, cases: DataFrame) -> DataFrame:
-    """One row per retained report, as it was last delivered."""
     return dedup_demo(demo).join(_listed(cases), REPORT).select(*demo.columns)
 
 
 def standard_demo(
-    demo: DataFrame, cases: DataFrame, casedemo: DataFrame, fill_missing_only: bool = False
+    demo: DataFrame, cases: Cases, casedemo: DataFrame, fill_missing_only: bool = False
 ) -> DataFrame:
     """One row per retained report, with curated demographics."""
     return overlay_demographics(retained_reports(demo, cases), casedemo, fill_missing_only)
 
 
-def standard_drug(drug: DataFrame, cases: DataFrame, mapping: DataFrame) -> DataFrame:
+def standard_drug(drug: DataFrame, cases: Cases, mapping: DataFrame) -> DataFrame:
     """One row per drug line of a retained report, with its drug concept.
 
     De-duplication and the concept lookup use the same key column, and so share one shuffle.
@@ -122,17 +145,17 @@ def standard_reac(case_outcome: DataFrame, reac: DataFrame) -> DataFrame:
     return lookup(case_outcome, smallest_per_key(reac, REPORT, REACTION_DETAILS), REPORT)
 
 
-def standard_outc(category: DataFrame, cases: DataFrame) -> DataFrame:
+def standard_outc(category: DataFrame, cases: Cases) -> DataFrame:
     """Curated patient outcomes with their case; it is null if the report is not retained."""
-    return lookup(category, smallest_per_key(cases, REPORT, ["caseid"]), REPORT)
+    return lookup(category, _case_of_each_report(cases), REPORT)
 
 
-def standard_rpsr(rpsr: DataFrame, cases: DataFrame) -> DataFrame:
+def standard_rpsr(rpsr: DataFrame, cases: Cases) -> DataFrame:
     """The sources of retained reports, repeats included."""
     return filter_retained_cases(rpsr, cases)
 
 
-def standard_ther(ther: DataFrame, cases: DataFrame) -> DataFrame:
+def standard_ther(ther: DataFrame, cases: Cases) -> DataFrame:
     """The therapy episodes of retained reports, repeats included."""
     return filter_retained_cases(ther, cases)
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.operators.relational import broadcast_if_small, lookup
-from casebridge.operators.standardize import REPORT
+from casebridge.operators.standardize import REPORT, current_versions
 from casebridge.sources.tables import LazyTables, Tables
 from casebridge.workspace import materialize
 
@@ -29,6 +29,11 @@ def batch_of_reports(inputs: Tables, cases: DataFrame) -> Tables:
     return ChainMap({"unique_all_case": cases}, rows_of_reports(inputs, cases))
 
 
+def latest_versions(inputs: Tables, deliveries: Column) -> Tables:
+    """A batch of each case's current version among the ``demo`` rows that meet a condition."""
+    return batch_of_reports(inputs, materialize(current_versions(inputs["demo"].where(deliveries))))
+
+
 def received_before(cutoff: str) -> Column:
     """Whether a delivery is known to have been received before ``cutoff`` (YYYYMMDD)."""
     return F.isnotnull("fda_dt") & (F.col("fda_dt") < cutoff)

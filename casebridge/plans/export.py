@@ -20,10 +20,7 @@ def export_cdm(
     spark: SparkSession, source: str, output: str, file_format: str = "csv"
 ) -> DataFrame:
     """Write the current tables of the target ``source`` to new folders, and count their rows."""
-    target = CdmTarget(spark, source)
-    if not target.loads():
-        raise FileNotFoundError(f"Nothing has been loaded into {source}")
-    tables = target.tables()
+    tables = CdmTarget.existing(spark, source).tables()
     options = _CSV_OPTIONS if file_format == "csv" else {}
 
     def export(name: str) -> DataFrame:

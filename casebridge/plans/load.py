@@ -12,25 +12,22 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebridge.operators.edges import fact_index, join_ends
+from casebridge.operators.edges import edges_touching, fact_index
 from casebridge.operators.loading import is_rejected, loadable_rows
 from casebridge.operators.persons import PERSON
-from casebridge.operators.relational import drop_matching, keep_matching, union_all
+from casebridge.operators.relational import broadcast_if_small, key_filter, lookup, union_all
 from casebridge.plans.summaries import load_history
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES, PERSON_TABLES
 from casebridge.sources.filesystem import qualified
-from casebridge.sources.tables import stage_paths, write_stage
-from casebridge.sources.target import CdmTarget, Load, StagedTable, StoredTable
-from casebridge.workspace import in_parallel, scratch_folder
+from casebridge.sources.staging import LoadError, profile_batch, read_staged, write_staging
+from casebridge.sources.tables import Tables, stage_paths
+from casebridge.sources.target import REMOVED_SCHEMAS, CdmTarget, Load, StagedTable, StoredTable
+from casebridge.workspace import in_parallel, materialize, scratch_folder
 
 # Tables whose ids another table refers to, and which must therefore be loaded with it.
 _REFERS_TO = {"person": ("location",), EDGES: LINKED_TABLES}
 
 
-class LoadError(RuntimeError):
-    """A batch can't be loaded as it is. Nothing of it has become visible in the target."""
-
-
 def load_staged_batch(
     spark: SparkSession, source: str, output: str, name: str | None = None, merge: bool = False
 ) -> DataFrame:
@@ -51,16 +48,15 @@ def finish_interrupted_load(spark: SparkSession, source: str, abandon: bool = Fa
 
 
 def compact_target(spark: SparkSession, source: str) -> DataFrame:
-    """Rewrite the many small batches of the target ``source`` into one folder per table.
+    """Rewrite the batches of the target ``source`` into one folder per table, without removed rows.
 
     This is the load of an empty batch that absorbs all others, so it is as safe as any load.
     """
     target, staging = CdmTarget(spark, source), scratch_folder(spark, "empty-batch")
     resume_load(target)
-    write_stage(spark, target.tables(loads=[]), staging)
-    nothing, earlier = _profile_batch(spark, stage_paths(spark, staging)), target.loads()
-    batch = len(earlier) + 1
-    load = Load(batch, f"compaction {batch}", next_offsets(earlier), nothing, list(range(1, batch)))
+    write_staging(spark, {n: target.read([], t.staging_schema) for n, t in CDM_TABLES.items()}, staging)
+    nothing, batch = profile_batch(spark, stage_paths(spark, staging)), len(target.loads()) + 1
+    load = Load(batch, f"compaction {batch}", target.next_offsets(), nothing, list(range(1, batch)))
     target.begin(load)
     finish_load(target, load)
     return load_history(target)
@@ -78,11 +74,24 @@ def append_batch(target: CdmTarget, staging: str, name: str | None = None) -> Lo
 def merge_batch(target: CdmTarget, staging: str, name: str | None = None) -> Load:
     """Append a batch of follow-ups, whose persons first lose all their earlier rows and edges.
 
-    Only earlier loads that hold such a person are rewritten, and their other rows keep their ids.
+    No other person's rows are written or renumbered. Without a ``name``, a batch is taken for a
+    repeat only if it equals the latest one, since a follow-up may well restore an earlier state.
     """
     return finish_load(target, begin_load(target, staging, name, merge=True))
 
 
+def remove_persons(target: CdmTarget, persons: DataFrame) -> Tables:
+    """Remove all rows and edges of each ``person_id`` at once; return the tables as they were."""
+    resume_load(target)
+    before, listed = target.tables(), scratch_folder(target.spark, "persons")
+    persons.select(*PERSON).write.parquet(listed)
+    batch = len(target.loads()) + 1
+    load = Load(batch, f"removal {batch}", target.next_offsets(), staged={}, removes=listed)
+    target.begin(load)
+    finish_load(target, load)
+    return before
+
+
 def resume_load(target: CdmTarget) -> Load | None:
     """Finish the interrupted load, if there is one, keeping the tables that it already wrote."""
     load = target.unfinished_load()
@@ -102,17 +111,17 @@ def begin_load(
     resume_load(target)
     paths = stage_paths(target.spark, qualified(target.spark, staging))
     _check_tables(paths, required=CDM_TABLES if merge else ())
-    staged = _profile_batch(target.spark, paths)
+    staged, earlier = profile_batch(target.spark, paths), target.loads()
+    comparable = [load for load in earlier if not load.absorbed][-1:] if merge and not name else earlier
     name = name or _fingerprint(staged)
 
-    earlier = target.loads()
-    if known := next((load for load in earlier if load.name == name), None):
+    if known := next((load for load in comparable if load.name == name), None):
         if _fingerprint(known.staged) != _fingerprint(staged):
             raise LoadError(f"Batch {name} is already loaded, with different rows")
         return known
 
-    absorbed = _batches_to_rewrite(target, staged["person"]) if merge else []
-    load = Load(len(earlier) + 1, name, next_offsets(earlier), staged, absorbed)
+    removes = staged["person"].path if merge else None
+    load = Load(len(earlier) + 1, name, target.next_offsets(), staged, removes=removes)
     target.begin(load)
     return load
 
@@ -124,7 +133,9 @@ def write_tables(target: CdmTarget, load: Load, names: Iterable[str]) -> dict[st
 
 def finish_load(target: CdmTarget, load: Load) -> Load:
     """Write what a begun load still lacks, and publish all its tables together."""
-    if not load.stored:
+    if load.batch > len(target.loads()):
+        if load.removes:
+            load = _record_removal(target, load)
         load = replace(load, stored=write_tables(target, load, load.staged))
         target.commit(load)
     return load
@@ -138,89 +149,43 @@ def _check_tables(staged: Iterable[str], required: Iterable[str]) -> None:
         raise LoadError(f"The batch lacks {', '.join(sorted(missing))}")
 
 
-def _read_staged(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.schema(CDM_TABLES[name].staging_schema).parquet(path)
-
-
-def _last_ids(staged: Mapping[str, StagedTable]) -> dict[str, int]:
-    return {name: table.last_id or 0 for name, table in staged.items()}
-
-
-def next_offsets(earlier: list[Load]) -> dict[str, int]:
-    """The last id given out in each table. The records say so; the tables need no scan."""
-    if not earlier:
-        return {name: 0 for name, table in CDM_TABLES.items() if table.id_column}
-    used = _last_ids(earlier[-1].staged)
-    return {name: offset + used.get(name, 0) for name, offset in earlier[-1].offsets.items()}
-
-
 def _fingerprint(staged: Mapping[str, StagedTable]) -> str:
     content = sorted((name, table.staged_rows, table.checksum) for name, table in staged.items())
     return hashlib.sha256(repr(content).encode()).hexdigest()[:16]
 
 
-def _profile_batch(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, StagedTable]:
-    """Count and checksum each staged table; edges go last, as their facts decide on them."""
-    others = [name for name in paths if name != EDGES]
-    staged = in_parallel(spark, lambda name: _profile_table(spark, name, paths[name], {}), others)
-    if EDGES in paths:
-        staged[EDGES] = _profile_table(spark, EDGES, paths[EDGES], _last_ids(staged))
-    return staged
-
-
-def _profile_table(
-    spark: SparkSession, name: str, path: str, last_accepted: Mapping[str, int]
-) -> StagedTable:
-    rows = _read_staged(spark, name, path)
-    rejected = is_rejected(name, last_accepted)
-    id_column = CDM_TABLES[name].id_column
-    ids = F.col(id_column) if id_column else F.lit(None).cast("long")
-    row_hash = F.xxhash64(*rows.columns)
-    # Repeated rows cancel out of an exclusive or, so some bits are summed too; all would overflow.
-    checksum = F.xxhash64(F.bit_xor(row_hash), F.sum(F.shiftright(row_hash, 44)))
-    [(first_rejected_id, *profile)] = rows.agg(
-        F.min(F.when(rejected, ids)),
-        F.count("*"),
-        F.count_if(rejected),
-        F.min(F.when(~rejected, ids)),
-        F.max(F.when(~rejected, ids)),
-        checksum,
-    ).collect()
-    table = StagedTable(path, *profile)
-    if table.first_id is not None:
-        if table.first_id < 1 or (first_rejected_id or table.last_id) < table.last_id:
-            raise LoadError(f"Ids of {name} must be positive, with rows that lack a person last")
-    return table
-
-
-def _batches_to_rewrite(target: CdmTarget, person: StagedTable) -> list[int]:
-    """All batches that share a folder with a row of one of the staged persons."""
-    tables = target.tables()
-    loaded = union_all(tables[name].select("batch", "person_id") for name in PERSON_TABLES)
-    revised = keep_matching(loaded, _read_staged(target.spark, "person", person.path), PERSON)
-    affected = {row.batch for row in revised.select("batch").distinct().collect()}
-    folders = [{load.batch, *load.absorbed} for load in target.live_loads()]
-    return sorted(batch for batches in folders if batches & affected for batch in batches)
-
-
-def _remaining_rows(target: CdmTarget, load: Load, name: str) -> DataFrame:
-    """The rows of the absorbed batches that have nothing to do with a revised person."""
-    old = target.tables([other for other in target.live_loads() if other.batch in load.absorbed])
-    revised = _read_staged(target.spark, "person", load.staged["person"].path)
-    if name == EDGES:
-        removed = keep_matching(fact_index(old), revised, PERSON)
-        return join_ends(old[name], removed, "left_anti")
-    return drop_matching(old[name], revised, PERSON) if name in PERSON_TABLES else old[name]
+def _record_removal(target: CdmTarget, load: Load) -> Load:
+    """Store the ids of the persons and facts that a load removes, and count the rows that go.
+
+    The files are clustered by person, so looking up a few persons skips nearly all of them.
+    """
+    spark, cdm = target.spark, target.tables()
+    persons = materialize(read_staged(spark, "person", load.removes).select(*PERSON).distinct())
+    may_be_listed, persons = key_filter(persons, *PERSON), broadcast_if_small(persons)
+    gone = {
+        name: lookup(cdm[name].where(may_be_listed), persons, PERSON, "left_semi")
+        for name in PERSON_TABLES
+    }
+    found = union_all(rows.select(*PERSON) for rows in gone.values()).distinct()
+    ids = {"persons": found.withColumn("batch", F.lit(load.batch)), "facts": fact_index(gone)}
+
+    def store(kind: str) -> str:
+        return target.append_table(ids[kind].to(REMOVED_SCHEMAS[kind]), f"removed/{kind}", load.batch)
+
+    folders = in_parallel(spark, store, ids)
+    gone[EDGES] = edges_touching(cdm[EDGES], target.read([folders["facts"]], REMOVED_SCHEMAS["facts"]))
+    counts = in_parallel(spark, lambda name: gone[name].count(), gone)
+    return replace(load, removed=folders, removed_rows=counts)
 
 
 def _write_table(target: CdmTarget, load: Load, name: str) -> StoredTable:
     staged, batch = load.staged[name], F.lit(load.batch)
-    submitted = _read_staged(target.spark, name, staged.path)
-    rejected = is_rejected(name, _last_ids(load.staged))
+    submitted = read_staged(target.spark, name, staged.path)
+    rejected = is_rejected(name, load.last_ids)
 
     rows = loadable_rows(submitted.where(~rejected), name, load.offsets).withColumn("batch", batch)
     if load.absorbed:
-        rows = rows.unionByName(_remaining_rows(target, load, name))
+        rows = rows.unionByName(target.tables()[name])
     folder = target.append_table(rows, name, load.batch)
 
     quarantine_folder = None
@@ -229,11 +194,7 @@ def _write_table(target: CdmTarget, load: Load, name: str) -> StoredTable:
         set_aside = submitted.where(rejected).withColumns({"batch": batch, "reason": F.lit(reason)})
         quarantine_folder = target.append_table(set_aside, f"quarantine/{name}", load.batch)
 
-    appended = staged.staged_rows - staged.rejected_rows
-    written = target.read([folder], rows.schema).count() if load.absorbed else appended
-    kept = sum(
-        other.stored[name].rows
-        for other in target.live_loads()
-        if name in other.stored and other.batch not in load.absorbed
-    )
-    return StoredTable(folder, quarantine_folder, written, kept + written)
+    appended, loads = staged.staged_rows - staged.rejected_rows, target.live_loads()
+    stored = sum(other.stored[name].rows for other in loads if name in other.stored)
+    size = stored + appended - sum(other.removed_rows.get(name, 0) for other in [*loads, load])
+    return StoredTable(folder, quarantine_folder, size if load.absorbed else appended, size)

@@ -13,6 +13,7 @@ from casebridge.plans.standardize import standard_tables
 from casebridge.plans.summaries import staging_summary
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES
 from casebridge.sources.inputs import read_inputs
+from casebridge.sources.staging import write_staging
 from casebridge.sources.tables import LazyTables, Tables, overwrite_stage, read_stage, write_stage
 from casebridge.workspace import scratch_folder
 
@@ -61,10 +62,10 @@ def stage_batch(
     For a whole batch the standard tables are stored first, since most are read several times. To
     stage only the tables in ``names``, they are computed on the way.
     """
-    standard = standard_tables(inputs, options)
+    standard = standard_tables(inputs, options, together=names is None)
     if names is None:
         standard = write_stage(spark, standard, f"{folder}/standard", STAGE_INPUTS)
-    write_stage(spark, staging_tables(standard, options), f"{folder}/staging", names)
+    write_staging(spark, staging_tables(standard, options), f"{folder}/staging", names)
     return f"{folder}/staging"
 
 
@@ -72,7 +73,7 @@ def stage_standard_tables(
     spark: SparkSession, source: str, output: str | None = None, options: Options = STANDARD
 ) -> DataFrame:
     """Run stage two alone on the standard tables in ``source``, and profile each staged column."""
-    staged = write_stage(spark, staging_tables(read_stage(spark, source), options), output)
+    staged = write_staging(spark, staging_tables(read_stage(spark, source), options), output)
     return staging_summary(staged)
 
 
@@ -81,7 +82,7 @@ def stage_cdm_tables(
 ) -> DataFrame:
     """Standardize and stage the inputs without loading them, and profile each staged column."""
     folder = output or scratch_folder(spark, "stages")
-    standard = standard_tables(read_inputs(spark, source), options)
+    standard = standard_tables(read_inputs(spark, source), options, together=True)
     write_stage(spark, standard, f"{folder}/standard", STAGE_INPUTS)
     return stage_standard_tables(spark, f"{folder}/standard", f"{folder}/staging", options)
 

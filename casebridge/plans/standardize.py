@@ -9,26 +9,31 @@ from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import LazyTables, Tables, overwrite_stage, write_stage
 
 
-def standard_tables(inputs: Tables, options: Options = STANDARD) -> Tables:
-    """The seven standard tables, not yet computed. None depends on another."""
+def standard_tables(inputs: Tables, options: Options = STANDARD, together: bool = False) -> Tables:
+    """The seven standard tables, not yet computed. None depends on another.
+
+    If they will be computed ``together``, the retained-case list is reduced now, once for all.
+    """
+    shared = standardize.RetainedCases.of(inputs["unique_all_case"]) if together else None
+
+    def cases() -> standardize.Cases:
+        return shared or inputs["unique_all_case"]
+
     return LazyTables(
         standard_demo=lambda: standardize.standard_demo(
-            inputs["demo"],
-            inputs["unique_all_case"],
-            inputs["unique_all_casedemo"],
-            options.fill_missing_only,
+            inputs["demo"], cases(), inputs["unique_all_casedemo"], options.fill_missing_only
         ),
         standard_drug=lambda: standardize.standard_drug(
-            inputs["drug"], inputs["unique_all_case"], inputs["standard_combined_drug_mapping"]
+            inputs["drug"], cases(), inputs["standard_combined_drug_mapping"]
         ),
         standard_reac=lambda: standardize.standard_reac(
             inputs["standard_case_outcome"], inputs["reac"]
         ),
         standard_outc=lambda: standardize.standard_outc(
-            inputs["standard_case_outcome_category"], inputs["unique_all_case"]
+            inputs["standard_case_outcome_category"], cases()
         ),
-        standard_rpsr=lambda: standardize.standard_rpsr(inputs["rpsr"], inputs["unique_all_case"]),
-        standard_ther=lambda: standardize.standard_ther(inputs["ther"], inputs["unique_all_case"]),
+        standard_rpsr=lambda: standardize.standard_rpsr(inputs["rpsr"], cases()),
+        standard_ther=lambda: standardize.standard_ther(inputs["ther"], cases()),
         standard_indi=lambda: standardize.standard_indi(
             inputs["standard_case_indication"], inputs["indi"]
         ),
@@ -40,7 +45,7 @@ def standardize_reports(
 ) -> DataFrame:
     """Store all seven standard tables and count the rows, reports and cases of each."""
     inputs = read_inputs(spark, source)
-    stored = write_stage(spark, standard_tables(inputs, options), output)
+    stored = write_stage(spark, standard_tables(inputs, options, together=True), output)
     return standard_summary(stored, inputs["unique_all_case"])
 
 

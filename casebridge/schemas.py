@@ -66,6 +66,13 @@ CURATED_SCHEMAS = {
 
 INPUT_SCHEMAS = RAW_SCHEMAS | CURATED_SCHEMAS
 
+# Tables that some jobs read beside the inputs of the conversion.
+FURTHER_SCHEMAS = {
+    "deleted_cases": _schema(**_text("caseid filename")),
+    "drug_hierarchy": _schema(concept_id=INT, parent_concept_id=INT),
+    "term_hierarchy": _schema(concept_id=INT, parent_concept_id=INT),
+}
+
 
 @dataclass(frozen=True)
 class CdmTable:

@@ -31,6 +31,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(path))
 
 
+def move(spark: SparkSession, origin: str, destination: str) -> None:
+    """Give a file its final path, which must be free."""
+    filesystem, path = _locate(spark, destination)
+    filesystem.mkdirs(path.getParent())
+    if filesystem.exists(path) or not filesystem.rename(_locate(spark, origin)[1], path):
+        raise FileExistsError(f"{destination} was written by another run")
+
+
 class Journal:
     """Numbered JSON records in a folder. Each appears whole or not at all and never changes.
 
@@ -64,12 +72,11 @@ class Journal:
 
     def write(self, number: int, record: dict) -> None:
         """Publish a record, or fail if another run has taken the number."""
-        filesystem, path = _locate(self.spark, self.path(number))
-        _, draft = _locate(self.spark, f"{self.folder}/.draft-{uuid.uuid4().hex}")
-        stream = filesystem.create(draft, False)
+        draft = f"{self.folder}/.draft-{uuid.uuid4().hex}"
+        filesystem, path = _locate(self.spark, draft)
+        stream = filesystem.create(path, False)
         try:
             stream.write(json.dumps(record).encode())
         finally:
             stream.close()
-        if filesystem.exists(path) or not filesystem.rename(draft, path):
-            raise FileExistsError(f"{self.path(number)} was written by another run")
+        move(self.spark, draft, self.path(number))

@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from casebridge.operators.shaping import widen_text_columns
-from casebridge.schemas import CURATED_SCHEMAS, INPUT_SCHEMAS, RAW_SCHEMAS
+from casebridge.schemas import CURATED_SCHEMAS, FURTHER_SCHEMAS, INPUT_SCHEMAS, RAW_SCHEMAS
+from casebridge.sources.catalog import quoted
 from casebridge.sources.filesystem import exists
-from casebridge.sources.tables import LazyTables, Tables, published_paths
+from casebridge.sources.tables import LazyTables, Tables, published_paths, read_runs
 
 
 class InputError(ValueError):
@@ -16,8 +17,8 @@ class InputError(ValueError):
 
 def check_schema(df: DataFrame, name: str) -> DataFrame:
     """Input table ``name`` with its declared columns first; further columns are kept after them."""
-    found = dict(df.dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in INPUT_SCHEMAS[name]}
+    found, schema = dict(df.dtypes), (INPUT_SCHEMAS | FURTHER_SCHEMAS)[name]
+    declared = {field.name: field.dataType.simpleString() for field in schema}
     problems = [f"column {column} is missing" for column in declared if column not in found]
     problems += [
         f"column {column} is {found[column]}, not {kind}"
@@ -26,10 +27,11 @@ def check_schema(df: DataFrame, name: str) -> DataFrame:
     ]
     if problems:
         raise InputError(f"Table {name}: {'; '.join(problems)}")
-    return df.select(*declared, *[column for column in found if column not in declared])
+    return df.select(*declared, *[quoted(column) for column in found if column not in declared])
 
 
-def _find_table(spark: SparkSession, source: str, name: str) -> str | None:
+def find_table(spark: SparkSession, source: str, name: str) -> str | None:
+    """The path of table ``name`` in the folder ``source``, if it is there."""
     if ingested := published_paths(spark, source).get(name):
         return ingested
     paths = (f"{source}/{name}{suffix}" for suffix in (".parquet", "", ".orc"))
@@ -42,10 +44,10 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     The stored schema is read and compared, because imposing the declared one would turn a missing
     column into nulls without a word.
     """
-    path = _find_table(spark, source, name)
+    path = find_table(spark, source, name)
     if path is None:
         raise InputError(f"Table {name} is missing from {source}")
-    return check_schema(spark.read.load(path, "orc" if path.endswith(".orc") else "parquet"), name)
+    return check_schema(spark.read.orc(path) if path.endswith(".orc") else read_runs(spark, path), name)
 
 
 def scan_raw_tables(spark: SparkSession, source: str) -> Tables:

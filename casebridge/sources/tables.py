@@ -1,42 +1,53 @@
 """Sets of named tables, and the Parquet folders that hold them between stages.
 
-A stage folder has ``<table>/run-<id>/`` for each write and a manifest that names the current run of
-each table. Replacing tables is therefore atomic: a run that fails leaves the earlier set readable.
+A stage folder has ``<table>/run-<id>/`` for each write and a manifest that names the current runs of
+each table. Changing tables is therefore atomic: a run that fails leaves the earlier set readable.
 """
 
 import threading
 import uuid
 from collections import ChainMap
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casebridge.sources.catalog import PublishedNames, any_of, files_sql
 from casebridge.sources.filesystem import Journal, list_names
 from casebridge.workspace import in_parallel, materialize, scratch_folder
 
 Tables = Mapping[str, DataFrame]
+Value = TypeVar("Value")
 
 
-class LazyTables(Mapping[str, DataFrame]):
-    """Named tables that are each built once, on first use, so a job touches only what it needs."""
+class Once(Mapping[str, Value]):
+    """A value for each table, built on first use and only once, whichever threads ask for it."""
 
-    def __init__(self, **builders: Callable[[], DataFrame]):
+    def __init__(self, **builders: Callable[[], Value]):
         self._builders = builders
         self._locks = {name: threading.Lock() for name in builders}
-        self._built: dict[str, DataFrame] = {}
+        self._built: dict[str, Value] = {}
+        self._errors: dict[str, Exception] = {}
 
     @classmethod
-    def of(cls, names: Iterable[str], build: Callable[[str], DataFrame]) -> "LazyTables":
-        """Tables that one function builds from their names."""
+    def of(cls, names: Iterable[str], build: Callable[[str], Value]) -> "Once[Value]":
+        """Values that one function builds from the tables' names."""
         return cls(**{name: partial(build, name) for name in names})
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def __getitem__(self, name: str) -> Value:
         if name not in self:
             raise KeyError(f"There is no table {name}, only {', '.join(self)}")
         with self._locks[name]:
+            if name in self._errors:
+                raise self._errors[name]
             if name not in self._built:
-                self._built[name] = self._builders[name]()
+                try:
+                    self._built[name] = self._builders[name]()
+                except Exception as error:
+                    self._errors[name] = error
+                    raise
             return self._built[name]
 
     def __contains__(self, name: object) -> bool:
@@ -49,6 +60,10 @@ class LazyTables(Mapping[str, DataFrame]):
         return len(self._builders)
 
 
+class LazyTables(Once[DataFrame]):
+    """Named tables that are built on first use, so that a job touches only what it needs."""
+
+
 def with_materialized(spark: SparkSession, tables: Tables, names: Iterable[str]) -> Tables:
     """``tables`` with those in ``names`` computed now, side by side."""
     return ChainMap(in_parallel(spark, lambda name: materialize(tables[name]), names), tables)
@@ -58,30 +73,40 @@ def _manifests(spark: SparkSession, folder: str) -> Journal:
     return Journal(spark, f"{folder}/manifests")
 
 
+def _current_runs(spark: SparkSession, folder: str) -> tuple[int, dict[str, list[str]]]:
+    version, manifest = _manifests(spark, folder).latest()
+    return version, {name: runs.split(",") for name, runs in manifest.items()}
+
+
+@contextmanager
 def publish(
-    spark: SparkSession, folder: str | None, names: Iterable[str], save: Callable[[str, str], None]
-) -> dict[str, str]:
-    """Call ``save(name, path)`` side by side for all names, then make those paths the current ones.
+    spark: SparkSession, folder: str | None, names: Iterable[str], append: bool = False
+) -> Iterator[dict[str, str]]:
+    """Give a new path for each name, and make them current once the block has written them all.
 
-    Without ``folder`` they lie in scratch space.
+    They replace the earlier runs, or with ``append`` join them. Without ``folder`` they lie in
+    scratch space.
     """
     folder = folder or scratch_folder(spark, "tables")
     run = f"run-{uuid.uuid4().hex}"
     paths = {name: f"{folder}/{name}/{run}" for name in names}
-    in_parallel(spark, lambda name: save(name, paths[name]), paths)
-    manifests = _manifests(spark, folder)
-    version, runs = manifests.latest()
-    manifests.write(version + 1, runs | dict.fromkeys(paths, run))
-    return paths
+    yield paths
+    version, runs = _current_runs(spark, folder)
+    runs |= {name: [*runs.get(name, []), run] if append else [run] for name in paths}
+    _manifests(spark, folder).write(version + 1, {name: ",".join(runs[name]) for name in runs})
+    stage_names(spark, folder).refresh()
 
 
 def write_stage(
-    spark: SparkSession, tables: Tables, folder: str | None, names: Iterable[str] | None = None
+    spark: SparkSession,
+    tables: Tables,
+    folder: str | None,
+    names: Iterable[str] | None = None,
+    append: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store all tables, or those in ``names``, in place of earlier ones, and read them back."""
-    paths = publish(
-        spark, folder, names or tables, lambda name, path: tables[name].write.parquet(path)
-    )
+    """Store all tables, or those in ``names``, and read back what was written."""
+    with publish(spark, folder, names or tables, append) as paths:
+        in_parallel(spark, lambda name: tables[name].write.parquet(paths[name]), paths)
     return {name: spark.read.schema(tables[name].schema).parquet(paths[name]) for name in paths}
 
 
@@ -91,9 +116,24 @@ def overwrite_stage(df: DataFrame, folder: str | None, name: str) -> DataFrame:
 
 
 def published_paths(spark: SparkSession, folder: str) -> dict[str, str]:
-    """The plain Parquet folder that currently holds each table published in ``folder``, if any."""
-    _, runs = _manifests(spark, folder).latest()
-    return {name: f"{folder}/{name}/{run}" for name, run in runs.items()}
+    """The Parquet folder of each table in ``folder``, or a pattern if it has been appended to."""
+    _, current = _current_runs(spark, folder)
+    return {name: any_of(f"{folder}/{name}", runs) for name, runs in current.items()}
+
+
+def stage_names(spark: SparkSession, folder: str) -> PublishedNames:
+    """The names by which SQL finds the tables of a stage folder."""
+
+    def selects() -> dict[str, str]:
+        paths = published_paths(spark, folder)
+        return {name: f"SELECT * FROM {files_sql(spark, path)}" for name, path in paths.items()}
+
+    return PublishedNames(spark, folder, selects)
+
+
+def read_runs(spark: SparkSession, path: str) -> DataFrame:
+    """A Parquet table. One that is made of several runs has the columns of them all."""
+    return spark.read.parquet(path, mergeSchema=path.endswith("}"))
 
 
 def stage_paths(spark: SparkSession, folder: str) -> dict[str, str]:
@@ -106,16 +146,14 @@ def stage_paths(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_stage(spark: SparkSession, folder: str) -> Tables:
     """The current tables of a stage folder; later writes don't affect them."""
     paths = stage_paths(spark, folder)
-    return LazyTables.of(paths, lambda name: spark.read.parquet(paths[name]))
+    return LazyTables.of(paths, lambda name: read_runs(spark, paths[name]))
 
 
 def replaced_runs(spark: SparkSession, folder: str) -> list[str]:
     """Folders of replaced or failed runs, which an operator may remove while no job is running."""
-    current = stage_paths(spark, folder)
-    written = [
+    return [
         f"{folder}/{name}/{run}"
-        for name in current
+        for name, current in _current_runs(spark, folder)[1].items()
         for run in list_names(spark, f"{folder}/{name}")
-        if run.startswith("run-")
+        if run.startswith("run-") and run not in current
     ]
-    return [path for path in written if path not in current.values()]

@@ -1,11 +1,14 @@
 """The stored CDM: Parquet tables that grow by whole batches.
 
     <table>/batch-000001-<id>/              rows, with the number of their batch in column ``batch``
+    removed/persons/batch-000002-<id>/      persons whose earlier rows a load removed
+    removed/facts/batch-000002-<id>/        the facts among those rows, by which edges are removed
     quarantine/<table>/batch-000001-<id>/   rejected rows, with a ``reason``
     loads/begun/000001.json                 what a load set out to do
     loads/committed/000001.json             the same, plus the folders that it wrote
 
-Readers see only folders that a committed record names. Written files are never changed or removed.
+Readers see only folders that a committed record names, and leave out what has been removed. Written
+files are never changed or deleted, so a removal costs only its own ids until a compaction applies it.
 """
 
 import uuid
@@ -14,12 +17,29 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from casebridge.schemas import CDM_TABLES, INT, TEXT
+from casebridge.schemas import CDM_TABLES, EDGES, INT, LONG, PERSON_TABLES, TEXT
+from casebridge.sources.catalog import PublishedNames, any_of, files_sql, no_rows_sql
 from casebridge.sources.filesystem import Journal, exists, list_names
 from casebridge.sources.tables import LazyTables, Tables
 
 _BATCH = StructField("batch", INT)
 
+REMOVED_SCHEMAS = {
+    "persons": StructType([_BATCH, StructField("person_id", LONG)]),
+    "facts": StructType([StructField("domain_concept_id", INT), StructField("fact_id", LONG)]),
+}
+
+# A person can come back in a later batch, but the id of a fact is never given out again.
+_WITHOUT_REMOVED = dict.fromkeys(
+    PERSON_TABLES,
+    """SELECT stored.* FROM {stored} AS stored
+       ANTI JOIN {removed} AS gone ON stored.person_id = gone.person_id AND stored.batch < gone.batch""",
+)
+_WITHOUT_REMOVED[EDGES] = """
+    SELECT stored.* FROM {stored} AS stored
+    ANTI JOIN {removed} AS a ON domain_concept_id_1 = a.domain_concept_id AND fact_id_1 = a.fact_id
+    ANTI JOIN {removed} AS b ON domain_concept_id_2 = b.domain_concept_id AND fact_id_2 = b.fact_id"""
+
 
 @dataclass(frozen=True)
 class StagedTable:
@@ -51,7 +71,10 @@ class Load:
         batch: Its number, counted from 1.
         name: What identifies the batch if it is submitted again.
         offsets: The last id that each table had given out before.
-        absorbed: Earlier batches whose remaining rows a merge moved into this load's folders.
+        absorbed: Earlier batches whose remaining rows a compaction moved into this load's folders.
+        removes: A table of ``person_id`` whose earlier rows and edges this load removes.
+        removed: The folders of the removed ``persons`` and ``facts``.
+        removed_rows: How many rows that took from each table.
     """
 
     batch: int
@@ -60,6 +83,9 @@ class Load:
     staged: dict[str, StagedTable]
     absorbed: list[int] = field(default_factory=list)
     stored: dict[str, StoredTable] = field(default_factory=dict)
+    removes: str | None = None
+    removed: dict[str, str] = field(default_factory=dict)
+    removed_rows: dict[str, int] = field(default_factory=dict)
 
     @classmethod
     def from_record(cls, record: dict) -> "Load":
@@ -67,6 +93,20 @@ class Load:
         stored = {name: StoredTable(**table) for name, table in record["stored"].items()}
         return cls(**record | {"staged": staged, "stored": stored})
 
+    @property
+    def last_ids(self) -> dict[str, int]:
+        """The greatest accepted id of each staged table, before the offset is added."""
+        return {name: table.last_id or 0 for name, table in self.staged.items()}
+
+
+def _parts(name: str, loads: list[Load]) -> dict[str, tuple[list[str], StructType]]:
+    """The folders and schema of a table's ``stored`` rows, and of what is ``removed``, if anything."""
+    stored = [load.stored[name].folder for load in loads if name in load.stored]
+    parts = {"stored": (stored, StructType([_BATCH, *CDM_TABLES[name].schema]))}
+    kind = "facts" if name == EDGES else "persons"
+    removed = [load.removed[kind] for load in loads if load.removed_rows.get(name)]
+    return parts | {"removed": (removed, REMOVED_SCHEMAS[kind])} if removed else parts
+
 
 class CdmTarget:
     """A CDM in the folder ``path``, which need not exist yet. One job at a time may load it."""
@@ -74,10 +114,19 @@ class CdmTarget:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.names = PublishedNames(spark, path, self._selects)
         self._begun = Journal(spark, f"{path}/loads/begun")
         self._committed = Journal(spark, f"{path}/loads/committed")
         self._known: list[Load] = []
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str) -> "CdmTarget":
+        """A target that must have been loaded already."""
+        target = cls(spark, path)
+        if not target.loads():
+            raise FileNotFoundError(f"Nothing has been loaded into {path}")
+        return target
+
     def loads(self) -> list[Load]:
         """The committed loads, oldest first."""
         known = self._known
@@ -96,16 +145,38 @@ class CdmTarget:
         batch, record = self._begun.latest()
         return Load.from_record(record) if batch > len(self.loads()) else None
 
+    def next_offsets(self) -> dict[str, int]:
+        """The last id given out in each table. The records say so; the tables need no scan."""
+        if loads := self.loads():
+            last = loads[-1]
+            return {name: offset + last.last_ids.get(name, 0) for name, offset in last.offsets.items()}
+        for name in CDM_TABLES:
+            entries = list_names(self.spark, f"{self.path}/{name}")
+            if any(not entry.startswith(("batch-", "_", ".")) for entry in entries):
+                raise FileExistsError(f"{self.path} was filled by another tool; open it as a PlainCdm")
+        return {name: 0 for name, table in CDM_TABLES.items() if table.id_column}
+
     def tables(self, loads: list[Load] | None = None) -> Tables:
-        """The eight tables as of now, or only their rows in the folders of ``loads``."""
+        """The eight tables as of now, or as the folders of ``loads`` alone make them up."""
         loads = self.live_loads() if loads is None else loads
 
         def read(name: str) -> DataFrame:
-            folders = [load.stored[name].folder for load in loads if name in load.stored]
-            return self.read(folders, StructType([_BATCH, *CDM_TABLES[name].schema]))
+            parts = {role: self.read(*part) for role, part in _parts(name, loads).items()}
+            return self.spark.sql(_WITHOUT_REMOVED[name], **parts) if len(parts) > 1 else parts["stored"]
 
         return LazyTables.of(CDM_TABLES, read)
 
+    def _selects(self) -> dict[str, str]:
+        def relation(folders: list[str], schema: StructType) -> str:
+            return files_sql(self.spark, any_of(self.path, folders)) if folders else no_rows_sql(schema)
+
+        def select(name: str) -> str:
+            parts = {role: relation(*part) for role, part in _parts(name, self.live_loads()).items()}
+            rows = f"({_WITHOUT_REMOVED[name].format(**parts)})" if len(parts) > 1 else parts["stored"]
+            return f"SELECT {', '.join(CDM_TABLES[name].schema.names)} FROM {rows}"
+
+        return {name: select(name) for name in CDM_TABLES}
+
     def quarantine(self, name: str) -> DataFrame:
         """The staged rows of table ``name`` that loads rejected, with batch and reason."""
         stored = [load.stored[name] for load in self.loads() if name in load.stored]
@@ -118,7 +189,7 @@ class CdmTarget:
             batch int, name string, offsets map<string, bigint>, absorbed array<int>,
             staged map<string, struct<
                 staged_rows: bigint, rejected_rows: bigint, first_id: bigint, last_id: bigint>>,
-            stored map<string, struct<target_rows: bigint>>
+            stored map<string, struct<target_rows: bigint>>, removed_rows map<string, bigint>
         """
         paths = [self._committed.path(load.batch) for load in self.loads()]
         return self.spark.read.schema(schema).json(paths)
@@ -148,13 +219,16 @@ class CdmTarget:
     def commit(self, load: Load) -> None:
         """Make all tables of a load visible at once."""
         self._committed.write(load.batch, asdict(load))
+        self.names.refresh()
 
     def unused_folders(self) -> list[str]:
-        """Folders of failed attempts and merged batches, which an operator may remove."""
-        live = {table.folder for load in self.live_loads() for table in load.stored.values()}
+        """Folders of failed attempts and compacted batches, which an operator may remove."""
+        loads = self.live_loads()
+        live = {table.folder for load in loads for table in load.stored.values()}
+        live |= {folder for load in loads for folder in load.removed.values()}
         written = [
             f"{table}/{name}"
-            for table in CDM_TABLES
+            for table in [*CDM_TABLES, *(f"removed/{kind}" for kind in REMOVED_SCHEMAS)]
             for name in list_names(self.spark, f"{self.path}/{table}")
             if name.startswith("batch-")
         ]

@@ -1,6 +1,5 @@
 """Grow a CDM report by report, as curation lists reports as retained."""
 
-import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -14,16 +13,20 @@ from casebridge.operators.shaping import conform_to_schema
 from casebridge.operators.standardize import REPORT, dedup_demo
 from casebridge.options import STANDARD, Options
 from casebridge.plans.batches import batch_of_reports, rows_of_reports
-from casebridge.plans.load import append_batch, next_offsets, resume_load
+from casebridge.plans.load import append_batch, resume_load
 from casebridge.plans.stage import STAGE_INPUTS, staging_tables
 from casebridge.plans.standardize import standard_tables
-from casebridge.schemas import CDM_TABLES
-from casebridge.sources.filesystem import Journal
+from casebridge.schemas import CDM_TABLES, INPUT_SCHEMAS
+from casebridge.sources.report_index import ReportIndex
+from casebridge.sources.staging import write_staging
 from casebridge.sources.tables import LazyTables, Tables, write_stage
 from casebridge.sources.target import CdmTarget
-from casebridge.streaming.feeds import first_sightings, start
+from casebridge.streaming.feeds import first_sightings, start, stream_id
 from casebridge.workspace import materialize, scratch_folder
 
+# The CDM has no place for report sources.
+STATIC_TABLES = tuple(name for name in INPUT_SCHEMAS if name not in ("unique_all_case", "rpsr"))
+
 
 def _sharing_locations(standard: Tables, target: CdmTarget, options: Options) -> Tables:
     """Staging tables that add only new countries, and point at the target's rows for the others."""
@@ -37,7 +40,7 @@ def _sharing_locations(standard: Tables, target: CdmTarget, options: Options) ->
 
     def person() -> DataFrame:
         # The load adds its offset to every location id, so known ones are staged that much lower.
-        lowered = offset_ids(known, "location_id", -next_offsets(target.loads())["location"])
+        lowered = offset_ids(known, "location_id", -target.next_offsets()["location"])
         persons = cdm.build_person(demo, shared["location"].unionByName(lowered), options)
         return conform_to_schema(persons, CDM_TABLES["person"].staging_schema)
 
@@ -59,29 +62,22 @@ def load_reports(
     folder = scratch_folder(spark, "stages")
     standard = standard_tables(batch_of_reports(inputs, cases), options)
     standard = write_stage(spark, standard, f"{folder}/standard", STAGE_INPUTS)
-    write_stage(spark, _sharing_locations(standard, target, options), f"{folder}/staging")
+    write_staging(spark, _sharing_locations(standard, target, options), f"{folder}/staging")
     append_batch(target, f"{folder}/staging", name)
 
 
-def _stream_name(target: CdmTarget) -> str:
-    """A name that lasts as long as the checkpoint, so a new one's batch numbers are new too."""
-    names = Journal(target.spark, f"{target.path}/checkpoint/name")
-    if not names.numbers():
-        names.write(1, {"name": f"stream {uuid.uuid4().hex}"})
-    return names.read(1)["name"]
-
-
 def start_cdm_load(
     retained: DataFrame,
-    inputs: Tables,
+    static: ReportIndex,
     target: CdmTarget,
     options: Options = STANDARD,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Load each report of the stream ``retained`` once, taking its rows from the static inputs."""
-    stream = _stream_name(target)
+    stream = stream_id(target.spark, target.path)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        load_reports(batch, inputs, target, f"{stream} batch {batch_id}", options)
+        batch, name = materialize(batch), f"stream {stream} batch {batch_id}"
+        load_reports(batch, static.around(batch), target, name, options)
 
     return start(first_sightings(retained.select(*REPORT).dropna()), store, target.path, interval)

@@ -6,9 +6,14 @@ from pathlib import Path
 import pyarrow.parquet
 import pytest
 
+from casebridge.plans.load import append_batch
+from casebridge.plans.stage import stage_batch
+from casebridge.schemas import FURTHER_SCHEMAS
 from casebridge.session import build_session
+from casebridge.sources.inputs import read_inputs
+from casebridge.sources.target import CdmTarget
 from tests.odd_reports import odd_reports
-from tests.support import write_inputs
+from tests.support import records, write_inputs
 from tests.worked_example import worked_example
 
 
@@ -54,7 +59,7 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def reports(data_dir, tmp_path_factory) -> str:
     """The smallest set of realistic reports, mixed with odd ones."""
-    tables = odd_reports()
+    tables = odd_reports() | {name: [] for name in FURTHER_SCHEMAS}
     for name, content in tables.items():
         content += pyarrow.parquet.read_table(data_dir / f"sf0.001/{name}.parquet").to_pylist()
     return write_inputs(tmp_path_factory.mktemp("reports"), **tables)
@@ -69,3 +74,29 @@ def example(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def no_reports(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def staged(spark, tmp_path_factory) -> dict[str, str]:
+    """Staging folders of the example, of a copy with other ids, and of a follow-up to one case."""
+    others = worked_example("9")
+    others["standard_case_indication"] += records("primaryid indi_drug_seq", ("93001", "1"))
+    followup = {
+        "demo": records("primaryid caseid sex occr_country", ("1003", "100", "F", "FR")),
+        "unique_all_case": records("primaryid caseid", ("1003", "100")),
+        "drug": records("primaryid caseid drug_seq drugname", ("1003", "100", "1", "NEW")),
+    }
+    folders = {}
+    for name, tables in {"first": worked_example(), "others": others, "followup": followup}.items():
+        folder = tmp_path_factory.mktemp(name)
+        inputs = read_inputs(spark, write_inputs(folder / "inputs", **tables))
+        folders[name] = stage_batch(spark, inputs, str(folder))
+    return folders
+
+
+@pytest.fixture
+def target(spark, staged, tmp_path) -> CdmTarget:
+    """A target that holds the example."""
+    loaded = CdmTarget(spark, str(tmp_path / "cdm"))
+    append_batch(loaded, staged["first"])
+    return loaded

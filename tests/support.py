@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from casebridge.schemas import INPUT_SCHEMAS
+from casebridge.schemas import FURTHER_SCHEMAS, INPUT_SCHEMAS
+
+SCHEMAS = INPUT_SCHEMAS | FURTHER_SCHEMAS
 
 
 def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataFrame:
@@ -32,14 +34,14 @@ def write_table(path: Path, name: str, content: Sequence[Mapping]) -> None:
         {"ingest_order": order, "filename": f"{name.upper()}15Q1.txt", **row}
         for order, row in enumerate(content)
     ]
-    table = pyarrow.Table.from_pylist(filled, to_arrow_schema(INPUT_SCHEMAS[name]))
+    table = pyarrow.Table.from_pylist(filled, to_arrow_schema(SCHEMAS[name]))
     path.parent.mkdir(parents=True, exist_ok=True)
     pyarrow.parquet.write_table(table, path)
 
 
 def write_inputs(folder: Path, **tables: Sequence[Mapping]) -> str:
-    """Write all twelve input tables, those not given as empty ones."""
-    for name in INPUT_SCHEMAS:
+    """Write the given tables, and the rest of the twelve inputs as empty ones."""
+    for name in {*INPUT_SCHEMAS, *tables}:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -56,10 +58,15 @@ def rows(df: DataFrame, columns: str = "*") -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def files(folder: str | Path) -> dict[Path, int]:
+    """Every file below a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(source: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for ``sql`` over the inputs in ``source``."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
+        for name in SCHEMAS.keys() & {path.stem for path in Path(source).iterdir()}:
             database.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
         result = database.execute(sql)
         return [column[0] for column in result.description], result.fetchall()

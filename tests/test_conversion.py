@@ -1,5 +1,6 @@
 """The conversion against results worked out by hand, and how batches get into a target."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,50 +11,18 @@ from pyspark.sql import functions as F
 from casebridge.plans import load
 from casebridge.plans.convert import convert
 from casebridge.plans.export import export_cdm
-from casebridge.plans.stage import stage_batch
 from casebridge.plans.summaries import load_history
 from casebridge.quality.gate import BatchRefused, check_staged_batch
 from casebridge.quality.integrity import integrity_violations
 from casebridge.schemas import CDM_TABLES, EDGES
-from casebridge.sources.inputs import read_inputs
-from casebridge.sources.tables import read_stage, write_stage
+from casebridge.sources import staging
+from casebridge.sources.tables import read_stage, stage_paths, write_stage
 from casebridge.sources.target import CdmTarget
-from tests.support import frame, records, rows, write_inputs
-from tests.worked_example import worked_example
+from tests.support import files, frame, rows
 
 UNDATED = date(1, 1, 1)
 
 
-@pytest.fixture(scope="module")
-def staged(spark, tmp_path_factory) -> dict[str, str]:
-    """Staging folders of the example, of a copy with other ids, and of a follow-up to one case."""
-    others = worked_example("9")
-    others["standard_case_indication"] += records("primaryid indi_drug_seq", ("93001", "1"))
-    followup = {
-        "demo": records("primaryid caseid sex occr_country", ("1003", "100", "F", "FR")),
-        "unique_all_case": records("primaryid caseid", ("1003", "100")),
-        "drug": records("primaryid caseid drug_seq drugname", ("1003", "100", "1", "NEW")),
-    }
-    folders = {}
-    for name, tables in {"first": worked_example(), "others": others, "followup": followup}.items():
-        folder = tmp_path_factory.mktemp(name)
-        inputs = read_inputs(spark, write_inputs(folder / "inputs", **tables))
-        folders[name] = stage_batch(spark, inputs, str(folder))
-    return folders
-
-
-@pytest.fixture
-def target(spark, staged, tmp_path) -> CdmTarget:
-    """A target that holds the example."""
-    loaded = CdmTarget(spark, str(tmp_path / "cdm"))
-    load.append_batch(loaded, staged["first"])
-    return loaded
-
-
-def files(folder: str) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def contents(target: CdmTarget) -> dict[str, list[tuple]]:
     return {name: rows(table) for name, table in target.tables().items()}
 
@@ -166,16 +135,21 @@ def test_abandoned_load_uses_up_no_ids(target, staged):
     assert exposures == list(enumerate("ABCAABCA", 1))
 
 
-def test_merge_replaces_revised_persons_and_rewrites_only_their_batch(target, staged):
+def test_merge_replaces_revised_persons_and_writes_only_their_rows(target, staged):
     load.append_batch(target, staged["others"])
-    earlier = target.tables()
+    earlier, stored = target.tables(), files(target.path)
     begun = load.begin_load(target, staged["followup"], merge=True)
     load.write_tables(target, begun, ["person", "drug_exposure"])
     assert target.tables()["drug_exposure"].count() == 8
     merged = load.resume_load(CdmTarget(target.spark, target.path))
 
     cdm = target.tables()
-    assert merged.absorbed == [1]
+    written = [str(path) for path in files(target.path).keys() - stored if path.suffix == ".parquet"]
+    owners = duckdb.execute(
+        "SELECT person_id, fact_id_1 FROM read_parquet(?, union_by_name = true)", [written]
+    )
+    assert set(owners.fetchall()) == {(100, None), (None, None)}
+    assert stored.items() <= files(target.path).items()
     assert rows(cdm["drug_exposure"], "drug_exposure_id person_id") == [
         *[(3, 200), (4, 300), (5, 9100), (6, 9100), (7, 9200), (8, 9300), (9, 100)]
     ]
@@ -187,16 +161,46 @@ def test_merge_replaces_revised_persons_and_rewrites_only_their_batch(target, st
     assert earlier["drug_exposure"].count() == 8
 
     again = load.merge_batch(target, staged["followup"], name="sent again")
-    assert again.absorbed == [1, 3]
+    assert again.removed_rows["drug_exposure"] == 1
     assert rows(target.tables()["drug_exposure"], "drug_exposure_id")[-2:] == [(8,), (10,)]
 
 
-def test_compaction_changes_no_row_and_no_next_id(target, staged):
+def test_a_followup_that_only_moves_a_date_is_applied_and_can_be_undone(spark, target, staged, tmp_path):
+    columns, day = ["drug_exposure_start_date", "drug_exposure_end_date"], date(2020, 1, 2)
+    tables = dict(read_stage(spark, staged["followup"]))
+    for column in columns:
+        dated = tables["drug_exposure"].withColumn(column, F.lit(day))
+        write_stage(spark, tables | {"drug_exposure": dated}, f"{tmp_path}/{column}")
+
+    states = []
+    for column in (columns[0], columns[1], columns[0], columns[0]):
+        load.merge_batch(target, f"{tmp_path}/{column}")
+        states += rows(target.tables()["drug_exposure"].where("person_id = 100"), " ".join(columns))
+    assert states == [(day, UNDATED), (UNDATED, day), (day, UNDATED), (day, UNDATED)]
+    assert len(target.loads()) == 4
+
+
+def test_compaction_applies_removals_and_changes_no_row_and_no_next_id(target, staged):
     load.append_batch(target, staged["others"])
-    before, offsets = contents(target), load.next_offsets(target.loads())
+    load.merge_batch(target, staged["followup"])
+    before, offsets = contents(target), target.next_offsets()
     load.compact_target(target.spark, target.path)
-    assert len(target.live_loads()) == 1
-    assert (contents(target), load.next_offsets(target.loads())) == (before, offsets)
+    [compaction] = target.live_loads()
+    assert (contents(target), target.next_offsets()) == (before, offsets)
+    for name, table in compaction.stored.items():
+        plain = target.spark.read.parquet(f"{target.path}/{table.folder}")
+        assert plain.count() == table.rows == table.target_rows == len(before[name])
+
+
+def test_profiles_are_taken_while_staging_and_equal_a_scan(spark, staged, tmp_path, monkeypatch):
+    def profiles(folder: str) -> dict:
+        found = staging.profile_batch(spark, stage_paths(spark, folder))
+        return {name: replace(table, path="") for name, table in found.items()}
+
+    write_stage(spark, read_stage(spark, staged["others"]), str(tmp_path))
+    scanned = profiles(str(tmp_path))
+    monkeypatch.delattr(staging, "read_staged")
+    assert profiles(staged["others"]) == scanned
 
 
 def test_strict_conversion_refuses_loaded_persons(spark, example, target, staged):
