@@ -1,17 +1,16 @@
 """Each drug's association with fatal reports, adjusted for the other drugs that patients take."""
 
 import pyarrow
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebridge.models.logistic import fit_ridge
 from casebridge.operators.persons import DRUG, concept_sets
 from casebridge.plans.analysis import analysis_tables
 from casebridge.sources.tables import overwrite_stage
 from casebridge.workspace import materialize
 
-_EVERY_DRUG = 2**30 - 1
+TOLERANCE = 1e-10
 
 
 def fit_coefficients(regimens: DataFrame) -> DataFrame:
@@ -27,16 +26,8 @@ def fit_coefficients(regimens: DataFrame) -> DataFrame:
         return drugs.selectExpr(DRUG, "0D AS coefficient", "double(NULL) AS intercept")
 
     named = regimens.withColumn("drugs", F.col("drugs").cast("array<string>"))
-    indexer = CountVectorizer(inputCol="drugs", outputCol="features", vocabSize=_EVERY_DRUG)
-    encoder = indexer.fit(named)
-    model = LogisticRegression(
-        labelCol="died",
-        weightCol="persons",
-        regParam=1 / sum(by_label.values()),
-        standardization=False,
-        tol=1e-10,
-        maxIter=1000,
-    ).fit(encoder.transform(named))
+    penalty = 1 / sum(by_label.values())
+    encoder, model = fit_ridge(named, "drugs", penalty, TOLERANCE, labelCol="died", weightCol="persons")
     fitted = pyarrow.table(
         {
             DRUG: pyarrow.array(map(int, encoder.vocabulary), pyarrow.int32()),

@@ -1,13 +1,13 @@
 """Learn from earlier reports which new ones are likely serious, so that those are read first."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, SQLTransformer
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.concepts import OUTCOMES
+from casebridge.models.logistic import fit_ridge
 from casebridge.operators.cleaning import clean_age
 from casebridge.operators.relational import union_all
 from casebridge.operators.standardize import REPORT
@@ -18,11 +18,9 @@ from casebridge.workspace import materialize
 
 MODEL = "seriousness_model"
 
-# Hashing keeps the model this size whatever the vocabulary, and lets it score unseen values.
-FEATURES = 2**15
-
 # The ridge penalty in units of one report's loss; it fades as the training set grows.
 PENALTY = 10.0
+TOLERANCE = 1e-6
 
 
 def describe_reports(inputs: Tables) -> DataFrame:
@@ -73,15 +71,15 @@ def train(reports: DataFrame) -> PipelineModel:
         rate = (by_label.get(True, 0) + 1) / (everyone + 2)
         constant = SQLTransformer(statement=f"SELECT *, {rate}D AS score FROM __THIS__")
         return PipelineModel([constant])
-    stages = [
-        HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True),
-        LogisticRegression(regParam=PENALTY / everyone, standardization=False, maxIter=40),
-    ]
-    return Pipeline(stages=stages).fit(reports.withColumn("label", F.col("serious").cast("double")))
+    labelled = reports.withColumn("label", F.col("serious").cast("double"))
+    return PipelineModel(list(fit_ridge(labelled, "traits", PENALTY / everyone, TOLERANCE)))
 
 
 def score(reports: DataFrame, model_path: str) -> DataFrame:
-    """Add ``score``, the probability of a serious outcome by the stored model."""
+    """Add ``score``, the probability of a serious outcome by the stored model.
+
+    Traits that the model has not seen count for nothing.
+    """
     scored = PipelineModel.load(model_path).transform(reports)
     if "score" not in scored.columns:
         scored = scored.withColumn("score", vector_to_array(F.col("probability"))[1])
@@ -96,5 +94,6 @@ def predict_serious_outcome(
     described = describe_reports(read_inputs(spark, source))
     reports = materialize(described.withColumn("held_out", held_out))
     model = train(reports.where(~F.col("held_out")))
-    paths = publish(spark, output, [MODEL], lambda _, path: model.save(path))
+    with publish(spark, output, [MODEL]) as paths:
+        model.save(paths[MODEL])
     return score(reports, paths[MODEL]).select(*REPORT, "serious", "held_out", "score")

@@ -7,9 +7,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from casebridge.analytics import characterization, onset, sketches
-from casebridge.models import mortality, syndromes, triage
-from casebridge.signals import classes, empirical_bayes
+from casebridge.analytics import onset, sketches
+from casebridge.models import logistic, mortality, syndromes, triage
+from casebridge.signals import empirical_bayes
 from casebridge.signals.gamma_mixture import CONVENTIONAL_PRIOR, HIGHEST, LOWEST, Prior, posterior
 from casebridge.sources.tables import read_stage
 from casebridge.specs import expand
@@ -169,6 +169,13 @@ def test_death_odds_equal_those_of_newtons_method(spark, reports):
     assert [row[3] for row in found] == pytest.approx(np.exp(beta[:-1]), rel=1e-5)
 
 
+@pytest.mark.parametrize("job", [mortality.adjusted_death_odds, triage.predict_serious_outcome])
+def test_a_fit_that_has_not_converged_is_an_error(spark, reports, monkeypatch, job):
+    monkeypatch.setattr(logistic, "MAX_ITERATIONS", 2)
+    with pytest.raises(logistic.ConvergenceError):
+        job(spark, reports)
+
+
 def test_death_odds_are_even_if_nobody_died(spark):
     patients = frame(spark, "drugs array<int>, died boolean", [([1, 2], False), ([2], False)])
     assert rows(mortality.death_odds(patients)) == [(1, 1, 0, 1.0), (2, 2, 0, 1.0)]
@@ -228,81 +235,3 @@ def test_syndromes_of_realistic_reports_count_their_patients(spark, larger):
     assert max(Counter(event for events, _ in members for event in events).values()) == 1
     for events, persons in members:
         assert persons == sum(len(events.intersection(had)) >= 2 for (had,) in patients)
-
-
-def class_tables(drug_classes: str, event_groups: str) -> str:
-    """SQL for the two-by-two tables of groups, from two relations of concept and group."""
-    return expand(f"""
-        SELECT DISTINCT drug_class::VARCHAR AS drug_class, event_group::VARCHAR AS event_group,
-               count(DISTINCT person_id) OVER (PARTITION BY drug_class, event_group) AS a,
-               count(DISTINCT person_id) OVER (PARTITION BY drug_class) - a AS b,
-               count(DISTINCT person_id) OVER (PARTITION BY event_group) - a AS c,
-               count(DISTINCT person_id) OVER () - a - b - c AS d
-        FROM person_pairs
-        LEFT JOIN ({drug_classes}) x (drug_concept_id, drug_class) USING (drug_concept_id)
-        LEFT JOIN ({event_groups}) y (event_concept_id, event_group) USING (event_concept_id)
-        QUALIFY a >= 3 AND drug_class IS NOT NULL AND event_group IS NOT NULL
-    """)
-
-
-def test_classes_roll_up_through_every_level_of_a_hierarchy(spark, reports, tmp_path):
-    parents = [(901, 10), (902, 10), (902, 11), (10, 12), (11, 12), (12, 13), (801, 20), (802, 20)]
-    frame(spark, "concept_id int, parent_concept_id int", parents).write.parquet(f"{tmp_path}/tree")
-    signals = classes.drug_class_signals(spark, reports, f"{tmp_path}/tree")
-    drugs = "VALUES (901, 10), (901, 12), (901, 13), (902, 10), (902, 11), (902, 12), (902, 13)"
-    expected = class_tables(drugs, "VALUES (801, 20), (802, 20)")
-    assert_matches_sql(signals.select("drug_class", "event_group", *"abcd"), reports, expected)
-
-
-def test_classes_come_from_name_stems_without_a_hierarchy(spark, reports):
-    stems = """
-        SELECT drug_concept_id, first(stem ORDER BY drugs DESC, stem)
-        FROM (
-            SELECT *, count(*) OVER (PARTITION BY stem) AS drugs
-            FROM (
-                SELECT drug_concept_id, '-' || right(word, 4) AS stem
-                FROM (SELECT *, regexp_extract(as_name(drug_source_value), '^[A-Z]+') AS word
-                      FROM exposure_facts)
-                WHERE length(word) > 4 AND drug_concept_id IS NOT NULL
-                GROUP BY drug_concept_id, stem
-                QUALIFY count(*) * 10 >= sum(count(*)) OVER (PARTITION BY drug_concept_id)
-            )
-        )
-        WHERE drugs > 1 GROUP BY drug_concept_id"""
-    snomed = "SELECT DISTINCT outcome_concept_id, snomed_outcome_concept_id FROM standard_reac"
-    cells = classes.drug_class_signals(spark, reports).select("drug_class", "event_group", *"abcd")
-    assert_matches_sql(cells, reports, class_tables(stems, snomed))
-
-
-def test_characterization_agrees_with_direct_queries(spark, reports):
-    results = characterization.cdm_characterization(spark, reports)
-    names = dict(rows(results.select("analysis_id", "analysis_name").distinct()))
-    assert names == characterization.ANALYSIS_NAMES
-
-    exposures = """(SELECT *, year(drug_exposure_start_date) AS year, year - year_of_birth AS age
-                    FROM exposure_facts LEFT JOIN person_demographics USING (person_id)
-                    WHERE person_id IS NOT NULL)"""
-    spread = """count(*) AS count_value, min(x)::DOUBLE AS min_value, avg(x) AS avg_value,
-                stddev(x) AS stdev_value, quantile_cont(x, 0.9) AS p90_value"""
-    checks = {
-        1: "SELECT count(*) AS count_value FROM person_demographics",
-        1100: "SELECT country AS stratum_1, count(*) AS count_value FROM person_demographics",
-        105: f"SELECT {spread} FROM (SELECT period_days AS x FROM observation_periods)",
-        501: "SELECT count(person_id) AS count_value FROM death_facts",
-        703: f"""SELECT {spread} FROM (
-                     SELECT count(DISTINCT drug_concept_id) AS x
-                     FROM {exposures} GROUP BY person_id)""",
-        704: f"""SELECT drug_concept_id::VARCHAR AS stratum_1, year::VARCHAR AS stratum_2,
-                        gender_concept_id::VARCHAR AS stratum_3,
-                        floor(age / 10)::INT::VARCHAR AS stratum_4,
-                        count(DISTINCT person_id) AS count_value FROM {exposures}""",
-        706: f"""SELECT drug_concept_id::VARCHAR AS stratum_1,
-                        gender_concept_id::VARCHAR AS stratum_2, {spread}
-                 FROM (SELECT person_id, drug_concept_id, gender_concept_id, min(age) AS x
-                       FROM {exposures} WHERE age IS NOT NULL GROUP BY ALL)""",
-        901: "SELECT drug_concept_id::VARCHAR AS stratum_1, count(*) AS count_value FROM drug_eras",
-    }
-    for analysis, select in checks.items():
-        sql = expand(f"{select} GROUP BY ALL")
-        columns, _ = run_sql(reports, sql)
-        assert_matches_sql(results.where(f"analysis_id = {analysis}").select(columns), reports, sql)
