@@ -1,4 +1,4 @@
-"""Before stage one: load the delivered text files into the six raw tables."""
+"""Before stage one: add the delivered text files to the six raw tables, quarter by quarter."""
 
 from functools import reduce
 from operator import add
@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from casebridge.operators.relational import union_all
 from casebridge.schemas import RAW_SCHEMAS
-from casebridge.sources.report_files import delivered_columns, read_report_files
-from casebridge.sources.tables import write_stage
+from casebridge.sources.inputs import InputError
+from casebridge.sources.report_files import delivered_columns, list_deliveries, read_report_files
+from casebridge.sources.tables import Tables, published_paths, read_stage, write_stage
 from casebridge.workspace import in_parallel
 
 QUARANTINE = "broken_lines"
+DELIVERIES = "ingested_files"
 
 
 def _accepted_lines(table: DataFrame, name: str) -> DataFrame:
@@ -26,23 +28,50 @@ def _accepted_lines(table: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _known_deliveries(delivered: DataFrame, ingested: DataFrame) -> list[str]:
+    """The names, one per quarterly file, of the deliveries that are already in."""
+    both = delivered.join(ingested, ["table_name", "filename"])
+    known = both.select("filename", delivered["bytes"] == ingested["bytes"]).collect()
+    if changed := sorted(filename for filename, is_same in known if not is_same):
+        raise InputError(f"Already ingested, but with another size: {', '.join(changed)}")
+    return [filename for filename, _ in known]
+
+
+def _new_rows(spark: SparkSession, folder: str, name: str, stored: Tables) -> dict[str, DataFrame]:
+    """What the new files of raw table ``name`` add to it, to the quarantine and to the file list."""
+    delivered = list_deliveries(spark, folder).withColumn("table_name", F.lit(name))
+    known, last_order = [], 0
+    if name in stored:
+        known = _known_deliveries(delivered, stored[DELIVERIES])
+        set_aside = stored[QUARANTINE].where(F.col("table_name") == name)
+        last_order = stored[name].count() + set_aside.count()
+    accepted, broken = read_report_files(spark, folder, name, known, last_order)
+    return {
+        name: accepted,
+        QUARANTINE: broken.withColumn("table_name", F.lit(name)),
+        DELIVERIES: delivered.where(~F.col("filename").isin(known)),
+    }
+
+
 def ingest_report_files(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Load the files in ``source/demo``, ``source/drug`` and so on, and account for every line.
+    """Load the new files in ``source/demo``, ``source/drug`` and so on, and account for their lines.
 
-    The raw tables are stored in ``output``, from where the conversion can read them. Lines with too
+    The raw tables grow in ``output``, all together, and the conversion can read them from there. Files
+    that are already in are skipped, and ``ingest_order`` counts on from the stored lines. Lines with too
     many or too few fields go to the table ``broken_lines`` with their file and text.
     """
+    stored = read_stage(spark, output) if output and published_paths(spark, output) else {}
     parsed = in_parallel(
-        spark, lambda name: read_report_files(spark, f"{source}/{name}", name), RAW_SCHEMAS
-    )
-    tables = {name: accepted for name, (accepted, _) in parsed.items()}
-    tables[QUARANTINE] = union_all(
-        broken.withColumn("table_name", F.lit(name)) for name, (_, broken) in parsed.items()
+        spark, lambda name: _new_rows(spark, f"{source}/{name}", name, stored), RAW_SCHEMAS
     )
-    stored = write_stage(spark, tables, output)
+    tables = {
+        table: union_all(rows[table] for rows in parsed.values() if table in rows)
+        for table in [*RAW_SCHEMAS, QUARANTINE, DELIVERIES]
+    }
+    added = write_stage(spark, tables, output, append=True)
 
-    rejected = stored[QUARANTINE].select("table_name", "filename", F.lit(1).alias("rejected"))
-    lines = union_all([rejected, *[_accepted_lines(stored[name], name) for name in RAW_SCHEMAS]])
+    rejected = added[QUARANTINE].select("table_name", "filename", F.lit(1).alias("rejected"))
+    lines = union_all([rejected, *[_accepted_lines(added[name], name) for name in RAW_SCHEMAS]])
     counts = ["accepted", "rejected", "null_fields", "characters"]
     totals = [F.coalesce(F.sum(count), F.lit(0)).alias(count) for count in counts]
     return lines.groupBy("table_name", "filename").agg(*totals)

@@ -2,109 +2,137 @@
 
 Lines are read as plain text and split, since a CSV parser gives meaning to quotes and backslashes,
 pads short lines, and applies one column order to all files.
+
+A delivery is one file, or a folder ``filename=NAME.parts`` of files that each have a header.
 """
 
 import re
-from itertools import accumulate
-from urllib.parse import unquote
+from collections.abc import Collection
 
-import pyarrow
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from casebridge.operators.relational import BROADCAST_BYTES
+from casebridge.operators.relational import broadcast_if_small
 from casebridge.schemas import RAW_SCHEMAS
 from casebridge.sources.inputs import InputError
 from casebridge.sources.tables import overwrite_stage
+from casebridge.workspace import materialize
 
 DELIMITER = "$"
-
-_SPLIT_LAYOUT = pyarrow.schema(
-    {
-        "path": pyarrow.string(),
-        "split_start": pyarrow.int64(),
-        "first_address": pyarrow.int64(),
-        "lines_before": pyarrow.int64(),
-        "filename": pyarrow.string(),
-        "width": pyarrow.int32(),
-        "places": pyarrow.list_(pyarrow.int32()),
-    }
-)
+PARTS_SUFFIX = ".parts"
+_ADDED_COLUMNS = ("ingest_order", "filename")
 
 
 def delivered_columns(name: str) -> list[str]:
     """The columns of raw table ``name`` that its files must have; ingestion adds the others."""
-    return [c for c in RAW_SCHEMAS[name].names if c not in ("ingest_order", "filename")]
+    return [column for column in RAW_SCHEMAS[name].names if column not in _ADDED_COLUMNS]
+
 
+def _unquoted(text: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
-def _delivery_name(uri: str) -> str:
-    """A file's own name, or that of the folder ``filename=...`` of which it is one part."""
-    path = unquote(uri)
-    in_parts = re.search("/filename=([^/]*)/", path)
-    return unquote(in_parts[1]) if in_parts else path.rpartition("/")[2]
 
+def _delivery_name(uri: Column) -> Column:
+    path, in_parts = _unquoted(uri), f"/filename=([^/]*?)(?:{re.escape(PARTS_SUFFIX)})?/"
+    of_folder = F.when(path.rlike(in_parts), _unquoted(F.regexp_extract(path, in_parts, 1)))
+    return of_folder.otherwise(F.substring_index(path, "/", -1))
 
-def _file_layout(path: str, header: str, columns: list[str]) -> dict:
-    names = [name.strip().lower() for name in header.split(DELIMITER)]
-    if missing := [column for column in columns if column not in names]:
-        raise InputError(f"File {unquote(path)} lacks the columns {', '.join(missing)}")
-    return {"width": len(names), "places": [names.index(column) for column in columns]}
 
+def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``filename`` and size in ``bytes`` of each delivery below ``folder``; no file is opened."""
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    named = files.select(_delivery_name(F.col("_metadata.file_path")).alias("filename"), "length")
+    return named.groupBy("filename").agg(F.sum("length").alias("bytes"))
 
-def _addressed_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def _addressed_lines(spark: SparkSession, folder: str, skipped: Collection[str]) -> DataFrame:
     """Every line with its file, its input split and an address that ascends within the split.
 
     They are stored, since a second scan may split the files differently once executors come or go.
     """
-    lines = spark.read.text(folder, recursiveFileLookup=True).select(
+    path, lines = F.col("_metadata.file_path"), spark.read.text(folder, recursiveFileLookup=True)
+    if skipped:
+        lines = lines.where(~_delivery_name(path).isin(*skipped))
+    lines = lines.select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("path"),
+        path.alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("address"),
     )
     return overwrite_stage(lines, None, "lines")
 
 
-def _split_layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """For each input split: where its file has ``columns``, and how many lines precede it.
+def _split_layouts(lines: DataFrame) -> DataFrame:
+    """For each input split: its file's header, its first data line, and how many precede that.
 
-    This collects one row per split, a list that Spark has already made to plan the scan.
+    The lines are summed up within each delivery and then over one row per delivery.
     """
+
+    def lines_before(window: WindowSpec) -> Column:
+        return F.sum("lines").over(window) - F.col("lines")
+
     is_first_split = F.col("split_start") == 0
-    splits = lines.groupBy("path", "split_start").agg(
-        F.min("address").alias("first_address"),
-        F.count("*").alias("lines"),
-        F.min_by(F.when(is_first_split, F.col("line")), "address").alias("header"),
+    splits = materialize(
+        lines.groupBy("path", "split_start")
+        .agg(
+            (F.min("address") + is_first_split.cast("int")).alias("first_address"),
+            (F.count("*") - is_first_split.cast("int")).alias("lines"),
+            F.min_by(F.when(is_first_split, F.col("line")), "address").alias("header"),
+        )
+        .withColumn("filename", _delivery_name(F.col("path")))
     )
-    named = [row.asDict() | {"filename": _delivery_name(row.path)} for row in splits.collect()]
-    named.sort(key=lambda split: (split["filename"], split["path"], split["split_start"]))
-    files = {
-        split["path"]: _file_layout(split["path"], split["header"], columns)
-        for split in named
-        if split["split_start"] == 0
-    }
-    lines_before = accumulate((split["lines"] for split in named), initial=0)
-    rows = [
-        split | files[split["path"]] | {"lines_before": before}
-        for split, before in zip(named, lines_before)
+    sizes = splits.groupBy("filename").agg(F.sum("lines").alias("lines"))
+    earlier = sizes.select("filename", lines_before(Window.orderBy("filename")).alias("earlier"))
+    within = lines_before(Window.partitionBy("filename").orderBy("path", "split_start"))
+    header = F.max("header").over(Window.partitionBy("filename", "path"))
+    placed = splits.join(earlier, "filename")
+    return materialize(placed.withColumns({"lines_before": placed.earlier + within, "header": header}))
+
+
+def _column_names(header: str) -> list[str]:
+    """The names in a header. One that is empty or taken gets its position added."""
+    names: list[str] = []
+    for place, field in enumerate(header.split(DELIMITER), 1):
+        name = field.strip().lower()
+        while not name or name in names or name in _ADDED_COLUMNS:
+            name = f"{name or 'column'}_{place}"
+        names.append(name)
+    return names
+
+
+def _header_places(layouts: DataFrame, required: list[str]) -> tuple[list[str], Column]:
+    """All columns of any file, and where a split's header has each. One row per header is collected."""
+    headers, columns = {}, dict.fromkeys(required)
+    for header, path in layouts.groupBy("header").agg(F.min(_unquoted(F.col("path")))).collect():
+        headers[header] = names = _column_names(header)
+        if missing := [column for column in required if column not in names]:
+            raise InputError(f"File {path} lacks the columns {', '.join(missing)}")
+    columns |= dict.fromkeys(name for header in sorted(headers) for name in headers[header])
+    places = [
+        F.when(F.col("header") == header, F.lit([names.index(c) if c in names else -1 for c in columns]))
+        for header, names in headers.items()
     ]
-    table = pyarrow.Table.from_pylist(rows, _SPLIT_LAYOUT)
-    layouts = lines.sparkSession.createDataFrame(table)
-    return F.broadcast(layouts) if table.nbytes <= BROADCAST_BYTES else layouts
+    return list(columns), F.coalesce(*places, F.lit(None).cast("array<int>"))
 
 
-def read_report_files(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+def read_report_files(
+    spark: SparkSession, folder: str, name: str, skipped: Collection[str] = (), last_order: int = 0
+) -> tuple[DataFrame, DataFrame]:
     """Raw table ``name`` from the files below ``folder``, and the lines that fit no header.
 
-    Fields stay exactly as written, except that empty ones become null. ``ingest_order`` follows the
-    file names and then the lines. A file that lacks a column raises ``InputError``.
+    Fields stay exactly as written, except that empty ones become null. Further columns of a file come
+    after the declared ones. ``ingest_order`` goes on from ``last_order`` by file name and then by line.
+    The deliveries in ``skipped`` are not read. A file that lacks a column raises ``InputError``.
     """
-    lines = _addressed_lines(spark, folder)
-    columns = delivered_columns(name)
+    lines = _addressed_lines(spark, folder, skipped)
+    layouts = _split_layouts(lines)
+    columns, places = _header_places(layouts, delivered_columns(name))
+    width = F.size(F.split("header", re.escape(DELIMITER)))
+    layouts = layouts.withColumns({"places": places, "width": width}).drop("header")
     position = F.col("address") - F.col("first_address")
     data = (
-        lines.join(_split_layouts(lines, columns), ["path", "split_start"], "left")
-        .where((F.col("split_start") > 0) | (position > 0))
+        lines.join(broadcast_if_small(layouts), ["path", "split_start"], "left")
+        .where(position >= 0)
         .withColumn("fields", F.split("line", re.escape(DELIMITER)))
     )
     delimiters = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(DELIMITER)))
@@ -114,8 +142,11 @@ def read_report_files(spark: SparkSession, folder: str, name: str) -> tuple[Data
         column: F.nullif(F.get("fields", F.get("places", index)), F.lit(""))
         for index, column in enumerate(columns)
     }
-    values["ingest_order"] = F.col("lines_before") + position
-    accepted = data.where(fits).withColumns(values).select(*RAW_SCHEMAS[name].names)
+    values["ingest_order"] = order = last_order + F.col("lines_before") + position + 1
+    values["filename"] = F.col("filename")
+    in_order = dict.fromkeys([*RAW_SCHEMAS[name].names, *columns])
+    accepted = data.where(fits).select(*[values[column].alias(column) for column in in_order])
 
     reason = F.format_string("%d fields instead of %d", F.size("fields"), "width")
-    return accepted, data.where(~fits).select("filename", "line", reason.alias("reason"))
+    broken = data.where(~fits).withColumns({"ingest_order": order, "reason": reason})
+    return accepted, broken.select("ingest_order", "filename", "line", "reason")

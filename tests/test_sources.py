@@ -82,16 +82,17 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_files_are_read_by_their_own_headers(spark, tmp_path):
     # These files are made up for the test, with deliberately broken lines.
     (tmp_path / "RPSR 15+Q2%.txt").write_bytes(
-        '\ufeffRPSR_COD$note$caseid$primaryid\r\n"H\\P$$007$ 1 \r\n$$é$2\r\n\r\nHP$1$2\r\n'.encode()
+        '\ufeffRPSR_COD$note$caseid$primaryid\r\n"H\\P$$007$ 1 \r\n$n$é$2\r\n\r\nHP$1$2\r\n'.encode()
     )
     (tmp_path / "RPSR15Q3.txt.gz").write_bytes(
         gzip.compress(b"primaryid$caseid$rpsr_cod\n3$4$HP\n3$4$HP\n3$4$H$P\n")
     )
     accepted, broken = read_report_files(spark, str(tmp_path), "rpsr")
+    assert accepted.columns == [*RAW_SCHEMAS["rpsr"].names, "note"]
     assert rows(accepted) == [
-        (" 1 ", "007", '"H\\P', "RPSR 15+Q2%.txt"),
-        ("2", "é", None, "RPSR 15+Q2%.txt"),
-        *[("3", "4", "HP", "RPSR15Q3.txt.gz")] * 2,
+        (" 1 ", "007", '"H\\P', "RPSR 15+Q2%.txt", None),
+        ("2", "é", None, "RPSR 15+Q2%.txt", "n"),
+        *[("3", "4", "HP", "RPSR15Q3.txt.gz", None)] * 2,
     ]
     assert rows(broken, "line reason") == [
         ("", "1 fields instead of 4"),
@@ -122,3 +123,31 @@ def test_ingested_tables_keep_the_line_order_across_splits(spark, settings, tmp_
     assert [int(primaryid) for _, primaryid in drug] == list(range(400))
     assert len(dict(drug)) == 400
     assert read_stage(spark, str(tmp_path / "raw"))[QUARANTINE].count() == 12
+
+
+def test_quarters_ingested_one_by_one_equal_both_ingested_together(spark, tmp_path):
+    def deliver(filename: str, ids: range, further: list[str]) -> None:
+        for name in RAW_SCHEMAS:
+            columns = delivered_columns(name) + further
+            lines = ["$".join(columns), *["$".join([str(n)] * len(columns)) for n in ids]]
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / filename).write_text("\n".join([lines[0], "broken", *lines[1:], "broken"]))
+
+    source, stepwise, together = str(tmp_path), f"{tmp_path}/stepwise", f"{tmp_path}/together"
+    deliver("15Q1.txt", range(3), [])
+    ingest_report_files(spark, source, stepwise)
+    deliver("15Q2.txt", range(3, 5), ["dose.amt", "line", "Filename"])
+    assert set(rows(ingest_report_files(spark, source, stepwise), "filename")) == {("15Q2.txt",)}
+    assert ingest_report_files(spark, source, stepwise).isEmpty()
+    ingest_report_files(spark, source, together)
+
+    for name, table in read_stage(spark, together).items():
+        assert rows(read_stage(spark, stepwise)[name]) == rows(table)
+    drug = inputs.read_input(spark, stepwise, "drug")
+    assert rows(drug, "ingest_order primaryid `dose.amt` line filename_13") == [
+        *[(2 + n, str(n), None, None, None) for n in range(3)],
+        *[(4 + n, *[str(n)] * 4) for n in range(3, 5)],
+    ]
+    deliver("15Q1.txt", range(4), [])
+    with pytest.raises(inputs.InputError, match="another size: 15Q1.txt"):
+        ingest_report_files(spark, source, stepwise)
