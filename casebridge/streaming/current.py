@@ -7,23 +7,26 @@ from pyspark.sql.streaming import StreamingQuery
 from casebridge.functions.keys import case_version
 from casebridge.operators.standardize import dedup_drug, standard_drug
 from casebridge.plans.batches import rows_of_reports
+from casebridge.sources.report_index import ReportIndex
 from casebridge.streaming.feeds import first_sightings, start
 from casebridge.streaming.upsert import UpsertTable
 
+STATIC_TABLES = ("unique_all_case", "standard_combined_drug_mapping")
+
 
 def start_standard_drug(
-    drug: DataFrame, cases: DataFrame, mapping: DataFrame, output: str, interval: str | None = None
+    drug: DataFrame, static: ReportIndex, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Standardize a stream of drug rows against the static retained cases and drug mapping.
 
-    The stored rows are all the state there is: a line's greatest ``ingest_order`` always wins. The
-    static tables are cut down to a batch's reports before they are shuffled.
+    The stored rows are all the state there is: a line's greatest ``ingest_order`` always wins. Of the
+    static tables, only the buckets of a batch's reports are read.
     """
     table = UpsertTable(drug.sparkSession, output, dedup_drug)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        static = rows_of_reports({"cases": cases, "mapping": mapping}, batch)
-        table.upsert(standard_drug(batch, static["cases"], static["mapping"]), batch_id)
+        known = rows_of_reports(static.around(batch), batch)
+        table.upsert(standard_drug(batch, *[known[name] for name in STATIC_TABLES]), batch_id)
 
     return start(drug, store, output, interval)
 

@@ -1,12 +1,16 @@
 """Input tables as streams, and how the streaming jobs are started."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.schemas import INPUT_SCHEMAS
+from casebridge.session import STATE_SETTINGS
+from casebridge.sources.filesystem import Journal, list_names
 
 # A backlog is worked off in micro-batches of this size, which also limits the rows of any one key.
 BATCH_BYTES = 10 * 2**30
@@ -31,17 +35,55 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
+class StreamMismatch(RuntimeError):
+    """A stream's checkpoint and its stored output don't belong together."""
+
+
+def stream_id(spark: SparkSession, output: str) -> str:
+    """The id that ties the output of a stream to its checkpoint; both get it at the first start.
+
+    Batch numbers and remembered rows mean something only together with the checkpoint that made them.
+    Going on with one of the two alone would lose or double rows, so that is refused.
+    """
+    checkpoint, stored = Journal(spark, f"{output}/checkpoint/id"), Journal(spark, f"{output}/stream")
+    has_begun = bool(list_names(spark, f"{output}/checkpoint/offsets"))
+    if not stored.numbers() and not has_begun:
+        if not checkpoint.numbers():
+            checkpoint.write(1, {"id": uuid.uuid4().hex})
+        stored.write(1, checkpoint.read(1))
+    if not stored.numbers() or stored.latest() != checkpoint.latest():
+        raise StreamMismatch(
+            f"{output} was not written from its present checkpoint; "
+            "restore the two together, or start over in a new folder"
+        )
+    return stored.read(1)["id"]
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings that the caller left open. A stream copies them as it starts."""
+    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def start(
     stream: DataFrame,
     store: Callable[[DataFrame, int], None],
     output: str,
     interval: str | None = None,
-    mode: str = "update",
 ) -> StreamingQuery:
     """Pass each micro-batch to ``store``, which must ignore a batch number that it has seen.
 
     With an ``interval`` such as "5 minutes" the query runs on; without, it stops once caught up.
     """
+    stream_id(stream.sparkSession, output)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).foreachBatch(store).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{output}/checkpoint").start()
+    writer = stream.writeStream.outputMode("update").foreachBatch(store).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", f"{output}/checkpoint").start()

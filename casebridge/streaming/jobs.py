@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casebridge.options import STANDARD, Options
 from casebridge.plans.summaries import census
-from casebridge.sources.inputs import read_inputs
+from casebridge.sources.report_index import ReportIndex
 from casebridge.sources.target import CdmTarget
 from casebridge.streaming import current, loading, monitors
 from casebridge.streaming.feeds import BATCH_BYTES, read_feed
@@ -25,7 +25,8 @@ def stream_load_cdm(
 ) -> DataFrame:
     """Convert and append each report of the inputs in ``static`` once it is listed as retained."""
     retained = read_feed(spark, source, "unique_all_case", batch_bytes)
-    inputs, target = read_inputs(spark, static), CdmTarget(spark, output)
+    inputs = ReportIndex(spark, static, f"{output}/static", loading.STATIC_TABLES)
+    target = CdmTarget(spark, output)
     loading.start_cdm_load(retained, inputs, target, options, interval).awaitTermination()
     return census(target.tables())
 
@@ -39,9 +40,9 @@ def stream_standardize_drug(
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the standard drug table current, with the curated tables in ``static``."""
-    drug, inputs = read_feed(spark, source, "drug", batch_bytes), read_inputs(spark, static)
-    cases, mapping = inputs["unique_all_case"], inputs["standard_combined_drug_mapping"]
-    current.start_standard_drug(drug, cases, mapping, output, interval).awaitTermination()
+    drug = read_feed(spark, source, "drug", batch_bytes)
+    inputs = ReportIndex(spark, static, f"{output}/static", current.STATIC_TABLES)
+    current.start_standard_drug(drug, inputs, output, interval).awaitTermination()
     return current.read_standard_drug(spark, output)
 
 

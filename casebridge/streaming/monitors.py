@@ -9,9 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.functions.dates import is_plausible_date, partial_date
 from casebridge.functions.text import normal_name
-from casebridge.operators.relational import union_all
+from casebridge.operators.relational import key_filter, pair_join, union_all
 from casebridge.operators.shaping import dates_as_text
 from casebridge.operators.standardize import REPORT
+from casebridge.plans.batches import rows_of_reports
 from casebridge.streaming.feeds import first_sightings, start
 from casebridge.streaming.upsert import UpsertTable
 from casebridge.workspace import materialize
@@ -23,20 +24,51 @@ def _combine_pairs(changes: DataFrame) -> DataFrame:
     return changes.groupBy("drug_name", "reaction").agg(F.sum("reports").alias("reports"))
 
 
-def _new_names(rows: DataFrame, column: str, name: str) -> DataFrame:
-    """Each report's names once. A join of streams needs append mode, and so ``dropDuplicates``."""
-    return rows.select(*REPORT, normal_name(F.col(column)).alias(name)).dropna().dropDuplicates()
+def new_pairs(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The pairs of drug and reaction that ``new`` names of reports add to their ``earlier`` ones.
+
+    Both have ``primaryid``, ``name`` and ``is_drug``. The pairs of a large report are made in tiles.
+    """
+
+    def paired(drugs: DataFrame, reactions: DataFrame) -> DataFrame:
+        return pair_join(
+            drugs.where("is_drug").select(*REPORT, F.col("name").alias("drug_name")),
+            reactions.where("NOT is_drug").select(*REPORT, F.col("name").alias("reaction")),
+            REPORT,
+        )
+
+    return paired(new, new.unionByName(earlier)).unionByName(paired(earlier, new))
 
 
 def start_drug_event_counts(
     drug: DataFrame, reac: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count reports per primary suspect and reaction, however far apart the two rows arrive."""
-    suspects = _new_names(drug.where(F.col("role_cod") == "PS"), "drugname", "drug_name")
-    pairs = suspects.join(_new_names(reac, "pt", "reaction"), REPORT)
-    table = UpsertTable(drug.sparkSession, output, _combine_pairs)
-    changes = pairs.select("drug_name", "reaction", F.lit(1).alias("reports"))
-    return start(changes, table.upsert, output, interval, mode="append")
+    """Count reports per primary suspect and reaction, however far apart the two rows arrive.
+
+    The only state is a stored table of each report's distinct names. It is sorted by report, so that
+    a batch reads little more than the range of its own reports.
+    """
+    spark, keys = drug.sparkSession, [*REPORT, "name", "is_drug"]
+    counts = UpsertTable(spark, output, _combine_pairs)
+    names = UpsertTable(spark, f"{output}/names", combine=lambda rows: rows.orderBy(*keys))
+
+    def named(rows: DataFrame, column: str, is_drug: bool) -> DataFrame:
+        return rows.select(*REPORT, normal_name(F.col(column)), F.lit(is_drug)).toDF(*keys).dropna()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        new = materialize(batch.distinct())
+        earlier = new.limit(0)
+        if batch_id:
+            # A replayed batch may have stored its names already.
+            stored = names.read().where((F.col("batch") < batch_id) & key_filter(new, *REPORT))
+            earlier = materialize(rows_of_reports({"names": stored.select(*keys)}, new)["names"])
+            new = materialize(new.join(earlier, keys, "left_anti"))
+        names.upsert(new.withColumn("batch", F.lit(batch_id).cast("long")), batch_id)
+        pairs = new_pairs(new, earlier).select("drug_name", "reaction", F.lit(1).alias("reports"))
+        counts.upsert(pairs, batch_id)
+
+    suspects = named(drug.where(F.col("role_cod") == "PS"), "drugname", True)
+    return start(suspects.union(named(reac, "pt", False)), store, output, interval)
 
 
 def read_drug_event_counts(spark: SparkSession, output: str) -> DataFrame:

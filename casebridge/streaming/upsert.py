@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from casebridge.sources.filesystem import Journal, list_names
+from casebridge.streaming.feeds import StreamMismatch
 
 
 class UpsertTable:
@@ -25,6 +26,8 @@ class UpsertTable:
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, unless it was applied before a restart."""
         applied, version = self._versions.latest()
+        if batch_id not in (applied - 1, applied):
+            raise StreamMismatch(f"{self.path} expects batch {applied}, not batch {batch_id}")
         if batch_id < applied:
             # Stateful operators upstream commit their state only if the batch is read in full.
             changes.write.format("noop").mode("append").save()

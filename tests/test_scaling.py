@@ -13,6 +13,7 @@ from casebridge.plans import cleaning
 from casebridge.plans.standardize import standard_tables
 from casebridge.quality import plausibility
 from casebridge.sources.inputs import read_inputs
+from casebridge.streaming import monitors
 
 # Small inputs are planned as large ones would be: nothing is broadcast and skew starts early.
 AS_IF_LARGE = {
@@ -71,6 +72,38 @@ def test_pairs_of_one_large_key_are_made_by_many_tasks(spark, settings):
     assert largest_task(pairs) < 600 * 600 / 10
 
 
+def test_streamed_pairs_of_a_report_with_a_third_of_the_rows_are_made_by_many_tasks(spark):
+    names = spark.range(24_000).selectExpr(
+        "string(if(id % 3 = 0, -1, id div 6)) AS primaryid", "string(id) AS name", "id % 2 = 0 AS is_drug"
+    )
+    pairs = monitors.new_pairs(names, names.limit(0))
+    assert pairs.count() == 4000 * 4000 + 4000 * 4
+    assert largest_task(pairs) < 4000 * 4000 / 4
+
+
+def test_only_long_arrays_are_shuffled_before_they_are_exploded(spark):
+    def one_task(length: int) -> DataFrame:
+        first_half = spark.range(600, numPartitions=2).where("id < 300")
+        rows = first_half.selectExpr("id", f"sequence(1, {length}) AS items")
+        return relational.explode_counted(rows, "items", "item")
+
+    assert largest_task(one_task(3)) == 300 * 3
+    assert largest_task(one_task(200)) < 300 * 200 / 10
+
+
+def test_lookup_keeps_null_keys_out_of_the_scans(spark, reports, plan_of):
+    plan = plan_of(standard_tables(read_inputs(spark, reports))["standard_ther"])
+    assert plan.count("PushedFilters: [IsNotNull(primaryid)]") == 2
+
+
+def test_a_shared_list_of_retained_cases_saves_shuffles(spark, reports, plan_of):
+    def shuffles(together: bool) -> int:
+        tables = standard_tables(read_inputs(spark, reports), together=together)
+        return sum(plan_of(table).count("Exchange hashpartitioning") for table in tables.values())
+
+    assert (shuffles(together=False), shuffles(together=True)) == (23, 10)
+
+
 def test_broadcast_depends_on_measured_size(skewed, plan_of, monkeypatch):
     def join_plan() -> str:
         return plan_of(skewed.join(relational.broadcast_if_small(skewed), "x"))

@@ -1,6 +1,7 @@
 """Streams end at the batch result, whatever the arrival order, batch cuts and restarts."""
 
 import random
+import shutil
 from collections import defaultdict
 from datetime import date, timedelta
 from functools import partial
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 
 from casebridge.options import Options
 from casebridge.quality.integrity import integrity_violations
+from casebridge.sources.report_index import MIN_BUCKETS, ReportIndex
 from casebridge.sources.target import CdmTarget
 from casebridge.specs import expand, spec
 from casebridge.streaming import feeds, jobs, monitors
 from casebridge.streaming.upsert import UpsertTable
 from tests.odd_reports import odd_reports
-from tests.support import assert_matches_sql, frame, rows, write_inputs, write_table
+from tests.support import assert_matches_sql, files, frame, records, rows, write_inputs, write_table
 
 TABLES = odd_reports()
 
@@ -155,3 +157,52 @@ def test_late_reports_count_in_their_own_week(spark, deliver, tmp_path):
     assert set(counts) == {(*week, *map(len, reports)) for week, reports in weeks.items()}
     set_aside = monitors.read_undated_reports(spark, str(tmp_path / "output"))
     assert rows(set_aside, "ingest_order") == sorted(undated)
+
+
+@pytest.mark.parametrize(
+    ("job", "has_static"),
+    [
+        (jobs.stream_load_cdm, True),
+        (jobs.stream_standardize_drug, True),
+        (jobs.stream_current_case_versions, False),
+        (jobs.stream_drug_event_counts, False),
+        (jobs.stream_weekly_report_counts, False),
+    ],
+)
+def test_an_old_output_with_a_new_checkpoint_is_refused(spark, no_reports, tmp_path, job, has_static):
+    for name in ("unique_all_case", "demo", "drug", "reac"):
+        write_table(tmp_path / f"{name}/0.parquet", name, TABLES[name][:5])
+    job = partial(job, static=no_reports) if has_static else job
+    job(spark, str(tmp_path), f"{tmp_path}/first")
+    shutil.copytree(tmp_path / "first", tmp_path / "copy", ignore=shutil.ignore_patterns("checkpoint"))
+    with pytest.raises(feeds.StreamMismatch, match="not written from its present checkpoint"):
+        job(spark, str(tmp_path), f"{tmp_path}/copy")
+
+
+def test_state_is_kept_on_disk_in_a_plain_session(spark, settings, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    settings({provider: "restored after the test"})
+    spark.conf.unset(provider)
+    write_table(tmp_path / "rpsr/0.parquet", "rpsr", [{"primaryid": "1"}])
+    feed = feeds.first_sightings(feeds.read_feed(spark, str(tmp_path), "rpsr"))
+    query = feeds.start(feed, lambda batch, _: batch.collect(), str(tmp_path))
+    query.awaitTermination()
+    assert "rocksdbGetCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.get(provider, None) is None
+
+
+def test_one_report_is_read_from_a_small_part_of_a_static_table(spark, tmp_path):
+    def index_of(reports: int) -> ReportIndex:
+        write_inputs(tmp_path / "static", rpsr=records("primaryid", *[(str(n),) for n in range(reports)]))
+        return ReportIndex(spark, f"{tmp_path}/static", f"{tmp_path}/index", ["rpsr"])
+
+    batch = frame(spark, "primaryid string", [("4000",)])
+    assert ("4000",) not in rows(index_of(4000).around(batch)["rpsr"], "primaryid")
+    near = index_of(4001).around(batch)["rpsr"]
+    assert ("4000",) in rows(near, "primaryid")
+    assert near.count() < 2 * 4000 / MIN_BUCKETS
+    assert near.select(F.input_file_name()).distinct().count() == 1
+
+    before = files(tmp_path / "index")
+    ReportIndex(spark, f"{tmp_path}/static", f"{tmp_path}/index", ["rpsr"])
+    assert files(tmp_path / "index") == before
