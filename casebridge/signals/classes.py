@@ -1,112 +1,132 @@
 """Screen drug classes against event groups, where each single pair may be too rare to show.
 
-A hierarchy is two columns, child and parent, and may have any depth and several parents per child.
+Classes and groups are given as members: rows of a ``concept``, a ``group`` that it lies in at any
+level, and the ``origin`` of that group.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.functions.text import normal_name
+from casebridge.operators.hierarchy import ANCESTOR, DESCENDANT, ancestors
 from casebridge.operators.persons import DRUG, EVENT, PERSON
-from casebridge.operators.relational import first_per_key, lookup
-from casebridge.plans.analysis import analysis_tables, derived_facts
+from casebridge.operators.relational import drop_matching, first_per_key, keep_matching, lookup
+from casebridge.plans.analysis import derived_facts
 from casebridge.plans.standardize import standard_tables
 from casebridge.signals.contingency import cohort
 from casebridge.signals.disproportionality import screen
-from casebridge.sources.inputs import read_inputs
-from casebridge.sources.tables import Tables
-from casebridge.workspace import materialize
+from casebridge.sources.inputs import find_table, read_input, read_inputs
+from casebridge.sources.tables import Tables, with_materialized, write_stage
+from casebridge.workspace import in_parallel, materialize
 
-STEM_LETTERS = 4
+SHORTEST_STEM = 3
 
-# An ending on fewer of a drug's lines than this is taken for a typo.
-MIN_ENDING_SHARE = 0.1
+_EVENT_CONCEPT = "observation_concept_id"
 
 
-def ancestors(hierarchy: DataFrame) -> DataFrame:
-    """Each ``concept`` with every ``group`` above it. Paths double in length with each pass."""
-    known = materialize(hierarchy.toDF("concept", "group").dropna().distinct())
-    while True:
-        onward = known.toDF("via", "group")
-        longer = known.toDF("concept", "via").join(onward, "via").select("concept", "group")
-        extended = materialize(known.union(longer).distinct())
-        if extended.count() == known.count():
-            return known
-        known = extended
+def _members(pairs: DataFrame, origin: str) -> DataFrame:
+    concept, group = pairs.columns
+    return pairs.select(concept, F.col(group).cast("string"), F.lit(origin)).toDF(
+        "concept", "group", "origin"
+    )
+
+
+def hierarchy_classes(hierarchy: DataFrame) -> DataFrame:
+    """Every concept that has others below it is a class, of itself and of all those."""
+    closure = ancestors(hierarchy).select(DESCENDANT, ANCESTOR)
+    proper = closure.where(F.col(ANCESTOR) != F.col(DESCENDANT))
+    return _members(keep_matching(closure, proper, [ANCESTOR]), "hierarchy")
 
 
 def stem_classes(exposures: DataFrame) -> DataFrame:
-    """Drug classes by the ending of the generic name, like ``-INIB`` or ``-PRIL``.
+    """Drug classes by the endings, of any length, that the names of several drugs share.
 
-    Related drugs share that stem by international convention, whereas brand names don't. Of the
-    endings under which a drug is commonly reported, the one that most drugs share is taken.
+    Related drugs share a stem by international convention, and a longer stem is a narrower class:
+    ``-CONAZOLE`` lies within ``-AZOLE``. A drug goes by the name that it is most often reported under,
+    and every word of that counts. Of endings that the same drugs share, the longest names the class.
     """
-    name = normal_name(F.col("drug_source_value"))
-    stem = F.regexp_extract(name, rf"\A[A-Z]+([A-Z]{{{STEM_LETTERS}}})", 1)
-    lines = F.sum("count").over(Window.partitionBy("concept"))
+    name = normal_name(F.col("drug_source_value")).alias("name")
+    names = exposures.select(DRUG, name).dropna().groupBy(DRUG, "name").count()
+    usual = first_per_key(names, [DRUG], [F.desc("count"), F.asc("name")])
+    words = F.regexp_extract_all("name", F.lit(f"[A-Z]{{{SHORTEST_STEM},}}"), 0)
+    lengths = F.sequence(F.lit(SHORTEST_STEM), F.length("word"))
     endings = materialize(
-        exposures.where(F.isnotnull(DRUG) & (stem != ""))
-        .groupBy(F.col(DRUG).alias("concept"), F.concat(F.lit("-"), stem).alias("group"))
-        .count()
-        .withColumn("share", F.col("count") / lines)
-        .where(F.col("share") >= MIN_ENDING_SHARE)
+        usual.select(DRUG, F.explode(words).alias("word"))
+        .select(DRUG, F.explode(F.transform(lengths, lambda n: F.right("word", n))).alias("stem"))
+        .distinct()
     )
-    shared = endings.groupBy("group").agg(F.count("*").alias("drugs")).where(F.col("drugs") > 1)
-    ranked = lookup(endings, shared, ["group"], "inner")
-    widest = first_per_key(ranked, ["concept"], [F.desc("drugs"), F.asc("group")])
-    return materialize(widest.select("concept", "group"))
+    shared = endings.groupBy("stem").count().where(F.col("count") > 1)
+    shortened = shared.withColumn("stem", F.substr("stem", F.lit(2)))
+    classed = keep_matching(endings, drop_matching(shared, shortened, ["stem", "count"]), ["stem"])
+    return _members(classed.select(DRUG, F.concat(F.lit("-"), "stem").alias("group")), "name stem")
 
 
 def snomed_groups(reactions: DataFrame) -> DataFrame:
-    """Event groups by SNOMED concept, under which several reported terms can fall."""
-    pairs = reactions.select("outcome_concept_id", "snomed_outcome_concept_id")
-    return pairs.toDF("concept", "group").dropna().distinct()
+    """Event groups by the SNOMED concepts under which several reported terms fall."""
+    group = "snomed_outcome_concept_id"
+    pairs = reactions.select("outcome_concept_id", group).dropna().distinct()
+    shared = pairs.groupBy(group).count().where(F.col("count") > 1)
+    return _members(keep_matching(pairs, shared, [group]), "snomed")
 
 
-def screen_groups(cdm: Tables, drug_classes: DataFrame, event_groups: DataFrame) -> DataFrame:
-    """Disproportionality of classes and groups, each given as pairs of ``concept`` and ``group``.
+def with_unclassed(members: DataFrame, reported: DataFrame) -> DataFrame:
+    """The members among the ``reported`` concepts; one that has no class stands for itself."""
+    reported = reported.toDF("concept").dropna().distinct()
+    alone = drop_matching(reported, members, ["concept"]).withColumn("group", F.col("concept"))
+    return keep_matching(members, reported, ["concept"]).union(_members(alone, "unclassed"))
 
-    A person counts once in a class however many of its drugs they take. Persons whose concepts are
-    in no class or group stay in the background.
-    """
+
+def screen_groups(cdm: Tables, drug_classes: DataFrame, event_groups: DataFrame) -> DataFrame:
+    """Disproportionality of classes and groups. A person counts once in each, by any of its members."""
+    label = F.concat_ws(":", "origin", "group")
 
     def rolled_up(table: str, concept: str, members: DataFrame) -> DataFrame:
-        groups = members.groupBy(F.col("concept").alias(concept)).agg(
-            F.collect_set(F.col("group").cast("string")).alias("groups")
+        labels = members.groupBy(F.col("concept").alias(concept)).agg(
+            F.collect_set(label).alias("labels")
         )
-        facts = lookup(cdm[table].select(*PERSON, concept).dropna(), groups, [concept])
-        return facts.withColumn(concept, F.explode(F.coalesce("groups", F.array(F.lit("")))))
+        facts = lookup(cdm[table].select(*PERSON, concept), labels, [concept], "inner")
+        return facts.withColumn(concept, F.explode("labels"))
 
-    def sizes(members: DataFrame, key: str, name: str) -> DataFrame:
-        return members.groupBy(F.col("group").cast("string")).count().toDF(key, name)
+    def described(members: DataFrame, key: str, *names: str) -> DataFrame:
+        return members.groupBy(label, "group", "origin").count().toDF(key, *names)
 
     grouped = {
         "drug_exposure": rolled_up("drug_exposure", DRUG, drug_classes),
-        "adverse_event": rolled_up("adverse_event", "observation_concept_id", event_groups),
+        "adverse_event": rolled_up("adverse_event", _EVENT_CONCEPT, event_groups),
     }
     signals = screen(cohort(grouped))
-    sized = lookup(signals, sizes(drug_classes, DRUG, "class_drugs"), [DRUG], "inner")
-    sized = lookup(sized, sizes(event_groups, EVENT, "group_events"), [EVENT], "inner")
-    return sized.select(
-        F.col(DRUG).alias("drug_class"),
-        F.col(EVENT).alias("event_group"),
-        "class_drugs",
-        "group_events",
-        *signals.columns[2:],
-    )
+    of_class = ["drug_class", "class_origin", "class_drugs"]
+    of_group = ["event_group", "group_origin", "group_events"]
+    named = lookup(signals, described(drug_classes, DRUG, *of_class), [DRUG])
+    named = lookup(named, described(event_groups, EVENT, *of_group), [EVENT])
+    return named.select(*of_class, *of_group, *signals.columns[2:])
 
 
-def drug_class_signals(spark: SparkSession, source: str, hierarchy: str | None = None) -> DataFrame:
-    """Screen whole drug classes against event groups.
+def drug_class_signals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Screen drug classes against event groups, at every level of their hierarchies.
 
-    ``hierarchy`` is the path of a Parquet table with ``concept_id`` and ``parent_concept_id`` from
-    licensed vocabularies such as ATC and MedDRA. Without it, drugs are classed by the stem of their
-    name and events by their SNOMED concept, both of which the inputs hold.
+    They come from ``drug_hierarchy`` and ``term_hierarchy`` in ``source``. Where one is missing, drugs
+    are classed by the stems of their names, or events by SNOMED concept. Concepts in no class are
+    screened on their own. ``output`` gets the members as ``drug_classes`` and ``event_groups``.
     """
-    if hierarchy:
-        members = ancestors(spark.read.parquet(hierarchy).select("concept_id", "parent_concept_id"))
-        return screen_groups(analysis_tables(spark, source), members, members)
     inputs = read_inputs(spark, source)
-    cdm = derived_facts(standard_tables(inputs))
-    event_groups = snomed_groups(inputs["standard_case_outcome"])
-    return screen_groups(cdm, stem_classes(cdm["drug_exposure"]), event_groups)
+    facts = derived_facts(standard_tables(inputs))
+    cdm = {
+        "drug_exposure": facts["drug_exposure"].select(*PERSON, DRUG),
+        "adverse_event": facts["adverse_event"].select(*PERSON, _EVENT_CONCEPT),
+    }
+    cdm = with_materialized(spark, cdm, cdm)
+
+    def classes_of(table: str) -> DataFrame:
+        if find_table(spark, source, table):
+            return hierarchy_classes(read_input(spark, source, table))
+        if table == "drug_hierarchy":
+            return stem_classes(facts["drug_exposure"])
+        return snomed_groups(inputs["standard_case_outcome"])
+
+    classes, groups = in_parallel(spark, classes_of, ["drug_hierarchy", "term_hierarchy"]).values()
+    members = {
+        "drug_classes": with_unclassed(classes, cdm["drug_exposure"].select(DRUG)),
+        "event_groups": with_unclassed(groups, cdm["adverse_event"].select(_EVENT_CONCEPT)),
+    }
+    return screen_groups(cdm, **write_stage(spark, members, output))
