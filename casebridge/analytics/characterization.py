@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from casebridge.analytics.periods import (
     DATED_TABLES,
+    build_condition_eras,
     build_drug_eras,
     build_observation_periods,
     dated_facts,
@@ -65,6 +66,7 @@ DOMAINS = {
         800, "observation_concept_id", "observation_date", "observation_type_concept_id"
     ),
     "drug_era": Domain(900, "drug_concept_id", "era_start", None),
+    "condition_era": Domain(1000, "condition_concept_id", "era_start", None),
     "measurement": Domain(
         1800, "measurement_concept_id", "measurement_date", "measurement_type_concept_id"
     ),
@@ -74,7 +76,10 @@ PERSON_ANALYSES = [
     Analysis(1, "persons", "records"),
     Analysis(2, "persons by gender", "records", ["gender"]),
     Analysis(3, "persons by year of birth", "records", ["year_of_birth"]),
+    Analysis(4, "persons by race", "records", ["race"]),
+    Analysis(5, "persons by ethnicity", "records", ["ethnicity"]),
     Analysis(10, "persons by year of birth, gender", "records", ["year_of_birth", "gender"]),
+    Analysis(12, "persons by race, ethnicity", "records", ["race", "ethnicity"]),
     Analysis(1100, "persons by country", "records", ["country"]),
 ]
 PERIOD_ANALYSES = [
@@ -90,6 +95,14 @@ PERIOD_ANALYSES = [
     Analysis(112, "persons by last month observed", "records", ["last_month"]),
 ]
 
+# The persons under observation in each calendar unit, and whether that must be for all of it.
+COVERAGE_ANALYSES = [
+    (Analysis(109, "persons observed throughout a year", "records", ["year"]), "year", True),
+    (Analysis(110, "persons observed throughout a month", "records", ["month"]), "month", True),
+    (Analysis(116, "persons observed in a year", "records", ["year"]), "year", False),
+    (Analysis(117, "persons observed in a month", "records", ["month"]), "month", False),
+]
+
 # Asked of every domain; their numbers are added to its base id.
 RECORD_ANALYSES = [
     Analysis(0, "persons by concept", "persons", ["concept"]),
@@ -103,6 +116,7 @@ RECORD_ANALYSES = [
     ),
     Analysis(5, "records by concept, type", "records", ["concept", "kind"]),
     Analysis(9, "records by whether their person is known", "records", ["is_known"]),
+    Analysis(10, "records by whether outside the observation period", "records", ["is_outside"]),
     Analysis(20, "records by month", "records", ["month"]),
 ]
 CONCEPTS_PER_PERSON = Analysis(3, "distinct concepts per person", "concepts")
@@ -110,11 +124,15 @@ AGE_AT_FIRST = Analysis(6, "age at first record by concept, gender", "age", ["co
 
 TABLE_ANALYSES = {
     "drug_exposure": [
+        Analysis(711, "records by whether they end before they start", "records", ["is_reversed"]),
         Analysis(715, "days of supply by concept", "days_supply", ["drug_concept_id"]),
         Analysis(718, "records by route", "records", ["route_concept_id"]),
     ],
     "observation": [Analysis(823, "records by qualifier", "records", ["qualifier_concept_id"])],
     "drug_era": [Analysis(907, "days per era by concept", "era_days", ["drug_concept_id"])],
+    "condition_era": [
+        Analysis(1007, "days per era by concept", "era_days", ["condition_concept_id"])
+    ],
     "measurement": [
         Analysis(1807, "records by unit", "records", ["unit_concept_id"]),
         Analysis(1815, "values by unit", "value_as_number", ["unit_concept_id"]),
@@ -123,6 +141,7 @@ TABLE_ANALYSES = {
 
 ANALYSIS_NAMES = (
     {analysis.number: analysis.name for analysis in PERSON_ANALYSES + PERIOD_ANALYSES}
+    | {analysis.number: analysis.name for analysis, _, _ in COVERAGE_ANALYSES}
     | {
         domain.base_id + analysis.number: f"{table}: {analysis.name}"
         for table, domain in DOMAINS.items()
@@ -157,20 +176,39 @@ def _with_person(rows: DataFrame, persons: DataFrame, date: str) -> DataFrame:
 def _described_columns(cdm: Tables, name: str) -> DataFrame:
     """What the analyses read of a table: its rows that have a person, without ids and texts."""
     if name == "person":
-        return demographics(cdm[name]).withColumnRenamed("gender_concept_id", "gender")
+        # Reports state neither race nor ethnicity, but browsers expect the analyses of both.
+        unstated = dict.fromkeys(["race", "ethnicity"], F.lit(None).cast("int"))
+        persons = demographics(cdm[name]).withColumns(unstated)
+        return persons.withColumnRenamed("gender_concept_id", "gender")
     table = CDM_TABLES[name]
     columns = [f.name for f in table.schema if f.dataType != TEXT and f.name != table.id_column]
     return cdm[name].dropna(subset=PERSON).select(*columns)
 
 
+def _covered_units(periods: DataFrame, unit: str, throughout: bool) -> DataFrame:
+    """The years or months that periods touch or cover. Equal ranges are counted before they expand."""
+    step, start, end = F.expr(f"INTERVAL 1 {unit}"), F.col("period_start"), F.col("period_end")
+    first = F.trunc(start - 1, unit) + step if throughout else F.trunc(start, unit)
+    last = F.trunc(end + 1, unit) - step if throughout else F.trunc(end, unit)
+    ranges = periods.where(first <= last).groupBy(first.alias("first"), last.alias("last")).count()
+    days = ranges.select(F.explode(F.sequence("first", "last", step)).alias("day"), "count")
+    return days.select(F.year("day"), _month("day"), "count").toDF("year", "month", "copies")
+
+
 def _questions(spark: SparkSession, cdm: Tables) -> list[tuple[DataFrame, Sequence[Analysis]]]:
     """The rows to describe, each set with the analyses that apply to it."""
     tables = in_parallel(
         spark, lambda name: materialize(_described_columns(cdm, name)), ["person", *DATED_TABLES]
     )
     persons = tables["person"]
-    tables["drug_era"] = materialize(build_drug_eras(tables["drug_exposure"])).withColumn(
-        "era_days", F.datediff("era_end", "era_start") + 1
+    eras = {
+        "drug_era": build_drug_eras(tables["drug_exposure"]),
+        "condition_era": build_condition_eras(tables["condition_occurrence"]),
+    }
+    days = F.datediff("era_end", "era_start") + 1
+    tables |= in_parallel(spark, lambda name: materialize(eras[name].withColumn("era_days", days)), eras)
+    tables["drug_exposure"] = tables["drug_exposure"].withColumn(
+        "is_reversed", F.col("drug_exposure_end_date") < F.col("drug_exposure_start_date")
     )
     periods = materialize(build_observation_periods(tables)).withColumns(
         {"months_observed": F.floor(F.col("period_days") / 30), "last_month": _month("period_end")}
@@ -189,10 +227,14 @@ def _questions(spark: SparkSession, cdm: Tables) -> list[tuple[DataFrame, Sequen
         records.groupBy("base_id", *PERSON, "concept").agg(F.min("date").alias("date"))
     )
     per_person = firsts.groupBy("base_id", *PERSON).agg(F.count("concept").alias("concepts"))
+    is_inside = F.col("date").between(F.col("period_start"), F.col("period_end"))
+    is_outside = F.when(F.isnotnull("date"), ~F.coalesce(is_inside, F.lit(False)))
+    observed = persons.join(periods.select(*PERSON, "period_start", "period_end"), PERSON, "left")
     return [
         (persons, PERSON_ANALYSES),
         (_with_person(periods, persons, "period_start"), PERIOD_ANALYSES),
-        (_with_person(records, persons, "date"), RECORD_ANALYSES),
+        *[(_covered_units(periods, *how), [analysis]) for analysis, *how in COVERAGE_ANALYSES],
+        (_with_person(records, observed, "date").withColumn("is_outside", is_outside), RECORD_ANALYSES),
         (_with_person(firsts, persons, "date"), [AGE_AT_FIRST]),
         (per_person, [CONCEPTS_PER_PERSON]),
         *[(tables[name], analyses) for name, analyses in TABLE_ANALYSES.items()],
@@ -202,6 +244,7 @@ def _questions(spark: SparkSession, cdm: Tables) -> list[tuple[DataFrame, Sequen
 def _cells(rows: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
     """Each row once per analysis, with its strata and the person or value to be measured."""
     base_id = F.col("base_id") if "base_id" in rows.columns else F.lit(0)
+    copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
 
     def cell(analysis: Analysis) -> Column:
         strata = dict.fromkeys(STRATA, "NULL") | dict(zip(STRATA, analysis.strata))
@@ -212,6 +255,7 @@ def _cells(rows: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
             (base_id + analysis.number).alias("analysis_id"),
             *[F.expr(f"string({column})").alias(stratum) for stratum, column in strata.items()],
             F.expr(measured).alias("measured"),
+            copies.alias("copies"),
         )
 
     return rows.select(F.inline(F.array(*map(cell, analyses))))
@@ -227,7 +271,8 @@ def characterize(spark: SparkSession, cdm: Tables) -> DataFrame:
             described.append(_cells(rows, spreads))
 
     keys = ["analysis_id", *STRATA]
-    records_or_persons = F.count_if(F.isnull("measured")) + F.count_distinct("measured")
+    records = F.sum(F.when(F.isnull("measured"), F.col("copies")).otherwise(0))
+    records_or_persons = records + F.count_distinct("measured")
     totals = union_all(counted).groupBy(*keys).agg(records_or_persons.alias("count_value"))
     distributions = describe_groups(union_all(described), keys, "measured", QUANTILES).toDF(
         *keys, "count_value", "min_value", "max_value", "avg_value", "stdev_value", *QUANTILES
