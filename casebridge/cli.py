@@ -3,20 +3,44 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
-from casebridge.analytics import characterization, drugs, onset, patients, periods, sketches, volume
+from casebridge.analytics import (
+    characterization,
+    drugs,
+    onset,
+    patients,
+    periods,
+    sketches,
+    vocabulary,
+    volume,
+)
 from casebridge.linkage import clusters, drug_names, duplicates
 from casebridge.models import combinations, mortality, syndromes, triage
 from casebridge.options import CORRECTIONS, Options
-from casebridge.plans import backfill, cleaning, convert, export, ingest, load, stage, standardize
+from casebridge.plans import (
+    backfill,
+    cleaning,
+    convert,
+    export,
+    foreign,
+    ingest,
+    load,
+    publish,
+    stage,
+    standardize,
+    studies,
+    withdraw,
+)
 from casebridge.quality import (
     corrections,
     gate,
     integrity,
     mapping,
     plausibility,
+    releases,
     standardization,
     validation,
 )
@@ -36,6 +60,7 @@ Job = Callable[..., DataFrame]
 
 _MODULES = [
     *[convert, ingest, standardize, stage, load, backfill, export, cleaning, streams],
+    *[withdraw, foreign, publish, studies, releases, vocabulary],
     *[validation, gate, standardization, mapping, corrections, integrity, plausibility],
     *[characterization, patients, drugs, onset, periods, volume, sketches],
     *[disproportionality, subgroups, interactions, lots, dechallenge, classes, empirical_bayes],
@@ -45,9 +70,10 @@ _MODULES = [
 _MEANINGS = {
     "abandon": "give the load up instead of finishing it",
     "batch_bytes": "the most input per micro-batch (default %(default)s)",
+    "classes": "the concept ids of the drug classes to study; by default, the top classes",
     "cutoff": "the first day, as YYYYMMDD, of the later reports (default %(default)s)",
+    "database": "the catalog database that gets the table names (default %(default)s)",
     "file_format": "csv, parquet or another Spark format (default %(default)s)",
-    "hierarchy": "a Parquet table of concept_id and parent_concept_id",
     "interval": "keep running, and look for new files this often, like '5 minutes'",
     "merge": "replace the persons that the batch revises",
     "min_persons": "leave out results with fewer persons (default %(default)s)",
@@ -59,6 +85,7 @@ _MEANINGS = {
     "static": "the folder of the input tables that are not streamed",
     "strict": "refuse a batch with rows that lack a person or belong to a loaded one",
     "target": "the folder of the CDM target",
+    "tokenizer": "the tokenizer's vocabulary file",
 }
 
 
@@ -68,11 +95,11 @@ def _is_job(name: str, function: Callable) -> bool:
     return not name.startswith("_") and takes_source and signature.return_annotation is DataFrame
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Job]:
     """Every public function that makes a DataFrame from a session and a ``source``, by name."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_job(name, function)
     }
@@ -87,6 +114,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true", help=meaning)
+    elif parameter.annotation == Sequence[int] | None:
+        command.add_argument(flag, nargs="+", type=int, help=meaning)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, required=True, help=meaning)
     else:
@@ -94,11 +123,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, default=parameter.default, help=meaning)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
+    """The parser for all jobs of ``modules``."""
     parser = argparse.ArgumentParser(prog="casebridge")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         described = inspect.getdoc(job)
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
         command.add_argument("source", help="the folder to read")
@@ -108,10 +137,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that ``argv`` names."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, result_folder = jobs()[arguments.pop("job")], arguments.pop("result")
+    arguments = vars(build_parser(modules).parse_args(argv))
+    job, result_folder = jobs(modules)[arguments.pop("job")], arguments.pop("result")
     if "correct" in arguments:
         chosen = arguments.pop("correct")
         switched_on = CORRECTIONS if "all" in chosen else chosen

@@ -4,17 +4,18 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from casebridge.analytics import drugs, onset, patients, periods, volume
+from casebridge.analytics import drugs, onset, patients, periods, vocabulary, volume
 from casebridge.linkage import clusters, drug_names, duplicates
 from casebridge.models import combinations
 from casebridge.operators.shaping import dates_as_text
 from casebridge.options import CORRECTED, CORRECTIONS, Options
-from casebridge.plans import backfill, cleaning, convert, stage, standardize
+from casebridge.plans import backfill, cleaning, convert, stage, standardize, studies, withdraw
 from casebridge.quality import (
     corrections,
     integrity,
     mapping,
     plausibility,
+    releases,
     standardization,
     validation,
 )
@@ -25,6 +26,10 @@ from casebridge.workspace import materialize
 from tests.support import assert_matches_sql, run_sql
 
 JOBS = {
+    "census_after_withdrawal": withdraw.withdraw_deleted_cases,
+    "release_differences": releases.compare_cdm_releases,
+    "study_sizes": studies.extract_study_cdms,
+    "concept_ancestors": vocabulary.concept_ancestors,
     "census": convert.convert_reports_to_cdm,
     "standard_summary": standardize.standardize_reports,
     "staging_summary": stage.stage_cdm_tables,
