@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 Model = TypeVar("Model")
 
 SLICE_BYTES = 4 * 2**20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 800_000
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -91,18 +91,25 @@ class WordCache:
         self._uses = np.zeros(0, np.int64)
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct, places = coded.dictionary, coded.indices[known:]
-        values = pa.concat_arrays([self._values, self._compute(distinct[known:])])
-        uses = np.bincount(np.asarray(places), minlength=len(distinct))
-        uses[:known] += self._uses
-        self._words, self._values, self._uses = distinct, values, uses
-        if len(distinct) > self._capacity:
+        coded = words.dictionary_encode()
+        # The batch is hashed and the cache is looked up in it, as the smaller table is the faster.
+        in_batch = np.asarray(pc.index_in(self._words, coded.dictionary).fill_null(-1))
+        places, hits = np.full(len(coded.dictionary), -1), np.flatnonzero(in_batch >= 0)
+        places[in_batch[hits]] = hits
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[places] += np.bincount(np.asarray(coded.indices))
+        values = self._values.take(places).take(coded.indices)
+        if len(self._words) > self._capacity:
             staying = self._capacity * 4 // 5
-            kept = np.sort(np.argsort(-uses, kind="stable")[:staying])
-            self._words, self._values, self._uses = distinct.take(kept), values.take(kept), uses[kept]
-        return values.take(places)
+            kept = np.sort(np.argpartition(-self._uses, staying)[:staying])
+            self._words, self._values = self._words.take(kept), self._values.take(kept)
+            self._uses = self._uses[kept]
+        return values
 
 
 def worker_model(path: str, build: Callable[[bytes], Model]) -> Callable[[], Model]:

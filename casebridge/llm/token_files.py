@@ -6,8 +6,6 @@ skip to what it wants, and one that wants only lengths never touches the ids. ``
 each shard starts in the whole token stream. It is written last, so it also marks the corpus complete.
 """
 
-import os
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,22 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from casebridge.llm.batches import (
-    WordCache,
-    bounds_of,
-    joined_lists,
-    slices,
-    split_words,
-    worker_model,
-)
+
+from casebridge.llm.batches import bounds_of, slices, worker_model
 from casebridge.llm.shards import with_starts
+from casebridge.llm.text_encoder import TextEncoder
 from casebridge.operators.relational import broadcast_if_small, lookup
 
-# The library's result takes about a kilobyte a text and a hundred bytes a token.
-CALL_BYTES = 2**16
-
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -59,37 +47,6 @@ class FileLayout:
         }
 
 
-class TextEncoder:
-    """Encodes whole texts with a ``tokenizers`` file, adding no special tokens.
-
-    A tokenizer that drops white space gives a text the ids of its words, so it is asked about each
-    word only once. Any other gets the texts as they are.
-    """
-
-    def __init__(self, content: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(content)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._encode_cached = WordCache(self._encode_each)
-        probes = pa.array([f"{gap}in{gap}to{gap * 2}1{gap}2.{gap}'s" for gap in string.whitespace])
-        drops_space = self._encode_by_word(probes) == self._encode_each(probes)
-        self.encode = self._encode_by_word if drops_space else self._encode_each
-
-    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.int32()))]
-        for part in slices(pc.binary_length(texts), CALL_BYTES):
-            found = self._tokenizer.encode_batch_fast(
-                texts[part].to_pylist(), add_special_tokens=False
-            )
-            lists.append(pa.array([encoding.ids for encoding in found], lists[0].type))
-        return pa.concat_arrays(lists)
-
-    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts)
-        return joined_lists(self._encode_cached(words.values), words.offsets)
-
-
 def write_tokens(
     docs: DataFrame,
     folder: str,
