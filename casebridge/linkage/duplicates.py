@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from casebridge.functions.dates import FULL_DATE
 from casebridge.functions.text import is_wholly
-from casebridge.operators.relational import keep_matching, lookup, pair_join
+from casebridge.operators.relational import explode_counted, keep_matching, lookup, pair_join
 from casebridge.operators.standardize import REPORT
 from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
@@ -71,14 +71,18 @@ def _signatures(profiles: DataFrame, is_first: bool) -> DataFrame:
         places = F.when(is_early, F.lit(["any", "early"])).otherwise(F.lit(["any"]))
 
     events = F.slice("events", 1, _prefix_length("events", is_smaller=False))
+    per_event = profiles.select("*", F.posexplode(events).alias("place", "event")).select(
+        *["block", "event", ages.alias("ages"), places.alias("places")],
+        F.struct(F.size("drugs").alias("drugs"), "profile").alias("owner"),
+        F.slice("drugs", 1, _prefix_length("drugs", is_first)).alias("prefix"),
+    )
     return (
-        profiles.select("*", F.posexplode(events).alias("place", "event"))
-        .withColumn("drug", F.explode(F.slice("drugs", 1, _prefix_length("drugs", is_first))))
-        .withColumn("age_tag", F.explode(ages))
-        .withColumn("place_tag", F.explode(places))
+        explode_counted(per_event, "prefix", "drug")
+        .withColumn("age_tag", F.explode("ages"))
+        .withColumn("place_tag", F.explode("places"))
         .select(
             F.xxhash64("block", "drug", "event", "age_tag", "place_tag").alias("signature"),
-            F.struct(F.size("drugs").alias("drugs"), "profile").alias("a" if is_first else "b"),
+            F.col("owner").alias("a" if is_first else "b"),
         )
     )
 

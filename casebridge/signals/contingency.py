@@ -61,8 +61,8 @@ class Tally:
     def pairs(self) -> DataFrame:
         """Each pair's ``observed`` beside ``drug_persons``, ``event_persons`` and ``persons``."""
         pairs = self.per(DRUG, EVENT, name="observed")
-        pairs = lookup(pairs, self.per(DRUG, name="drug_persons"), [*self.by, DRUG])
-        pairs = lookup(pairs, self.per(EVENT, name="event_persons"), [*self.by, EVENT])
+        pairs = pairs.join(self.per(DRUG, name="drug_persons"), [*self.by, DRUG], "left")
+        pairs = pairs.join(self.per(EVENT, name="event_persons"), [*self.by, EVENT], "left")
         everyone = self.per(name="persons")
         if self.by:
             return lookup(pairs, everyone, self.by)

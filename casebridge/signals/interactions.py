@@ -70,17 +70,17 @@ def screen_interactions(persons: DataFrame, min_persons: int = 5) -> DataFrame:
 
     triples = counts.where(F.isnotnull(EVENT)).withColumnRenamed("count", "observed")
     exposed = counts.where(F.isnull(EVENT)).select(*_BOTH, F.col("count").alias("exposed"))
-    triples = lookup(triples, exposed, _BOTH)
+    triples = triples.join(exposed, _BOTH, "left")
     for side in "ab":
         drug = f"drug_{side}"
         takers = tally.per(DRUG, name=f"takers_{side}").withColumnRenamed(DRUG, drug)
         affected = tally.per(DRUG, EVENT, name=f"event_and_{side}").withColumnRenamed(DRUG, drug)
-        triples = lookup(lookup(triples, takers, [drug]), affected, [drug, EVENT])
+        triples = triples.join(affected.join(takers, drug), [drug, EVENT], "left")
 
     ratio = contingency.shrunk_ratio(F.col("observed"), F.col("expected"))
     omega_low = F.log2(ratio) - contingency.Z_95 / (math.log(2) * F.sqrt("observed"))
     return (
-        lookup(triples, tally.per(EVENT, name="event_persons"), [EVENT])
+        triples.join(tally.per(EVENT, name="event_persons"), EVENT, "left")
         .withColumn("persons", tally.per(name="persons").scalar())
         .withColumn("expected", _expected_share() * F.col("exposed"))
         .select(*_BOTH, EVENT, "observed", "exposed", "expected")

@@ -84,7 +84,7 @@ def test_streamed_pairs_of_a_report_with_a_third_of_the_rows_are_made_by_many_ta
 def test_only_long_arrays_are_shuffled_before_they_are_exploded(spark):
     def one_task(length: int) -> DataFrame:
         first_half = spark.range(600, numPartitions=2).where("id < 300")
-        rows = first_half.selectExpr("id", f"sequence(1, {length}) AS items")
+        rows = first_half.selectExpr("hex(id) AS key", f"sequence(1, {length}) AS items")
         return relational.explode_counted(rows, "items", "item")
 
     assert largest_task(one_task(3)) == 300 * 3
