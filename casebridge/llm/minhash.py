@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from casebridge.llm.batches import map_texts
 from casebridge.llm.rows import row_key, unpack, with_components, with_findings, with_smallest_id
-from casebridge.llm.shingles import SKETCH_SCHEMA, Similarity
+from casebridge.llm.shingles import MIN_PARITY_WORDS, SKETCH_SCHEMA, Similarity
 from casebridge.operators.numbering import number_rows
 from casebridge.operators.relational import (
     drop_matching,
@@ -58,19 +58,20 @@ def _bucket_members(suspects: DataFrame) -> DataFrame:
     return lookup(members, leaders.where("size > 1").drop("size"), ["bucket"], "inner")
 
 
-def _may_be_near(a: Column, b: Column, percent: int) -> Column:
-    """False only if sizes or parity bitmaps prove that two sets differ in too many shingles."""
-    allowed = (100 - percent) * (a.n_shingles + b.n_shingles) / (100 + percent)
-    width = F.least(F.size(a.parity), F.size(b.parity))
+def _folded(parity: Column, words: int | Column) -> Column:
+    """A parity bitmap as it would be with fewer ``words``."""
+
+    def word(place: Column) -> Column:
+        places = F.sequence(place, F.size(parity) - 1, F.lit(words))
+        return F.aggregate(places, F.lit(0).cast("long"), lambda bits, at: bits.bitwiseXOR(parity[at]))
 
-    def add_differing(total: Column, place: Column) -> Column:
-        # A bitmap of twice the size folds onto the smaller one.
-        folded = F.coalesce(F.get(a.parity, place + width), F.get(b.parity, place + width), F.lit(0))
-        return total + F.bit_count(a.parity[place].bitwiseXOR(b.parity[place]).bitwiseXOR(folded))
+    return F.transform(F.sequence(F.lit(0), F.lit(words) - 1), word)
 
-    differing = F.aggregate(F.sequence(F.lit(0), width - 1), F.lit(0), add_differing)
-    cannot_fold = F.size(a.parity) + F.size(b.parity) > 3 * width
-    return (F.abs(a.n_shingles - b.n_shingles) <= allowed) & (cannot_fold | (differing <= allowed))
+
+def _may_be_near(size_a: Column, size_b: Column, differing_bits: Column, percent: int) -> Column:
+    """False only if sizes or parity bitmaps prove that two sets differ in too many shingles."""
+    allowed = (100 - percent) * (size_a + size_b) / (100 + percent)
+    return (F.abs(size_a - size_b) <= allowed) & (differing_bits <= allowed)
 
 
 def _at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
@@ -81,6 +82,16 @@ def _at_both_ends(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def _plausible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` that their whole bitmaps don't rule out, and whose texts are worth fetching."""
+    a, b = F.col("sketch_a"), F.col("sketch_b")
+    words = F.least(F.size(a.parity), F.size(b.parity))
+    flips = F.zip_with(_folded(a.parity, words), _folded(b.parity, words), lambda x, y: x.bitwiseXOR(y))
+    differing = F.aggregate(flips, F.lit(0), lambda total, bits: total + F.bit_count(bits))
+    may_be_near = _may_be_near(a.n_shingles, b.n_shingles, differing, percent)
+    return materialize(_at_both_ends(pairs, nodes, "sketch").where(may_be_near).select("a", "b"))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     @F.arrow_udf("boolean")
     def are_near(first: pa.Array, second: pa.Array) -> pa.Array:
@@ -94,7 +105,8 @@ def _unsettled_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> Data
     """Pairs that share a bucket, lie in different components, and may be near.
 
     At least one of such a pair is outside its bucket's largest component, so only those members are
-    held against the others. The bitmap test runs within the tiled join, before any pair is emitted.
+    held against the others. The tiled join itself tests bitmaps of a fixed size, in generated code,
+    and emits only the pairs that pass.
     """
     placed = lookup(members.select("bucket", "node"), nodes.select("node", "component"), ["node"])
     largest = (
@@ -105,19 +117,21 @@ def _unsettled_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> Data
         .where("components > 1")
     )
     mixed = lookup(placed, largest.drop("components"), ["bucket"], "inner")
-    mixed = lookup(materialize(mixed), nodes.select("node", "sketch"), ["node"])
-    is_outside = (F.col("component") != F.col("largest")).alias("is_outside")
-    member = F.struct("node", "component", "sketch", is_outside)
-    a, b = F.col("one"), F.col("other")
-    met = pair_join(
-        mixed.where(is_outside).select("bucket", member.alias("one")),
-        mixed.select("bucket", member.alias("other")),
-        ["bucket"],
-    )
-    is_open = (a.component != b.component) & (~b.is_outside | (a.node < b.node))
+    small = _folded(F.col("sketch.parity"), MIN_PARITY_WORDS).alias("small")
+    mixed = lookup(materialize(mixed), nodes.select("node", "sketch.n_shingles", small), ["node"])
+    words = {f"word{place}": F.col("small")[place] for place in range(MIN_PARITY_WORDS)}
+    mixed = mixed.withColumns(words | {"outside": F.col("component") != F.col("largest")})
+
+    def side(rows: DataFrame, end: str) -> DataFrame:
+        columns = ["node", "component", "outside", "n_shingles", *words]
+        return rows.select("bucket", *[F.col(name).alias(f"{name}_{end}") for name in columns])
+
+    differing = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in words)
     return (
-        met.where(is_open & _may_be_near(a.sketch, b.sketch, percent))
-        .select(F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b"))
+        pair_join(side(mixed.where("outside"), "a"), side(mixed, "b"), ["bucket"])
+        .where("component_a != component_b AND (node_a < node_b OR NOT outside_b)")
+        .where(_may_be_near(F.col("n_shingles_a"), F.col("n_shingles_b"), differing, percent))
+        .selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b")
         .distinct()
     )
 
@@ -133,12 +147,12 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     texts = materialize(texts.select("node", F.col("doc.text").cast("binary").alias("text")).distinct())
 
     stars = members.where("leader < node").selectExpr("leader AS a", "node AS b").distinct()
-    may_be_near = _may_be_near(F.col("sketch_a"), F.col("sketch_b"), similarity.percent)
-    stars = materialize(_at_both_ends(stars, nodes, "sketch").where(may_be_near).select("a", "b"))
+    stars = _plausible(stars, nodes, similarity.percent)
     nodes = materialize(with_components(nodes, _confirmed(stars, texts, similarity)))
 
     rest = drop_matching(_unsettled_pairs(members, nodes, similarity.percent), stars, ["a", "b"])
-    bridges = _at_both_ends(_confirmed(materialize(rest), texts, similarity), nodes, "component")
+    rest = _plausible(rest, nodes, similarity.percent)
+    bridges = _at_both_ends(_confirmed(rest, texts, similarity), nodes, "component")
     merged = with_components(
         nodes.select("set", "doc_id", F.col("component").alias("node")),
         bridges.select("component_a", "component_b"),

@@ -10,7 +10,7 @@ import xxhash
 from casebridge.llm.batches import scramble, split_words
 
 SKETCH_SCHEMA = "n_shingles long, fingerprint binary, half_keys array<long>, parity array<long>"
-MIN_PARITY_BITS = 512
+MIN_PARITY_WORDS = 16
 HASHED_SHINGLES = 1024
 
 
@@ -90,7 +90,7 @@ class Similarity:
 
 
 def _parity(shingles: np.ndarray) -> np.ndarray:
-    """A bitmap whose size is a power of two, with three to six bits for each shingle."""
-    bits = max(MIN_PARITY_BITS, 1 << (3 * len(shingles)).bit_length())
+    """A bitmap whose size is a power of two, with at least three bits for each shingle."""
+    bits = max(64 * MIN_PARITY_WORDS, 1 << (3 * len(shingles)).bit_length())
     flips = np.bincount((shingles & np.uint64(bits - 1)).view(np.int64), minlength=bits)
     return np.packbits(flips.astype(np.uint8) & 1).view(np.int64)
