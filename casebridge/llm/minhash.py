@@ -113,7 +113,10 @@ def _unsettled_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> Data
         placed.groupBy("bucket", "component")
         .count()
         .groupBy("bucket")
-        .agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("components"))
+        .agg(
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.count("*").alias("components"),
+        )
         .where("components > 1")
     )
     mixed = lookup(placed, largest.drop("components"), ["bucket"], "inner")

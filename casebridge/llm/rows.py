@@ -14,12 +14,12 @@ def fingerprint(text: str | Column) -> Column:
 
 
 def row_key(*content: str | Column) -> Column:
-    """A small key, never null, for a document's row: its id and a hash of its ``content``.
+    """96 bits that stand for a document's row, from its ``doc_id`` and its ``content``.
 
-    The hash keeps different rows apart even if their ids are repeated or missing.
+    They keep different rows apart even if ids are repeated or missing, and whatever their type.
     """
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
-    return F.struct(doc_id.alias("id"), F.hash("doc_id", *content).alias("hash")).alias("row")
+    hashes = F.xxhash64("doc_id", *content).alias("id"), F.hash("doc_id", *content).alias("hash")
+    return F.struct(*hashes).alias("row")
 
 
 def with_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str = "left") -> DataFrame:
