@@ -190,7 +190,8 @@ def _remainder(text: Column, spans: Column, whole_characters: bool) -> Column:
             for part in slices(pc.binary_length(texts).fill_null(0)):
                 yield pa.array(map(cut, texts[part].to_pylist(), gaps[part].to_pylist()), "binary")
 
-    return remainders(text.cast("binary"), spans)
+    # Otherwise a filter on the result would be pushed below it, and the texts would be cut twice.
+    return remainders.asNondeterministic()(text.cast("binary"), spans)
 
 
 def remove_repeats(
