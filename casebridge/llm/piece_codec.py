@@ -8,6 +8,7 @@ leaves it when no pair is left. The ids equal those of the ``sentencepiece`` lib
 import codecs
 import heapq
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +56,8 @@ class PieceEncoder:
             if piece[:cut] in symbols and piece[cut:] in symbols
         )
         self._pairs, self._pair_pieces = np.array([*pairs, (2**62, NO_PIECE)]).T.copy()
+        neighbours = {pair for piece in model.ids for pair in pairwise(piece)}
+        self._neighbours = np.array([symbols[a] << 32 | symbols[b] for a, b in neighbours])
         self._symbol_ids = np.full(size + 0x110000, NO_PIECE, np.int32)
         self._symbol_ids[[symbols[piece] for piece in model.ids]] = list(model.ids.values())
         byte_pieces = [f"<0x{byte:02X}>" for byte in range(256)]
@@ -67,17 +70,29 @@ class PieceEncoder:
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         data, bounds = flat_bytes(words)
-        code_points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
-        symbols = code_points.astype(np.int64) + self._size
-        lengths = np.asarray(pc.utf8_length(words))
-        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        text = data.tobytes().decode()
+        symbols = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64) + self._size
+        starts = self._cut_long_words(symbols, np.asarray(pc.utf8_length(words)))
+        lengths = np.diff(starts)
+        word = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         is_short = (lengths <= LONG_WORD)[word]
         symbols[is_short] = self._merge_in_steps(symbols[is_short], word[is_short])
-        starts = bounds_of(lengths)
         for index in np.flatnonzero(lengths > LONG_WORD):
-            self._merge_by_heap(words[index].as_py(), symbols[starts[index] : starts[index + 1]])
+            span = slice(starts[index], starts[index + 1])
+            self._merge_by_heap(text[span], symbols[span])
         return self._ids_of(symbols, data, bounds)
 
+    def _cut_long_words(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The bounds of the words, with long ones cut between characters that no piece joins.
+
+        That leaves only short words of a script without spaces, such as Chinese.
+        """
+        places = np.flatnonzero(np.repeat(lengths > LONG_WORD, lengths))
+        is_joined = np.isin(symbols[places - 1] << 32 | symbols[places], self._neighbours)
+        is_cut = np.zeros(len(symbols) + 1, bool)
+        is_cut[bounds_of(lengths)] = is_cut[places[~is_joined]] = True
+        return np.flatnonzero(is_cut)
+
     def _pieces_at(self, places: np.ndarray, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The piece that the symbol at each place forms with the next one of its word, if any."""
         after = np.minimum(places + 1, len(symbols) - 1)

@@ -22,6 +22,7 @@ ODD_TEXTS = [
     "<s> </s> <unk> <0x41> <|endoftext|>x<|startoftext|>",
     "it's 12,345.6 -- they'll've... $$$ #*|<>&%",
     " " * 700,
+    "没有空格的一段很长的文字，" * 60,
     "a" * 900,
     "thereisnospaceinthisverylongword" * 40,
 ]
