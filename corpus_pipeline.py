@@ -5,6 +5,8 @@ folder. All but the last return documents again. ``run`` stores every stage as P
 back, so a lost executor costs part of one stage and each step can be inspected afterwards.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from casebridge.llm.jobs import pack_texts, read_table
 from casebridge.llm.minhash import drop_near_duplicates
 from casebridge.llm.quality import keep_passing
 from casebridge.llm.suffix_dedup import remove_repeats
+from casebridge.session import build_session
 from casebridge.sources.tables import overwrite_stage
 from casebridge.workspace import scratch_folder
 
@@ -66,3 +69,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     for name, stage in STAGES:
         docs = overwrite_stage(stage(spark, docs, sf_dir), output, name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for the tables of all stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.source, arguments.output)
