@@ -26,7 +26,7 @@ from casebridge.llm.rows import row_key, unpack, with_findings
 from casebridge.llm.suffixes import Windows, identity_hashes
 from casebridge.operators.numbering import number_rows
 from casebridge.operators.relational import union_all
-from casebridge.workspace import materialize
+from casebridge.workspace import materialize, scratch_folder
 
 MATCH_BYTES = 200
 BUCKET_SUFFIXES = 100_000
@@ -58,18 +58,13 @@ class _Order:
         return f"S{self.windows.anchor if self.anchors_only else self.windows.length + 8}"
 
 
-def _text_reader(windows: Windows, share: int, shares: int) -> Reader:
-    """Reads those suffixes of texts whose anchors fall to one of several shares."""
-    weights = scramble(np.arange(1, windows.anchor + 1, dtype=np.uint64))
+def _text_reader(windows: Windows) -> Reader:
+    """Reads the suffixes of texts."""
 
     def read(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(pc.binary_length(batch["text"])):
             ids, hashes = (np.asarray(batch[name][part]) for name in ("id", "hash"))
-            for suffixes in windows.suffixes(*flat_bytes(batch["text"][part]), ids, hashes):
-                if shares > 1:
-                    anchors = windows.strings(suffixes, False)[:, : windows.anchor]
-                    suffixes = suffixes[scramble(anchors @ weights) % shares == share]
-                yield suffixes
+            yield from windows.suffixes(*flat_bytes(batch["text"][part]), ids, hashes)
 
     return read
 
@@ -81,6 +76,39 @@ def _block_reader(windows: Windows) -> Reader:
     )
 
 
+def _dealt(source: DataFrame, read: Reader, bucket_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The suffixes of ``source`` as rows of a ``bucket`` and a compressed ``block``."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compress = zstandard.ZstdCompressor().compress
+        for batch in batches:
+            for suffixes in read(batch):
+                buckets = bucket_of(suffixes).astype(np.int32)
+                places = np.argsort(buckets, kind="stable")
+                buckets, starts = np.unique(buckets[places], return_index=True)
+                blocks = [compress(suffixes[part].tobytes()) for part in np.split(places, starts[1:])]
+                yield pa.record_batch({"bucket": buckets, "block": blocks})
+
+    return source.mapInArrow(deal, "bucket int, block binary")
+
+
+def _shares(texts: DataFrame, windows: Windows, shares: int) -> list[tuple[DataFrame, Reader]]:
+    """The suffixes in shares that no match crosses. Several are stored by anchor, in one pass."""
+    if shares == 1:
+        return [(texts, _text_reader(windows))]
+    weights = scramble(np.arange(1, windows.anchor + 1, dtype=np.uint64))
+
+    def share_of(suffixes: np.ndarray) -> np.ndarray:
+        anchors = windows.strings(suffixes, backward=False)[:, : windows.anchor]
+        return scramble(anchors @ weights) % shares
+
+    blocks = _dealt(texts, _text_reader(windows), share_of)
+    folder = scratch_folder(texts.sparkSession, "suffixes")
+    blocks.write.parquet(folder, partitionBy="bucket", compression="none")
+    stored = texts.sparkSession.read.schema(blocks.schema).parquet(folder)
+    return [(stored.where(F.col("bucket") == share), _block_reader(windows)) for share in range(shares)]
+
+
 def _splitters(source: DataFrame, read: Reader, order: _Order, size: int, buckets: int) -> np.ndarray:
     """At most ``buckets - 1`` keys that cut about ``size`` suffixes into even ranges."""
     if buckets < 2:
@@ -105,16 +133,6 @@ def _compare_in_buckets(
     """Rows for the spans found within buckets, and a block of each bucket's unsettled suffixes."""
     shared, windows = source.sparkSession.sparkContext.broadcast(splitters), order.windows
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compress = zstandard.ZstdCompressor().compress
-        for batch in batches:
-            for suffixes in filter(len, read(batch)):
-                buckets = np.searchsorted(shared.value, order.keys(suffixes)).astype(np.int32)
-                places = np.argsort(buckets, kind="stable")
-                buckets, starts = np.unique(buckets[places], return_index=True)
-                blocks = [compress(suffixes[part].tobytes()) for part in np.split(places, starts[1:])]
-                yield pa.record_batch({"bucket": buckets, "block": blocks})
-
     def compare(key: tuple[pa.Scalar], blocks: pa.Table) -> pa.Table:
         bucket = key[0].as_py()
         around = shared.value[max(bucket - 1, 0) : bucket + 1]
@@ -124,20 +142,22 @@ def _compare_in_buckets(
         unsettled = pa.table({"block": [zstandard.compress(rest.tobytes())], "size": [len(rest)]})
         return pa.concat_tables([pa.table(spans), unsettled], promote_options="default")
 
-    dealt = source.mapInArrow(deal, "bucket int, block binary")
+    dealt = _dealt(source, read, lambda suffixes: np.searchsorted(shared.value, order.keys(suffixes)))
     dealt = dealt.repartitionById(len(splitters) + 1, "bucket")
     return materialize(dealt.groupBy("bucket").applyInArrow(compare, FINDINGS_SCHEMA))
 
 
-def _matches(texts: DataFrame, windows: Windows, bucket_suffixes: int, splitter_bytes: int):
+def _matches(
+    texts: DataFrame, windows: Windows, bucket_suffixes: int, splitter_bytes: int
+) -> Iterator[DataFrame]:
     """Tables of overlapping spans that together cover all repeated windows."""
     [(n_bytes,)] = texts.agg(F.sum(F.octet_length("text"))).collect()
     expected = 2 * (n_bytes or 0) // (windows.reach + 2) + 1
     most_buckets = max(1, splitter_bytes // (windows.length + 8))
     shares = math.ceil(expected / bucket_suffixes / most_buckets)
     orders = _Order(windows), _Order(windows, backward=True), _Order(windows, anchors_only=True)
-    for share in range(shares):
-        source, read, size = texts, _text_reader(windows, share, shares), expected // shares
+    for source, read in _shares(texts, windows, shares):
+        size = expected // shares
         for order in orders:
             buckets = min(most_buckets, math.ceil(size / bucket_suffixes))
             splitters = _splitters(source, read, order, size, buckets)

@@ -187,14 +187,15 @@ class Windows:
             near = np.flatnonzero((strings[:, : self.anchor] == splitter[: self.anchor]).all(axis=1))
             at_boundary[near] = np.maximum(at_boundary[near], _common_prefix(strings[near], splitter))
 
-        order, shared_ahead = _suffix_array(self.strings(suffixes, False))
+        order, shared_ahead = _suffix_array(self.strings(suffixes, backward=False))
         longest = np.max([shared_ahead, np.roll(shared_ahead, -1), at_boundary[order]], axis=0)
         matters = (longest >= self.anchor) | (suffixes["run_end"][order] > 0)
         order, shared_ahead = order[matters], shared_ahead[matters]
         suffixes, at_boundary = suffixes[order], at_boundary[order]
-        order_behind, shared_behind = _suffix_array(self.strings(suffixes, True))
+        order_behind, shared_behind = _suffix_array(self.strings(suffixes, backward=True))
         rank_behind = np.argsort(order_behind)
 
+        # Suffixes agree as far as a window extends if they lie in one run of both sorted orders.
         firsts, lasts = suffixes["first"].copy(), suffixes["last"].copy()
         repeated, unsettled = np.zeros((2, self.reach + 1, len(suffixes)), bool)
         for window in range(self.reach + 1):
@@ -202,7 +203,9 @@ class Windows:
             holders = np.flatnonzero((firsts <= window) & (window <= lasts))
             kinds = np.cumsum(shared_ahead < ahead)[holders] << 32
             kinds |= np.cumsum(shared_behind < behind)[rank_behind[holders]]
-            _, one_each, kinds, copies = np.unique(kinds, True, True, True)
+            _, one_each, kinds, copies = np.unique(
+                kinds, return_index=True, return_inverse=True, return_counts=True
+            )
             repeated[window, holders] = copies[kinds] > 1
             chosen = holders[one_each]
             unsettled[window, chosen] = at_boundary[chosen] >= (behind if backward else ahead)
