@@ -1,5 +1,8 @@
 """Operators that turn a text corpus into training data for language models.
 
+Every operator works on whole texts of any length, gives an empty result for an empty table, and says
+in its docstring what becomes of nulls, ties, repeated rows and further columns.
+
 Nothing else in the library depends on this package.
 """
 

@@ -44,3 +44,22 @@ def test_stage_on_an_empty_table(spark, tmp_path, stage):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     assert stage(spark, docs, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("line_dedup", [3, 3, 4, None]),
+        ("minhash_dedup", [1, 2, 3, 4, None]),
+        ("suffix_array_dedup", [4, None]),
+        ("best_fit_packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_stage_on_odd_rows(spark, tmp_path, stage, kept_ids):
+    rng = random.Random(14)
+    docs = [(1, None), (2, ""), *[(3, prose(rng, 60))] * 2, (4, prose(rng, 200_000)), (None, prose(rng, 60))]
+    extra = dict.fromkeys(["row", "doc", "n_tokens", "cluster", "kept"], F.lit("extra"))
+    result = dict(STAGES)[stage](spark, frame(spark, DOCUMENTS, docs).withColumns(extra), str(tmp_path))
+    firsts = result.where("token_start = 0") if stage == "best_fit_packing" else result
+    assert rows(firsts, "doc_id") == [(doc_id,) for doc_id in kept_ids]

@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow as pa
 
+from casebridge import cli
 from casebridge.llm import jobs, quality
 from casebridge.sources.tables import read_stage
 from tests.llm.samples import documents, mixed_texts, prose
@@ -90,3 +91,8 @@ def test_filter_keeps_repeated_rows_and_rows_without_id(spark):
     table = frame(spark, "doc_id long, text string", [*docs, (2, None), (3, "")])
     assert rows(quality.keep_passing(table)) == docs
     assert quality.keep_passing(table, "v2-strict").isEmpty()
+
+
+def test_ablation_runs_from_the_command_line(spark, corpus, tmp_path):
+    cli.main(["quality_ablation", corpus, "--result", f"{tmp_path}/ablation"], [jobs])
+    assert spark.read.parquet(f"{tmp_path}/ablation").count() == len(quality.RULES)
