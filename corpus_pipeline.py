@@ -3,6 +3,10 @@
 Each stage is a function of a session, the documents that the stage before it kept, and the source
 folder. All but the last return documents again. ``run`` stores every stage as Parquet and reads it
 back, so a lost executor costs part of one stage and each step can be inspected afterwards.
+
+Stages leave out columns that documents don't have, take texts of any length, and turn an empty table
+into an empty one. A missing id, language, source or length is no reason to drop a row. A repeated row
+is a copy like any other.
 """
 
 import argparse
@@ -39,7 +43,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def minhash_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of copies, and all without words."""
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS))
 
 
