@@ -1,5 +1,6 @@
 """Work on Arrow batches of texts inside tasks, in bounded memory."""
 
+import gc
 from collections.abc import Callable, Iterator
 from pathlib import Path
 from typing import TypeVar
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 Model = TypeVar("Model")
 
 SLICE_BYTES = 4 * 2**20
-CACHED_WORDS = 800_000
+CACHE_BYTES = 24 * 2**20
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -81,10 +82,10 @@ def joined_lists(lists: pa.ListArray, bounds: pa.Array) -> pa.ListArray:
 class WordCache:
     """Calls a function of an array of words only for those that it doesn't remember.
 
-    A few words make up most of any corpus. When the cache is full, the least used fifth goes.
+    A few words make up most of any corpus. Beyond ``capacity`` bytes, the least used fifth goes.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = CACHED_WORDS):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int = CACHE_BYTES):
         self._compute, self._capacity = compute, capacity
         self._words = pa.array([], pa.string())
         self._values = compute(self._words)
@@ -104,11 +105,13 @@ class WordCache:
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[places] += np.bincount(np.asarray(coded.indices))
         values = self._values.take(places).take(coded.indices)
-        if len(self._words) > self._capacity:
-            staying = self._capacity * 4 // 5
+        while self._words.nbytes + self._values.nbytes > self._capacity:
+            staying = len(self._words) * 4 // 5
             kept = np.sort(np.argpartition(-self._uses, staying)[:staying])
             self._words, self._values = self._words.take(kept), self._values.take(kept)
             self._uses = self._uses[kept]
+        # The arrays have a new size on every call, so Arrow would keep the old ones' memory in vain.
+        pa.default_memory_pool().release_unused()
         return values
 
 
@@ -123,6 +126,8 @@ def worker_model(path: str, build: Callable[[bytes], Model]) -> Callable[[], Mod
     def model() -> Model:
         state = shared.value
         if "model" not in state:
+            # An earlier job's model refers to itself through its cache, and goes only by a collection.
+            gc.collect()
             state["model"] = build(state["file"])
         return state["model"]
 

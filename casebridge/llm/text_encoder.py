@@ -8,14 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from casebridge.llm.batches import (
-    CACHED_WORDS,
-    WordCache,
-    as_lists,
-    joined_lists,
-    slices,
-    split_words,
-)
+from casebridge.llm.batches import CACHE_BYTES, WordCache, as_lists, joined_lists, slices, split_words
 
 # The library's result takes about a kilobyte a text and a hundred bytes a token.
 CALL_BYTES = 2**16
@@ -41,7 +34,7 @@ class TextEncoder:
         self._spellings = self._letter_spellings()
         self._letters = letters = "".join(map(chr, self._spellings))
         self._model_cached = WordCache(self._run_model)
-        self._encode_cached = WordCache(self._encode_words, CACHED_WORDS // 2)
+        self._encode_cached = WordCache(self._encode_words, CACHE_BYTES // 2)
 
         probes = [letters, letters[::-1] + punctuation, "a1", *(f"Word{mark}" for mark in punctuation)]
         probes += [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]

@@ -31,9 +31,9 @@ def test_a_full_cache_stays_right_and_keeps_common_words():
         asked.extend(words.to_pylist())
         return pc.utf8_upper(words)
 
-    cache = WordCache(upper, capacity=30)
+    cache = WordCache(upper, capacity=600)
     for _ in range(20):
-        words = prose(rng, 100).split() + ["common"] * 9
+        words = prose(rng, 100).split() + ["common"] * 9 + ["long" * 200]
         assert cache(pa.array(words)).to_pylist() == [word.upper() for word in words]
     assert asked.count("common") == 1
 
