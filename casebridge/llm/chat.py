@@ -188,12 +188,14 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> Dat
     """
     turn = F.struct(F.isnull("turn"), "turn", "role", "segments")
     emitted = F.flatten(F.sort_array(F.collect_list(turn))["segments"])
+    # Unlike a null-safe comparison, a struct key lets the join use the texts where they were grouped.
+    example = F.struct("conv_id").alias("example")
     examples = (
         format_turns(turns, template)
-        .groupBy(F.col("conv_id").alias("example"))
+        .groupBy(example)
         .agg(F.concat(F.array(_segment(template.begin)), emitted).alias("segments"))
     )
-    checked = examples.join(check_turn_order(turns, template), F.expr("example <=> conv_id"))
+    checked = examples.join(check_turn_order(turns, template).select(example, "*"), "example")
     text = F.array_join("segments.text", "").alias("text")
     return checked.select("conv_id", "segments", text, "valid", "accepted_turns")
 
