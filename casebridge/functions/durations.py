@@ -50,9 +50,9 @@ def _rounded_multiple(number: Column, factor: Column) -> Column:
 
     Long multiplication from the last digit carries the number of half units in the product.
     """
-    digits = F.regexp_extract_all(F.reverse(F.split_part(number, F.lit("."), F.lit(2))), F.lit(r"\d"), 0)
+    fraction = F.split_part(number, F.lit("."), F.lit(2))
     halves = F.aggregate(
-        digits,
+        F.regexp_extract_all(F.reverse(fraction), F.lit(r"\d"), 0),
         F.lit(0).cast("long"),
         lambda carry, digit: F.floor((digit.cast("long") * 2 * factor + carry) / 10),
     )

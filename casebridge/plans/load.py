@@ -54,8 +54,10 @@ def compact_target(spark: SparkSession, source: str) -> DataFrame:
     """
     target, staging = CdmTarget(spark, source), scratch_folder(spark, "empty-batch")
     resume_load(target)
-    write_staging(spark, {n: target.read([], t.staging_schema) for n, t in CDM_TABLES.items()}, staging)
-    nothing, batch = profile_batch(spark, stage_paths(spark, staging)), len(target.loads()) + 1
+    empty = {name: target.read([], table.staging_schema) for name, table in CDM_TABLES.items()}
+    write_staging(spark, empty, staging)
+    nothing = profile_batch(spark, stage_paths(spark, staging))
+    batch = len(target.loads()) + 1
     load = Load(batch, f"compaction {batch}", target.next_offsets(), nothing, list(range(1, batch)))
     target.begin(load)
     finish_load(target, load)
@@ -111,8 +113,10 @@ def begin_load(
     resume_load(target)
     paths = stage_paths(target.spark, qualified(target.spark, staging))
     _check_tables(paths, required=CDM_TABLES if merge else ())
-    staged, earlier = profile_batch(target.spark, paths), target.loads()
-    comparable = [load for load in earlier if not load.absorbed][-1:] if merge and not name else earlier
+    staged = profile_batch(target.spark, paths)
+    comparable = earlier = target.loads()
+    if merge and not name:
+        comparable = [load for load in earlier if not load.absorbed][-1:]
     name = name or _fingerprint(staged)
 
     if known := next((load for load in comparable if load.name == name), None):
@@ -161,7 +165,8 @@ def _record_removal(target: CdmTarget, load: Load) -> Load:
     """
     spark, cdm = target.spark, target.tables()
     persons = materialize(read_staged(spark, "person", load.removes).select(*PERSON).distinct())
-    may_be_listed, persons = key_filter(persons, *PERSON), broadcast_if_small(persons)
+    may_be_listed = key_filter(persons, *PERSON)
+    persons = broadcast_if_small(persons)
     gone = {
         name: lookup(cdm[name].where(may_be_listed), persons, PERSON, "left_semi")
         for name in PERSON_TABLES
@@ -173,7 +178,8 @@ def _record_removal(target: CdmTarget, load: Load) -> Load:
         return target.append_table(ids[kind].to(REMOVED_SCHEMAS[kind]), f"removed/{kind}", load.batch)
 
     folders = in_parallel(spark, store, ids)
-    gone[EDGES] = edges_touching(cdm[EDGES], target.read([folders["facts"]], REMOVED_SCHEMAS["facts"]))
+    facts = target.read([folders["facts"]], REMOVED_SCHEMAS["facts"])
+    gone[EDGES] = edges_touching(cdm[EDGES], facts)
     counts = in_parallel(spark, lambda name: gone[name].count(), gone)
     return replace(load, removed=folders, removed_rows=counts)
 

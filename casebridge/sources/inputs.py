@@ -47,7 +47,8 @@ def read_input(spark: SparkSession, source: str, name: str) -> DataFrame:
     path = find_table(spark, source, name)
     if path is None:
         raise InputError(f"Table {name} is missing from {source}")
-    return check_schema(spark.read.orc(path) if path.endswith(".orc") else read_runs(spark, path), name)
+    table = spark.read.orc(path) if path.endswith(".orc") else read_runs(spark, path)
+    return check_schema(table, name)
 
 
 def scan_raw_tables(spark: SparkSession, source: str) -> Tables:

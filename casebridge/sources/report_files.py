@@ -108,10 +108,11 @@ def _header_places(layouts: DataFrame, required: list[str]) -> tuple[list[str],
         if missing := [column for column in required if column not in names]:
             raise InputError(f"File {path} lacks the columns {', '.join(missing)}")
     columns |= dict.fromkeys(name for header in sorted(headers) for name in headers[header])
-    places = [
-        F.when(F.col("header") == header, F.lit([names.index(c) if c in names else -1 for c in columns]))
-        for header, names in headers.items()
-    ]
+
+    def places_in(names: list[str]) -> Column:
+        return F.lit([names.index(column) if column in names else -1 for column in columns])
+
+    places = [F.when(F.col("header") == header, places_in(headers[header])) for header in headers]
     return list(columns), F.coalesce(*places, F.lit(None).cast("array<int>"))
 
 

@@ -104,8 +104,9 @@ def _parts(name: str, loads: list[Load]) -> dict[str, tuple[list[str], StructTyp
     stored = [load.stored[name].folder for load in loads if name in load.stored]
     parts = {"stored": (stored, StructType([_BATCH, *CDM_TABLES[name].schema]))}
     kind = "facts" if name == EDGES else "persons"
-    removed = [load.removed[kind] for load in loads if load.removed_rows.get(name)]
-    return parts | {"removed": (removed, REMOVED_SCHEMAS[kind])} if removed else parts
+    if removed := [load.removed[kind] for load in loads if load.removed_rows.get(name)]:
+        parts["removed"] = removed, REMOVED_SCHEMAS[kind]
+    return parts
 
 
 class CdmTarget:
@@ -153,7 +154,7 @@ class CdmTarget:
         for name in CDM_TABLES:
             entries = list_names(self.spark, f"{self.path}/{name}")
             if any(not entry.startswith(("batch-", "_", ".")) for entry in entries):
-                raise FileExistsError(f"{self.path} was filled by another tool; open it as a PlainCdm")
+                raise FileExistsError(f"{self.path} was filled by another tool; see append_to_foreign_cdm")
         return {name: 0 for name, table in CDM_TABLES.items() if table.id_column}
 
     def tables(self, loads: list[Load] | None = None) -> Tables:
@@ -162,17 +163,26 @@ class CdmTarget:
 
         def read(name: str) -> DataFrame:
             parts = {role: self.read(*part) for role, part in _parts(name, loads).items()}
-            return self.spark.sql(_WITHOUT_REMOVED[name], **parts) if len(parts) > 1 else parts["stored"]
+            if "removed" in parts:
+                return self.spark.sql(_WITHOUT_REMOVED[name], **parts)
+            return parts["stored"]
 
         return LazyTables.of(CDM_TABLES, read)
 
     def _selects(self) -> dict[str, str]:
+        """The same tables as SQL over their files, without the column ``batch``."""
+        loads = self.live_loads()
+
         def relation(folders: list[str], schema: StructType) -> str:
-            return files_sql(self.spark, any_of(self.path, folders)) if folders else no_rows_sql(schema)
+            if not folders:
+                return no_rows_sql(schema)
+            return files_sql(self.spark, any_of(self.path, folders))
 
         def select(name: str) -> str:
-            parts = {role: relation(*part) for role, part in _parts(name, self.live_loads()).items()}
-            rows = f"({_WITHOUT_REMOVED[name].format(**parts)})" if len(parts) > 1 else parts["stored"]
+            parts = {role: relation(*part) for role, part in _parts(name, loads).items()}
+            rows = parts["stored"]
+            if "removed" in parts:
+                rows = f"({_WITHOUT_REMOVED[name].format(**parts)})"
             return f"SELECT {', '.join(CDM_TABLES[name].schema.names)} FROM {rows}"
 
         return {name: select(name) for name in CDM_TABLES}

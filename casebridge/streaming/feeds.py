@@ -45,7 +45,8 @@ def stream_id(spark: SparkSession, output: str) -> str:
     Batch numbers and remembered rows mean something only together with the checkpoint that made them.
     Going on with one of the two alone would lose or double rows, so that is refused.
     """
-    checkpoint, stored = Journal(spark, f"{output}/checkpoint/id"), Journal(spark, f"{output}/stream")
+    checkpoint = Journal(spark, f"{output}/checkpoint/id")
+    stored = Journal(spark, f"{output}/stream")
     has_begun = bool(list_names(spark, f"{output}/checkpoint/offsets"))
     if not stored.numbers() and not has_begun:
         if not checkpoint.numbers():
