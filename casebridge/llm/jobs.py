@@ -29,9 +29,9 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
 
 
-def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of a source folder."""
-    return spark.read.parquet(f"{source}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def tokenizer_path(name: str) -> str:
@@ -101,7 +101,7 @@ def suffix_array_dedup(spark: SparkSession, source: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Store the quality ledger, and judge each document by the first and the current policy."""
+    """Store the quality ledger, and rate each document by the first and the current policy."""
     ledger = quality.store_ledger(read_table(spark, source, "documents"), output)
     return ledger.select(
         *["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"],
