@@ -27,6 +27,9 @@ from casebridge.operators.relational import (
 )
 from casebridge.workspace import materialize
 
+# From this many members on, counting a bucket's shingles costs less than testing its pairs.
+CROWD = 200
+
 
 def _suspects(sets: DataFrame) -> DataFrame:
     """The sets that share two ``half_keys`` or more, with only those, and a ``node`` number.
@@ -101,29 +104,54 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Da
     return _at_both_ends(pairs, texts, "text").where(are_near("text_a", "text_b")).select("a", "b")
 
 
-def _unsettled_pairs(members: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _mixed_buckets(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and whether each is ``outside`` the largest."""
+    placed = lookup(members.select("bucket", "node"), nodes.select("node", "component"), ["node"])
+    buckets = (
+        placed.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
+        .agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
+        .where("largest.count < size")
+    )
+    mixed = lookup(placed, buckets, ["bucket"], "inner")
+    return mixed.withColumn("outside", F.expr("component != largest.component")).drop("largest")
+
+
+def _without_loners(mixed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """``mixed`` without those members of crowded buckets that provably are near to no other there.
+
+    Crowds mostly come from a shared template. A text is ruled out if too many of its shingles occur
+    in no other member of any crowd, which takes a count of shingles instead of a test of pairs.
+    """
+    in_crowds = keep_matching(texts, mixed.where(F.col("size") > CROWD), ["node"])
+    hashes = map_texts(similarity.shingle_hashes, "array<long>", F.col("text").cast("string"))
+    loners = (
+        in_crowds.select("node", hashes.alias("hashes"))
+        .withColumn("total", F.size("hashes"))
+        .select("node", "total", F.explode("hashes").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("total").alias("total"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg((100 * F.count("*") > (100.0 - similarity.percent) * F.min("total")).alias("is_loner"))
+        .where("is_loner")
+    )
+    judged = lookup(mixed, materialize(loners), ["node"])
+    return judged.where((F.col("size") <= CROWD) | F.isnull("is_loner")).drop("is_loner")
+
+
+def _unsettled_pairs(mixed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a bucket, lie in different components, and may be near.
 
     At least one of such a pair is outside its bucket's largest component, so only those members are
     held against the others. The tiled join itself tests bitmaps of a fixed size, in generated code,
     and emits only the pairs that pass.
     """
-    placed = lookup(members.select("bucket", "node"), nodes.select("node", "component"), ["node"])
-    largest = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("count", "component"))["component"].alias("largest"),
-            F.count("*").alias("components"),
-        )
-        .where("components > 1")
-    )
-    mixed = lookup(placed, largest.drop("components"), ["bucket"], "inner")
     small = _folded(F.col("sketch.parity"), MIN_PARITY_WORDS).alias("small")
-    mixed = lookup(materialize(mixed), nodes.select("node", "sketch.n_shingles", small), ["node"])
+    mixed = materialize(lookup(mixed, nodes.select("node", "sketch.n_shingles", small), ["node"]))
     words = {f"word{place}": F.col("small")[place] for place in range(MIN_PARITY_WORDS)}
-    mixed = mixed.withColumns(words | {"outside": F.col("component") != F.col("largest")})
+    mixed = mixed.withColumns(words)
 
     def side(rows: DataFrame, end: str) -> DataFrame:
         columns = ["node", "component", "outside", "n_shingles", *words]
@@ -153,7 +181,8 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     stars = _plausible(stars, nodes, similarity.percent)
     nodes = materialize(with_components(nodes, _confirmed(stars, texts, similarity)))
 
-    rest = drop_matching(_unsettled_pairs(members, nodes, similarity.percent), stars, ["a", "b"])
+    mixed = _without_loners(materialize(_mixed_buckets(members, nodes)), texts, similarity)
+    rest = drop_matching(_unsettled_pairs(mixed, nodes, similarity.percent), stars, ["a", "b"])
     rest = _plausible(rest, nodes, similarity.percent)
     bridges = _at_both_ends(_confirmed(rest, texts, similarity), nodes, "component")
     merged = with_components(

@@ -54,11 +54,7 @@ class Similarity:
         ``fingerprint`` is equal for equal sets. In the bitmap ``parity`` every shingle flips one bit,
         so two bitmaps differ in at most as many bits as their sets do in shingles.
         """
-        words = split_words(pc.ascii_lower(texts))
-        coded = words.values.cast(pa.binary()).dictionary_encode()
-        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
-        hashes = np.split(distinct[np.asarray(coded.indices)], np.asarray(words.offsets)[1:-1])
-        sets = [self._hashed_shingles(text) for text in hashes]
+        sets = self._hashed_sets(texts)
         seeds = np.arange(1, self.half_keys * self.half_key_hashes + 1, dtype=np.uint64)
         multipliers = scramble(seeds)[:, None] | np.uint64(1)
         longs = pa.list_(pa.int64())
@@ -70,6 +66,17 @@ class Similarity:
         }
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
+    def shingle_hashes(self, texts: pa.Array) -> pa.ListArray:
+        """Each text's set, as a list of 64-bit hashes."""
+        return pa.array([one.view(np.int64) for one in self._hashed_sets(texts)], pa.list_(pa.int64()))
+
+    def _hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        words = split_words(pc.ascii_lower(texts))
+        coded = words.values.cast(pa.binary()).dictionary_encode()
+        distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_pylist()), np.uint64)
+        hashes = np.split(distinct[np.asarray(coded.indices)], np.asarray(words.offsets)[1:-1])
+        return [self._hashed_shingles(text) for text in hashes]
+
     def _hashed_shingles(self, words: np.ndarray) -> np.ndarray:
         if not len(words):
             return words

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from casebridge.llm import jobs
+from casebridge.llm import jobs, minhash
 from casebridge.llm.minhash import drop_near_duplicates, find_near_duplicates
 from casebridge.llm.shingles import Similarity
 from casebridge.operators import relational
@@ -39,6 +39,7 @@ def test_job_finds_what_all_pairs_find(spark, corpus, corpus_texts):
 
 def test_chains_crowds_and_odd_texts_without_broadcasts(spark, monkeypatch, settings):
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(minhash, "CROWD", 5)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     rng = random.Random(6)
     centre, template, long = prose(rng, 170), prose(rng, 90), prose(rng, 20_000)
@@ -53,6 +54,21 @@ def test_chains_crowds_and_odd_texts_without_broadcasts(spark, monkeypatch, sett
     assert rows(find_near_duplicates(documents(spark, texts))) == compare_all_pairs(texts, 5)
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_in_pairs(spark, monkeypatch):
+    rng, largest_buckets = random.Random(15), []
+    template = prose(rng, 150)
+    texts = [f"{template} {prose(rng, 50)}" for _ in range(400)]
+
+    def watched_join(left, right, keys):
+        largest_buckets.append(max([0, *(row["count"] for row in right.groupBy(keys).count().collect())]))
+        return relational.pair_join(left, right, keys)
+
+    monkeypatch.setattr(minhash, "CROWD", 10)
+    monkeypatch.setattr(minhash, "pair_join", watched_join)
+    assert find_near_duplicates(documents(spark, texts)).where("NOT kept").isEmpty()
+    assert max(largest_buckets) <= 10
+
+
 def test_the_threshold_itself_links(spark):
     # The bitmaps of 160 and of 200 shingles have different sizes.
     cuts = [("a", 160), ("a", 200), ("b", 159), ("b", 200)]
