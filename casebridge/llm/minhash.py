@@ -146,24 +146,25 @@ def _unsettled_pairs(mixed: DataFrame, nodes: DataFrame, percent: int) -> DataFr
 
     At least one of such a pair is outside its bucket's largest component, so only those members are
     held against the others. The tiled join itself tests bitmaps of a fixed size, in generated code,
-    and emits only the pairs that pass.
+    and emits a pair that passes only from the first bucket that it shares.
     """
     small = _folded(F.col("sketch.parity"), MIN_PARITY_WORDS).alias("small")
-    mixed = materialize(lookup(mixed, nodes.select("node", "sketch.n_shingles", small), ["node"]))
+    details = nodes.select("node", "half_keys", "sketch.n_shingles", small)
     words = {f"word{place}": F.col("small")[place] for place in range(MIN_PARITY_WORDS)}
-    mixed = mixed.withColumns(words)
+    mixed = materialize(lookup(mixed, details, ["node"])).withColumns(words)
 
     def side(rows: DataFrame, end: str) -> DataFrame:
-        columns = ["node", "component", "outside", "n_shingles", *words]
+        columns = ["node", "component", "outside", "n_shingles", "half_keys", *words]
         return rows.select("bucket", *[F.col(name).alias(f"{name}_{end}") for name in columns])
 
     differing = sum(F.expr(f"bit_count({word}_a ^ {word}_b)") for word in words)
+    common = F.array_intersect("half_keys_a", "half_keys_b")
     return (
         pair_join(side(mixed.where("outside"), "a"), side(mixed, "b"), ["bucket"])
         .where("component_a != component_b AND (node_a < node_b OR NOT outside_b)")
         .where(_may_be_near(F.col("n_shingles_a"), F.col("n_shingles_b"), differing, percent))
+        .where(F.xxhash64(F.get(common, 0), F.get(common, 1)) == F.col("bucket"))
         .selectExpr("least(node_a, node_b) AS a", "greatest(node_a, node_b) AS b")
-        .distinct()
     )
 
 
@@ -172,7 +173,7 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, similarity: Similarity) -> Da
     suspects = _suspects(sets)
     members = materialize(_bucket_members(suspects))
     sketch = F.struct("n_shingles", "parity").alias("sketch")
-    nodes = suspects.select("node", "set", "row", "doc_id", sketch)
+    nodes = suspects.select("node", "set", "row", "doc_id", "half_keys", sketch)
     nodes = materialize(keep_matching(nodes, members, ["node"]))
     texts = with_findings(docs, row_key("text"), nodes.select("row", "node"), "inner")
     texts = materialize(texts.select("node", F.col("doc.text").cast("binary").alias("text")).distinct())
