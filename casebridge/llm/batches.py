@@ -15,6 +15,7 @@ Model = TypeVar("Model")
 
 SLICE_BYTES = 4 * 2**20
 CACHE_BYTES = 24 * 2**20
+NEW_WORD_BYTES = 2**18
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
@@ -55,14 +56,31 @@ def slices(lengths: np.ndarray | pa.Array, size: int = SLICE_BYTES) -> list[slic
     return list(map(slice, cuts, cuts[1:]))
 
 
-def map_texts(function: Callable[[pa.Array], pa.Array], returns: str, text: str | Column) -> Column:
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark pass Python one slice of data at a time, unless the session has chosen a size.
+
+    A batch is held several times over, outside the heap and again in Python, and by default has 64 MB.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, SLICE_BYTES)
+
+
+def map_texts(
+    function: Callable[[pa.Array], pa.Array],
+    returns: str,
+    text: str | Column,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
     """Apply ``function`` to a text column, a few megabytes at a time. Null arrives as empty."""
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(pc.binary_length(texts)):
+            for part in slices(pc.binary_length(texts), slice_bytes):
                 yield function(texts[part].cast(pa.string()))
+                pa.default_memory_pool().release_unused()
 
     return in_slices(F.coalesce(text, F.lit("")))
 
@@ -100,7 +118,8 @@ class WordCache:
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        self._values = pa.concat_arrays([self._values, self._compute(new)])
+        computed = [self._compute(new[part]) for part in slices(pc.binary_length(new), NEW_WORD_BYTES)]
+        self._values = pa.concat_arrays([self._values, *computed])
         self._words = pa.concat_arrays([self._words, new])
         self._uses = np.pad(self._uses, (0, len(new)))
         self._uses[places] += np.bincount(np.asarray(coded.indices))

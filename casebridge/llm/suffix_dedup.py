@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebridge.llm.batches import flat_bytes, scramble, slices
+from casebridge.llm.batches import flat_bytes, limit_batches, scramble, slices
 from casebridge.llm.rows import row_key, unpack, with_findings
 from casebridge.llm.suffixes import Windows, identity_hashes
 from casebridge.operators.numbering import number_rows
@@ -176,6 +176,7 @@ def repeated_spans(
     splitter_bytes: int = SPLITTER_BYTES,
 ) -> DataFrame:
     """Each ``row`` key with repeats, and its maximal ``spans`` of bytes from ``start`` to ``end``."""
+    limit_batches(docs.sparkSession)
     texts = docs.where(F.octet_length("text") >= match_bytes).select(row_key("text"), "text")
     texts = texts.select("row.*", "text")
     matches = union_all(_matches(texts, Windows(match_bytes), bucket_suffixes, splitter_bytes))

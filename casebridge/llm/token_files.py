@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casebridge.llm.batches import bounds_of, slices, worker_model
+from casebridge.llm.batches import bounds_of, limit_batches, slices, worker_model
 from casebridge.llm.shards import with_starts
 from casebridge.llm.text_encoder import TextEncoder
 from casebridge.operators.relational import broadcast_if_small, lookup
@@ -59,6 +59,7 @@ def write_tokens(
     Null text counts as empty and gives the end id alone. Every row is stored: those without an id
     come first, and a hash of the text orders those with the same id. Other columns are ignored.
     """
+    limit_batches(docs.sparkSession)
     encoder = worker_model(tokenizer_file, TextEncoder)
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
