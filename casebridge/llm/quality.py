@@ -20,6 +20,8 @@ from casebridge.operators.relational import summary_rows
 from casebridge.sources.tables import overwrite_stage
 
 REPEAT_WINDOW = 5
+# Measuring takes some forty times the size of the texts in memory.
+MEASURED_BYTES = 2**20
 
 MEASUREMENTS = (
     "n_words",
@@ -134,7 +136,7 @@ def measure(texts: pa.Array) -> pa.StructArray:
 
 def _judged(docs: DataFrame, carried: Column) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in MEASUREMENTS)
-    measured = docs.select(carried, map_texts(measure, schema, "text").alias("counts"))
+    measured = docs.select(carried, map_texts(measure, schema, "text", MEASURED_BYTES).alias("counts"))
     bits = [F.expr(failure).cast("long") * BITS[rule] for rule, failure in RULES.items()]
     counts = measured.select(measured.columns[0], "counts.*")
     return counts.withColumn("failure_bits", reduce(lambda a, b: a.bitwiseOR(b), bits))

@@ -137,7 +137,10 @@ def _compare_in_buckets(
         bucket = key[0].as_py()
         around = shared.value[max(bucket - 1, 0) : bucket + 1]
         around = around.view(np.uint8).reshape(-1, around.itemsize)[:, : windows.length]
-        suffixes = np.concatenate(list(_block_reader(windows)(blocks)))
+        unpacked = bytearray()
+        for block in blocks["block"]:
+            unpacked += zstandard.decompress(block.as_py())
+        suffixes = np.frombuffer(unpacked, windows.dtype)
         spans, rest = windows.compare(suffixes, [] if order.anchors_only else around, order.backward)
         unsettled = pa.table({"block": [zstandard.compress(rest.tobytes())], "size": [len(rest)]})
         return pa.concat_tables([pa.table(spans), unsettled], promote_options="default")

@@ -21,6 +21,7 @@ from casebridge.llm.batches import bounds_of, scramble
 
 HASHED_BYTES = 2**16
 CHUNK_SUFFIXES = 2**16
+COPIED_SUFFIXES = 2**12
 
 
 def multikey_quicksort(strings: np.ndarray) -> np.ndarray:
@@ -62,8 +63,11 @@ def _common_prefix(strings: np.ndarray, others: np.ndarray) -> np.ndarray:
 def _suffix_array(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order of ``strings``, and in that order the prefix that each shares with the one before."""
     order = multikey_quicksort(strings)
-    ordered = strings[order]
-    return order, np.append(0, _common_prefix(ordered[1:], ordered[:-1]))[: len(order)]
+    shared = np.zeros(len(order), int)
+    for start in range(1, len(order), COPIED_SUFFIXES):
+        ordered = strings[order[start - 1 : start + COPIED_SUFFIXES]]
+        shared[start : start + COPIED_SUFFIXES] = _common_prefix(ordered[1:], ordered[:-1])
+    return order, shared
 
 
 def identity_hashes(suffixes: np.ndarray) -> np.ndarray:
@@ -170,7 +174,9 @@ class Windows:
             found["origin"] = origins[chosen] - bounds[text]
             found["run_end"] = (tails > chosen) * (last_starts[tails] + self.length - bounds[text])
             found["first"], found["last"] = firsts[chosen], lasts[chosen]
-            found["context"] = contexts(chosen)
+            for start in range(0, len(chosen), COPIED_SUFFIXES):
+                part = slice(start, start + COPIED_SUFFIXES)
+                found["context"][part] = contexts(chosen[part])
             yield found
 
     def compare(
