@@ -88,6 +88,22 @@ def _chunks(docs: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def deal_to_shards(chunks: DataFrame, shards: int) -> DataFrame:
+    """Each distinct row with a ``shard``, and the number of its ``copies`` that go there.
+
+    Copies go round the shards in turn and travel as counts, so a row that is repeated any number of
+    times gives at most one row per shard.
+    """
+    first = F.pmod(F.xxhash64(*chunks.columns), F.lit(shards))
+    steps = F.sequence(F.lit(1), F.least("count", F.lit(shards)))
+    counted = chunks.groupBy(*chunks.columns).count().withColumn("step", F.explode(steps))
+    return counted.select(
+        *chunks.columns,
+        ((first + F.col("step")) % shards).alias("shard"),
+        F.expr(f"(count - step) div {shards} + 1").alias("copies"),
+    )
+
+
 def pack_documents(
     docs: DataFrame,
     capacity: int = SEQUENCE_TOKENS,
@@ -108,21 +124,17 @@ def pack_documents(
         raise ValueError("capacity, per_source and shard_chunks must be positive")
     chunks = _chunks(docs, capacity)
     filled = chunks.where("n_tokens > 0")
-    shards = max(1, math.ceil(filled.count() / shard_chunks))
-
-    # Copies of a row are numbered, so that they are dealt out like different rows.
-    copies = filled.groupBy(*chunks.columns).agg(F.count("*").alias("copies"))
-    dealt = copies.select(*chunks.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    dealt = dealt.select(*chunks.columns, F.pmod(F.xxhash64("*"), F.lit(shards)).alias("shard"))
+    dealt = deal_to_shards(filled, max(1, math.ceil(filled.count() / shard_chunks)))
     order = [("n_tokens", "descending"), *((name, "ascending") for name in chunks.columns[:-1])]
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by(order)
+        copies = np.repeat(np.arange(len(shard)), shard["copies"].to_numpy())
+        shard = shard.drop_columns("copies").take(copies).sort_by(order)
         items = [shard[name].to_pylist() for name in ("n_tokens", "source", "cluster")]
         bins, offsets = np.array(list(best_fit(*items, capacity, per_source))).T
         return shard.append_column("bin", [bins]).append_column("bin_offset", [offsets])
 
-    schema = dealt.schema.toNullable().add("bin", "long").add("bin_offset", "long")
+    schema = dealt.drop("copies").schema.toNullable().add("bin", "long").add("bin_offset", "long")
     packed = materialize(spread(dealt, "shard").groupBy("shard").applyInArrow(pack_shard, schema))
     sizes = packed.groupBy("shard").agg((F.max("bin") + 1).alias("size"))
     placed = lookup(packed, with_starts(sizes), ["shard"]).select(

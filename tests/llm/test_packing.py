@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from casebridge.llm import jobs
-from casebridge.llm.packing import SEQUENCE_TOKENS, best_fit, pack_documents
+from casebridge.llm.packing import SEQUENCE_TOKENS, best_fit, deal_to_shards, pack_documents
 from tests.support import frame, rows
 
 ITEMS = "doc_id long, source string, cluster long, n_tokens long"
@@ -77,6 +77,21 @@ def test_a_large_source_and_cluster_are_spread_over_shards(spark):
     assert rows(pack_documents(docs.repartition(7), 256, 2, 500)) == rows(packed)
 
 
+def test_copies_of_one_row_reach_all_shards_evenly_and_as_counts(spark):
+    chunks = spark.range(3003).selectExpr("if(id % 3 = 0, null, id) AS doc_id")
+    dealt = deal_to_shards(chunks, 10)
+    shards, copies = zip(*rows(dealt.where("doc_id IS NULL"), "shard copies"))
+    assert shards == tuple(range(10)) and sorted(copies) == [100] * 9 + [101]
+    assert rows(dealt.dropna(), "copies") == [(1,)] * 2002
+
+
+def test_every_copy_of_a_repeated_row_is_placed(spark):
+    items = [(1, None, None, 4)] * 100 + [(i, None, None, 4) for i in range(2, 202)]
+    packed = rows(pack_documents(frame(spark, ITEMS, items), 8, 1, 50), "doc_id bin_id bin_offset")
+    assert [chunk[0] for chunk in packed] == [item[0] for item in items]
+    assert len({chunk[1:] for chunk in packed}) == len(items)
+
+
 def test_odd_rows(spark):
     items = [(1, None, None, 4), (1, None, None, 4), (None, "a", 1, 12), (2, "a", 2, 1)]
     items += [(3, "a", 3, None), (4, "a", 3, 0), (5, "a", 3, -1)]
