@@ -13,6 +13,8 @@ from itertools import chain, product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casebridge.operators.relational import lookup
+
 BLOCK_TURNS = 1024
 REJECTED = -1
 
@@ -178,28 +180,47 @@ def check_turn_order(
     )
 
 
+def _example_segments(template: Template) -> Column:
+    """Aggregates formatted turns into the ``segments`` of one example."""
+    turn = F.struct(F.isnull("turn"), "turn", "role", "segments")
+    emitted = F.flatten(F.sort_array(F.collect_list(turn))["segments"])
+    return F.concat(F.array(_segment(template.begin)), emitted).alias("segments")
+
+
 def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """One training example per ``conv_id``: ``segments``, their ``text``, ``valid, accepted_turns``.
 
     Turns go by ``turn`` with nulls last, then by role and text. Repeated rows are repeated turns, and
     rows without a ``conv_id`` form one conversation. Invalid conversations are written in full like
     the others. Other columns are ignored. An example is one row, like a document; for conversations
-    too long for that, use ``format_turns`` and ``check_turn_order``.
+    too long for that, use ``format_parts``.
     """
-    turn = F.struct(F.isnull("turn"), "turn", "role", "segments")
-    emitted = F.flatten(F.sort_array(F.collect_list(turn))["segments"])
     # Unlike a null-safe comparison, a struct key lets the join use the texts where they were grouped.
     example = F.struct("conv_id").alias("example")
-    examples = (
-        format_turns(turns, template)
-        .groupBy(example)
-        .agg(F.concat(F.array(_segment(template.begin)), emitted).alias("segments"))
-    )
+    examples = format_turns(turns, template).groupBy(example).agg(_example_segments(template))
     checked = examples.join(check_turn_order(turns, template).select(example, "*"), "example")
     text = F.array_join("segments.text", "").alias("text")
     return checked.select("conv_id", "segments", text, "valid", "accepted_turns")
 
 
+def format_parts(
+    turns: DataFrame, template: Template = INSTRUCT, block_turns: int = BLOCK_TURNS
+) -> DataFrame:
+    """As ``format_conversations``, with one example per ``part`` of ``block_turns`` turn numbers.
+
+    No task holds the texts of a long conversation. Every turn is in exactly one part, those without
+    a number in a null one, and each part has the template's ``begin`` mark. ``valid`` and
+    ``accepted_turns`` speak of the whole conversation, so a part may well open with an answer.
+    """
+    conversation = F.struct("conv_id").alias("conversation")
+    part = F.floor(F.col("turn") / block_turns).alias("part")
+    parts = format_turns(turns, template).groupBy(conversation, part).agg(_example_segments(template))
+    verdicts = check_turn_order(turns, template, block_turns).select(conversation, "*")
+    text = F.array_join("segments.text", "").alias("text")
+    checked = lookup(parts, verdicts, ["conversation"])
+    return checked.select("conv_id", "part", "segments", text, "valid", "accepted_turns")
+
+
 def parse_turns(text: Column, template: Template = INSTRUCT) -> Column:
     """Read a formatted text back into an array of its turns' ``role`` and ``text``."""
     openings = [marks.opening for marks in (*template.roles.values(), template.other)]

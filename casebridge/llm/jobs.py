@@ -117,8 +117,8 @@ def quality_ablation(spark: SparkSession, source: str) -> DataFrame:
 
 
 def chat_examples(spark: SparkSession, source: str) -> DataFrame:
-    """Each conversation as a training example with a loss mask."""
-    return chat.format_conversations(read_table(spark, source, "conversations"))
+    """Each conversation as a training example with a loss mask; a very long one as several."""
+    return chat.format_parts(read_table(spark, source, "conversations"))
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
