@@ -11,6 +11,7 @@ import pytest
 from casebridge.llm import jobs
 from casebridge.llm.suffix_dedup import remove_repeats
 from casebridge.llm.suffixes import multikey_quicksort
+from casebridge.operators import relational
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose
 from tests.support import frame, rows
 
@@ -67,6 +68,16 @@ def test_texts_of_two_letters_match_across_every_boundary(spark, length, splitte
     assert rows(cleaned, "doc_id removed_spans kept_bytes") == count_all_windows(texts, length)
 
 
+def test_spans_too_many_to_broadcast_cut_the_same_bytes(spark, settings, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rng = random.Random(8)
+    original = prose(rng, 300)
+    texts = [*ODD_TEXTS, prose(rng, 300), *(edited(rng, original, 4) for _ in range(5))]
+    cleaned = remove_repeats(documents(spark, texts))
+    assert rows(cleaned, "doc_id removed_spans kept_bytes") == count_all_windows(texts, 200)
+
+
 def test_cuts_never_cross_texts_or_leave_half_characters(spark):
     docs = [(1, "1abc"), (2, "def2"), (3, "abcdef"), (4, "<wxyzé!"), (4, ">wxyzè?"), (None, None)]
     docs += [(5, "repeated row")] * 2
