@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from casebridge.operators import key_list
+from casebridge.operators import key_list, relational
 from casebridge.quality import gate
 from casebridge.sources.tables import read_stage
+from casebridge.workspace import materialize
 from tests.support import frame, rows
 
 
@@ -32,3 +33,9 @@ def test_the_gate_shuffles_no_staged_rows(spark, staged, target, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     findings = gate.gate_findings(read_stage(spark, staged["others"]), target.tables()["person"])
     assert "Exchange hashpartitioning" not in plan(findings)
+
+
+def test_a_table_that_measures_large_is_not_broadcast_on_a_low_estimate(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 100)
+    measured = relational.broadcast_if_small(materialize(spark.range(100)))
+    assert "Broadcast" not in plan(relational.lookup(spark.range(1000), measured, ["id"]))
