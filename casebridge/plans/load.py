@@ -15,13 +15,20 @@ from pyspark.sql import functions as F
 from casebridge.operators.edges import edges_touching, fact_index
 from casebridge.operators.loading import is_rejected, loadable_rows
 from casebridge.operators.persons import PERSON
-from casebridge.operators.relational import broadcast_if_small, key_filter, lookup, union_all
+from casebridge.operators.relational import broadcast_if_small, key_filter, lookup, shuffled, union_all
 from casebridge.plans.summaries import load_history
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES, PERSON_TABLES
 from casebridge.sources.filesystem import qualified
 from casebridge.sources.staging import LoadError, profile_batch, read_staged, write_staging
 from casebridge.sources.tables import Tables, stage_paths
-from casebridge.sources.target import REMOVED_SCHEMAS, CdmTarget, Load, StagedTable, StoredTable
+from casebridge.sources.target import (
+    BROADCAST_IDS,
+    REMOVED_SCHEMAS,
+    CdmTarget,
+    Load,
+    StagedTable,
+    StoredTable,
+)
 from casebridge.workspace import in_parallel, materialize, scratch_folder
 
 # Tables whose ids another table refers to, and which must therefore be loaded with it.
@@ -179,7 +186,8 @@ def _record_removal(target: CdmTarget, load: Load) -> Load:
 
     folders = in_parallel(spark, store, ids)
     facts = target.read([folders["facts"]], REMOVED_SCHEMAS["facts"])
-    gone[EDGES] = edges_touching(cdm[EDGES], facts)
+    are_few = facts.count() <= BROADCAST_IDS
+    gone[EDGES] = edges_touching(cdm[EDGES], F.broadcast(facts) if are_few else shuffled(facts))
     counts = in_parallel(spark, lambda name: gone[name].count(), gone)
     return replace(load, removed=folders, removed_rows=counts)
 

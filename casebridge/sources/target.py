@@ -17,7 +17,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from casebridge.schemas import CDM_TABLES, EDGES, INT, LONG, PERSON_TABLES, TEXT
+from casebridge.schemas import CDM_TABLES, EDGES, INT, LINKED_TABLES, LONG, PERSON_TABLES, TEXT
 from casebridge.sources.catalog import PublishedNames, any_of, files_sql, no_rows_sql
 from casebridge.sources.filesystem import Journal, exists, list_names
 from casebridge.sources.tables import LazyTables, Tables
@@ -29,6 +29,9 @@ REMOVED_SCHEMAS = {
     "facts": StructType([StructField("domain_concept_id", INT), StructField("fact_id", LONG)]),
 }
 
+# Ids compress so well that the size of their files doesn't tell whether they fit in memory.
+BROADCAST_IDS = 2**21
+
 # A person can come back in a later batch, but the id of a fact is never given out again.
 _WITHOUT_REMOVED = dict.fromkeys(
     PERSON_TABLES,
@@ -109,6 +112,16 @@ def _parts(name: str, loads: list[Load]) -> dict[str, tuple[list[str], StructTyp
     return parts
 
 
+def _without_removed(name: str, loads: list[Load]) -> str:
+    """SQL for the rows that a table has left. It broadcasts no more than ``BROADCAST_IDS`` ids."""
+    counted = LINKED_TABLES if name == EDGES else ["person"]
+    ids = sum(load.removed_rows.get(table, 0) for load in loads for table in counted)
+    if ids <= BROADCAST_IDS:
+        return _WITHOUT_REMOVED[name]
+    sides = "a, b" if name == EDGES else "gone"
+    return _WITHOUT_REMOVED[name].replace("SELECT", f"SELECT /*+ MERGE({sides}) */")
+
+
 class CdmTarget:
     """A CDM in the folder ``path``, which need not exist yet. One job at a time may load it."""
 
@@ -164,7 +177,7 @@ class CdmTarget:
         def read(name: str) -> DataFrame:
             parts = {role: self.read(*part) for role, part in _parts(name, loads).items()}
             if "removed" in parts:
-                return self.spark.sql(_WITHOUT_REMOVED[name], **parts)
+                return self.spark.sql(_without_removed(name, loads), **parts)
             return parts["stored"]
 
         return LazyTables.of(CDM_TABLES, read)
@@ -182,7 +195,7 @@ class CdmTarget:
             parts = {role: relation(*part) for role, part in _parts(name, loads).items()}
             rows = parts["stored"]
             if "removed" in parts:
-                rows = f"({_WITHOUT_REMOVED[name].format(**parts)})"
+                rows = f"({_without_removed(name, loads).format(**parts)})"
             return f"SELECT {', '.join(CDM_TABLES[name].schema.names)} FROM {rows}"
 
         return {name: select(name) for name in CDM_TABLES}

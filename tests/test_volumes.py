@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from casebridge.operators import key_list, relational
+from casebridge.plans import load
 from casebridge.quality import gate
+from casebridge.schemas import EDGES
 from casebridge.sources.tables import read_stage
 from casebridge.workspace import materialize
 from tests.support import frame, rows
@@ -39,3 +41,12 @@ def test_a_table_that_measures_large_is_not_broadcast_on_a_low_estimate(spark, m
     monkeypatch.setattr(relational, "BROADCAST_BYTES", 100)
     measured = relational.broadcast_if_small(materialize(spark.range(100)))
     assert "Broadcast" not in plan(relational.lookup(spark.range(1000), measured, ["id"]))
+
+
+def test_many_removed_ids_are_not_broadcast(target, staged, monkeypatch):
+    load.merge_batch(target, staged["followup"])
+    expected = {name: rows(target.tables()[name]) for name in ("person", EDGES)}
+    monkeypatch.setattr("casebridge.sources.target.BROADCAST_IDS", 0)
+    for name, kept in expected.items():
+        assert "Broadcast" not in plan(target.tables()[name])
+        assert rows(target.tables()[name]) == kept
