@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from casebridge.functions.dates import partial_date
 from casebridge.operators import cleaning
-from casebridge.operators.relational import lookup
+from casebridge.operators.relational import lookup, shuffled
 from casebridge.options import STANDARD, Options
 
 
@@ -24,14 +24,15 @@ def impute_condition_start(
     """Add ``condition_start_date``: when the drug given for the condition was first started."""
     first_start = partial_date(F.min("start_dt")).alias("condition_start_date")
     starts = _episodes_by_line(ther).groupBy(*options.line_keys).agg(first_start)
-    return lookup(conditions, starts, options.line_keys)
+    return lookup(conditions, shuffled(starts), options.line_keys)
 
 
 def impute_death_date(deaths: DataFrame, ther: DataFrame, options: Options = STANDARD) -> DataFrame:
     """Add ``death_date``: when the patient's last therapy, of any drug, ended."""
     last_end = partial_date(F.max("end_dt")).alias("death_date")
     ended = cleaning.derive_person_key(ther.where(F.col("end_dt").isNotNull()))
-    return lookup(deaths, ended.groupBy(*options.person_keys).agg(last_end), options.person_keys)
+    ends = ended.groupBy(*options.person_keys).agg(last_end)
+    return lookup(deaths, shuffled(ends), options.person_keys)
 
 
 def days_supply_from_dates(periods: DataFrame) -> DataFrame:
@@ -83,7 +84,7 @@ def impute_exposure_period(
     periods = exposure_periods(ther, options).withColumnsRenamed(
         {"start_date": "drug_exposure_start_date", "end_date": "drug_exposure_end_date"}
     )
-    return lookup(exposures, periods, options.line_keys)
+    return lookup(exposures, shuffled(periods), options.line_keys)
 
 
 def with_event_date(demo: DataFrame, options: Options = STANDARD) -> DataFrame:
@@ -100,4 +101,4 @@ def attach_observation_date(
     """Add ``observation_date``: the earliest readable event date of the patient."""
     reports = cleaning.derive_person_key(with_event_date(demo, options))
     dates = reports.groupBy(*options.person_keys).agg(F.min("event_date").alias("observation_date"))
-    return lookup(observations, dates, options.person_keys)
+    return lookup(observations, shuffled(dates), options.person_keys)

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from casebridge.operators import key_list, relational
+from casebridge.operators import facts, imputation, key_list, relational
 from casebridge.plans import load
 from casebridge.quality import gate
 from casebridge.schemas import EDGES
@@ -50,3 +50,18 @@ def test_many_removed_ids_are_not_broadcast(target, staged, monkeypatch):
     for name, kept in expected.items():
         assert "Broadcast" not in plan(target.tables()[name])
         assert rows(target.tables()[name]) == kept
+
+
+@pytest.mark.parametrize(
+    ("impute", "build", "source", "dates"),
+    [
+        (imputation.impute_condition_start, facts.conditions, "indi", "ther"),
+        (imputation.impute_death_date, facts.deaths, "outc", "ther"),
+        (imputation.impute_exposure_period, facts.exposures, "drug", "ther"),
+        (imputation.attach_observation_date, facts.outcome_observations, "outc", "demo"),
+    ],
+)
+def test_dates_are_not_broadcast_because_their_files_are_small(spark, staged, impute, build, source, dates):
+    standard = read_stage(spark, staged["first"].removesuffix("staging") + "standard")
+    dated = impute(build(standard[f"standard_{source}"]), standard[f"standard_{dates}"])
+    assert "Broadcast" not in plan(dated)
