@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from casebridge.operators import facts, imputation, key_list, relational
+from casebridge.operators import edges, facts, imputation, key_list, relational
 from casebridge.plans import load
 from casebridge.quality import gate
 from casebridge.schemas import EDGES
@@ -65,3 +65,12 @@ def test_dates_are_not_broadcast_because_their_files_are_small(spark, staged, im
     standard = read_stage(spark, staged["first"].removesuffix("staging") + "standard")
     dated = impute(build(standard[f"standard_{source}"]), standard[f"standard_{dates}"])
     assert "Broadcast" not in plan(dated)
+
+
+def test_edges_find_exactly_their_facts_without_a_broadcast(spark):
+    index = spark.range(-40, 40).selectExpr("13 AS domain_concept_id", "id AS fact_id", "2 * id AS person_id")
+    schema = "domain_concept_id_1 int, fact_id_1 long, domain_concept_id_2 int, fact_id_2 long"
+    links = [(13, 15, 13, 16), (13, 15, 13, 16), (13, -3, 13, 40), (13, 3, 27, 3), (13, None, 13, 0)]
+    ends = edges.join_ends(frame(spark, schema, links), index)
+    assert "Broadcast" not in plan(ends)
+    assert rows(ends, "person_id_1 person_id_2") == [(-6, None), (6, None), (30, 32), (30, 32), (None, 0)]
