@@ -2,12 +2,14 @@
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casebridge.operators import edges, facts, imputation, key_list, relational
 from casebridge.plans import load
-from casebridge.quality import gate
+from casebridge.quality import gate, releases
 from casebridge.schemas import EDGES
 from casebridge.sources.tables import read_stage
+from casebridge.sources.target import CdmTarget
 from casebridge.workspace import materialize
 from tests.support import frame, rows
 
@@ -74,3 +76,13 @@ def test_edges_find_exactly_their_facts_without_a_broadcast(spark):
     ends = edges.join_ends(frame(spark, schema, links), index)
     assert "Broadcast" not in plan(ends)
     assert rows(ends, "person_id_1 person_id_2") == [(-6, None), (6, None), (30, 32), (30, 32), (None, 0)]
+
+
+def test_only_large_persons_are_compared_in_parts(spark, target, staged, tmp_path, monkeypatch):
+    other = CdmTarget(spark, f"{tmp_path}/other")
+    load.append_batch(other, staged["followup"])
+    expected = rows(releases.compare_releases(spark, target.path, other.path))
+    monkeypatch.setattr(releases, "TILE_ROWS", 1)
+    assert rows(releases.compare_releases(spark, target.path, other.path)) == expected
+    links = releases.row_contents(target.tables()).where(F.col("table_name") == EDGES)
+    assert set(rows(links, "content")) == {(None,)}
