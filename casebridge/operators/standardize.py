@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.functions.keys import case_version
-from casebridge.operators.relational import broadcast_if_small, first_per_key, lookup, smallest_per_key
+from casebridge.operators.relational import (
+    broadcast_if_small,
+    first_per_key,
+    lookup,
+    shuffled,
+    smallest_per_key,
+)
 from casebridge.workspace import materialize
 
 REPORT = ["primaryid"]
@@ -75,7 +81,7 @@ def _coded(slotted: DataFrame, mapping: DataFrame) -> DataFrame:
     concepts = mapping.groupBy(*REPORT, _slot_of("drug_seq").alias("_slot")).agg(
         F.min("standard_concept_id").alias("standard_concept_id")
     )
-    return slotted.join(concepts, _SLOT, "left").select(*slotted.columns, "standard_concept_id")
+    return slotted.join(shuffled(concepts), _SLOT, "left").select(*slotted.columns, "standard_concept_id")
 
 
 def dedup_drug(drug: DataFrame, order_by: str = "ingest_order") -> DataFrame:
@@ -98,7 +104,7 @@ def attach_curated_demographics(demo: DataFrame, casedemo: DataFrame) -> DataFra
     """Add the struct ``curated`` to de-duplicated reports; it is null for uncurated ones."""
     chosen = smallest_per_key(casedemo, REPORT, CURATED_DEMOGRAPHICS)
     curated = chosen.select(*REPORT, F.struct(*CURATED_DEMOGRAPHICS).alias("curated"))
-    return demo.join(curated, REPORT, "left").select(*demo.columns, "curated")
+    return demo.join(shuffled(curated), REPORT, "left").select(*demo.columns, "curated")
 
 
 def overlay_demographics(
@@ -142,7 +148,7 @@ def standard_drug(drug: DataFrame, cases: Cases, mapping: DataFrame) -> DataFram
 
 def standard_reac(case_outcome: DataFrame, reac: DataFrame) -> DataFrame:
     """Curated reactions with the case and file of their report, retained or not."""
-    return lookup(case_outcome, smallest_per_key(reac, REPORT, REACTION_DETAILS), REPORT)
+    return lookup(case_outcome, shuffled(smallest_per_key(reac, REPORT, REACTION_DETAILS)), REPORT)
 
 
 def standard_outc(category: DataFrame, cases: Cases) -> DataFrame:
@@ -162,4 +168,4 @@ def standard_ther(ther: DataFrame, cases: Cases) -> DataFrame:
 
 def standard_indi(case_indication: DataFrame, indi: DataFrame) -> DataFrame:
     """Curated indications with the case and file of their report, retained or not."""
-    return lookup(case_indication, smallest_per_key(indi, REPORT, INDICATION_DETAILS), REPORT)
+    return lookup(case_indication, shuffled(smallest_per_key(indi, REPORT, INDICATION_DETAILS)), REPORT)

@@ -1,13 +1,17 @@
 """What the jobs broadcast, shuffle and store, which decides whether a large archive fits."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.operators import edges, facts, imputation, key_list, relational
-from casebridge.plans import load
+from casebridge.plans import batches, load
+from casebridge.plans.standardize import standard_tables
 from casebridge.quality import gate, releases
 from casebridge.schemas import EDGES
+from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import read_stage
 from casebridge.sources.target import CdmTarget
 from casebridge.workspace import materialize
@@ -86,3 +90,16 @@ def test_only_large_persons_are_compared_in_parts(spark, target, staged, tmp_pat
     assert rows(releases.compare_releases(spark, target.path, other.path)) == expected
     links = releases.row_contents(target.tables()).where(F.col("table_name") == EDGES)
     assert set(rows(links, "content")) == {(None,)}
+
+
+def test_a_large_batch_broadcasts_nothing_but_its_filters(spark, example, monkeypatch):
+    def standard() -> dict[str, DataFrame]:
+        inputs = read_inputs(spark, example)
+        batch = batches.rows_of_reports(inputs, inputs["demo"].where("caseid != '200'"))
+        return dict(standard_tables(batch, together=True))
+
+    expected = {name: rows(table) for name, table in standard().items()}
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", -1)
+    for name, table in standard().items():
+        assert all("_block" in join for join in re.findall("BroadcastHashJoin.*", plan(table)))
+        assert rows(table) == expected[name]
