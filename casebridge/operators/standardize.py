@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.functions.keys import case_version
+from casebridge.operators.key_list import KeyList
 from casebridge.operators.relational import (
     broadcast_if_small,
     first_per_key,
@@ -34,10 +35,12 @@ class RetainedCases:
     """The retained-case list with one row per report, computed once for all tables that use it."""
 
     rows: DataFrame
+    reports: KeyList
 
     @classmethod
     def of(cls, cases: DataFrame) -> "RetainedCases":
-        return cls(broadcast_if_small(materialize(_case_of_each_report(cases))))
+        rows = materialize(_case_of_each_report(cases))
+        return cls(broadcast_if_small(rows), KeyList(rows.select(*REPORT)))
 
 
 Cases = DataFrame | RetainedCases
@@ -48,13 +51,14 @@ def _case_of_each_report(cases: Cases) -> DataFrame:
     return cases.rows if is_reduced else smallest_per_key(cases, REPORT, ["caseid"])
 
 
-def _listed(cases: Cases) -> DataFrame:
-    is_reduced = isinstance(cases, RetainedCases)
-    return cases.rows.select(*REPORT) if is_reduced else cases.select(*REPORT).distinct()
+def _listed(cases: DataFrame) -> DataFrame:
+    return cases.select(*REPORT).distinct()
 
 
 def filter_retained_cases(df: DataFrame, cases: Cases) -> DataFrame:
     """The rows of reports that the retained-case list names."""
+    if isinstance(cases, RetainedCases):
+        return cases.reports.keep(df)
     return lookup(df, _listed(cases), REPORT, "left_semi")
 
 
@@ -124,9 +128,12 @@ def overlay_demographics(
 def retained_reports(demo: DataFrame, cases: Cases) -> DataFrame:
     """One row per retained report, as it was last delivered.
 
-    The join is an inner one, since Spark would move a semi join ahead of the de-duplication and so
-    shuffle every copy of a much re-sent report.
+    A reduced list thins the rows before they are shuffled. The join to any other is an inner one, since
+    Spark would move a semi join ahead of the de-duplication and so shuffle every copy of a much re-sent
+    report.
     """
+    if isinstance(cases, RetainedCases):
+        return dedup_demo(filter_retained_cases(demo, cases))
     return dedup_demo(demo).join(_listed(cases), REPORT).select(*demo.columns)
 
 
@@ -140,10 +147,16 @@ def standard_demo(
 def standard_drug(drug: DataFrame, cases: Cases, mapping: DataFrame) -> DataFrame:
     """One row per drug line of a retained report, with its drug concept.
 
-    De-duplication and the concept lookup use the same key column, and so share one shuffle.
+    De-duplication and the concept lookup use the same key column, and so share one shuffle. With a
+    reduced list of cases, that is the only shuffle of the drug rows.
     """
-    lines = _coded(_latest(_slotted(drug)), mapping).drop("_slot")
-    return lookup(lines, _listed(cases), REPORT, "inner")
+
+    def lines(rows: DataFrame) -> DataFrame:
+        return _coded(_latest(_slotted(rows)), mapping).drop("_slot")
+
+    if isinstance(cases, RetainedCases):
+        return lines(filter_retained_cases(drug, cases))
+    return lookup(lines(drug), _listed(cases), REPORT, "inner")
 
 
 def standard_reac(case_outcome: DataFrame, reac: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def load_reports(
 
     spark, options = target.spark, replace(options, isolate_reports=True)
     folder = scratch_folder(spark, "stages")
-    standard = standard_tables(batch_of_reports(inputs, cases), options)
+    standard = standard_tables(batch_of_reports(inputs, cases), options, together=True)
     standard = write_stage(spark, standard, f"{folder}/standard", STAGE_INPUTS)
     write_staging(spark, _sharing_locations(standard, target, options), f"{folder}/staging")
     append_batch(target, f"{folder}/staging", name)

@@ -14,6 +14,7 @@ from casebridge.schemas import EDGES
 from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import read_stage
 from casebridge.sources.target import CdmTarget
+from casebridge.streaming import loading
 from casebridge.workspace import materialize
 from tests.support import frame, rows
 
@@ -103,3 +104,27 @@ def test_a_large_batch_broadcasts_nothing_but_its_filters(spark, example, monkey
     for name, table in standard().items():
         assert all("_block" in join for join in re.findall("BroadcastHashJoin.*", plan(table)))
         assert rows(table) == expected[name]
+
+
+@pytest.fixture
+def drug_shuffles(monkeypatch, settings):
+    """Watch a module, and list the number of shuffles in each standard drug table that it builds."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts = []
+
+    def watched(*arguments, **keywords):
+        tables = standard_tables(*arguments, **keywords)
+        counts.append(plan(tables["standard_drug"]).count("Exchange hashpartitioning"))
+        return tables
+
+    def watch(module) -> list[int]:
+        monkeypatch.setattr(module, "standard_tables", watched)
+        return counts
+
+    return watch
+
+
+def test_a_streamed_batch_shuffles_drugs_and_concepts_once(spark, example, tmp_path, drug_shuffles):
+    counts, inputs = drug_shuffles(loading), read_inputs(spark, example)
+    loading.load_reports(inputs["unique_all_case"], inputs, CdmTarget(spark, str(tmp_path)), "all")
+    assert counts == [2]
