@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.operators import edges, facts, imputation, key_list, relational
-from casebridge.plans import batches, load
+from casebridge.plans import batches, load, studies
 from casebridge.plans.standardize import standard_tables
 from casebridge.quality import gate, releases
 from casebridge.schemas import EDGES
@@ -128,3 +128,11 @@ def test_a_streamed_batch_shuffles_drugs_and_concepts_once(spark, example, tmp_p
     counts, inputs = drug_shuffles(loading), read_inputs(spark, example)
     loading.load_reports(inputs["unique_all_case"], inputs, CdmTarget(spark, str(tmp_path)), "all")
     assert counts == [2]
+
+
+def test_large_cohorts_are_not_broadcast(spark, target, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 0)
+    members = frame(spark, "class_concept_id int, drug_concept_id int", [(10, 901)])
+    extract = studies.study_tables(target.tables(), members)["drug_exposure"]
+    assert "Broadcast" not in plan(extract)
+    assert rows(extract, "person_id") == [(100,), (100,), (300,)]
