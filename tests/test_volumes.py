@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.operators import edges, facts, imputation, key_list, relational
-from casebridge.plans import batches, load, studies
+from casebridge.plans import batches, load, stage, studies
 from casebridge.plans.standardize import standard_tables
 from casebridge.quality import gate, releases
 from casebridge.schemas import EDGES
@@ -136,3 +136,9 @@ def test_large_cohorts_are_not_broadcast(spark, target, monkeypatch):
     extract = studies.study_tables(target.tables(), members)["drug_exposure"]
     assert "Broadcast" not in plan(extract)
     assert rows(extract, "person_id") == [(100,), (100,), (300,)]
+
+
+def test_staging_some_tables_shuffles_drugs_and_concepts_once(spark, example, tmp_path, drug_shuffles):
+    counts = drug_shuffles(stage)
+    stage.stage_batch(spark, read_inputs(spark, example), str(tmp_path), names=["drug_exposure"])
+    assert counts == [2]
