@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators.edges import fact_index, join_ends
-from casebridge.operators.relational import drop_matching, lookup, union_all
+from casebridge.operators.key_list import KeyList
+from casebridge.operators.relational import broadcast_if_small, drop_matching, lookup, union_all
 from casebridge.plans.convert import convert
 from casebridge.schemas import CDM_TABLES, EDGES, PERSON_TABLES
 from casebridge.sources.tables import Tables, overwrite_stage
 from casebridge.sources.target import CdmTarget
+from casebridge.workspace import in_parallel, materialize
 
 # Each check with the tables that it applies to.
 CHECKS = {
@@ -22,7 +24,7 @@ CHECKS = {
 
 def _repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The distinct rows beyond the first of each key, and their number of ``copies``."""
-    repeated = rows.groupBy(key).count().where(F.col("count") > 1)
+    repeated = broadcast_if_small(materialize(rows.groupBy(key).count().where(F.col("count") > 1)))
     variants = lookup(rows, repeated, [key], "left_semi").groupBy(*rows.columns).count()
     whole = F.struct(*rows.columns)
     firsts = variants.groupBy(key).agg(F.min(whole).alias("first"))
@@ -50,16 +52,20 @@ def integrity_violations(cdm: Tables) -> DataFrame:
             "copies" if "copies" in rows.columns else F.lit(1).alias("copies"),
         )
 
-    found = [listed(EDGES, _broken_edges(cdm))]
-    for name in CHECKS["repeated_key"]:
+    persons = KeyList.of(cdm["person"], "person_id")
+
+    def offenders(name: str) -> DataFrame:
         key = CDM_TABLES[name].id_column or "person_id"
-        found.append(listed(name, _repeated_keys(cdm[name], key), "repeated_key"))
-    for name in CHECKS["unknown_person"]:
-        strangers = drop_matching(cdm[name], cdm["person"], ["person_id"])
-        found.append(listed(name, strangers, "unknown_person"))
+        found = [listed(name, _repeated_keys(cdm[name], key), "repeated_key")]
+        if name in CHECKS["unknown_person"]:
+            _, strangers = persons.split(cdm[name])
+            found.append(listed(name, strangers, "unknown_person"))
+        return union_all(found)
+
+    found = in_parallel(cdm["person"].sparkSession, offenders, CHECKS["repeated_key"]).values()
     located = cdm["person"].dropna(subset="location_id")
-    misplaced = drop_matching(located, cdm["location"], ["location_id"])
-    return union_all([*found, listed("person", misplaced, "unknown_location")])
+    misplaced = listed("person", drop_matching(located, cdm["location"], ["location_id"]), "unknown_location")
+    return union_all([listed(EDGES, _broken_edges(cdm)), *found, misplaced])
 
 
 def integrity_summary(cdm: Tables, violations: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from casebridge.operators import edges, facts, imputation, key_list, relational
 from casebridge.plans import batches, load, stage, studies
 from casebridge.plans.standardize import standard_tables
-from casebridge.quality import gate, releases
+from casebridge.quality import gate, integrity, releases
 from casebridge.schemas import EDGES
 from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import read_stage
@@ -142,3 +142,10 @@ def test_staging_some_tables_shuffles_drugs_and_concepts_once(spark, example, tm
     counts = drug_shuffles(stage)
     stage.stage_batch(spark, read_inputs(spark, example), str(tmp_path), names=["drug_exposure"])
     assert counts == [2]
+
+
+def test_key_checks_shuffle_no_whole_facts(target, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    violations = integrity.integrity_violations(target.tables())
+    joins = re.findall("SortMergeJoin.*Left(?:Semi|Anti)", plan(violations))
+    assert all("location_id" in join for join in joins)
