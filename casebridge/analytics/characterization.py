@@ -21,12 +21,15 @@ from casebridge.analytics.periods import (
 from casebridge.functions.codes import decode
 from casebridge.operators.persons import PERSON, demographics
 from casebridge.operators.quantiles import describe_groups
-from casebridge.operators.relational import lookup, union_all
+from casebridge.operators.relational import lookup, shuffled, union_all
 from casebridge.schemas import CDM_TABLES, TEXT
 from casebridge.sources.tables import Tables, overwrite_stage
 from casebridge.workspace import in_parallel, materialize
 
+COUNTS = ("records", "persons")
 STRATA = ["stratum_1", "stratum_2", "stratum_3", "stratum_4"]
+# Stands for a null month, which sets can't hold. No date has month 0.
+UNDATED = 0
 QUANTILES = {
     "p10_value": 0.1,
     "p25_value": 0.25,
@@ -162,7 +165,7 @@ def _month(date: str) -> Column:
 def _with_person(rows: DataFrame, persons: DataFrame, date: str) -> DataFrame:
     """Add the person's demographics, and the calendar and age at ``date``."""
     age = F.year(date) - F.col("year_of_birth")
-    return lookup(rows, persons.withColumn("is_known", F.lit(True)), PERSON).withColumns(
+    return lookup(rows, shuffled(persons.withColumn("is_known", F.lit(True))), PERSON).withColumns(
         {
             "is_known": F.isnotnull("is_known"),
             "year": F.year(date),
@@ -195,6 +198,21 @@ def _covered_units(periods: DataFrame, unit: str, throughout: bool) -> DataFrame
     return days.select(F.year("day"), _month("day"), "count").toDF("year", "month", "copies")
 
 
+def _once_per_person(firsts: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """From a row per person and concept with its ``months``, a row per person and cell of ``strata``.
+
+    Persons are then counted like records, so a task holds one counter per cell and none per person.
+    """
+    months = F.transform("months", lambda month: F.when(month != UNDATED, month))
+    if "month" in strata:
+        return firsts.withColumn("month", F.explode(months))
+    if "year" in strata:
+        years = F.array_distinct(F.transform(months, lambda month: F.floor(month / 100)))
+        decile = F.floor((F.col("year") - F.col("year_of_birth")) / 10)
+        return firsts.withColumn("year", F.explode(years)).withColumn("age_decile", decile)
+    return firsts
+
+
 def _questions(spark: SparkSession, cdm: Tables) -> list[tuple[DataFrame, Sequence[Analysis]]]:
     """The rows to describe, each set with the analyses that apply to it."""
     tables = in_parallel(
@@ -223,34 +241,42 @@ def _questions(spark: SparkSession, cdm: Tables) -> list[tuple[DataFrame, Sequen
         )
         for name, domain in DOMAINS.items()
     )
+    seen = records.groupBy("base_id", *PERSON, "concept").agg(
+        F.min("date").alias("date"), F.collect_set(F.coalesce(_month("date"), F.lit(UNDATED))).alias("months")
+    )
     firsts = materialize(
-        records.groupBy("base_id", *PERSON, "concept").agg(F.min("date").alias("date"))
+        _with_person(seen, persons, "date").select(
+            "base_id", *PERSON, "concept", "months", "gender", "year_of_birth", "age"
+        )
     )
     per_person = firsts.groupBy("base_id", *PERSON).agg(F.count("concept").alias("concepts"))
     is_inside = F.col("date").between(F.col("period_start"), F.col("period_end"))
     is_outside = F.when(F.isnotnull("date"), ~F.coalesce(is_inside, F.lit(False)))
     observed = persons.join(periods.select(*PERSON, "period_start", "period_end"), PERSON, "left")
+    dates = records.groupBy("base_id", *PERSON, "date").agg(F.count("*").alias("copies"))
+    of_records = [a for a in RECORD_ANALYSES if a.measure == "records"]
+    of_persons = [a for a in of_records if {"is_known", "is_outside"} & set(a.strata)]
     return [
         (persons, PERSON_ANALYSES),
         (_with_person(periods, persons, "period_start"), PERIOD_ANALYSES),
         *[(_covered_units(periods, *how), [analysis]) for analysis, *how in COVERAGE_ANALYSES],
-        (_with_person(records, observed, "date").withColumn("is_outside", is_outside), RECORD_ANALYSES),
-        (_with_person(firsts, persons, "date"), [AGE_AT_FIRST]),
+        (_with_person(dates, observed, "date").withColumn("is_outside", is_outside), of_persons),
+        (records.withColumn("month", _month("date")), [a for a in of_records if a not in of_persons]),
+        *[(_once_per_person(firsts, a.strata), [a]) for a in RECORD_ANALYSES if a.measure == "persons"],
+        (firsts, [AGE_AT_FIRST]),
         (per_person, [CONCEPTS_PER_PERSON]),
         *[(tables[name], analyses) for name, analyses in TABLE_ANALYSES.items()],
     ]
 
 
 def _cells(rows: DataFrame, analyses: Sequence[Analysis]) -> DataFrame:
-    """Each row once per analysis, with its strata and the person or value to be measured."""
+    """Each row once per analysis, with its strata and the value to be measured."""
     base_id = F.col("base_id") if "base_id" in rows.columns else F.lit(0)
     copies = F.col("copies") if "copies" in rows.columns else F.lit(1).cast("long")
 
     def cell(analysis: Analysis) -> Column:
         strata = dict.fromkeys(STRATA, "NULL") | dict(zip(STRATA, analysis.strata))
-        measured = {"records": "NULL", "persons": "person_id"}.get(
-            analysis.measure, f"double({analysis.measure})"
-        )
+        measured = "NULL" if analysis.measure in COUNTS else f"double({analysis.measure})"
         return F.struct(
             (base_id + analysis.number).alias("analysis_id"),
             *[F.expr(f"string({column})").alias(stratum) for stratum, column in strata.items()],
@@ -265,15 +291,13 @@ def characterize(spark: SparkSession, cdm: Tables) -> DataFrame:
     """All analyses of dated analysis tables. One aggregation serves all counts, one all spreads."""
     counted, described = [], []
     for rows, analyses in _questions(spark, cdm):
-        if counts := [a for a in analyses if a.measure in ("records", "persons")]:
+        if counts := [a for a in analyses if a.measure in COUNTS]:
             counted.append(_cells(rows, counts))
         if spreads := [a for a in analyses if a not in counts]:
             described.append(_cells(rows, spreads))
 
     keys = ["analysis_id", *STRATA]
-    records = F.sum(F.when(F.isnull("measured"), F.col("copies")).otherwise(0))
-    records_or_persons = records + F.count_distinct("measured")
-    totals = union_all(counted).groupBy(*keys).agg(records_or_persons.alias("count_value"))
+    totals = union_all(counted).groupBy(*keys).agg(F.sum("copies").alias("count_value"))
     distributions = describe_groups(union_all(described), keys, "measured", QUANTILES).toDF(
         *keys, "count_value", "min_value", "max_value", "avg_value", "stdev_value", *QUANTILES
     )

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casebridge.analytics import characterization, periods
 from casebridge.operators import edges, facts, imputation, key_list, relational
 from casebridge.plans import batches, load, stage, studies
 from casebridge.plans.standardize import standard_tables
@@ -149,3 +150,8 @@ def test_key_checks_shuffle_no_whole_facts(target, settings):
     violations = integrity.integrity_violations(target.tables())
     joins = re.findall("SortMergeJoin.*Left(?:Semi|Anti)", plan(violations))
     assert all("location_id" in join for join in joins)
+
+
+def test_persons_are_counted_without_holding_their_ids_per_cell(spark, example):
+    results = characterization.characterize(spark, periods.dated_facts(spark, example))
+    assert "count(distinct" not in plan(results)
