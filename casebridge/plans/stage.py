@@ -137,6 +137,6 @@ def transform_fact_relationship(
     spark: SparkSession, source: str, output: str | None = None
 ) -> DataFrame:
     """Stage the edges with the facts they link, and show the person and concept at each end."""
-    tables = staging_tables(standard_tables(read_inputs(spark, source)))
+    tables = staging_tables(standard_tables(read_inputs(spark, source), together=True))
     stored = write_stage(spark, tables, output, [*LINKED_TABLES, EDGES])
     return join_ends(stored[EDGES], fact_index(stored))

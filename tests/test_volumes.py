@@ -155,3 +155,9 @@ def test_key_checks_shuffle_no_whole_facts(target, settings):
 def test_persons_are_counted_without_holding_their_ids_per_cell(spark, example):
     results = characterization.characterize(spark, periods.dated_facts(spark, example))
     assert "count(distinct" not in plan(results)
+
+
+def test_staging_edges_shuffles_drugs_and_concepts_once(spark, example, drug_shuffles):
+    counts = drug_shuffles(stage)
+    stage.transform_fact_relationship(spark, example)
+    assert counts == [2]
