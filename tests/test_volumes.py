@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casebridge.analytics import characterization, periods
 from casebridge.operators import edges, facts, imputation, key_list, relational
-from casebridge.plans import batches, load, stage, studies
+from casebridge.plans import batches, load, stage, studies, summaries
 from casebridge.plans.standardize import standard_tables
 from casebridge.quality import gate, integrity, releases
 from casebridge.schemas import EDGES
@@ -161,3 +161,8 @@ def test_staging_edges_shuffles_drugs_and_concepts_once(spark, example, drug_shu
     counts = drug_shuffles(stage)
     stage.transform_fact_relationship(spark, example)
     assert counts == [2]
+
+
+def test_the_census_shuffles_persons_with_their_concept_alone(target):
+    keys = re.findall(r"hashpartitioning\((.*person_id)", plan(summaries.census(target.tables())))
+    assert {re.sub(r"#\d+", "", key) for key in keys} == {"concept_id, person_id"}
