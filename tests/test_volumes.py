@@ -1,7 +1,9 @@
 """What the jobs broadcast, shuffle and store, which decides whether a large archive fits."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -166,3 +168,14 @@ def test_staging_edges_shuffles_drugs_and_concepts_once(spark, example, drug_shu
 def test_the_census_shuffles_persons_with_their_concept_alone(target):
     keys = re.findall(r"hashpartitioning\((.*person_id)", plan(summaries.census(target.tables())))
     assert {re.sub(r"#\d+", "", key) for key in keys} == {"concept_id, person_id"}
+
+
+def id_storage(folder: str) -> set[tuple[str, bool]]:
+    """The codecs of the stored edges' ``fact_id_1``, and whether they have a dictionary."""
+    files = [pyarrow.parquet.read_metadata(path) for path in Path(folder, EDGES).rglob("*.parquet")]
+    chunks = [f.row_group(0).column(f.schema.names.index("fact_id_1")) for f in files if f.num_rows]
+    return {(chunk.compression, "DICTIONARY" in str(chunk.encodings)) for chunk in chunks}
+
+
+def test_loaded_ids_are_stored_compactly(target):
+    assert id_storage(target.path) == {("ZSTD", False)}
