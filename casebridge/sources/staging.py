@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from casebridge.operators.loading import is_rejected
 from casebridge.schemas import CDM_TABLES, EDGES, LINKED_TABLES
 from casebridge.sources.filesystem import Journal
-from casebridge.sources.tables import Once, Tables, publish
+from casebridge.sources.tables import COMPACT_PARQUET, Once, Tables, publish
 from casebridge.sources.target import StagedTable
 from casebridge.workspace import in_parallel
 
@@ -58,7 +58,8 @@ def write_staging(
     def write(name: str) -> dict:
         rows, observation = tables[name], Observation()
         last_accepted = _last_accepted(name, profiles)
-        rows.observe(observation, *_measures(name, last_accepted)).write.parquet(paths[name])
+        observed = rows.observe(observation, *_measures(name, last_accepted))
+        observed.write.options(**COMPACT_PARQUET).parquet(paths[name])
         record = {"last_accepted": last_accepted, "profile": observation.get}
         Journal(spark, f"{paths[name]}/_profile").write(1, record)
         return record["profile"]

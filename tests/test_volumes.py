@@ -179,3 +179,7 @@ def id_storage(folder: str) -> set[tuple[str, bool]]:
 
 def test_loaded_ids_are_stored_compactly(target):
     assert id_storage(target.path) == {("ZSTD", False)}
+
+
+def test_staged_ids_are_stored_compactly(staged):
+    assert id_storage(staged["first"]) == {("ZSTD", False)}
