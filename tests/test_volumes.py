@@ -183,3 +183,13 @@ def test_loaded_ids_are_stored_compactly(target):
 
 def test_staged_ids_are_stored_compactly(staged):
     assert id_storage(staged["first"]) == {("ZSTD", False)}
+
+
+def test_large_batches_are_cut_without_shuffling_drug_rows(spark, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(relational, "BROADCAST_BYTES", 5_000)
+    demo = spark.range(1000).selectExpr("string(id) AS primaryid", "if(id < 600, '2018', '2020') AS fda_dt")
+    drug = spark.range(2200).selectExpr("string(id div 2) AS primaryid")
+    halves = [half["drug"] for half in batches.split_by_receipt({"demo": demo, "drug": drug}, "2019")]
+    assert not any("Exchange hashpartitioning" in plan(half) for half in halves)
+    assert [half.count() for half in halves] == [1200, 1000]
