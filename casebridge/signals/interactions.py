@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from casebridge.operators.itemsets import later_items
 from casebridge.operators.persons import DRUG, EVENT, PERSON
-from casebridge.operators.relational import explode_counted, lookup, spread
+from casebridge.operators.relational import broadcast_if_small, lookup, spread
 from casebridge.plans.analysis import analysis_tables
 from casebridge.signals import contingency
 from casebridge.signals.contingency import Tally
@@ -19,29 +19,58 @@ from casebridge.workspace import materialize
 
 _BOTH = ["drug_a", "drug_b"]
 
+# About the most rows that a task makes, and the most persons of one drug and event that it gets.
+TASK_ROWS = 2_000_000
+CELL_PERSONS = 50_000
+
 
 def _frequent_drug_pairs(persons: DataFrame, tally: Tally, min_persons: int) -> DataFrame:
     """Persons per two drugs and event, and under a null event per two drugs.
 
     Two drugs can share an event often enough only if each of them does, so drugs are paired only
-    after that test. A person with very many drugs is spread over tasks by event and first drug.
+    after that test. Rows are dealt out by event and first drug before they are paired, so a task has
+    the whole count of its pairs and drops the rare ones at once. Only a drug and event with very many
+    persons is counted in parts. The number of tasks grows with the number of pairs.
     """
+    drugs, events = F.size("drugs").cast("long"), F.size("events") + 1
+    sizes = persons.agg(F.sum(drugs * events), F.sum(drugs * (drugs - 1) / 2 * events)).first()
+    cell_tasks, pair_tasks = (int(size or 0) // TASK_ROWS + 1 for size in sizes)
+
     cell = F.struct(DRUG, EVENT).alias("cell")
-    frequent = tally.counts.select(cell)
-    per_drug = persons.select(
+    frequent = broadcast_if_small(tally.counts.select(cell))
+    per_drug = persons.where(drugs > 1).select(
         *PERSON, F.explode("drugs").alias(DRUG), contingency.with_total("events").alias("events")
     )
     cells = spread(per_drug, *PERSON, DRUG).withColumn(EVENT, F.explode("events"))
     kept = lookup(cells.select(*PERSON, cell), frequent, ["cell"], "left_semi")
     partners = (
-        spread(kept.select(*PERSON, "cell.*"), *PERSON, EVENT)
+        spread(kept.select(*PERSON, "cell.*"), *PERSON, EVENT, min_partitions=cell_tasks)
         .groupBy(*PERSON, EVENT)
         .agg(F.sort_array(F.collect_list(DRUG)).alias("drugs"))
-        .select(EVENT, "drugs", F.posexplode("drugs").alias("index", "drug_a"))
-        .select(EVENT, "drug_a", later_items("drugs", "index").alias("others"))
+        .select(*PERSON, EVENT, "drugs", F.posexplode("drugs").alias("index", DRUG))
+        .where(F.col("index") < F.size("drugs") - 1)
+        .select(*PERSON, cell, later_items("drugs", "index").alias("others"))
+    )
+
+    parts = F.ceil(F.col("count") / CELL_PERSONS).alias("parts")
+    crowded = broadcast_if_small(tally.counts.select(cell, parts).where("parts > 1"))
+    dealt = lookup(partners, crowded, ["cell"]).select(
+        F.col("cell")[DRUG].alias("drug_a"),
+        F.col("cell")[EVENT].alias(EVENT),
+        F.pmod(F.xxhash64(*PERSON), "parts").alias("part"),
+        "others",
+    )
+    is_frequent = F.col("count") >= min_persons
+    return (
+        spread(dealt, "drug_a", EVENT, "part", min_partitions=pair_tasks)
+        .withColumn("drug_b", F.explode("others"))
+        .groupBy(*_BOTH, EVENT, "part")
+        .count()
+        .where(is_frequent | F.isnotnull("part"))
+        .groupBy(*_BOTH, EVENT)
+        .agg(F.sum("count").alias("count"))
+        .where(is_frequent)
     )
-    pairs = explode_counted(partners, "others", "drug_b").groupBy(*_BOTH, EVENT)
-    return pairs.agg(F.sum("copies").alias("count")).where(F.col("count") >= min_persons)
 
 
 def _expected_share() -> Column:

@@ -14,6 +14,7 @@ from casebridge.plans import batches, load, stage, studies, summaries
 from casebridge.plans.standardize import standard_tables
 from casebridge.quality import gate, integrity, releases
 from casebridge.schemas import EDGES
+from casebridge.signals import interactions
 from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import read_stage
 from casebridge.sources.target import CdmTarget
@@ -193,3 +194,15 @@ def test_large_batches_are_cut_without_shuffling_drug_rows(spark, settings, monk
     halves = [half["drug"] for half in batches.split_by_receipt({"demo": demo, "drug": drug}, "2019")]
     assert not any("Exchange hashpartitioning" in plan(half) for half in halves)
     assert [half.count() for half in halves] == [1200, 1000]
+
+
+def test_drug_pairs_counted_in_parts_by_many_tasks_add_up(spark, monkeypatch):
+    takers = [(n, [1, 2, 3, 4][: 1 + n % 4], [7, 8][: 1 + n % 3 // 2]) for n in range(24)]
+    persons = frame(spark, "person_id long, drugs array<int>, events array<int>", takers)
+    monkeypatch.setattr(interactions, "CELL_PERSONS", 6)
+    monkeypatch.setattr(interactions, "TASK_ROWS", 10)
+    found = interactions.screen_interactions(persons)
+    assert rows(found, "drug_a drug_b event_concept_id observed exposed") == [
+        *[(1, 2, 7, 18, 18), (1, 2, 8, 6, 18), (1, 3, 7, 12, 12), (1, 4, 7, 6, 6)],
+        *[(2, 3, 7, 12, 12), (2, 4, 7, 6, 6), (3, 4, 7, 6, 6)],
+    ]
