@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebridge.operators import cleaning, imputation
-from casebridge.operators.relational import lookup, summary_rows, union_all
+from casebridge.operators.relational import lookup, shuffled, summary_rows, union_all
 from casebridge.options import STANDARD, Options
 from casebridge.plans.standardize import standard_tables
 from casebridge.sources.inputs import read_inputs
@@ -47,7 +47,7 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
             F.count_if(old.isNotNull() & new.isNull()).alias("erased"),
         )
 
-    both = before.alias("before").join(after.alias("after"), "ingest_order")
+    both = shuffled(before).alias("before").join(after.alias("after"), "ingest_order")
     fields = summary_rows(both, map(counts, before.columns[1:]))
     return fields.where(F.greatest("filled", "changed", "erased") > 0)
 
@@ -56,7 +56,7 @@ def correction_impact(spark: SparkSession, source: str) -> DataFrame:
     """Count the converted values that each correction alone would fill, change or erase."""
     inputs = read_inputs(spark, source)
     names = ["standard_demo", "standard_drug", "standard_ther"]
-    stored = write_stage(spark, standard_tables(inputs), None, names)
+    stored = write_stage(spark, standard_tables(inputs, together=True), None, names)
     baselines = in_parallel(
         spark, lambda values: materialize(values(stored, STANDARD)), set(_VALUES.values())
     )

@@ -12,7 +12,7 @@ from casebridge.analytics import characterization, periods
 from casebridge.operators import edges, facts, imputation, key_list, relational
 from casebridge.plans import batches, load, stage, studies, summaries
 from casebridge.plans.standardize import standard_tables
-from casebridge.quality import gate, integrity, releases
+from casebridge.quality import corrections, gate, integrity, releases
 from casebridge.schemas import EDGES
 from casebridge.signals import interactions
 from casebridge.sources.inputs import read_inputs
@@ -206,3 +206,9 @@ def test_drug_pairs_counted_in_parts_by_many_tasks_add_up(spark, monkeypatch):
         *[(1, 2, 7, 18, 18), (1, 2, 8, 6, 18), (1, 3, 7, 12, 12), (1, 4, 7, 6, 6)],
         *[(2, 3, 7, 12, 12), (2, 4, 7, 6, 6), (3, 4, 7, 6, 6)],
     ]
+
+
+def test_weighing_corrections_shuffles_drugs_and_concepts_once(spark, example, drug_shuffles):
+    counts = drug_shuffles(corrections)
+    corrections.correction_impact(spark, example)
+    assert counts[0] == 2
