@@ -212,3 +212,10 @@ def test_weighing_corrections_shuffles_drugs_and_concepts_once(spark, example, d
     counts = drug_shuffles(corrections)
     corrections.correction_impact(spark, example)
     assert counts[0] == 2
+
+
+def test_standard_rows_are_counted_per_report_before_their_lookup(spark):
+    lines = frame(spark, "primaryid string, caseid string", [("1", "a")] * 3 + [("2", None), (None, "a")] * 2)
+    summary = summaries.standard_summary({"lines": lines}, frame(spark, "primaryid string", [("1",)]))
+    assert re.search(r"hashpartitioning\(primaryid#\d+, caseid#\d+, \d+\)", plan(summary))
+    assert rows(summary) == [("lines", 7, 2, 1, 2, 4)]
