@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from casebridge.schemas import INT
 from casebridge.sources.filesystem import Journal
 from casebridge.sources.inputs import find_table, read_input
-from casebridge.sources.tables import LazyTables, Tables
+from casebridge.sources.tables import COMPACT_PARQUET, LazyTables, Tables
 from casebridge.workspace import in_parallel
 
 BUCKET = "report_bucket"
@@ -45,7 +45,8 @@ class ReportIndex:
             buckets = min(max(1 << (size // BUCKET_BYTES).bit_length(), MIN_BUCKETS), MAX_BUCKETS)
             layout = {"state": state, "buckets": buckets, "run": f"run-{uuid.uuid4().hex}"}
             dealt = rows.withColumn(BUCKET, _bucket(buckets)).hint("rebalance", BUCKET)
-            dealt.write.partitionBy(BUCKET).parquet(f"{self._folder}/{name}/{layout['run']}")
+            writer = dealt.write.options(**COMPACT_PARQUET).partitionBy(BUCKET)
+            writer.parquet(f"{self._folder}/{name}/{layout['run']}")
             layouts.write(version + 1, layout)
         reader = spark.read.schema(StructType([*rows.schema, StructField(BUCKET, INT)]))
         return reader.parquet(f"{self._folder}/{name}/{layout['run']}"), layout["buckets"]

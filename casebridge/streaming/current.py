@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from casebridge.functions.keys import case_version
-from casebridge.operators.standardize import dedup_drug, standard_drug
+from casebridge.operators.standardize import RetainedCases, dedup_drug, standard_drug
 from casebridge.plans.batches import rows_of_reports
 from casebridge.sources.report_index import ReportIndex
 from casebridge.streaming.feeds import first_sightings, start
@@ -26,7 +26,8 @@ def start_standard_drug(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         known = rows_of_reports(static.around(batch), batch)
-        table.upsert(standard_drug(batch, *[known[name] for name in STATIC_TABLES]), batch_id)
+        cases, mapping = (known[name] for name in STATIC_TABLES)
+        table.upsert(standard_drug(batch, RetainedCases.of(cases), mapping), batch_id)
 
     return start(drug, store, output, interval)
 

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from casebridge.sources.filesystem import Journal, list_names
+from casebridge.sources.tables import COMPACT_PARQUET
 from casebridge.streaming.feeds import StreamMismatch
 
 
@@ -41,7 +42,7 @@ class UpsertTable:
             changes = changes.unionByName(self._read(merged))
 
         folder = f"layers/{batch_id:06d}-{uuid.uuid4().hex}"
-        self.combine(changes).write.parquet(f"{self.path}/{folder}")
+        self.combine(changes).write.options(**COMPACT_PARQUET).parquet(f"{self.path}/{folder}")
         layer = {"folder": folder, "batches": batches}
         self._versions.write(batch_id + 1, {"layers": [*layers, layer]})
 

@@ -18,7 +18,7 @@ from casebridge.signals import interactions
 from casebridge.sources.inputs import read_inputs
 from casebridge.sources.tables import read_stage
 from casebridge.sources.target import CdmTarget
-from casebridge.streaming import loading
+from casebridge.streaming import jobs, loading
 from casebridge.workspace import materialize
 from tests.support import frame, rows
 
@@ -219,3 +219,10 @@ def test_standard_rows_are_counted_per_report_before_their_lookup(spark):
     summary = summaries.standard_summary({"lines": lines}, frame(spark, "primaryid string", [("1",)]))
     assert re.search(r"hashpartitioning\(primaryid#\d+, caseid#\d+, \d+\)", plan(summary))
     assert rows(summary) == [("lines", 7, 2, 1, 2, 4)]
+
+
+def test_streamed_drugs_and_their_index_are_stored_compactly(spark, example, tmp_path):
+    read_inputs(spark, example)["drug"].write.parquet(f"{tmp_path}/feeds/drug")
+    jobs.stream_standardize_drug(spark, f"{tmp_path}/feeds", f"{tmp_path}/output", example)
+    files = [pyarrow.parquet.read_metadata(path) for path in (tmp_path / "output").rglob("*.parquet")]
+    assert {f.row_group(0).column(0).compression for f in files if f.num_rows} == {"ZSTD"}
