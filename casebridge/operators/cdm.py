@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 from casebridge.operators import facts, imputation
 from casebridge.operators.numbering import assign_surrogate_ids
-from casebridge.operators.relational import broadcast_if_small, lookup
+from casebridge.operators.relational import alike_together, broadcast_if_small, lookup
 from casebridge.options import STANDARD, Options
 from casebridge.schemas import CDM_TABLES
 
 
 def _numbered(rows: DataFrame, name: str, order_by: Sequence[str], options: Options) -> DataFrame:
-    """Give ids to the facts of table ``name``, keeping only the extra keys that edges join on."""
+    """Give ids to the facts of table ``name``, keeping only the extra keys that order or link them."""
     table = CDM_TABLES[name]
-    wanted = dict.fromkeys([*table.staging_schema.names, *options.person_keys, *options.line_keys])
+    wanted = dict.fromkeys([*table.staging_schema.names, *options.person_keys, *options.line_keys, *order_by])
     narrow = rows.select(*[column for column in wanted if column in rows.columns])
     return assign_surrogate_ids(narrow, table.id_column, ["person_id", *order_by])
 
@@ -58,9 +58,12 @@ def build_death(outc: DataFrame, ther: DataFrame, options: Options = STANDARD) -
 
 def build_drug_exposure(drug: DataFrame, ther: DataFrame, options: Options = STANDARD) -> DataFrame:
     """One exposure per drug line, with route concept, therapy dates and days of supply."""
-    dated = imputation.impute_exposure_period(facts.exposures(drug, options), ther, options)
-    order = ["drug_exposure_source_id", "drug_source_value", "drug_concept_id"]
-    return _numbered(dated, "drug_exposure", order, options)
+    name, source_id = "drug_source_value", "drug_exposure_source_id"
+    dosing = F.struct(F.isnull("lot_number"), "route_source_value", "dose_unit_source_value")
+    exposures = alike_together(facts.exposures(drug, options).drop(source_id), dosing, name)
+    dated = alike_together(imputation.impute_exposure_period(exposures, ther, options), dosing, name)
+    order = ["line_key", name, "drug_concept_id"]
+    return _numbered(dated, "drug_exposure", order, options).withColumn(source_id, F.col("line_key"))
 
 
 def build_observation(

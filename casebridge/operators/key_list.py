@@ -74,7 +74,9 @@ class KeyList:
             .drop(*self._filter.columns)
         )
         passed = sifted.where("_passes").select(key).distinct()
-        strays = broadcast_if_small(materialize(passed.join(shuffled(self._keys), key, "left_anti")))
+        # Spark would move an anti join ahead of the filter and the distinct, and shuffle every row's key.
+        checked = passed.join(shuffled(self._keys.withColumn("_is_listed", F.lit(True))), key, "left")
+        strays = broadcast_if_small(materialize(checked.where(F.isnull("_is_listed")).select(key)))
         marked = lookup(sifted, strays.withColumn("_is_stray", F.lit(True)), [key])
         is_listed = F.col("_passes") & F.isnull("_is_stray")
         return tuple(marked.where(side).drop("_passes", "_is_stray") for side in (is_listed, ~is_listed))

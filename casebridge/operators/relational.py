@@ -12,6 +12,7 @@ BROADCAST_BYTES = 32 * 2**20
 TILE_ROWS = 1_000
 LISTED_KEYS = 10
 SHORT_ARRAY = 32
+KEY_GROUPS = 1_024
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,6 +36,26 @@ def spread(df: DataFrame, *keys: str | Column, min_partitions: int = 1) -> DataF
     return df.repartition(max(partitions, min_partitions), *keys)
 
 
+def alike_together(df: DataFrame, *traits: str | Column) -> DataFrame:
+    """Make neighbours of each task's rows with equal ``traits``, the coarsest first, ahead of a shuffle.
+
+    A shuffle compresses whole rows in small blocks, so a repeated text is cheap only if it was seen
+    just before. The traits share one number, by which Spark sorts without comparing rows.
+    """
+    values = 2 ** (62 // len(traits))
+    digits = [F.pmod(F.xxhash64(trait), F.lit(values)) for trait in traits]
+    ordered = df.sortWithinPartitions(reduce(lambda high, low: high * values + low, digits))
+    # Spark drops a sort ahead of a shuffle, unless a non-deterministic step follows. All rows pass this.
+    return ordered.where(F.spark_partition_id() >= 0)
+
+
+def has_hot_key(df: DataFrame, keys: Sequence[str | Column]) -> bool:
+    """Whether some key may hold a large share of the rows, judged by one count per group of keys."""
+    sizes = df.groupBy(F.pmod(F.xxhash64(*keys), F.lit(KEY_GROUPS))).count()
+    [(excess,)] = sizes.agg(F.max("count") - 2 * F.sum("count") / KEY_GROUPS).collect()
+    return (excess or 0) > TILE_ROWS
+
+
 def explode_counted(df: DataFrame, array: str, element: str) -> DataFrame:
     """A row per ``element`` of ``array``, standing for ``copies`` equal input rows.
 

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from casebridge.functions.keys import case_version
 from casebridge.operators.key_list import KeyList
 from casebridge.operators.relational import (
+    alike_together,
     broadcast_if_small,
     first_per_key,
+    has_hot_key,
     lookup,
     shuffled,
     smallest_per_key,
@@ -71,10 +73,20 @@ def _slot_of(sequence: str) -> Column:
     return F.concat(F.lit("="), sequence)
 
 
+def _slot(order_by: str = "ingest_order") -> Column:
+    """A never-null key of the line in its report; each unnumbered row is a line of its own."""
+    return F.coalesce(_slot_of("drug_seq"), F.col(order_by).cast("string"))
+
+
 def _slotted(drug: DataFrame, order_by: str = "ingest_order") -> DataFrame:
-    """Add a never-null key of the line in its report; each unnumbered row is a line of its own."""
-    own_slot = F.col(order_by).cast("string")
-    return drug.withColumn("_slot", F.coalesce(_slot_of("drug_seq"), own_slot))
+    return drug.withColumn("_slot", _slot(order_by))
+
+
+def _by_line(drug: DataFrame) -> DataFrame:
+    """Shuffle drug rows by their line, in an order that compresses well."""
+    dosing = F.struct(F.isnull("lot_num"), "route", "dose_unit")
+    alike = alike_together(drug, dosing, F.struct("dechal", "role_cod", "rechal"), "drugname")
+    return alike.repartition(*REPORT, _slot())
 
 
 def _latest(slotted: DataFrame, order_by: str = "ingest_order") -> DataFrame:
@@ -148,14 +160,16 @@ def standard_drug(drug: DataFrame, cases: Cases, mapping: DataFrame) -> DataFram
     """One row per drug line of a retained report, with its drug concept.
 
     De-duplication and the concept lookup use the same key column, and so share one shuffle. With a
-    reduced list of cases, that is the only shuffle of the drug rows.
+    reduced list of cases, that is the only shuffle of the drug rows. They enter it next to similar
+    rows, unless a line was re-sent so often that each task must drop its copies first.
     """
 
     def lines(rows: DataFrame) -> DataFrame:
         return _coded(_latest(_slotted(rows)), mapping).drop("_slot")
 
     if isinstance(cases, RetainedCases):
-        return lines(filter_retained_cases(drug, cases))
+        retained = filter_retained_cases(drug, cases)
+        return lines(retained if has_hot_key(retained, [*REPORT, _slot()]) else _by_line(retained))
     return lookup(lines(drug), _listed(cases), REPORT, "inner")
 
 
