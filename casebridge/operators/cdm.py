@@ -46,9 +46,12 @@ def build_condition_occurrence(
     indi: DataFrame, ther: DataFrame, options: Options = STANDARD
 ) -> DataFrame:
     """One condition per indication, dated by the first therapy of its drug line."""
-    dated = imputation.impute_condition_start(facts.conditions(indi), ther, options)
-    order = ["condition_occurrence_source_id", "condition_source_value", "condition_concept_id"]
-    return _numbered(dated, "condition_occurrence", order, options)
+    term, source_id = "condition_source_value", "condition_occurrence_source_id"
+    conditions = alike_together(facts.conditions(indi).drop(source_id), term)
+    dated = imputation.impute_condition_start(conditions, ther, options)
+    dated = alike_together(dated, term, F.isnull("condition_start_date"))
+    order = ["line_key", term, "condition_concept_id"]
+    return _numbered(dated, "condition_occurrence", order, options).withColumn(source_id, F.col("line_key"))
 
 
 def build_death(outc: DataFrame, ther: DataFrame, options: Options = STANDARD) -> DataFrame:
@@ -70,8 +73,10 @@ def build_observation(
     reac: DataFrame, outc: DataFrame, demo: DataFrame, options: Options = STANDARD
 ) -> DataFrame:
     """Adverse events and patient outcomes in one id space, dated by the case's event."""
-    dated = imputation.attach_observation_date(facts.observations(reac, outc), demo, options)
-    order = ["qualifier_concept_id", "observation_source_value", "observation_concept_id"]
+    term = "observation_source_value"
+    observations = alike_together(facts.observations(reac, outc), term)
+    dated = alike_together(imputation.attach_observation_date(observations, demo, options), term)
+    order = ["qualifier_concept_id", term, "observation_concept_id"]
     return _numbered(dated, "observation", order, options)
 
 

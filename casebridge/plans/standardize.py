@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casebridge.operators import standardize
+from casebridge.operators.relational import alike_together
 from casebridge.options import STANDARD, Options
 from casebridge.plans.summaries import standard_summary
 from casebridge.sources.inputs import read_inputs
@@ -13,12 +14,16 @@ def standard_tables(inputs: Tables, options: Options = STANDARD, together: bool
     """The seven standard tables, not yet computed. None depends on another.
 
     If they will be computed ``together``, the retained-case list is reduced now, once for all.
+    Their terms will then be shuffled too, and are put in an order that compresses well.
     """
     shared = standardize.RetainedCases.of(inputs["unique_all_case"]) if together else None
 
     def cases() -> standardize.Cases:
         return shared or inputs["unique_all_case"]
 
+    def coded(name: str, term: str) -> DataFrame:
+        return alike_together(inputs[name], term) if together else inputs[name]
+
     return LazyTables(
         standard_demo=lambda: standardize.standard_demo(
             inputs["demo"], cases(), inputs["unique_all_casedemo"], options.fill_missing_only
@@ -27,7 +32,7 @@ def standard_tables(inputs: Tables, options: Options = STANDARD, together: bool
             inputs["drug"], cases(), inputs["standard_combined_drug_mapping"]
         ),
         standard_reac=lambda: standardize.standard_reac(
-            inputs["standard_case_outcome"], inputs["reac"]
+            coded("standard_case_outcome", "pt"), inputs["reac"]
         ),
         standard_outc=lambda: standardize.standard_outc(
             inputs["standard_case_outcome_category"], cases()
@@ -35,7 +40,7 @@ def standard_tables(inputs: Tables, options: Options = STANDARD, together: bool
         standard_rpsr=lambda: standardize.standard_rpsr(inputs["rpsr"], cases()),
         standard_ther=lambda: standardize.standard_ther(inputs["ther"], cases()),
         standard_indi=lambda: standardize.standard_indi(
-            inputs["standard_case_indication"], inputs["indi"]
+            coded("standard_case_indication", "indi_pt"), inputs["indi"]
         ),
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebridge.operators import cdm, key_list, numbering, relational, standardize
+from casebridge.plans.standardize import standard_tables
 from casebridge.schemas import INPUT_SCHEMAS
 from casebridge.workspace import materialize
 from tests.support import rows
@@ -83,3 +84,33 @@ def test_a_long_key_list_checks_each_key_once_per_task(spark, materialized, monk
     halves = keys.split(table(spark, "drug", primaryid="string(id % 200)"))
     assert [half.count() for half in halves] == [ROWS / 2, ROWS / 2]
     assert 0 < max(written(*seen, "Records")) <= 2 * 200
+
+
+@pytest.mark.parametrize(
+    ("raw", "coded", "term"),
+    [("reac", "standard_case_outcome", "pt"), ("indi", "standard_case_indication", "indi_pt")],
+)
+def test_repeated_terms_meet_their_reports_compactly(spark, raw, coded, term):
+    inputs = {name: table(spark, name, 1, caseid="'5'") for name in ("unique_all_case", raw)}
+    inputs[coded] = table(spark, coded, **{term: TEXT})
+    standard = standard_tables(inputs, together=True)[f"standard_{raw}"]
+    assert rows(materialize(standard).groupBy("caseid").count()) == [("5", 1), (None, ROWS - 1)]
+    assert 0 < max(written(standard)) < ROWS * TEXT_BYTES / 2
+
+
+def test_conditions_are_dated_and_numbered_compactly(spark, materialized):
+    seen = materialized(numbering)
+    indi = table(spark, "standard_case_indication", caseid="string(id)", indi_drug_seq="'1'", indi_pt=TEXT)
+    conditions = cdm.build_condition_occurrence(indi, table(spark, "ther", 1, dsg_drug_seq="'1'"))
+    found = rows(conditions, "condition_occurrence_id person_id condition_occurrence_source_id")
+    assert found == [(n + 1, n, 10 * n + 1) for n in range(ROWS)]
+    assert 0 < max(written(*seen)) < ROWS * TEXT_BYTES / 2
+
+
+def test_observations_are_dated_and_numbered_compactly(spark, materialized):
+    seen = materialized(numbering)
+    reac = table(spark, "standard_case_outcome", caseid="string(id)", pt=TEXT)
+    outc = table(spark, "standard_case_outcome_category", 1, caseid="'0'")
+    observations = cdm.build_observation(reac, outc, table(spark, "demo", 1, caseid="'0'"))
+    assert rows(observations, "observation_id person_id") == [(n + 1, n) for n in range(ROWS)]
+    assert 0 < max(written(*seen)) < ROWS * TEXT_BYTES / 2
